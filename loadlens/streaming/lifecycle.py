@@ -1,0 +1,127 @@
+"""Live admission of test starts, and a live watch for resources that outlast their run."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadlens.conventions import LATENESS_MINUTES
+from loadlens.functions.liveness import is_live, snapshot
+from loadlens.functions.times import is_late, plus_minutes
+from loadlens.operators.admission import (
+    DECISION_COLUMNS,
+    apply_deadlines,
+    match_events,
+    screen_starts,
+)
+from loadlens.operators.joins import join_windows
+from loadlens.operators.resources import RESOURCE, watch_windows
+from loadlens.sources.tables import Table
+from loadlens.sources.telemetry import Telemetry
+from loadlens.storage import checkpoint, output_folder
+from loadlens.streaming.runner import maintain
+from loadlens.streaming.watermarks import first_deliveries
+
+
+def stream_start_admission(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness_minutes: int = LATENESS_MINUTES,
+    **source_options: str,
+) -> DataFrame:
+    """Decide starts as they arrive, in the order in which they happened.
+
+    A decision is appended to ``OUTPUT/decisions`` once no earlier start can still arrive on time.
+    Until then it is provisional and waits in ``OUTPUT/open_starts``. Both kinds are returned.
+    """
+    data = Telemetry(spark, data_dir)
+    events = Telemetry(spark, data_dir, streaming=True, **source_options).events
+    output = output_folder(spark, output_dir, "stream_start_admission")
+    decisions = Table(spark, f"{output}/decisions")
+    open_starts = Table(spark, f"{output}/open_starts")
+    admit = partial(_admit_batch, data, decisions, open_starts, lateness_minutes)
+    maintain(open_starts, first_deliveries(events, ["event_id"]), admit)
+    provisional = open_starts.read().where(~F.col("written"))
+    return decisions.read().union(provisional.select(*DECISION_COLUMNS))
+
+
+def _admit_batch(
+    data: Telemetry,
+    decisions: Table,
+    open_starts: Table,
+    lateness_minutes: int,
+    events: DataFrame,
+    batch: int,
+) -> None:
+    """Apply the batch rule to the new starts together with the open ones.
+
+    A start stays open while it is undecided, or while its deadline can still block another.
+    Replaying it restores that deadline. Unlike state keyed by cluster, this spreads a busy
+    cluster's starts over many tasks.
+    """
+    events = checkpoint(events)
+    newest_arrival = events.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    if newest_arrival is None and open_starts.version:
+        return
+    horizon = plus_minutes(F.timestamp_micros(F.lit(newest_arrival or 0)), -lateness_minutes)
+
+    late = is_late(lateness_minutes)
+    starts = screen_starts(match_events(events, data.start_rules), data.states).withColumns(
+        {"refusal": F.when(late, "late").otherwise(F.col("refusal")), "written": F.lit(False)}
+    )
+    if open_starts.version:
+        starts = starts.union(open_starts.read().select(starts.columns))
+    decided = checkpoint(apply_deadlines(starts))
+
+    final, written = F.col("ts") < horizon, F.col("written")
+    if decisions.notes.get("batch") != batch:
+        decisions.append(decided.where(final & ~written).select(*DECISION_COLUMNS), batch=batch)
+    still_open = decided.where(~final | (F.col("shutdown_time") > horizon))
+    open_starts.replace(still_open.withColumn("written", final | written), batch=batch)
+
+
+def stream_leak_watch(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    watch_hours: int = 24,
+    **source_options: str,
+) -> DataFrame:
+    """One alert per run and resource that was seen live after the run's verify time.
+
+    Snapshots may come in any order and are never too late, so nothing could ever be dropped from
+    streaming state. Instead each batch is merged into ``OUTPUT/watched_resources``, of which it
+    rewrites only the days that it touches.
+    """
+    data = Telemetry(spark, data_dir, streaming=True, **source_options)
+    output = output_folder(spark, output_dir, "stream_leak_watch")
+    table = Table(spark, f"{output}/watched_resources", partition_by=["day"])
+
+    live = is_live(F.col("kind"), snapshot())
+    windows = watch_windows(data.runs, "verify_time", watch_hours)
+    sightings = join_windows(data.states, windows, RESOURCE).select(
+        F.to_date("window_start").alias("day"),
+        "run_id",
+        "kind",
+        live.cast("long").alias("live_snapshots"),
+        F.when(live, F.col("ts")).alias("first_live_at"),
+        F.when(live, F.col("ts")).alias("last_live_at"),
+        F.struct("ts", "state_id", live.alias("still_open")).alias("newest"),
+    )
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "run_id", "kind").agg(
+            F.sum("live_snapshots").alias("live_snapshots"),
+            F.min("first_live_at").alias("first_live_at"),
+            F.max("last_live_at").alias("last_live_at"),
+            F.max("newest").alias("newest"),
+        )
+
+    maintain(table, sightings, lambda rows, batch: table.merge(rows, combine, batch=batch))
+    alerts = table.read().where(F.col("live_snapshots") > 0)
+    return alerts.select(
+        "run_id", "kind", "live_snapshots", "first_live_at", "last_live_at", "newest.still_open"
+    )
