@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 PROGRESS_LINE = r"\Aprogress rate=(\d{1,15}) latency_us=(\d{1,15}) elapsed_s=\d{1,15}[\r\n]*+\z"
 
 _TOKEN_WITH_DIGIT = r"(?<![A-Za-z0-9.-])[A-Za-z.-]*+[0-9][A-Za-z0-9.-]*+"
+_REPEATED_WORD = r"(?<!\S)(\S++)(?: \1(?!\S))++"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,6 +20,11 @@ def first_line(message: Column) -> Column:
     return F.substring_index(F.substring_index(message, "\n", 1), "\r", 1)
 
 
+def condensed(message: Column) -> Column:
+    """A message without outer white space, and with a word repeated in a row written once."""
+    return F.regexp_replace(F.trim(message, F.lit(" \t\r\n")), _REPEATED_WORD, "$1")
+
+
 def mask_numbers(text: Column) -> Column:
     """``text`` with ``#`` for every token that holds a digit, such as counts, ids and hosts."""
     return F.regexp_replace(text, _TOKEN_WITH_DIGIT, "#")

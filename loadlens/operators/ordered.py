@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadlens.storage import checkpoint
 
 SLICE = "_slice"
+_ROWS_PER_FIXED_PARTITION = 250_000
 
 # How to combine two partial results, either of which may be null, of each supported aggregate.
 _COMBINE = {
@@ -127,3 +128,9 @@ def with_predecessors(
         .where(F.col("row").isNotNull())
         .select("row.*", "predecessors")
     )
+
+
+def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Lay rows out by a unique key alone, so that seeded sampling is the same on any cluster."""
+    partitions = 1 + row_count // _ROWS_PER_FIXED_PARTITION
+    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
