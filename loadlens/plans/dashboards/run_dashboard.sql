@@ -1,5 +1,7 @@
 WITH charted AS (
-    SELECT 'node' AS series_level, * FROM run_node_sample
+    SELECT 'node' AS series_level, *
+    FROM run JOIN member USING (cluster_id) JOIN valid_sample USING (node)
+    WHERE len(dims) = 1 AND ts >= window_start AND ts < export_time
     UNION ALL BY NAME
     SELECT if(len(dims) = 1, 'cluster', 'service') AS series_level, *
     FROM run JOIN valid_sample ON cluster_name = loadgen AND ts >= window_start AND ts < export_time

@@ -125,4 +125,6 @@ def _changes(compared: DataFrame, factors: DataFrame) -> DataFrame:
             or_zero(F.try_divide(value - baseline, F.abs(value) + F.abs(baseline))).alias("change"),
         )
         .dropna(subset=["value", "baseline_value"])
+        # A changed setting is one finding: the new value, not also the loss of the old one.
+        .where((F.col("kind") != "setting") | (F.col("value") > 0))
     )

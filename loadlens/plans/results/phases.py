@@ -24,6 +24,9 @@ OUTLIER_MARGIN = 1e-6
 MIN_PHASE_MINUTES = 3
 SHIFT_RATIO = 0.8
 
+# Numbers that differ only by rounding count as equal.
+_JUST_UNDER = 1 - 1e-12
+
 
 def steady_state_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's sustained rate, once ramp-up, stall and burst minutes have been discarded."""
@@ -88,15 +91,14 @@ def split_phases(rates: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _level_shift(rates: np.ndarray) -> int | None:
-    """The cut with the least squared error, if the two sides differ enough."""
+    """The earliest cut with the least squared error, if the two sides differ enough."""
     cuts = np.arange(MIN_PHASE_MINUTES, len(rates) - MIN_PHASE_MINUTES + 1)
     if not len(cuts):
         return None
     gains = np.cumsum(rates - rates.mean())[cuts - 1] ** 2 / (cuts * (len(rates) - cuts))
-    # Gains that differ only by rounding are a tie, which goes to the earliest cut.
-    cut = int(cuts[np.argmax(gains >= gains.max() * (1 - 1e-12))])
+    cut = int(cuts[np.argmax(gains >= gains.max() * _JUST_UNDER)])
     low, high = sorted((rates[:cut].mean(), rates[cut:].mean()))
-    return cut if low < SHIFT_RATIO * high else None
+    return cut if low < SHIFT_RATIO * high * _JUST_UNDER else None
 
 
 def _rate_series(data: Telemetry) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loadlens.conventions import CACHE_NAMESPACE, COMMANDS, SERVICE_NAMESPACE, TASK_NAMESPACE
 from loadlens.sources import schemas
@@ -80,4 +80,5 @@ def dashboard_lines(spark: SparkSession) -> DataFrame:
 
 def _local_table(spark: SparkSession, rows: list[tuple], table: schemas.InputTable) -> DataFrame:
     # Spark knows the size of rows that come through Arrow, and so can choose to broadcast them.
-    return spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(rows)), table.ddl)
+    schema = StructType.fromDDL(table.ddl)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=schema.names), schema)
