@@ -19,18 +19,27 @@ def dimension(name: str) -> Column:
     return F.coalesce(dimensions[name], F.when(F.map_contains_key(dimensions, name), ""))
 
 
-def has_exactly(*names: str) -> Column:
-    """Whether a series has these dimensions and no others."""
-    condition = F.size("dimensions") == len(names)
-    for name in names:
-        condition &= F.map_contains_key("dimensions", name)
+def first_dimension() -> Column:
+    """The value of the first dimension, which is quicker than a lookup if there is only one."""
+    return F.coalesce(F.get(F.map_values("dimensions"), 0), F.lit(""))
+
+
+def has_only(*names: str) -> Column:
+    """Whether a series has these dimensions, all with the same value, and no others."""
+    first, *others = names
+    condition = (F.size("dimensions") == len(names)) & F.map_contains_key("dimensions", first)
+    for other in others:
+        condition &= dimension(other) == dimension(first)
     return condition
 
 
 def sorted_dims(dimensions: Column) -> Column:
     """The order-independent identity of a dimension map."""
     filled = F.transform_values(dimensions, lambda _, value: F.coalesce(value, F.lit("")))
-    return F.coalesce(F.sort_array(F.map_entries(filled)), F.array().cast(DIMS_TYPE))
+    # A lambda is slow, so it is skipped unless the search below finds '' or runs into a null.
+    no_blanks = ~F.array_contains(F.map_values(dimensions), "")
+    pairs = F.map_entries(F.when(no_blanks, dimensions).otherwise(filled))
+    return F.coalesce(F.sort_array(pairs), F.array().cast(DIMS_TYPE))
 
 
 def contains_dims(dims: Column, wanted: Column) -> Column:

@@ -20,7 +20,9 @@ STAMP_FORMAT = "yyyyMMdd-HHmmss"
 _ISO_SECOND = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _DECIMAL = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
-_EXPORT_KEY = r"(?s)\A(.*)((?!0000)\d{8}-\d{6})/((?:metrics|logs)/(?:[^/]+/)?)([^/]+)\z"
+_EXPORT_KEY = (
+    r"(?s)\A(.*)((?!0000)\d{8}-\d{6})/((?:metrics|logs)/(?:[^/]+/)?)([^/]*?)((?:-ecs)?\.csv|\.txt)\z"
+)
 _EVENT_PREFIX = rf"(?s)\A\[({_ISO_SECOND}(?:\.\d{{6}})?)\] \[(.*?)\] "
 
 
@@ -37,30 +39,15 @@ def object_key(artefact: str) -> Column:
 
 
 def parse_object_key(key: Column) -> Column:
-    """``(prefix, export_time, artefact, cluster_id)``, or null if no export has such a key."""
-    prefix, stamp, folder, name = (F.regexp_extract(key, _EXPORT_KEY, n) for n in range(1, 5))
-    export_time = F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT))
-    longest_ending_first = sorted(ARTEFACT_KEYS.items(), key=lambda item: -len(item[1][1]))
-    file = F.coalesce(
-        *(
-            F.when(
-                (folder == before) & name.endswith(after),
-                F.struct(
-                    F.lit(artefact).alias("artefact"),
-                    F.left(name, F.length(name) - len(after)).alias("cluster_id"),
-                ),
-            )
-            for artefact, (before, after) in longest_ending_first
-        )
-    )
-    return F.when(
-        export_time.isNotNull() & (file.cluster_id != ""),
-        F.struct(
-            prefix.alias("prefix"),
-            export_time.alias("export_time"),
-            file.artefact.alias("artefact"),
-            file.cluster_id.alias("cluster_id"),
-        ),
+    """``(prefix, export_time, artefact, cluster_id)``. A key with a null part is no export's."""
+    prefix, stamp, before, name, after = (F.regexp_extract(key, _EXPORT_KEY, n) for n in range(1, 6))
+    patterns = ["*".join(around) for around in ARTEFACT_KEYS.values()]
+    artefacts = F.map_from_arrays(F.lit(patterns), F.lit(list(ARTEFACT_KEYS)))
+    return F.struct(
+        prefix.alias("prefix"),
+        F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).alias("export_time"),
+        artefacts[F.concat_ws("*", before, after)].alias("artefact"),
+        F.nullif(name, F.lit("")).alias("cluster_id"),
     )
 
 
@@ -77,10 +64,10 @@ def csv_number(value: Column) -> Column:
     text, size = value.cast("string"), F.abs(value)
     whole = F.concat(value.cast("long").cast("string"), F.lit(".0"))
     fraction = F.rtrim(value.cast("decimal(38,22)").cast("string"), F.lit("0"))
-    scientific = F.concat(
-        F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", ""),
-        F.format_string("e%+03d", F.substring_index(text, "E", -1).cast("int")),
-    )
+    exponent_sign = F.when(size >= 1, "e+").when(size >= 1e-9, "e-0").otherwise("e-")
+    scientific = text
+    for java, python in {".0E": "E", "E-": "E", "E": exponent_sign}.items():
+        scientific = F.replace(scientific, F.lit(java), F.lit(python))
     return (
         F.when((size >= 1) & (size < 1e16) & (value == F.rint(value)), whole)
         .when((size == 0) | ((size >= 1e-3) & (size < 1e7)), text)

@@ -89,14 +89,11 @@ def as_of(
     ties, the greatest winning, and facts for which it is null are passed over. Probes and facts
     are merged into one timeline, so no pairs are formed.
     """
-    newest = facts.groupBy(*on, F.col("ts").alias("_at")).agg(
-        *(F.max(value).alias(name) for name, value in latest.items())
-    )
-    # Facts sort first, having no _probe. Its hash lets many probes of one instant be sliced.
-    marked = probes.withColumns({"_at": F.col(at), "_probe": F.xxhash64(*probes.columns)})
-    timeline = Slices.by_range(
-        newest.unionByName(marked, allowMissingColumns=True), on, ["_at", "_probe"]
-    )
+    # Facts sort first, having no _probe. The hashes let the rows of one instant be sliced too.
+    known = facts.select(*on, F.col("ts").alias("_at"), *(v.alias(n) for n, v in latest.items()))
+    asked = probes.withColumns({"_at": F.col(at), "_probe": F.xxhash64(*probes.columns)})
+    merged = known.withColumn("_fact", F.xxhash64(*latest)).unionByName(asked, True)
+    timeline = Slices.by_range(merged, on, ["_at", "_probe", "_fact"])
     filled = timeline.running(**{name: (F.max, F.col(name)) for name in latest}).rows
     return filled.where(F.col("_probe").isNotNull()).select(*probes.columns, *latest)
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens import conventions as names
-from loadlens.functions.dimensions import dimension, has_exactly
+from loadlens.functions.dimensions import first_dimension, has_only
 from loadlens.functions.times import plus_minutes
+from loadlens.operators.columns import compute_once
 from loadlens.operators.joins import WINDOW, join_windows
 from loadlens.operators.series import node_samples, valid_samples
 
@@ -83,17 +84,16 @@ def run_level_samples(
         "cluster": runs.withColumn("owner", loadgen_name()),
         "service": runs.withColumn("owner", loadgen_name()),
     }
-    windows, level_of, owner_of = [], [], []
-    for level in levels:
-        tag = F.lit(level).alias("series_level")
-        windows.append(owned_by[level].select(*carry, tag, "owner", *WINDOW))
-        owner, *others = map(dimension, SERIES_LEVELS[level])
-        at_level = has_exactly(*SERIES_LEVELS[level])
-        for other in others:
-            at_level &= other == owner
-        level_of.append(F.when(at_level, level))
-        owner_of.append(F.when(at_level, owner))
-    tagged = valid_samples(samples).withColumns(
-        {"series_level": F.coalesce(*level_of), "owner": F.coalesce(*owner_of)}
+    windows = (
+        owned_by[level].select(*carry, F.lit(level).alias("series_level"), "owner", *WINDOW)
+        for level in levels
     )
+    tagged = with_series_level(valid_samples(samples), levels)
     return join_windows(tagged, reduce(DataFrame.union, windows), ["series_level", "owner"])
+
+
+def with_series_level(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Keep the rows at one of these ``SERIES_LEVELS``, adding ``series_level`` and ``owner``."""
+    level = F.coalesce(*(F.when(has_only(*SERIES_LEVELS[name]), name) for name in levels))
+    at_level = compute_once(rows, "series_level", level).dropna(subset=["series_level"])
+    return at_level.withColumn("owner", first_dimension())

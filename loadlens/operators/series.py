@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.conventions import CACHE_NAMESPACE, NODE
-from loadlens.functions.dimensions import dimension, has_exactly, sorted_dims
+from loadlens.functions.dimensions import dimension, first_dimension, has_only, sorted_dims
 from loadlens.functions.metrics import has_name, is_finite, sample_fault
 
 SERIES = ("namespace", "metric_name", "dims")
@@ -61,7 +61,7 @@ def node_samples(samples: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     stops sums from counting a value twice.
     """
     cache = select_series(valid_samples(filter_metric_names(samples, names)), CACHE_NAMESPACE)
-    return cache.where(has_exactly(NODE)).withColumn("node", dimension(NODE))
+    return cache.where(has_only(NODE)).withColumn("node", first_dimension())
 
 
 def list_series(samples: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.conventions import ARTEFACT_KEYS, LOG_ARTEFACTS
 from loadlens.functions.formats import LOG_ERROR_PREFIX
-from loadlens.sources.archive import with_export_key
+from loadlens.sources.archive import split_objects
 from loadlens.sources.tables import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
@@ -18,18 +18,15 @@ def archive_audit(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Objects that belong to no export are listed in ``OUTPUT/stray_objects``.
     """
-    objects = with_export_key(Telemetry(spark, data_dir).archive)
-    artefact, body = F.col("artefact"), F.col("body")
-
-    strays = objects.where(artefact.isNull()).select("object_key", "last_modified")
-    store(strays, f"{output_folder(spark, output_dir, 'archive_audit')}/stray_objects")
+    files, strays = split_objects(Telemetry(spark, data_dir).archive)
+    store(strays.drop("body"), f"{output_folder(spark, output_dir, 'archive_audit')}/stray_objects")
 
+    artefact, body = F.col("artefact"), F.col("body")
     is_empty = F.instr(body, "\n").isin(F.lit(0), F.length(body))
     has_error = body.startswith(LOG_ERROR_PREFIX) | body.contains("\n" + LOG_ERROR_PREFIX)
     absent = [F.when(~F.bool_or(artefact == name), name) for name in sorted(ARTEFACT_KEYS)]
     return (
-        objects.where(artefact.isNotNull())
-        .groupBy("prefix", "export_time", "cluster_id")
+        files.groupBy("prefix", "export_time", "cluster_id")
         .agg(
             F.count("*").cast("int").alias("files"),
             F.concat_ws(",", *absent).alias("missing"),

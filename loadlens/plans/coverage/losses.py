@@ -15,6 +15,7 @@ from loadlens.operators.artefacts import (
     series_claims,
     standard_selectors,
 )
+from loadlens.operators.columns import compute_once
 from loadlens.operators.joins import WINDOW, join_windows
 from loadlens.operators.runs import run_node_samples
 from loadlens.operators.series import list_series, valid_samples
@@ -58,21 +59,21 @@ def unexported_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     selectors = standard_selectors(data.runs, data.members)
     claims = checkpoint(run_claims(data.runs, selectors).select("claim", *WINDOW))
     # A series can be claimed in two ways at most, and escapes only if both fail.
-    ways = [F.get(series_claims(), rank) for rank in (1, 0)]
+    ways = [F.get("claims", rank) for rank in (1, 0)]
 
-    missed = valid_samples(data.samples)
+    missed = compute_once(valid_samples(data.samples), "claims", series_claims())
     for claim in ways:
         missed = join_windows(missed.withColumn("claim", claim), claims, ["claim"], "left_anti")
     summary = (
-        list_series(missed, by=[F.to_date("ts").alias("day")])
-        .groupBy("namespace", "dims", "day")
+        list_series(missed, by=["claims", F.to_date("ts").alias("day")])
+        .groupBy("namespace", "dims", "claims", "day")
         .agg(
             F.sum("samples").alias("samples"),
             F.count("*").alias("metric_count"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
+            F.lit("no_run").alias("reason"),
         )
-        .withColumns({"dimensions": F.map_from_entries("dims"), "reason": F.lit("no_run")})
     )
 
     known = claims.select("claim", F.lit("outside_window").alias("found")).distinct()

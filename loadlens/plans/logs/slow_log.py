@@ -77,6 +77,7 @@ def warning_context(spark: SparkSession, data_dir: str, lookback_minutes: int =
         plus_minutes(bucket_of("ts"), 1).alias("window_end"),
     ).distinct()
     samples = join_windows(node_samples(data.samples, [CPU, MEMORY]), nearby, ["node"], "left_semi")
+    samples = samples.select("node", "ts", "metric_name", "value").distinct()
 
     def reading(metric: str) -> Column:
         return F.when(F.col("metric_name") == metric, F.struct("ts", "value"))

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens import storage
 from loadlens.conventions import ARTEFACT_KEYS, STATISTICS
 from loadlens.functions import formats
 from loadlens.operators.columns import compute_once
+from loadlens.operators.joins import lookup_join
 from loadlens.operators.ordered import SLICE, Slices
 from loadlens.session import use_utc
-from loadlens import storage
 
 FILE_COLUMNS = ("object_key", "cluster_id", "artefact", "export_time")
 DATAPOINT = ("namespace", "metric_name", "dimensions", "unit", "bucket")
@@ -35,48 +35,42 @@ class Parsed(NamedTuple):
     rejects: DataFrame
 
 
-def with_export_key(objects: DataFrame) -> DataFrame:
-    """Add ``prefix, export_time, artefact, cluster_id``, all null for a stray object."""
+def split_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The export files, with ``prefix, export_time, artefact, cluster_id``, and the strays."""
     parsed = compute_once(objects, "_key", formats.parse_object_key(F.col("object_key")))
-    return parsed.select(*objects.columns, "_key.*")
+    key = F.col("_key")
+    is_stray = key.export_time.isNull() | key.artefact.isNull() | key.cluster_id.isNull()
+    files = parsed.where(~is_stray).select(*objects.columns, "_key.*")
+    return files, parsed.where(is_stray).drop("_key")
 
 
 def table_lines(archive: DataFrame, artefacts: Sequence[str]) -> DataFrame:
     """The lines of these artefacts' files in a table of ``object_key, last_modified, body``."""
-    files = with_export_key(archive).where(F.col("artefact").isin(*artefacts))
+    files = _files_of(archive, artefacts)
     cores = archive.sparkSession.sparkContext.defaultParallelism
     if archive.rdd.getNumPartitions() < cores:
         # Exports compress so well that few input splits can hold a great many lines.
         files = files.repartition(cores, "object_key")
     lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
-    return (
-        files.select(*FILE_COLUMNS, F.posexplode(lines).alias("position", "line"))
-        .withColumn(SLICE, F.floor(F.col("position") / _LINES_PER_SLICE))
-    )
+    numbered = files.select(*FILE_COLUMNS, F.posexplode(lines).alias("position", "line"))
+    return numbered.withColumn(SLICE, F.floor(F.col("position") / _LINES_PER_SLICE))
 
 
 def folder_lines(spark: SparkSession, folder: str, artefacts: Sequence[str]) -> DataFrame:
     """The lines of these artefacts' files under ``folder``; keys are the relative paths."""
     use_utc(spark)
     extensions = sorted({ARTEFACT_KEYS[name][1].rpartition(".")[2] for name in artefacts})
-    text = spark.read.text(
-        folder,
-        lineSep="\n",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*.{{{','.join(extensions)}}}",
-    )
-    root = storage.qualified(spark, folder).rstrip("/")
-    # File paths come percent-encoded, but with "+" standing for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    scheme = f"^{urlparse(root).scheme}:/*"
-    root_length = F.length(F.regexp_replace(F.lit(root), scheme, ""))
-    lines = text.select(
-        F.substr(F.regexp_replace(path, scheme, ""), root_length + 2).alias("object_key"),
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{{{','.join(extensions)}}}"}
+    key = F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2))
+    listing = spark.read.load(folder, "binaryFile", **options)
+    files = _files_of(listing.select("_metadata.file_path", key.alias("object_key")), artefacts)
+    lines = spark.read.text(folder, lineSep="\n", **options).select(
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    exported = with_export_key(lines).where(F.col("artefact").isin(*artefacts))
+    exported = lookup_join(lines, files, ["file_path"], SLICE)
     return exported.select(*FILE_COLUMNS, "position", "line", SLICE)
 
 
@@ -172,5 +166,10 @@ def read_log_text(lines: DataFrame) -> Parsed:
     return Parsed(events, _rejects(checked))
 
 
+def _files_of(objects: DataFrame, artefacts: Sequence[str]) -> DataFrame:
+    files, _ = split_objects(objects)
+    return files.where(F.col("artefact").isin(*artefacts))
+
+
 def _rejects(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("object_key", "line", "reason")
