@@ -36,11 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}: {getattr(jobs, name).__doc__.splitlines()[0]}" for name in jobs.__all__)
+    every_job = (getattr(jobs, name) for name in jobs.__all__)
+    summaries = (f"  {job.__name__}: {job.__doc__.splitlines()[0]}" for job in every_job)
     parser = argparse.ArgumentParser(
         prog="loadlens",
         description="Export, chart and analyse the telemetry of cache load tests.",
-        epilog="jobs:\n" + "\n".join(summaries).replace("``", "").replace("%", "%%"),
+        epilog="jobs:\n" + "\n".join(summaries).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs.__all__, metavar="JOB", help="one of the jobs below")

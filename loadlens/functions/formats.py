@@ -21,7 +21,8 @@ _ISO_SECOND = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _DECIMAL = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 _EXPORT_KEY = (
-    r"(?s)\A(.*)((?!0000)\d{8}-\d{6})/((?:metrics|logs)/(?:[^/]+/)?)([^/]*?)((?:-ecs)?\.csv|\.txt)\z"
+    r"(?s)\A(.*)((?!0000)\d{8}-\d{6})/"
+    r"((?:metrics|logs)/(?:[^/]+/)?)([^/]*?)((?:-ecs)?\.csv|\.txt)\z"
 )
 _EVENT_PREFIX = rf"(?s)\A\[({_ISO_SECOND}(?:\.\d{{6}})?)\] \[(.*?)\] "
 
@@ -40,7 +41,8 @@ def object_key(artefact: str) -> Column:
 
 def parse_object_key(key: Column) -> Column:
     """``(prefix, export_time, artefact, cluster_id)``. A key with a null part is no export's."""
-    prefix, stamp, before, name, after = (F.regexp_extract(key, _EXPORT_KEY, n) for n in range(1, 6))
+    parts = (F.regexp_extract(key, _EXPORT_KEY, group) for group in range(1, 6))
+    prefix, stamp, before, name, after = parts
     patterns = ["*".join(around) for around in ARTEFACT_KEYS.values()]
     artefacts = F.map_from_arrays(F.lit(patterns), F.lit(list(ARTEFACT_KEYS)))
     return F.struct(
@@ -53,10 +55,9 @@ def parse_object_key(key: Column) -> Column:
 
 def csv_field(text: Column) -> Column:
     """``text`` as a CSV field, quoted only if it has to be."""
-    special = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(special, quoted).otherwise(text)
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
 
 def csv_number(value: Column) -> Column:

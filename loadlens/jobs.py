@@ -1,6 +1,7 @@
 """Every job, under its name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 from loadlens.plans.archive.audit import archive_audit
+from loadlens.plans.archive.charts import archive_dashboard
 from loadlens.plans.archive.history import archive_metrics_merge, hit_rate_history
 from loadlens.plans.archive.loads import archive_logs_load, archive_metrics_load
 from loadlens.plans.comparisons.history import elapsed_baseline, run_regressions, similar_runs
@@ -12,7 +13,11 @@ from loadlens.plans.comparisons.setups import (
 from loadlens.plans.coverage.losses import export_late_loss, series_gaps, unexported_samples
 from loadlens.plans.coverage.members import group_member_reconciliation, lost_members
 from loadlens.plans.coverage.registry import run_registry_check, selector_coverage
-from loadlens.plans.dashboards.network import network_saturation, saturation_episodes
+from loadlens.plans.dashboards.network import (
+    network_saturation,
+    saturation_episodes,
+    traffic_reconciliation,
+)
 from loadlens.plans.dashboards.panels import cache_hit_rate, node_command_rates, run_dashboard
 from loadlens.plans.exports.complete import run_export
 from loadlens.plans.exports.logs import log_export
@@ -21,12 +26,18 @@ from loadlens.plans.exports.metrics import (
     loadgen_metrics_export,
     selector_metrics_export,
 )
+from loadlens.plans.exports.preview import run_selectors, run_series
 from loadlens.plans.exports.refresh import export_refresh
 from loadlens.plans.ingest.feeds import log_ingest, metric_ingest
 from loadlens.plans.ingest.retention import log_retention
 from loadlens.plans.ingest.upserts import current_state_upsert, minute_stats_upsert
 from loadlens.plans.lifecycle.capacity import concurrent_runs
-from loadlens.plans.lifecycle.starts import run_lifecycle, start_admission, start_event_routing
+from loadlens.plans.lifecycle.starts import (
+    run_lifecycle,
+    run_reconciliation,
+    start_admission,
+    start_event_routing,
+)
 from loadlens.plans.lifecycle.states import resource_liveness, state_intervals
 from loadlens.plans.lifecycle.teardown import teardown_audit, teardown_lag
 from loadlens.plans.logs.load_tasks import (
@@ -51,7 +62,12 @@ from loadlens.plans.results.phases import steady_state_throughput, throughput_ch
 from loadlens.plans.results.scorecard import loadgen_bottleneck, node_imbalance, run_scorecard
 from loadlens.plans.results.trends import cache_warmup, memory_fill_forecast
 from loadlens.plans.series.catalog import series_cardinality, series_catalog
-from loadlens.plans.series.rollups import fleet_metric_pool, metric_percentiles, stats_rollup
+from loadlens.plans.series.rollups import (
+    fleet_metric_pool,
+    metric_percentiles,
+    series_statistics,
+    stats_rollup,
+)
 from loadlens.plans.series.spikes import metric_spikes
 from loadlens.streaming.lifecycle import stream_leak_watch, stream_start_admission
 from loadlens.streaming.logs import stream_log_export, stream_slow_command_load
@@ -64,6 +80,7 @@ from loadlens.streaming.metrics import (
 __all__ = [
     "anomalous_minutes",
     "archive_audit",
+    "archive_dashboard",
     "archive_logs_load",
     "archive_metrics_load",
     "archive_metrics_merge",
@@ -107,15 +124,19 @@ __all__ = [
     "run_export",
     "run_lifecycle",
     "run_profile_clusters",
+    "run_reconciliation",
     "run_registry_check",
     "run_regressions",
     "run_scorecard",
+    "run_selectors",
+    "run_series",
     "saturation_episodes",
     "selector_coverage",
     "selector_metrics_export",
     "series_cardinality",
     "series_catalog",
     "series_gaps",
+    "series_statistics",
     "setup_speed_ranking",
     "similar_runs",
     "slow_command_summary",
@@ -138,6 +159,7 @@ __all__ = [
     "teardown_lag",
     "throughput_change_points",
     "throughput_model",
+    "traffic_reconciliation",
     "unexported_samples",
     "warning_context",
 ]

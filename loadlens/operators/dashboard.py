@@ -15,6 +15,8 @@ from loadlens.operators.stats import as_stats, merge_stats
 
 CHARTED_LEVELS = ("node", "cluster", "service")
 
+_CAPACITY_LINES = ("limit_mb_per_s", "limit_gbps")
+
 
 def dashboard(
     samples: DataFrame,
@@ -37,10 +39,10 @@ def dashboard(
 def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each line's ``value`` per ``by`` and bucket, pooling nodes and units.
 
-    ``stats`` needs a ``series_level``, and ``by`` must include the network limits. Lines with an
-    unknown formula give no rows.
+    ``stats`` needs a ``series_level``. A capacity line is drawn if ``by`` has its limit. Lines
+    with an unknown formula give no rows.
     """
-    formulas = _formulas()
+    formulas = _formulas() | {limit: F.col(limit) for limit in _CAPACITY_LINES if limit in by}
     lines = lines.where(F.col("formula").isin(*formulas) & (F.col("period_s") > 0))
 
     # Lines that differ only in their formula share one aggregate, named after the first of them.
@@ -79,6 +81,4 @@ def _formulas() -> dict[str, Column]:
         "mib_per_s": mib_per_s(total, period_s),
         "gbps": gbps(total, period_s),
         "share_pct": share_pct(or_zero("lead_total"), total),
-        "limit_mb_per_s": F.col("limit_mb_per_s"),
-        "limit_gbps": F.col("limit_gbps"),
     }

@@ -26,9 +26,8 @@ def setup_effects(observations: DataFrame, max_direct: int = MAX_DIRECT_SETUPS)
     ``y`` is centred on its mean first. Up to ``max_direct`` setups, the system is solved in one
     step; beyond that, by conjugate gradients on the cluster.
     """
-    cells = checkpoint(
-        observations.groupBy("workload", "setup").agg(F.count("*").alias("n"), F.sum("y").alias("y"))
-    )
+    totals = [F.count("*").alias("n"), F.sum("y").alias("y")]
+    cells = checkpoint(observations.groupBy("workload", "setup").agg(*totals))
     mean = cells.agg(F.try_divide(F.sum("y"), F.sum("n"))).scalar()
     workload = Window.partitionBy("workload")
     cells = cells.withColumns(

@@ -19,8 +19,8 @@ from loadlens.functions.times import just_before, period_number
 from loadlens.storage import checkpoint
 
 SALTS = 16
-SLOT_SECONDS = 30 * 60
-SLOT_RING = 2048
+DEFAULT_SLOT_SECONDS = 3600
+SLOT_RING = 1024
 WINDOW = ("window_start", "window_end")
 
 
@@ -34,17 +34,21 @@ def lookup_join(
 
 
 def join_windows(
-    rows: DataFrame, windows: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    windows: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    slot_s: int = DEFAULT_SLOT_SECONDS,
 ) -> DataFrame:
     """Pair each row with the windows that have its key and hold its ``ts``.
 
     Windows are half-open, from ``window_start`` to ``window_end``. Time is made part of the join
-    key in half-hour slots, so a row only meets the windows near it however often its key is
-    reused, and a hot key is split over time. Slot numbers wrap around, which bounds the copies
-    made of a very long window; the exact bounds are checked on every match.
+    key in slots, best about as long as a usual window. So a row only meets the windows near it,
+    however often its key is reused, and a hot key is split over time. Slot numbers wrap around,
+    which bounds the copies made of a very long window; every match is checked exactly.
     """
-    first = period_number("window_start", SLOT_SECONDS)
-    last = F.least(period_number(just_before("window_end"), SLOT_SECONDS), first + SLOT_RING - 1)
+    first = period_number("window_start", slot_s)
+    last = F.least(period_number(just_before("window_end"), slot_s), first + SLOT_RING - 1)
     slotted = checkpoint(
         windows.where(F.col("window_start") < F.col("window_end"))
         .withColumn("_slot", F.explode(F.sequence(first, last)))
@@ -60,7 +64,7 @@ def join_windows(
         # A join condition prunes no files, but the overall bounds do.
         bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, end))
         rows = filter_time_range(rows, *bounds)
-    rows = rows.withColumn("_slot", F.pmod(period_number("ts", SLOT_SECONDS), F.lit(SLOT_RING)))
+    rows = rows.withColumn("_slot", F.pmod(period_number("ts", slot_s), F.lit(SLOT_RING)))
     inside = (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end"))
     return _join(rows, slotted, size, [*on, "_slot"], inside, how, "ts").drop("_slot")
 

@@ -51,7 +51,7 @@ def nearest_neighbours(points: DataFrame, size: int, count: int, leaf_size: int
 def _describe_cells(candidates: DataFrame, size: int) -> DataFrame:
     """Per cell: its point count, its largest family, and each axis's range and sum."""
     merges = {"low": F.min, "high": F.max, "sum": F.sum}
-    axes = [(f"{name}{axis}", merge, axis) for axis in range(size) for name, merge in merges.items()]
+    axes = [(f"{name}{axis}", merges[name], axis) for axis in range(size) for name in merges]
     return (
         candidates.groupBy("parent", "cell", "family")
         .agg(

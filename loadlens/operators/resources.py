@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.liveness import RESOURCE_KINDS, is_live, snapshot, state_detail
 from loadlens.functions.times import plus_minutes
+from loadlens.operators.joins import join_windows
 from loadlens.operators.ordered import as_of
 
 RESOURCE = ("cluster_id", "kind")
@@ -36,14 +37,16 @@ def run_resources(runs: DataFrame) -> DataFrame:
     return runs.withColumn("kind", F.explode(F.lit(list(RESOURCE_KINDS))))
 
 
-def watch_windows(runs: DataFrame, start: str, hours: int) -> DataFrame:
-    """For each run's two resources, the window of ``hours`` from the run's ``start`` column."""
-    return run_resources(runs).select(
+def watched_states(states: DataFrame, runs: DataFrame, start: str, hours: int) -> DataFrame:
+    """Tag snapshots with each ``run_id`` whose resource they show within ``hours`` of ``start``."""
+    windows = runs.select(
         "run_id",
-        *RESOURCE,
+        "cluster_id",
         F.col(start).alias("window_start"),
         plus_minutes(start, 60 * hours).alias("window_end"),
     )
+    resources = states.where(F.col("kind").isin(*RESOURCE_KINDS))
+    return join_windows(resources, windows, ["cluster_id"], slot_s=3600 * hours)
 
 
 def verify_teardown(runs: DataFrame, states: DataFrame) -> DataFrame:

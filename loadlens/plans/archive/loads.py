@@ -5,19 +5,12 @@ The jobs read the ``export_archive`` table, or the files under ``archive_dir`` i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.conventions import LOG_ARTEFACTS, METRIC_ARTEFACTS
+from loadlens.plans.shared import archive_lines
 from loadlens.session import concurrently
-from loadlens.sources.archive import (
-    Parsed,
-    folder_lines,
-    read_log_text,
-    read_metrics_csv,
-    table_lines,
-)
+from loadlens.sources.archive import Parsed, read_log_text, read_metrics_csv
 from loadlens.sources.tables import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
@@ -30,7 +23,8 @@ def archive_metrics_load(
     archive_dir: str | None = None,
 ) -> DataFrame:
     """Load metric files into ``OUTPUT/archived_stats``, one row per file, series and minute."""
-    parsed = read_metrics_csv(_lines(spark, data_dir, archive_dir, METRIC_ARTEFACTS))
+    data = Telemetry(spark, data_dir)
+    parsed = read_metrics_csv(archive_lines(data, METRIC_ARTEFACTS, archive_dir))
     output = output_folder(spark, output_dir, "archive_metrics_load")
     return _store_both(parsed, f"{output}/archived_stats", f"{output}/quarantined_records")
 
@@ -42,21 +36,14 @@ def archive_logs_load(
     archive_dir: str | None = None,
 ) -> DataFrame:
     """Load log files into ``OUTPUT/archived_events``, rejoining messages that span lines."""
-    parsed = read_log_text(_lines(spark, data_dir, archive_dir, LOG_ARTEFACTS))
+    data = Telemetry(spark, data_dir)
+    parsed = read_log_text(archive_lines(data, LOG_ARTEFACTS, archive_dir))
     output = output_folder(spark, output_dir, "archive_logs_load")
     events = _store_both(parsed, f"{output}/archived_events", f"{output}/quarantined_lines")
     file = ["cluster_id", "artefact", "export_time", "log_group"]
     return events.select("object_key", "seq", *file, "ts", "log_stream", "message")
 
 
-def _lines(
-    spark: SparkSession, data_dir: str, archive_dir: str | None, artefacts: Sequence[str]
-) -> DataFrame:
-    if archive_dir is not None:
-        return folder_lines(spark, archive_dir, artefacts)
-    return table_lines(Telemetry(spark, data_dir).archive, artefacts)
-
-
 def _store_both(parsed: Parsed, table: str, quarantine: str) -> DataFrame:
     stored, _ = concurrently(
         parsed.rows.sparkSession,

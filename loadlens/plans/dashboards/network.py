@@ -1,22 +1,27 @@
-"""Cache nodes' traffic against the capacity of their node type."""
+"""Cache traffic against the capacity of the nodes, and against what the load tasks counted."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadlens.conventions import BYTES_IN, BYTES_OUT, CACHE_NAMESPACE, TASK_NAMESPACE
+from loadlens.functions.metrics import mib_per_s
 from loadlens.functions.times import period_number, plus_minutes
 from loadlens.operators.derived import (
     LIMIT_COLUMNS,
     NETWORK_METRICS,
+    align_series,
     flag_saturation,
     with_network_limit,
 )
-from loadlens.operators.runs import run_node_samples
+from loadlens.operators.runs import run_level_samples, run_node_samples
 from loadlens.operators.stats import as_stats
 from loadlens.sources.telemetry import Telemetry
 
 _LINK = ("run_id", "node", "direction")
+_TASK_TRAFFIC = {"tasks_sent": "NetworkTxBytes", "tasks_received": "NetworkRxBytes"}
+_CACHE_TRAFFIC = {"cache_received": BYTES_IN, "cache_sent": BYTES_OUT}
 
 
 def network_saturation(spark: SparkSession, data_dir: str, period_s: int = 300) -> DataFrame:
@@ -46,6 +51,31 @@ def saturation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def traffic_reconciliation(spark: SparkSession, data_dir: str, period_s: int = 300) -> DataFrame:
+    """Per run and period, the traffic at both ends of the test, and the cache's share of each way.
+
+    A ratio well above 1 means that something other than the test was using the cache.
+    """
+    data = Telemetry(spark, data_dir)
+    ends = [(TASK_NAMESPACE, "cluster", _TASK_TRAFFIC), (CACHE_NAMESPACE, "node", _CACHE_TRAFFIC)]
+    task_end, cache_end = (
+        (F.col("namespace") == namespace)
+        & (F.col("series_level") == level)
+        & F.col("metric_name").isin(*counters.values())
+        for namespace, level, counters in ends
+    )
+    samples = run_level_samples(data.samples, data.runs, data.members, ["cluster", "node"])
+    inputs = {name: [metric] for name, metric in (_TASK_TRAFFIC | _CACHE_TRAFFIC).items()}
+    sums = align_series(as_stats(samples.where(task_end | cache_end)), inputs, period_s, ["run_id"])
+    return sums.select(
+        "run_id",
+        "bucket",
+        *(mib_per_s(F.col(name), period_s).alias(f"{name}_mib_per_s") for name in inputs),
+        F.try_divide("cache_received", "tasks_sent").alias("request_ratio"),
+        F.try_divide("cache_sent", "tasks_received").alias("reply_ratio"),
+    )
+
+
 def _link_rates(data: Telemetry, period_s: int) -> DataFrame:
     runs = with_network_limit(data.runs, data.node_limits)
     samples = run_node_samples(

@@ -1,24 +1,9 @@
-WITH RECURSIVE decision(cluster_id, turn, admitted, deadline, opener) AS (
-    SELECT cluster_id, 0::BIGINT, false, NULL::TIMESTAMP, NULL::BIGINT FROM start_rules
-    UNION ALL
-    SELECT s.cluster_id, s.turn,
-           refusal IS NULL AND (deadline > ts + INTERVAL 1 MINUTE) IS NOT TRUE AS counts,
-           if(counts, date_trunc('minute', ts + to_minutes(duration)), deadline),
-           if(counts AND (ts < deadline) IS NOT TRUE, event_id, opener)
-    FROM decision d JOIN screened_start s ON s.cluster_id = d.cluster_id AND s.turn = d.turn + 1
-),
-derived AS (
-    SELECT cluster_id, opener AS first_event_id, min(ts) AS started_at, count(*) AS starts,
-           max(deadline) AS export_time,
-           date_trunc('minute', max(ts + to_minutes(verify_delay))) AS verify_time, duration
-    FROM decision JOIN screened_start USING (cluster_id, turn) WHERE admitted GROUP BY ALL
-)
 SELECT d.* EXCLUDE (duration),
        (SELECT count(*) FROM member m JOIN node_sample USING (node)
         WHERE m.cluster_id = d.cluster_id AND ts < d.export_time
           AND ts >= d.export_time - to_minutes(greatest(d.duration, 1) + 5)) AS node_samples,
        coalesce(s.live, true) AS service_live, coalesce(c.live, true) AS cache_live
-FROM derived d
+FROM derived_run d
 ASOF LEFT JOIN (FROM deciding_snapshot WHERE kind = 'service') s
   ON s.cluster_id = d.cluster_id AND d.verify_time >= s.ts
 ASOF LEFT JOIN (FROM deciding_snapshot WHERE kind = 'cache') c

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.functions.times import bucket_of, plus_minutes
 from loadlens.operators.admission import (
     EventPattern,
     admit_starts,
@@ -14,6 +15,7 @@ from loadlens.operators.admission import (
     match_events,
     run_windows,
 )
+from loadlens.operators.joins import join_windows
 from loadlens.operators.resources import verify_teardown
 from loadlens.operators.runs import run_node_samples
 from loadlens.session import concurrently
@@ -56,9 +58,7 @@ def run_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None = N
     service and cache were still live at the verify time.
     """
     data = Telemetry(spark, data_dir)
-    decisions = admit_starts(match_events(data.events, data.start_rules), data.states)
-    runs = checkpoint(run_windows(decisions))
-
+    runs = _derived_runs(data)
     window = ["cluster_id", "export_time", "duration_minutes"]
     windows = runs.select(window).distinct()
     verified, samples = concurrently(
@@ -83,3 +83,34 @@ def run_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None = N
         )
     )
     return store(result, f"{output_folder(spark, output_dir, 'run_lifecycle')}/derived_runs")
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str, tolerance_minutes: int = 5) -> DataFrame:
+    """Tests that started but were ``never_exported``, and recorded exports with ``no_start``.
+
+    A start and an export belong together if they have the same cluster, and the export is in a
+    minute at most ``tolerance_minutes`` from the start's deadline. A start without an export means
+    that the shutdown never ran, so its resources may still be there.
+    """
+    data = Telemetry(spark, data_dir)
+    started = _derived_runs(data).select("cluster_id", "export_time", "first_event_id")
+    exported = data.runs.select("cluster_id", "export_time", "run_id")
+    minute = bucket_of("export_time")
+
+    def unmatched(runs: DataFrame, others: DataFrame, finding: str) -> DataFrame:
+        near = others.select(
+            "cluster_id",
+            plus_minutes(minute, -tolerance_minutes).alias("window_start"),
+            plus_minutes(minute, tolerance_minutes + 1).alias("window_end"),
+        ).distinct()
+        alone = join_windows(runs.withColumn("ts", minute), near, ["cluster_id"], "left_anti")
+        return alone.select(F.lit(finding).alias("finding"), *runs.columns)
+
+    return unmatched(started, exported, "never_exported").unionByName(
+        unmatched(exported, started, "no_start"), allowMissingColumns=True
+    )
+
+
+def _derived_runs(data: Telemetry) -> DataFrame:
+    decisions = admit_starts(match_events(data.events, data.start_rules), data.states)
+    return checkpoint(run_windows(decisions))

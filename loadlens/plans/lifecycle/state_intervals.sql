@@ -7,7 +7,8 @@ WITH marked AS (
     WINDOW in_time AS (PARTITION BY cluster_id, kind ORDER BY ts)
 ),
 dated AS (
-    SELECT *, max(ts) FILTER (changed) OVER (PARTITION BY cluster_id, kind ORDER BY ts) AS valid_from
+    SELECT *,
+           max(ts) FILTER (changed) OVER (PARTITION BY cluster_id, kind ORDER BY ts) AS valid_from
     FROM marked
 )
 SELECT cluster_id, kind, valid_from,

@@ -11,8 +11,6 @@ from loadlens.sources.tables import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 
-_STATE = ("lookup", "status", "running_count")
-
 
 def resource_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service or cache snapshot as running or not, with the text that a warning quotes."""
@@ -26,7 +24,8 @@ def state_intervals(spark: SparkSession, data_dir: str, output_dir: str | None =
     A failed lookup says nothing about the resource, so it neither starts nor ends an interval.
     """
     observed = Telemetry(spark, data_dir).states.where(F.col("lookup").isin("found", "not_found"))
-    snapshots = latest_per_instant(observed).select(*RESOURCE, "ts", F.struct(*_STATE).alias("state"))
+    state = F.struct("lookup", "status", "running_count").alias("state")
+    snapshots = latest_per_instant(observed).select(*RESOURCE, "ts", state)
 
     # Walking back in time, each snapshot learns the first later time with another state.
     changes_at = F.when(F.col("next.state") != F.col("state"), F.col("next.ts"))

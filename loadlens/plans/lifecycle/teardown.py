@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from loadlens.functions.liveness import is_live, snapshot
 from loadlens.functions.metrics import or_zero
 from loadlens.functions.times import seconds_between
-from loadlens.operators.joins import join_windows
-from loadlens.operators.resources import latest_per_instant, verify_teardown, watch_windows
+from loadlens.operators.resources import (
+    latest_per_instant,
+    run_resources,
+    verify_teardown,
+    watched_states,
+)
 from loadlens.sources.tables import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
@@ -40,15 +44,14 @@ def teardown_lag(
 ) -> DataFrame:
     """How long after the export each run's service and cache were first seen to be gone."""
     data = Telemetry(spark, data_dir)
-    windows = watch_windows(data.runs, "export_time", watch_hours)
     gone = ~is_live(F.col("kind"), snapshot())
     seen = (
-        join_windows(latest_per_instant(data.states), windows, ["cluster_id", "kind"])
+        watched_states(latest_per_instant(data.states), data.runs, "export_time", watch_hours)
         .groupBy("run_id", "kind")
         .agg(F.count("*").alias("snapshots"), F.min(F.when(gone, F.col("ts"))).alias("gone_at"))
     )
-    lag_s = seconds_between("window_start", "gone_at")
-    return windows.join(seen, ["run_id", "kind"], "left").select(
+    lag_s = seconds_between("export_time", "gone_at")
+    return run_resources(data.runs).join(seen, ["run_id", "kind"], "left").select(
         "run_id",
         "kind",
         or_zero("snapshots").alias("snapshots"),

@@ -139,7 +139,8 @@ def _covariances(centred: DataFrame) -> DataFrame:
     )
     trust = F.col("freedom") / (F.col("freedom") + _PRIOR_MINUTES)
     blend = F.zip_with(matrix, "pooled", lambda own, shared: trust * own + (1 - trust) * shared)
-    return contexts.join(pooled, ["node_type", "phase"]).select(*_CONTEXT, blend.alias("covariance"))
+    models = contexts.join(pooled, ["node_type", "phase"])
+    return models.select(*_CONTEXT, blend.alias("covariance"))
 
 
 def _surprise(offsets: pd.Series, covariances: pd.Series) -> pd.DataFrame:

@@ -54,7 +54,9 @@ def throughput_model(
     )
     _report(quality, model_path, output)
     return scored.select(
-        "run_id", F.col("throughput").alias("actual_ops"), F.exp("prediction").alias("predicted_ops")
+        "run_id",
+        F.col("throughput").alias("actual_ops"),
+        F.exp("prediction").alias("predicted_ops"),
     )
 
 
@@ -98,9 +100,10 @@ def train_model(runs: DataFrame, models_dir: str, also: Sequence[str] = ()) -> s
     count = runs.count()
     if not count:
         return None
+    features = [*_AMOUNTS, *_DERIVED, *also, "categories"]
     stages = [
         FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=128),
-        VectorAssembler(inputCols=[*_AMOUNTS, *_DERIVED, *also, "categories"], outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
         RandomForestRegressor(numTrees=50, maxDepth=8, seed=0),
     ]
     model = Pipeline(stages=stages).fit(in_fixed_order(_with_features(runs), "run_id", count))
@@ -122,12 +125,13 @@ def _with_features(runs: DataFrame) -> DataFrame:
     sets, gets = (F.substring_index("set_get_ratio", ":", side).try_cast("int") for side in (1, -1))
     write_share = F.coalesce(F.try_divide(sets, sets.cast("long") + gets), F.lit(0.0))
     connections = tasks * F.col("thread_count") * F.col("client_count")
+    shards = F.greatest("shards", F.lit(1))
     features = runs.withColumns(
         {
             "requests_in_flight": connections * F.col("request_depth"),
             "loadgen_cpu": tasks * F.col("task_cpu"),
             "write_share": write_share,
-            "write_bytes_per_shard": write_share * F.col("data_size") / F.greatest("shards", F.lit(1)),
+            "write_bytes_per_shard": write_share * F.col("data_size") / shards,
         }
     )
     return features.fillna({"duration_minutes": DEFAULT_DURATION_MINUTES})

@@ -73,7 +73,8 @@ def run_factors(data: Telemetry) -> DataFrame:
         .groupBy("run_id", F.lit("log"), "pattern")
         .agg(F.count_distinct("event_id") * F.max("per_minute"))
     )
-    return setting_factors.union(metric_factors).union(log_factors).toDF("run_id", *_FACTOR, "value")
+    factors = setting_factors.union(metric_factors).union(log_factors)
+    return factors.toDF("run_id", *_FACTOR, "value")
 
 
 def rank_causes(compared: DataFrame, factors: DataFrame, count: int) -> DataFrame:

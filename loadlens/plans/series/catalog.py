@@ -33,11 +33,11 @@ def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Samples are read once into daily sketches, and each week is the union of seven of those.
     """
-    series = F.xxhash64("metric_name", "dims")
+    sketch = F.theta_sketch_agg(F.xxhash64("metric_name", "dims"), _SKETCH_BITS)
     daily = (
         with_series_key(filter_metric_names(Telemetry(spark, data_dir).samples))
         .groupBy("namespace", F.to_date("ts").alias("day"))
-        .agg(F.count("*").alias("samples"), F.theta_sketch_agg(series, _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("samples"), sketch.alias("sketch"))
     )
     own_day = F.col("days_later") == 0
     return (

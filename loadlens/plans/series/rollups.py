@@ -1,17 +1,25 @@
-"""Coarser statistics: over longer periods, over many series, and as percentiles."""
+"""Statistics of one series, of all series over longer periods, and of many series together."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.conventions import CACHE_NAMESPACE, CPU
+from loadlens.functions.times import instant
+from loadlens.operators.joins import filter_time_range
 from loadlens.operators.quantiles import estimated_percentiles
 from loadlens.operators.runs import run_node_samples
+from loadlens.operators.series import select_exact_series
 from loadlens.operators.stats import (
     MEASURES,
     aggregate_across_series,
     as_stats,
     datapoint_columns,
+    period_stats,
     rollup_period,
 )
 from loadlens.sources.tables import Table, store
@@ -19,6 +27,26 @@ from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 
 
+def series_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str = CACHE_NAMESPACE,
+    metric_name: str = CPU,
+    dimensions: Mapping[str, str] | None = None,
+    period_s: int = 300,
+    time_range: tuple[str | datetime, str | datetime] | None = None,
+) -> DataFrame:
+    """Statistics per period of the series with exactly these dimensions, for an ad hoc chart.
+
+    By default that is the account-wide cache CPU, which has no dimensions, over all time.
+    """
+    samples = Telemetry(spark, data_dir).samples
+    if time_range is not None:
+        samples = filter_time_range(samples, *map(instant, time_range))
+    series = select_exact_series(samples, namespace, metric_name, dimensions or {})
+    return period_stats(series, period_s).select("bucket", "unit", *MEASURES)
+
+
 def stats_rollup(
     spark: SparkSession,
     data_dir: str,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadlens.conventions import COMMANDS
 from loadlens.operators.runs import run_node_samples
 from loadlens.operators.summaries import PROFILE_METRICS, run_profiles, run_throughput
+from loadlens.sources.archive import folder_lines, table_lines
 from loadlens.sources.telemetry import Telemetry
 
 
@@ -21,3 +24,10 @@ def profiled_runs(data: Telemetry) -> DataFrame:
     run = ["run_id", "cluster_id"]
     samples = run_node_samples(data.samples, data.runs, data.members, PROFILE_METRICS, carry=run)
     return run_profiles(samples, by=run)
+
+
+def archive_lines(data: Telemetry, artefacts: Sequence[str], folder: str | None) -> DataFrame:
+    """The lines of these artefacts' archived files, from ``folder`` or else from the table."""
+    if folder is not None:
+        return folder_lines(data.spark, folder, artefacts)
+    return table_lines(data.archive, artefacts)

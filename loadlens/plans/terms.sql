@@ -1,5 +1,5 @@
 -- The terms that the statements of expected results share. Times are UTC, without a zone.
-WITH
+WITH RECURSIVE
 
 -- Samples and series
 
@@ -191,6 +191,22 @@ screened_start AS (
     FROM start_event e ASOF LEFT JOIN (FROM deciding_snapshot WHERE kind = 'service') s
       ON e.cluster_id = s.cluster_id AND e.ts >= s.ts
 ),
+admission_step(cluster_id, turn, admitted, deadline, opener) AS (
+    SELECT cluster_id, 0::BIGINT, false, NULL::TIMESTAMP, NULL::BIGINT FROM start_rules
+    UNION ALL
+    SELECT s.cluster_id, s.turn,
+           refusal IS NULL AND (deadline > ts + INTERVAL 1 MINUTE) IS NOT TRUE AS counts,
+           if(counts, date_trunc('minute', ts + to_minutes(duration)), deadline),
+           if(counts AND (ts < deadline) IS NOT TRUE, event_id, opener)
+    FROM admission_step d
+    JOIN screened_start s ON s.cluster_id = d.cluster_id AND s.turn = d.turn + 1
+),
+derived_run AS (
+    SELECT cluster_id, opener AS first_event_id, min(ts) AS started_at, count(*) AS starts,
+           max(deadline) AS export_time,
+           date_trunc('minute', max(ts + to_minutes(verify_delay))) AS verify_time, duration
+    FROM admission_step JOIN screened_start USING (cluster_id, turn) WHERE admitted GROUP BY ALL
+),
 
 -- The archive
 
@@ -203,7 +219,8 @@ export_file AS (
     SELECT object_key, body, part.prefix AS prefix,
            try_strptime(part.stamp, '%Y%m%d-%H%M%S') AS export_time,
            CASE part.folder || '.' || part.extension
-               WHEN 'metrics.csv' THEN if(part.name LIKE '%-ecs', 'loadgen_metrics', 'cache_metrics')
+               WHEN 'metrics.csv'
+                   THEN if(part.name LIKE '%-ecs', 'loadgen_metrics', 'cache_metrics')
                WHEN 'logs.txt' THEN 'loadgen'
                WHEN 'logs/container-insights.txt' THEN 'container_insights'
                WHEN 'logs/elasticache.txt' THEN 'elasticache'

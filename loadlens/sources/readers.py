@@ -9,6 +9,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadlens.session import use_utc
 from loadlens.sources import schemas
@@ -48,6 +49,7 @@ def read_unreadable(
     They come with the fields that could be read and, if malformed, their text in ``raw_record``.
     Parquet files have none.
     """
+    use_utc(spark)
     records = _scan(spark, table, path, fmt, False, {})
     if fmt != "json":
         return records.limit(0).withColumn(RAW_RECORD, F.lit(None).cast("string"))
@@ -100,10 +102,13 @@ def _scan(
     if streaming:
         # A stream takes folders and patterns only, so a plain name is given as a pattern.
         path = re.sub(r"(?<=/)([\w.=-]+)/?$", r"{\1}", path)
+    # Selecting the declared columns drops any that Spark derives from folder names.
+    columns = StructType.fromDDL(table.ddl).names
     if fmt == "parquet":
-        return reader.schema(table.ddl).load(path)
+        return reader.schema(table.ddl).load(path).select(columns)
     reader = reader.option("columnNameOfCorruptRecord", RAW_RECORD)
     records = reader.schema(f"{table.ddl}, {RAW_RECORD} string").load(path)
+    records = records.select(*columns, RAW_RECORD)
     # Spark parses only the JSON fields that a query uses. Tying the raw text to all of them makes
     # a record with one bad field unreadable to every job alike.
     any_field = F.array(*(F.col(name).isNotNull() for name in records.columns))

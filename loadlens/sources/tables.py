@@ -14,7 +14,8 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from loadlens import storage
 
@@ -91,8 +92,7 @@ class Table:
         folder = f"write={uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over tasks.
-            rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(target)
+            _spread(rows, partition_by).write.partitionBy(*partition_by).parquet(target)
             written = [f"{folder}/{name}" for name in storage.list_names(self.spark, target)]
         else:
             rows.write.parquet(target)
@@ -113,3 +113,9 @@ class Table:
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as stored."""
     return Table(rows.sparkSession, path, partition_by).replace(rows).read()
+
+
+def _spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Even tasks, such that a small partition gets one file and a large one many."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return rows.repartitionByRange(*partition_by, F.hash(*plain))

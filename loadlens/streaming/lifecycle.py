@@ -16,11 +16,10 @@ from loadlens.operators.admission import (
     match_events,
     screen_starts,
 )
-from loadlens.operators.joins import join_windows
-from loadlens.operators.resources import RESOURCE, watch_windows
+from loadlens.operators.resources import watched_states
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import checkpoint, output_folder
+from loadlens.storage import checkpoint, hand_over, output_folder
 from loadlens.streaming.runner import maintain
 from loadlens.streaming.watermarks import first_deliveries
 
@@ -62,7 +61,8 @@ def _admit_batch(
     Replaying it restores that deadline. Unlike state keyed by cluster, this spreads a busy
     cluster's starts over many tasks.
     """
-    events = checkpoint(events)
+    # A stateful query's own session runs without adaptive execution, and so without skew joins.
+    events = hand_over(events, data.spark)
     newest_arrival = events.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
     if newest_arrival is None and open_starts.version:
         return
@@ -101,8 +101,7 @@ def stream_leak_watch(
     table = Table(spark, f"{output}/watched_resources", partition_by=["day"])
 
     live = is_live(F.col("kind"), snapshot())
-    windows = watch_windows(data.runs, "verify_time", watch_hours)
-    sightings = join_windows(data.states, windows, RESOURCE).select(
+    sightings = watched_states(data.states, data.runs, "verify_time", watch_hours).select(
         F.to_date("window_start").alias("day"),
         "run_id",
         "kind",

@@ -17,7 +17,8 @@ from tests.building import at, deployment, log, members, rule, run, sample, stat
 # Shortly before midnight, and before the default cut-off of the incremental export.
 START = at("2024-03-19 23:30")
 CLUSTERS = ["a", "a-0001", "b", "é 🚀"]
-NODES = ["a-001", "a-001", "a-002", "a-0001-001", "b-001", "b-001", "b-002", "a-00x", "é 🚀-001", None]
+NODES = ["a-001", "a-001", "a-002", "a-0001-001", "b-001", "b-001", "b-002"]
+NODES += ["a-00x", "é 🚀-001", None]
 DELAYS_S = [1, 1, 1, 1, 20, 300, 300.001, 900, -30, -7200, 90_000, 2_000_000]
 
 MESSAGES = [
@@ -192,6 +193,9 @@ def _samples(chance: random.Random) -> list[dict]:
                 unit=chance.choice([None, "None", "", "Count"]),
             )
         )
+    for metric in chance.choices(["NetworkTxBytes", "NetworkRxBytes", names.BYTES_IN], k=400):
+        series = {"namespace": _namespace(chance), "dimensions": _dimensions(chance)}
+        rows.append(sample(_moment(chance), metric, usual(names.BYTES_IN), **series))
     return _with_repeats(chance, rows)
 
 

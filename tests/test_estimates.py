@@ -43,7 +43,8 @@ def assert_within_one_percent_of_rank(estimates: list[float], values: list[float
 
 
 def test_metric_percentiles(spark, data):
-    truth = "SELECT node_type, metric_name, list_sort(list(value)) v FROM run_node_sample GROUP BY ALL"
+    truth = """SELECT node_type, metric_name, list_sort(list(value)) AS v
+               FROM run_node_sample GROUP BY ALL"""
     groups = {(row["node_type"], row["metric_name"]): row["v"] for row in query(data, truth)}
     for row in jobs.metric_percentiles(spark, data).collect():
         values = groups.pop(row[:2])

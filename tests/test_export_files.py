@@ -28,8 +28,9 @@ def files_under(folder) -> dict[str, str]:
 
 
 def test_files_of_one_run_byte_for_byte(spark, make_data, output):
+    log_groups = {"loadgen": "g", "elasticache": "quiet", "container_insights": ""}
     data = make_data(
-        runs=[run(1, log_groups={"loadgen": "g", "elasticache": "quiet", "container_insights": ""})],
+        runs=[run(1, log_groups=log_groups)],
         group_members=[members("c", "c-001")],
         metric_samples=[
             sample("00:01:00", "CacheHits", 5.0),
@@ -87,7 +88,8 @@ def test_metric_files_hold_the_returned_records_in_order(spread_out, awkward_dir
     for text in files.values():
         header, *records = csv.reader(text.splitlines())
         assert tuple(header) == CSV_COLUMNS
-        assert [r[3] for r in records] == ["Average", "Sum", "Maximum", "Minimum"] * (len(records) // 4)
+        stats = [record[3] for record in records]
+        assert stats == ["Average", "Sum", "Maximum", "Minimum"] * (len(records) // 4)
         # Two different series share the label A=x;A1=y, so their records cannot be told apart.
         positions = [((r[1], r[2], r[6]), r[0]) for r in records if r[6] != "A=x;A1=y"]
         series_order = list(dict.fromkeys(series for series, _ in positions))
@@ -100,13 +102,15 @@ def test_log_files_hold_the_returned_lines(spread_out, awkward_dir, output):
     expected = {}
     for row in jobs.log_export(spread_out, awkward_dir, output).orderBy("seq").collect():
         expected.setdefault((row.run_id, row.artefact), []).append(row.line + "\n")
-    assert sorted(files_under(f"{output}/files").values()) == sorted(map("".join, expected.values()))
+    files = files_under(f"{output}/files")
+    assert sorted(files.values()) == sorted(map("".join, expected.values()))
 
 
 def test_numbers_are_written_as_python_writes_them(spark):
     chance = random.Random(0)
     values = [0.0, -0.0, 1e-4, 9.5e-5, 1e-3, 1e7, 9999999.5, 12345678.25, 1e15, 1e16, -2.5e-300]
-    values += [chance.randint(-(10**9), 10**9) / 8 * 10.0 ** chance.randint(0, 5) for _ in range(300)]
+    eighths = (chance.randint(-(10**9), 10**9) / 8 for _ in range(300))
+    values += [number * 10.0 ** chance.randint(0, 5) for number in eighths]
     rounded = [chance.uniform(-1, 1) * 10.0 ** chance.randint(-9, 20) for _ in range(1000)]
     numbers = spark.createDataFrame([(value,) for value in values + rounded], "value double")
     texts = [row[0] for row in numbers.select(csv_number(F.col("value"))).collect()]

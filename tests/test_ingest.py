@@ -29,7 +29,8 @@ def write_json_lines(folder: Path, name: str, rows: list[dict], extra=UNREADABLE
 
 def test_a_merge_rewrites_only_its_days_and_a_failed_one_changes_nothing(spark, output):
     def rows(*values):
-        return spark.createDataFrame(values, "day string, n long").withColumn("day", F.to_date("day"))
+        texts = spark.createDataFrame(values, "day string, n long")
+        return texts.withColumn("day", F.to_date("day"))
 
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("n").alias("n"))
@@ -106,7 +107,8 @@ def test_json_logs_events_and_states_load(spark, tmp_path, output):
     assert [row.message for row in jobs.log_ingest(spark, data, output).collect()] == ["é\n"]
     assert Table(spark, f"{output}/quarantined_logs").read().count() == 2
     assert [row.event_id for row in jobs.start_event_routing(spark, data).collect()] == [7]
-    assert jobs.resource_liveness(spark, data).first().detail == "running=1 desired=1 status=unknown"
+    [snapshot] = jobs.resource_liveness(spark, data).collect()
+    assert snapshot.detail == "running=1 desired=1 status=unknown"
 
 
 def test_minute_stats_resume_after_a_stop_and_feed_the_rollup(spark, awkward_dir, output):

@@ -55,7 +55,8 @@ def test_an_empty_name_list_allows_every_named_metric(samples):
 
 def test_labels_sort_by_name_and_keys_tell_equal_labels_apart(samples):
     maps = [{"A1": "y", "A": "x"}, {"A": "x;A1=y"}, None]
-    keyed = series.with_series_key(samples(*(sample("00:00", "M", 1.0, dimensions=m) for m in maps)))
+    rows = samples(*(sample("00:00", "M", 1.0, dimensions=m) for m in maps))
+    keyed = series.with_series_key(rows)
     assert column(keyed, dims_label("dims")) == ["A=x;A1=y", "A=x;A1=y", ""]
     assert column(keyed, dims_key("dims")) == ["A=x;A1=y", r"A=x\;A1\=y", ""]
 
@@ -142,9 +143,9 @@ def test_every_panel_draws_and_the_caller_can_choose_some(spark, sample_dir):
 def test_names_and_time_bounds_reach_the_scan_and_unused_columns_do_not(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    execution = jobs.cache_hit_rate(session, sample_dir)._jdf.queryExecution()
-    [scan] = [line for line in execution.executedPlan().toString().split("\n") if "FileScan" in line]
+    plan = jobs.cache_hit_rate(session, sample_dir)._jdf.queryExecution().executedPlan()
+    [scan] = [line for line in plan.toString().split("\n") if "FileScan" in line]
     pushed, columns = scan.split("PushedFilters")[1].split("ReadSchema")
-    for condition in ("In(metric_name", "EqualTo(namespace", "GreaterThanOrEqual(ts", "LessThan(ts"):
-        assert condition in pushed
+    assert "In(metric_name" in pushed and "EqualTo(namespace" in pushed
+    assert "GreaterThanOrEqual(ts" in pushed and "LessThan(ts" in pushed
     assert "unit" not in columns and "ingested_at" not in columns
