@@ -14,12 +14,13 @@ from loadlens.operators.joins import WINDOW, join_windows
 from loadlens.operators.runs import with_export_window
 from loadlens.operators.selectors import cache_selectors, loadgen_selectors
 from loadlens.operators.series import valid_samples
+from loadlens.session import concurrently
 
 
 def run_artefacts(
     runs: DataFrame, artefacts: Sequence[str] = tuple(names.ARTEFACT_KEYS)
 ) -> DataFrame:
-    """One row per ``run_id, artefact``, with ``object_key``, ``log_group`` and the window.
+    """Each run once per ``artefact``, adding ``object_key``, ``log_group`` and the window.
 
     A log artefact whose group is absent or empty is unset, and its key is null.
     """
@@ -31,7 +32,7 @@ def run_artefacts(
             key = F.when(group.isNotNull(), key)
         tag = F.lit(artefact).alias("artefact")
         rows.append(F.struct(tag, key.alias("object_key"), group.alias("log_group")))
-    return with_export_window(runs).select("run_id", F.inline(F.array(*rows)), *WINDOW)
+    return with_export_window(runs).select("*", F.inline(F.array(*rows)))
 
 
 def run_files(runs: DataFrame, artefacts: Sequence[str] = tuple(names.ARTEFACT_KEYS)) -> DataFrame:
@@ -92,24 +93,32 @@ def samples_for_artefacts(samples: DataFrame, runs: DataFrame, selectors: DataFr
     return matched.where(~(as_member & names_group)).drop("claim_rank", "claim")
 
 
-def logs_for_files(logs: DataFrame, files: DataFrame) -> DataFrame:
-    """Tag log rows with the ``run_id, artefact`` of each of the ``run_files`` that holds them."""
-    windows = files.select("run_id", "artefact", "log_group", *WINDOW)
-    return join_windows(logs, windows, ["log_group"])
+def logs_for_files(
+    logs: DataFrame, files: DataFrame, carry: Sequence[str] = ("run_id",)
+) -> DataFrame:
+    """Tag log rows with the ``artefact`` and ``carry`` columns of the ``run_files`` they go to."""
+    return join_windows(logs, files.select(*carry, "artefact", "log_group", *WINDOW), ["log_group"])
 
 
 def logs_for_runs(
-    logs: DataFrame, runs: DataFrame, artefacts: Sequence[str] = names.LOG_ARTEFACTS
+    logs: DataFrame,
+    runs: DataFrame,
+    artefacts: Sequence[str] = names.LOG_ARTEFACTS,
+    carry: Sequence[str] = ("run_id",),
 ) -> DataFrame:
-    """Tag log rows with each ``run_id, artefact`` that has their group and whose window fits."""
-    return logs_for_files(logs, run_files(runs, artefacts))
+    """Tag log rows with each run and artefact that has their group and whose window fits."""
+    return logs_for_files(logs, run_files(runs, artefacts), carry)
 
 
 def artefact_contents(
     samples: DataFrame, logs: DataFrame, runs: DataFrame, members: DataFrame
 ) -> DataFrame:
     """``run_id, artefact, window_end, ingested_at`` for each valid sample and distinct event."""
+    metrics, deliveries = concurrently(
+        runs.sparkSession,
+        lambda: samples_for_artefacts(samples, runs, standard_selectors(runs, members)),
+        lambda: logs_for_runs(logs, runs),
+    )
     columns = ["run_id", "artefact", "window_end", "ingested_at"]
-    metrics = samples_for_artefacts(valid_samples(samples), runs, standard_selectors(runs, members))
-    events = logs_for_runs(logs, runs).select(*columns, "event_id").distinct()
-    return metrics.select(columns).union(events.select(columns))
+    events = deliveries.select(*columns, "event_id").distinct()
+    return valid_samples(metrics).select(columns).union(events.select(columns))

@@ -54,9 +54,8 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = (
         _run_progress(data)
         .where(F.col("rate") > 0)
-        .select("run_id", "event_id", "latency_us")
+        .select("run_id", "node_type", "event_id", "latency_us")
         .distinct()
-        .join(data.runs.select("run_id", "node_type"), "run_id")
     )
     grouped = at_levels(
         readings,
@@ -92,4 +91,5 @@ def task_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_progress(data: Telemetry) -> DataFrame:
-    return progress_lines(logs_for_runs(data.logs, data.runs, ["loadgen"]))
+    output = logs_for_runs(data.logs, data.runs, ["loadgen"], carry=["run_id", "node_type"])
+    return progress_lines(output)

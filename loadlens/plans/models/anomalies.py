@@ -126,11 +126,13 @@ def _covariances(centred: DataFrame) -> DataFrame:
         },
     }
 
-    def entry(a: int, b: int) -> Column:
-        freedom = F.sqrt(f"freedom{a}") * F.sqrt(f"freedom{b}")
-        return or_zero(F.try_divide(f"scatter{min(a, b)}{max(a, b)}", freedom))
+    def scaled(scatter: Column, index: Column) -> Column:
+        row, column = F.floor(index / len(SIGNALS)).cast("int"), index % len(SIGNALS)
+        return or_zero(F.try_divide(scatter, F.get(scales, row) * F.get(scales, column)))
 
-    matrix = F.array(*(entry(a, b) for a, b in product(_AXES, repeat=2)))
+    scales = F.array(*(F.sqrt(f"freedom{a}") for a in _AXES))
+    scatters = [f"scatter{min(pair)}{max(pair)}" for pair in product(_AXES, repeat=2)]
+    matrix = F.transform(F.array(*scatters), scaled)
     contexts = centred.groupBy(*_CONTEXT).agg(*(part.alias(name) for name, part in parts.items()))
     pooled = (
         contexts.groupBy("node_type", "phase")

@@ -55,14 +55,15 @@ def stats_rollup(
 ) -> DataFrame:
     """Write the tiers ``OUTPUT/five_minute_stats`` and ``OUTPUT/hourly_stats``, and return both.
 
-    The input is the raw samples, or the table at ``minute_stats`` that ``minute_stats_upsert``
-    keeps. The hourly tier is made from the five-minute one.
+    The input is the raw samples, or the table at ``minute_stats`` that ``minute_stats_upsert`` or
+    ``stream_minute_stats`` keeps. The hourly tier is made from the five-minute one.
     """
     output = output_folder(spark, output_dir, "stats_rollup")
     if minute_stats is None:
         stats = as_stats(Telemetry(spark, data_dir).samples)
     else:
-        stats = Table(spark, minute_stats).read()
+        table = Table(spark, minute_stats)
+        stats = table.read() if table.version else spark.read.parquet(minute_stats)
 
     # One bit for each of a period's five minutes counts them without a second shuffle.
     minute_bit = F.expr("shiftleft(1, int(pmod(unix_seconds(bucket), 300) div 60))")

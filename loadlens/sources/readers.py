@@ -18,6 +18,10 @@ from loadlens.sources.tables import Table
 
 RAW_RECORD = "raw_record"
 
+# A stream takes a backlog in batches of this size, which keeps its state bounded.
+_BATCH_BYTES_PER_CORE = 128 * 1024**2
+_MIN_BATCH_BYTES = 4 * 1024**3
+
 
 def read_input(
     spark: SparkSession,
@@ -100,6 +104,9 @@ def _scan(
         raise ValueError(f"Unknown format {fmt!r} for {table.name}")
     reader = (spark.readStream if streaming else spark.read).format(fmt).options(**options)
     if streaming:
+        if not options.keys() & {"maxBytesPerTrigger", "maxFilesPerTrigger"}:
+            batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", max(batch_bytes, _MIN_BATCH_BYTES))
         # A stream takes folders and patterns only, so a plain name is given as a pattern.
         path = re.sub(r"(?<=/)([\w.=-]+)/?$", r"{\1}", path)
     # Selecting the declared columns drops any that Spark derives from folder names.

@@ -47,18 +47,18 @@ def stream_minute_stats(
     output = output_folder(spark, output_dir, "stream_minute_stats")
 
     def finish(windows: DataFrame) -> DataFrame:
-        stats = with_average(windows).withColumn("bucket", F.col("window.start"))
-        measures = ["sample_count", "average", "total", "maximum", "minimum"]
-        return stats.select(*datapoint_columns(), *measures)
+        return with_average(windows).withColumn("bucket", F.col("window.start")).drop("window")
 
     reason = F.coalesce(sample_fault(), F.when(is_late(lateness_minutes), "late"))
     uncounted = samples.withColumn("reason", reason).dropna(subset=["reason"])
-    return run_windowed(
+    stats = run_windowed(
         stream_period_stats(samples, 60, lateness_minutes),
         finish,
         f"{output}/minute_stats",
         append_to(uncounted, f"{output}/uncounted_samples"),
     )
+    measures = ["sample_count", "average", "total", "maximum", "minimum"]
+    return stats.select(*datapoint_columns(), *measures)
 
 
 def stream_derived_metrics(
