@@ -1,25 +1,27 @@
 """Likely causes of a run's slowdown.
 
 A *factor* is a setting, a cache metric or a kind of log message. Every run is compared with the
-earlier runs of its test, factor by factor. The runs that did not slow down then show how much each
-factor moves anyway, and all runs show how often a given move comes with a slowdown.
+earlier runs of its test, factor by factor. Nearly everything falls when throughput does, so only a
+factor that rose is a suspect. The runs that did not slow down show how much each factor moves
+anyway, and all runs show how often its rise comes with a slowdown.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.conventions import (
     BYTES_IN,
     BYTES_OUT,
     COMMANDS,
+    CPU,
     DEFAULT_DURATION_MINUTES,
     HITS,
     MISSES,
 )
 from loadlens.functions.messages import condensed, mask_numbers
-from loadlens.functions.metrics import or_zero
+from loadlens.functions.metrics import or_zero, value_of
 from loadlens.functions.times import seconds_between
 from loadlens.operators.artefacts import logs_for_runs
 from loadlens.operators.ordered import top_per_group
@@ -30,73 +32,89 @@ from loadlens.session import concurrently
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint
 
-# These counters fall whenever throughput does, so they restate a slowdown and do not explain it.
-SYMPTOMS = (*COMMANDS, HITS, MISSES, BYTES_IN, BYTES_OUT)
-
+# These follow the load, so they are compared per command: as its cost, size and kind.
+PER_COMMAND = (CPU, "EngineCPUUtilization", BYTES_IN, BYTES_OUT, HITS, MISSES, *COMMANDS)
 # All other settings are equal among the runs of one test.
-_FREE_SETTINGS = ("engine_version", "duration_minutes")
+FREE_SETTINGS = ("engine_version", "duration_minutes")
+
 _FACTOR = ("kind", "factor")
 _MIN_NOISE = 0.01
-# Imagined healthy runs per move, so that one coincidence does not outrank a repeated link.
+# Imagined healthy runs per factor, so that one coincidence does not outrank a repeated link.
 _PRIOR_RUNS = 5
 
 
 def regression_root_cause(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """For each regressed run, its ``count`` most suspect factors.
+    """For each regressed run, its ``count`` most suspect factors, or one row of nulls if none is.
 
-    ``slowdown_share`` is how often runs slowed down when the factor moved this way. ``score``,
-    from 0 to 1, discounts that share for a move that is small beside the factor's usual noise.
+    ``slowdown_share`` is how often runs slowed down when the factor rose. ``score``, from 0 to 1,
+    discounts that share for a rise that is small beside the factor's noise.
     """
     data = Telemetry(spark, data_dir)
-    compared, factors = concurrently(
-        spark, lambda: compare_with_baseline(measured_runs(data)), lambda: run_factors(data)
+    compared, metrics, messages = concurrently(
+        spark,
+        lambda: checkpoint(compare_with_baseline(measured_runs(data))),
+        lambda: _metric_factors(run_node_samples(data.samples, data.runs, data.members)),
+        lambda: _message_factors(logs_for_runs(data.logs, data.runs)),
     )
+    factors = _setting_factors(data.runs).unionByName(metrics).unionByName(messages, True)
     return rank_causes(compared, factors, count)
 
 
-def run_factors(data: Telemetry) -> DataFrame:
-    """``run_id, kind, factor, value``: 1 for a setting, a metric's mean, messages per minute."""
-    settings = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in _FREE_SETTINGS]
-    setting_factors = data.runs.fillna({"duration_minutes": DEFAULT_DURATION_MINUTES}).select(
-        "run_id", F.lit("setting"), F.explode(F.array(*settings)), F.lit(1.0)
+def rank_causes(compared: DataFrame, factors: DataFrame, count: int) -> DataFrame:
+    """Rank factors for the regressed runs in the result of ``compare_with_baseline``.
+
+    ``factors`` has ``run_id, kind, factor, value``, and ``events`` where the value is a count rate.
+    """
+    changes = checkpoint(_changes(compared, factors))
+    change, regressed, noise = F.col("change"), F.col("regressed"), F.col("noise")
+
+    healthy_variance = F.avg(F.when(~regressed, change * change)).alias("healthy_variance")
+    # A rate that rests on a few events is noisy however steady that message usually is.
+    variance = F.greatest("healthy_variance", 1 / F.col("events"), F.lit(_MIN_NOISE**2))
+    rises = (
+        changes.join(changes.groupBy(*_FACTOR).agg(healthy_variance), list(_FACTOR))
+        .withColumn("noise", F.sqrt(variance))
+        .where(change > F.when(F.col("kind") == "setting", 0).otherwise(noise))
     )
-    metric_factors = (
-        run_node_samples(data.samples, data.runs, data.members)
-        .where(~F.col("metric_name").isin(*SYMPTOMS))
-        .groupBy("run_id", F.lit("metric"), "metric_name")
-        .agg(F.avg("value"))
+    links = rises.groupBy(*_FACTOR).agg(
+        (F.count_if(regressed) / (F.count("*") + _PRIOR_RUNS)).alias("slowdown_share")
     )
-    log_factors = (
-        logs_for_runs(data.logs, data.runs)
-        .withColumn("pattern", condensed(mask_numbers(F.col("message"))))
-        .withColumn("per_minute", 60 / seconds_between("window_start", "window_end"))
-        .groupBy("run_id", F.lit("log"), "pattern")
-        .agg(F.count_distinct("event_id") * F.max("per_minute"))
+    score = F.round(F.col("slowdown_share") * change / (change + noise), 9)
+    suspects = rises.where(regressed).join(links, list(_FACTOR)).withColumn("score", score)
+    ranked = top_per_group(suspects, ["run_id"], [F.desc("score"), *_FACTOR], count).select(
+        "run_id", "place", *_FACTOR, "value", "baseline_value", "slowdown_share", "score"
     )
-    factors = setting_factors.union(metric_factors).union(log_factors)
-    return factors.toDF("run_id", *_FACTOR, "value")
+    return compared.where(regressed).select("run_id", "ratio").join(ranked, "run_id", "left")
 
 
-def rank_causes(compared: DataFrame, factors: DataFrame, count: int) -> DataFrame:
-    """Rank ``factors`` for the regressed runs in the result of ``compare_with_baseline``."""
-    changes = checkpoint(_changes(compared, factors))
-    change, regressed = F.col("change"), F.col("regressed")
-
-    usual = F.sqrt(F.avg(F.when(~regressed, change * change)))
-    noise = changes.groupBy(*_FACTOR).agg(F.greatest(usual, F.lit(_MIN_NOISE)).alias("noise"))
-    moves = (
-        changes.join(noise, list(_FACTOR))
-        .where(F.abs(change) >= F.col("noise"))
-        .withColumn("direction", F.signum(change))
-    )
-    links = moves.groupBy(*_FACTOR, "direction").agg(
-        (F.count_if(regressed) / (F.count("*") + _PRIOR_RUNS)).alias("slowdown_share")
+def _setting_factors(runs: DataFrame) -> DataFrame:
+    settings = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in FREE_SETTINGS]
+    return runs.fillna({"duration_minutes": DEFAULT_DURATION_MINUTES}).select(
+        "run_id",
+        F.lit("setting").alias("kind"),
+        F.explode(F.array(*settings)).alias("factor"),
+        F.lit(1.0).alias("value"),
     )
-    clarity = F.abs(change) / (F.abs(change) + F.col("noise"))
-    suspects = moves.where(regressed).join(links, [*_FACTOR, "direction"])
-    suspects = suspects.withColumn("score", F.round(F.col("slowdown_share") * clarity, 9))
-    return top_per_group(suspects, ["run_id"], [F.desc("score"), *_FACTOR], count).select(
-        "run_id", "ratio", "place", *_FACTOR, "value", "baseline_value", "slowdown_share", "score"
+
+
+def _metric_factors(samples: DataFrame) -> DataFrame:
+    means = samples.groupBy("run_id", "metric_name").agg(F.avg("value").alias("value"))
+    commands = F.sum(value_of(*COMMANDS)).over(Window.partitionBy("run_id"))
+    relative = F.col("metric_name").isin(*PER_COMMAND)
+    return means.select(
+        "run_id",
+        F.lit("metric").alias("kind"),
+        F.concat_ws(" ", "metric_name", F.when(relative, "per command")).alias("factor"),
+        F.try_divide("value", F.when(relative, commands).otherwise(1)).alias("value"),
+    ).dropna()
+
+
+def _message_factors(logs: DataFrame) -> DataFrame:
+    pattern = condensed(mask_numbers(F.col("message"))).alias("factor")
+    events = F.count_distinct("event_id")
+    minutes = F.max(seconds_between("window_start", "window_end")) / 60
+    return logs.groupBy("run_id", F.lit("log").alias("kind"), pattern).agg(
+        (events / minutes).alias("value"), events.alias("events")
     )
 
 
@@ -104,28 +122,24 @@ def _changes(compared: DataFrame, factors: DataFrame) -> DataFrame:
     """Each run's factors beside their mean over its baseline, with a ``change`` from -1 to 1."""
     sources = compared.where(F.size("baseline_ids") > 0).select(
         "run_id",
-        "ratio",
         "regressed",
         F.size("baseline_ids").alias("baseline_runs"),
         F.explode(F.array_append("baseline_ids", F.col("run_id"))).alias("source"),
     )
-    own = F.when(F.col("source") == F.col("run_id"), F.col("value"))
-    earlier = F.when(F.col("source") != F.col("run_id"), F.col("value"))
+    own = F.col("source") == F.col("run_id")
+    value, earlier = F.max(F.when(own, F.col("value"))), F.when(~own, F.col("value"))
     # A missing metric is unknown, but a missing setting or message is a true zero.
-    is_metric = F.col("kind") == "metric"
-    value = F.when(is_metric, F.max(own)).otherwise(or_zero(F.max(own)))
-    baseline = F.when(is_metric, F.avg(earlier)).otherwise(
+    baseline = F.when(F.col("kind") == "metric", F.avg(earlier)).otherwise(
         or_zero(F.sum(earlier)) / F.col("baseline_runs")
     )
     return (
         sources.join(factors.withColumnRenamed("run_id", "source"), "source")
-        .groupBy("run_id", "ratio", "regressed", "baseline_runs", *_FACTOR)
+        .groupBy("run_id", "regressed", "baseline_runs", *_FACTOR)
         .agg(
             value.alias("value"),
+            F.max(F.when(own, F.col("events"))).alias("events"),
             baseline.alias("baseline_value"),
             or_zero(F.try_divide(value - baseline, F.abs(value) + F.abs(baseline))).alias("change"),
         )
         .dropna(subset=["value", "baseline_value"])
-        # A changed setting is one finding: the new value, not also the loss of the old one.
-        .where((F.col("kind") != "setting") | (F.col("value") > 0))
     )
