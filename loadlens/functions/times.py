@@ -23,6 +23,11 @@ def instant(time: str | datetime) -> Column:
     return F.lit(time if time.tzinfo else time.replace(tzinfo=timezone.utc))
 
 
+def from_micros(micros: int | None) -> Column:
+    """A timestamp literal from epoch microseconds, which pass through Python without a zone."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def time_ranges(column: str, cuts: Sequence[str | datetime]) -> list[Column]:
     """Conditions that split all time at the rising ``cuts``; each cut begins the next range."""
     ranges, remaining = [], F.lit(True)

@@ -69,7 +69,8 @@ from loadlens.plans.series.rollups import (
     stats_rollup,
 )
 from loadlens.plans.series.spikes import metric_spikes
-from loadlens.streaming.lifecycle import stream_leak_watch, stream_start_admission
+from loadlens.streaming.admission import stream_start_admission
+from loadlens.streaming.leaks import stream_leak_watch
 from loadlens.streaming.logs import stream_log_export, stream_slow_command_load
 from loadlens.streaming.metrics import (
     stream_derived_metrics,

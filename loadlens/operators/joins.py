@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.times import just_before, period_number
+from loadlens.functions.times import from_micros, just_before, period_number
 from loadlens.storage import checkpoint
 
 SALTS = 16
@@ -62,8 +62,7 @@ def join_windows(
 
     if size and how in ("inner", "left_semi"):
         # A join condition prunes no files, but the overall bounds do.
-        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, end))
-        rows = filter_time_range(rows, *bounds)
+        rows = filter_time_range(rows, from_micros(start), from_micros(end))
     rows = rows.withColumn("_slot", F.pmod(period_number("ts", slot_s), F.lit(SLOT_RING)))
     inside = (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end"))
     return _join(rows, slotted, size, [*on, "_slot"], inside, how, "ts").drop("_slot")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import posixpath
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadlens import storage
 from loadlens.session import use_utc
 from loadlens.sources import schemas
 from loadlens.sources.schemas import InputTable
@@ -107,8 +108,10 @@ def _scan(
         if not options.keys() & {"maxBytesPerTrigger", "maxFilesPerTrigger"}:
             batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", max(batch_bytes, _MIN_BATCH_BYTES))
-        # A stream takes folders and patterns only, so a plain name is given as a pattern.
-        path = re.sub(r"(?<=/)([\w.=-]+)/?$", r"{\1}", path)
+        if storage.is_file(spark, path):
+            # A stream takes folders and patterns only, so the file is given as a pattern.
+            folder, name = posixpath.split(path)
+            path = posixpath.join(folder, f"{{{name}}}")
     # Selecting the declared columns drops any that Spark derives from folder names.
     columns = StructType.fromDDL(table.ddl).names
     if fmt == "parquet":

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from loadlens import storage
+from loadlens.functions.times import from_micros
 
 
 class Table:
-    """A stored table with one writer at a time.
+    """A stored table with one writer at a time. Its first partition column, if any, is a date.
 
     Keyword ``notes`` given to a write are committed together with its rows. Loaders use them to
     record what they have applied, so that a load repeated after a crash can be skipped.
@@ -66,20 +67,37 @@ class Table:
     ) -> Table:
         """Upsert: ``combine`` reduces the stored rows and ``changes`` to one row per key.
 
-        Only the partitions that ``changes`` touch are read and rewritten. The first partition
-        column must be a date that follows from the key.
+        Only the days that ``changes`` touch are read and rewritten, so the day must follow from
+        the key.
         """
-        affected = self._head["folders"]
-        if affected and self._head["partition_by"]:
-            day = self._head["partition_by"][0]
-            days = changes.select(changes[day].cast("string")).distinct().collect()
-            touched = {f"{day}={row[0]}" for row in days}
-            affected = [folder for folder in affected if folder.rpartition("/")[2] in touched]
+        affected = self._folders_for(changes)
         if affected:
             changes = self._scan(affected).select(changes.columns).unionByName(changes)
         untouched = sorted(set(self._head["folders"]) - set(affected))
         return self._commit(combine(changes), untouched, notes)
 
+    def not_stored(self, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+        """The ``rows`` whose key the table does not have yet.
+
+        A key must always come with the same day and ``time``. Only the days of ``rows`` are
+        searched, and in those only the files that reach their earliest time.
+        """
+        folders = self._folders_for(rows)
+        if not folders:
+            return rows
+        earliest = from_micros(rows.agg(F.unix_micros(F.min(time))).first()[0])
+        stored = self._scan(folders).where(F.col(time) >= earliest)
+        return rows.join(stored, list(key), "left_anti").select(rows.columns)
+
+    def _folders_for(self, rows: DataFrame) -> list[str]:
+        folders = self._head["folders"]
+        if not (folders and self._head["partition_by"]):
+            return folders
+        day = self._head["partition_by"][0]
+        days = rows.select(F.col(day).cast("string")).distinct().collect()
+        touched = {f"{day}={row[0]}" for row in days}
+        return [folder for folder in folders if folder.rpartition("/")[2] in touched]
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._head["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")

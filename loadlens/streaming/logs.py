@@ -9,10 +9,11 @@ from loadlens.conventions import CPU, LATENESS_MINUTES
 from loadlens.operators.artefacts import logs_for_runs
 from loadlens.operators.logs import format_log_lines, slow_entries
 from loadlens.operators.series import node_samples
+from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import output_folder
-from loadlens.streaming.runner import append_to, drain, read_appended, run_windowed
-from loadlens.streaming.watermarks import first_deliveries, on_time
+from loadlens.storage import checkpoint, output_folder
+from loadlens.streaming.runner import maintain, run_windowed
+from loadlens.streaming.watermarks import on_time
 
 
 def stream_log_export(
@@ -20,15 +21,24 @@ def stream_log_export(
 ) -> DataFrame:
     """Append each event, once, to ``OUTPUT/log_lines`` for every run and artefact that holds it.
 
-    Unlike an export that reads once, this also catches events that arrive after their run.
+    Unlike an export that reads once, this also catches events that arrive after their run. Files
+    may come in any order: a watermark could not tell an old event from a redelivery, so copies are
+    recognised in the output itself, which is laid out by the arrival day that they share.
     """
     data = Telemetry(spark, data_dir, streaming=True, **source_options)
+    output = output_folder(spark, output_dir, "stream_log_export")
+    table = Table(spark, f"{output}/log_lines", partition_by=["arrival_day"])
     key = ["run_id", "artefact", "event_id"]
-    events = first_deliveries(logs_for_runs(data.logs, data.runs), key)
-    lines = format_log_lines(events).select(*key, "ts", "line")
-    path = f"{output_folder(spark, output_dir, 'stream_log_export')}/log_lines"
-    drain(append_to(lines, path))
-    return read_appended(lines, path)
+    lines = format_log_lines(logs_for_runs(data.logs, data.runs)).select(
+        *key, "ts", "line", "ingested_at", F.to_date("ingested_at").alias("arrival_day")
+    )
+
+    def append_new(deliveries: DataFrame, batch: int) -> None:
+        distinct = checkpoint(deliveries.distinct())
+        table.append(table.not_stored(distinct, key, "ingested_at"), batch=batch)
+
+    maintain(table, lines, append_new)
+    return table.read().select(*key, "ts", "line")
 
 
 def stream_slow_command_load(

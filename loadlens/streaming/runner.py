@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,11 @@ from pyspark.sql.types import StructField, StructType
 from loadlens import storage
 from loadlens.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 class FeedOutOfOrder(RuntimeError):
-    """Rows that were on time came in a file after their window had been written."""
+    """Rows that were on time came in a file after their time had been closed."""
 
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -37,11 +40,6 @@ def drain(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def read_appended(rows: DataFrame, path: str) -> DataFrame:
-    """What ``append_to(rows, path)`` has committed so far."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def maintain(table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
     """Call ``apply(rows, number)`` for each new micro-batch, to bring ``table`` up to date.
 
@@ -50,10 +48,7 @@ def maintain(table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], ob
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if table.notes.get("batch") == number:
-            # Stateful operators upstream only commit if their batch is read to the end.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if table.notes.get("batch") != number:
             apply(batch, number)
 
     writer = rows.writeStream.foreachBatch(apply_once)
@@ -76,7 +71,7 @@ def run_windowed(
     """
     finished = finish(windows)
     drain(append_to(finished, path), *side_outputs)
-    closed = read_appended(finished, path)
+    closed = windows.sparkSession.read.schema(finished.schema).parquet(path)
     if not storage.list_names(windows.sparkSession, f"{_checkpoint_of(path)}/commits"):
         return closed
     return closed.unionByName(finish(_open_windows(windows, _checkpoint_of(path))))
@@ -101,14 +96,11 @@ def _checkpoint_of(path: str) -> str:
 
 
 def _check_nothing_dropped(query: StreamingQuery) -> None:
-    # De-duplication is exempt: what it drops as old is a copy, which keeps its first arrival time.
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-        if not operator.operatorName.startswith("dedupe")
-    )
-    if dropped:
-        raise FeedOutOfOrder(
-            f"{dropped} windows got rows after they were closed; rerun into a new output folder"
-        )
+    for progress in query.recentProgress:
+        for operator in progress.stateOperators:
+            dropped = operator.numRowsDroppedByWatermark
+            if dropped and operator.operatorName.startswith("dedupe"):
+                # A redelivery keeps its first arrival time, so a feed in order can have these.
+                logger.warning("Took %d rows of closed minutes for redeliveries", dropped)
+            elif dropped:
+                raise FeedOutOfOrder(f"{dropped} windows got rows after they were written")

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import is_late
 
-DEFAULT_DISORDER_MINUTES = 60
-
 
 def on_time(rows: DataFrame, feed: DataFrame, lateness_minutes: int) -> DataFrame:
     """The rows that were not late, with a watermark on ``ts`` that never drops one of them.
@@ -30,15 +26,3 @@ def on_time(rows: DataFrame, feed: DataFrame, lateness_minutes: int) -> DataFram
     # No row is this old. Mentioning ts keeps Spark from moving the filter before the watermarks.
     never = F.col("ts") < F.lit("0001-01-01").cast("timestamp")
     return both.where(F.col("_arrival").isNull() | never).drop("_arrival")
-
-
-def first_deliveries(
-    rows: DataFrame, key: Sequence[str], disorder_minutes: int = DEFAULT_DISORDER_MINUTES
-) -> DataFrame:
-    """Each event once, with bounded state, however late it or its copies come.
-
-    A copy repeats the first arrival time. Once the feed has moved more than ``disorder_minutes``
-    past that time, the copy is dropped as old, so the event need not be remembered any longer.
-    """
-    marked = rows.withWatermark("ingested_at", f"{disorder_minutes} minutes")
-    return marked.dropDuplicates([*key, "ingested_at"])

@@ -16,7 +16,8 @@ from tests.building import write_tables
 def spark(tmp_path_factory):
     session = build_session(
         "loadlens-tests",
-        "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # On data this small, the JVM's optimising compiler costs more than it saves.

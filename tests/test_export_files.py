@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadlens import jobs
@@ -160,6 +161,18 @@ def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, output):
     assert files_under(output) == before
 
 
+def test_tasks_that_die_half_way_leave_no_trace_in_the_file(spark, output):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    lines = numbered_lines(spark, 150_000)
+    text_files.write_text_files(lines.mapInArrow(die_on_first_attempt, lines.schema), output)
+    assert files_under(output) == {"big.txt": "".join(f"{n:04d}\n" for n in range(150_000))}
+
+
 def test_a_file_over_the_volume_size_continues_in_numbered_volumes(spark, output):
     summary = text_files.write_text_files(numbered_lines(spark, 600), output, volume_bytes=1000)
     volumes = sorted(files_under(output).items())
