@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from loadlens.functions.metrics import gbps, mib_per_s, or_zero, share_pct
 from loadlens.functions.times import bucket_of
 from loadlens.operators.derived import LIMIT_COLUMNS, with_network_limit
+from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import run_level_samples
+from loadlens.operators.series import filter_metric_names
 from loadlens.operators.stats import as_stats, merge_stats
 
 CHARTED_LEVELS = ("node", "cluster", "service")
 
 _CAPACITY_LINES = ("limit_mb_per_s", "limit_gbps")
+_MAX_PUSHED_NAMES = 100
 
 
 def dashboard(
@@ -29,6 +32,7 @@ def dashboard(
     """``run_id, panel, line_name, bucket, value`` for the given panels, or for all."""
     if panels is not None:
         lines = lines.where(F.col("panel").isin(list(panels)))
+        samples = _only_metrics_of(lines, samples)
     by = ["run_id", *LIMIT_COLUMNS]
     tagged = run_level_samples(
         samples, with_network_limit(runs, limits), members, CHARTED_LEVELS, carry=by
@@ -60,7 +64,7 @@ def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> Dat
     )
     lead_total = F.sum(F.when(F.col("metric_name") == F.col("lead_metric"), F.col("total")))
     pooled = merge_stats(
-        stats.join(inputs, ["namespace", "series_level", "metric_name"]),
+        lookup_join(stats, inputs, ["namespace", "series_level", "metric_name"], "bucket"),
         [*by, "feed", "period_s", bucket_of("bucket", F.col("period_s")).alias("bucket")],
         lead_total.alias("lead_total"),
     )
@@ -70,6 +74,13 @@ def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> Dat
     return drawn.select(*by, "panel", "line_name", "bucket", value.alias("value"))
 
 
+def _only_metrics_of(lines: DataFrame, samples: DataFrame) -> DataFrame:
+    """Let the scan skip other metrics, if the lines need few. The join sorts out the rest."""
+    needed = lines.select(F.explode("metric_names")).dropna().distinct()
+    names = [name for (name,) in needed.take(_MAX_PUSHED_NAMES + 1)]
+    return filter_metric_names(samples, names) if len(names) <= _MAX_PUSHED_NAMES else samples
+
+
 def _formulas() -> dict[str, Column]:
     total, period_s = F.col("total"), F.col("period_s")
     return {

@@ -108,7 +108,8 @@ def _join(
         # The salt is a hash, not a random number, so that a retried task sends rows the same way.
         rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
         side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        on = [*on, "_salt"]
+        # Spark's own estimate ignores exploded rows, and could still choose a broadcast.
+        side, on = side.hint("merge"), [*on, "_salt"]
     side_keys = {key: f"_side_{key}" for key in on}
     same_key = reduce(and_, (F.col(key) == F.col(other) for key, other in side_keys.items()))
     joined = rows.join(side.withColumnsRenamed(side_keys), same_key & condition, how)

@@ -22,7 +22,7 @@ from loadlens.session import concurrently
 from loadlens.sources import readers, schemas
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import output_folder
+from loadlens.storage import is_file, output_folder
 
 _EVENT_COLUMNS = ("event_id", "ts", "day", "log_group", "log_stream", "message")
 _STORED_EVENT_COLUMNS = (*_EVENT_COLUMNS, "timestamp_ms", "ingested_ms")
@@ -33,15 +33,15 @@ def metric_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Returns how many input rows got each verdict, per day and namespace, and how many came late.
     """
-    path, fmt = Telemetry(spark, data_dir).locate(schemas.METRIC_SAMPLES)
+    path, source = _source(Telemetry(spark, data_dir), schemas.METRIC_SAMPLES)
     output = output_folder(spark, output_dir, "metric_ingest")
     clean = Table(spark, f"{output}/metric_samples", partition_by=["day", "namespace"])
     quarantine = Table(spark, f"{output}/quarantined_samples")
     accepted = F.col("verdict") == "accepted"
 
     def judged(paths: str | list[str]) -> DataFrame:
-        readable = readers.read_metric_samples(spark, paths, fmt)
-        unreadable = readers.read_unreadable(spark, schemas.METRIC_SAMPLES, paths, fmt)
+        readable = readers.read_metric_samples(spark, paths, **source)
+        unreadable = readers.read_unreadable(spark, schemas.METRIC_SAMPLES, paths, **source)
         return (
             readable.withColumn("verdict", F.coalesce(sample_fault(), F.lit("accepted")))
             .unionByName(unreadable.withColumn("verdict", F.lit("unreadable")), True)
@@ -71,19 +71,19 @@ def log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Returns the stored events. Unreadable records go to ``OUTPUT/quarantined_logs``.
     """
     data = Telemetry(spark, data_dir)
-    _, fmt = data.locate(schemas.LOG_EVENTS)
+    _, source = _source(data, schemas.LOG_EVENTS)
     output = output_folder(spark, output_dir, "log_ingest")
     events = Table(spark, f"{output}/log_events", partition_by=["day"])
     quarantine = Table(spark, f"{output}/quarantined_logs")
 
     def deliveries(paths: list[str]) -> DataFrame:
-        dated = readers.read_log_events(spark, paths, fmt).withColumn("day", F.to_date("ts"))
+        dated = readers.read_log_events(spark, paths, **source).withColumn("day", F.to_date("ts"))
         return dated.select(*_STORED_EVENT_COLUMNS, F.lit(1).cast("long").alias("deliveries"))
 
     def once_each(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_STORED_EVENT_COLUMNS).agg(F.sum("deliveries").alias("deliveries"))
 
-    unreadable = partial(readers.read_unreadable, spark, schemas.LOG_EVENTS, fmt=fmt)
+    unreadable = partial(readers.read_unreadable, spark, schemas.LOG_EVENTS, **source)
     merge = partial(events.merge, combine=once_each)
     concurrently(
         spark,
@@ -93,6 +93,13 @@ def log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return events.read().select(*_EVENT_COLUMNS, "deliveries")
 
 
+def _source(data: Telemetry, table: schemas.InputTable) -> tuple[str, dict[str, str]]:
+    """A feed's path, and the reader arguments for any selection of its files."""
+    path, fmt = data.locate(table)
+    # With the base path, single files keep the columns that their folders' names hold.
+    return path, {"fmt": fmt} if is_file(data.spark, path) else {"fmt": fmt, "basePath": path}
+
+
 def _load_new_files(
     source: DataFrame,
     table: Table,

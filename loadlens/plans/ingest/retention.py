@@ -11,7 +11,7 @@ from loadlens.functions.times import instant
 from loadlens.operators.logs import apply_retention, is_retained, with_retention
 from loadlens.sources.tables import store
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import output_folder
+from loadlens.storage import output_folder, qualified
 
 
 def log_retention(
@@ -26,6 +26,8 @@ def log_retention(
     """
     data = Telemetry(spark, data_dir)
     output = output_folder(spark, output_dir, "log_retention")
+    if qualified(spark, output) == qualified(spark, data.folder):
+        raise ValueError("The kept events would replace their source; choose another output folder")
     events = with_retention(data.logs, data.runs)
     now, days = instant(as_of), F.col("retention_days")
 

@@ -47,7 +47,11 @@ def read_input(
 
 
 def read_unreadable(
-    spark: SparkSession, table: InputTable, path: str | Sequence[str], fmt: str = "parquet"
+    spark: SparkSession,
+    table: InputTable,
+    path: str | Sequence[str],
+    fmt: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """The JSON records that ``read_input`` leaves out: malformed, or short of a required field.
 
@@ -55,7 +59,7 @@ def read_unreadable(
     Parquet files have none.
     """
     use_utc(spark)
-    records = _scan(spark, table, path, fmt, False, {})
+    records = _scan(spark, table, path, fmt, False, options)
     if fmt != "json":
         return records.limit(0).withColumn(RAW_RECORD, F.lit(None).cast("string"))
     return records.where(_is_unreadable(table))

@@ -2,8 +2,8 @@
 
 Each write goes to a new folder, ``data/write=ID``, and then a small numbered file in ``commits/``
 names the folders that make up the table. A job that dies half-way therefore leaves the previous
-content intact, and a merge can read the table that it is rewriting. Nothing is deleted; folders
-that the last commit does not name can be left to the storage's expiry rules.
+content intact, and a merge can read the table that it is rewriting. Nothing is deleted; a folder
+that the last commit does not name can be removed once no reader is using it.
 """
 
 from __future__ import annotations

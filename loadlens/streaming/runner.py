@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from loadlens import storage
+from loadlens.session import session_setting
 from loadlens.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -69,14 +71,23 @@ def run_windowed(
     query resumes. ``windows`` must be the direct result of an aggregate of sums, counts, minima
     and maxima, whose state equals their value, and ``finish`` must use them all.
     """
-    finished = finish(windows)
-    drain(append_to(finished, path), *side_outputs)
-    closed = windows.sparkSession.read.schema(finished.schema).parquet(path)
-    if not storage.list_names(windows.sparkSession, f"{_checkpoint_of(path)}/commits"):
+    spark, finished = windows.sparkSession, finish(windows)
+    with _state_partitions(spark):
+        drain(append_to(finished, path), *side_outputs)
+    closed = spark.read.schema(finished.schema).parquet(path)
+    if not storage.list_names(spark, f"{_checkpoint_of(path)}/commits"):
         return closed
     return closed.unionByName(finish(_open_windows(windows, _checkpoint_of(path))))
 
 
+def _state_partitions(spark: SparkSession) -> AbstractContextManager:
+    """On one machine, a state store per core. Spark's default of 200 would never be merged."""
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return session_setting(spark, setting, str(context.defaultParallelism))
+    return nullcontext()
+
+
 def _open_windows(windows: DataFrame, checkpoint: str) -> DataFrame:
     state = windows.sparkSession.read.format("statestore").load(checkpoint)
     keys = [name for name in windows.columns if name in state.schema["key"].dataType.names]

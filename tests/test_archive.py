@@ -44,6 +44,23 @@ def test_exported_files_load_back_exactly(spark, make_data, output):
     ]
 
 
+def test_files_split_into_volumes_load_back_whole(spread_out, make_data, output):
+    times = [f"00:{minute:02d}" for minute in range(60)]
+    data = make_data(
+        runs=[run(1)],
+        group_members=[members("c", "c-001")],
+        metric_samples=[sample(time, "M", float(n)) for n, time in enumerate(times)],
+        log_events=[log(n, time, f"at\n{time}") for n, time in enumerate(times)],
+    )
+    jobs.run_export(spread_out, data, output, volume_bytes=500)
+    assert Table(spread_out, f"{output}/manifest").read().where("volumes > 1").count() == 2
+
+    stats = jobs.archive_metrics_load(spread_out, data, archive_dir=f"{output}/files")
+    assert sorted(row.total for row in stats.collect()) == list(range(60))
+    events = jobs.archive_logs_load(spread_out, data, archive_dir=f"{output}/files").orderBy("seq")
+    assert [row.message for row in events.collect()] == [f"at\n{time}" for time in times]
+
+
 @pytest.mark.parametrize("job", [jobs.archive_metrics_load, jobs.archive_logs_load])
 def test_a_folder_split_into_blocks_loads_like_the_table(spark, awkward_dir, tmp_path, job):
     for file in awkward_tables()["export_archive"]:

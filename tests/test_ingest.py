@@ -68,6 +68,13 @@ def test_metric_ingest_accounts_for_every_row_once(spark, awkward_dir, output):
     assert stored.count() == Telemetry(spark, awkward_dir).samples.count()
 
 
+def test_ingest_keeps_columns_that_are_in_folder_names(spark, make_data, tmp_path, output):
+    samples = Telemetry(spark, make_data(metric_samples=[sample("00:01", "M", 1.0)])).samples
+    samples.write.partitionBy("namespace").parquet(f"{tmp_path}/raw data/metric_samples.parquet")
+    jobs.metric_ingest(spark, f"{tmp_path}/raw data", output)
+    assert Telemetry(spark, output).samples.drop("day").collect() == samples.collect()
+
+
 def test_ingested_tables_serve_as_input(spark, awkward_dir, output):
     feeds = shutil.ignore_patterns("metric_samples*", "log_events*")
     shutil.copytree(awkward_dir, output, ignore=feeds)
@@ -135,3 +142,5 @@ def test_retention_copies_the_kept_events_once(spark, make_data, output):
     assert jobs.log_retention(spark, data, output).collect() == [("/loadgen/c", 7, 1, 1, 2)]
     assert [row.message for row in Telemetry(spark, output).logs.collect()] == ["kept"]
     assert Telemetry(spark, data).logs.count() == 3
+    with pytest.raises(ValueError, match="replace their source"):
+        jobs.log_retention(spark, output, f"{output}/")
