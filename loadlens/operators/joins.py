@@ -54,11 +54,7 @@ def join_windows(
         .withColumn("_slot", F.explode(F.sequence(first, last)))
         .withColumn("_slot", F.pmod("_slot", F.lit(SLOT_RING)))
     )
-    size, start, end = slotted.agg(
-        _total_bytes(slotted),
-        F.unix_micros(F.min("window_start")),
-        F.unix_micros(F.max("window_end")),
-    ).first()
+    size, start, end = slotted.agg(_total_bytes(slotted), *_overall_bounds()).first()
 
     if size and how in ("inner", "left_semi"):
         # A join condition prunes no files, but the overall bounds do.
@@ -68,6 +64,11 @@ def join_windows(
     return _join(rows, slotted, size, [*on, "_slot"], inside, how, "ts").drop("_slot")
 
 
+def filter_to_span(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Keep the rows from the start of the first window to the end of the last."""
+    return filter_time_range(rows, *map(from_micros, windows.agg(*_overall_bounds()).first()))
+
+
 def filter_time_range(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """Keep ``start <= ts < end``, in a form that reaches the scan.
 
@@ -88,6 +89,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def _overall_bounds() -> list[Column]:
+    return [F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_end"))]
+
+
 def _total_bytes(side: DataFrame) -> Column:
     """The side's size as JSON, which works for any schema and errs on the large side."""
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*side.columns)))), F.lit(0))

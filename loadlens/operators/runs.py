@@ -35,6 +35,11 @@ def with_export_window(
     )
 
 
+def is_chosen(run_ids: Sequence[int] | None) -> Column:
+    """Whether a row belongs to one of these runs; None chooses all."""
+    return F.lit(True) if run_ids is None else F.col("run_id").isin(list(run_ids))
+
+
 def loadgen_name() -> Column:
     """The name of a run's load cluster, and of its load service."""
     return F.concat("cluster_id", F.lit(names.LOADGEN_SUFFIX))

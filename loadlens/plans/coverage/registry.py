@@ -49,7 +49,7 @@ def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     # Equal selectors are matched as one selection, and none of them is ever a series' only one.
     rivals = F.count("*").over(Window.partitionBy("run_id", "artefact", *SERIES)) - 1
     counts = (
-        match_selectors(active_series(data.samples), data.selectors, data.runs)
+        match_selectors(active_series(data.samples, data.runs), data.selectors, data.runs)
         .withColumn("rivals", rivals)
         .groupBy(choice)
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadlens.conventions import COMMANDS, GETS, HITS, MISSES, SETS, TYPED_COMMANDS
 from loadlens.operators.dashboard import dashboard
 from loadlens.operators.derived import hit_rate, ops_per_second
-from loadlens.operators.runs import run_node_samples
+from loadlens.operators.runs import is_chosen, run_node_samples
 from loadlens.operators.stats import as_stats
 from loadlens.sources.tables import store
 from loadlens.sources.telemetry import Telemetry
@@ -21,11 +21,13 @@ def run_dashboard(
     data_dir: str,
     output_dir: str | None = None,
     panels: Sequence[str] | None = None,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Evaluate the chosen panels, by default all, for every run into ``OUTPUT/dashboard``."""
+    """Evaluate the chosen panels for the chosen runs, by default all, into ``OUTPUT/dashboard``."""
     data = Telemetry(spark, data_dir)
+    runs = data.runs.where(is_chosen(run_ids))
     points = dashboard(
-        data.samples, data.runs, data.members, data.dashboard_lines, data.node_limits, panels
+        data.samples, runs, data.members, data.dashboard_lines, data.node_limits, panels
     )
     return store(points, f"{output_folder(spark, output_dir, 'run_dashboard')}/dashboard")
 

@@ -30,7 +30,7 @@ def run_series(spark: SparkSession, data_dir: str) -> DataFrame:
     selectors = standard_selectors(data.runs, data.members)
     series = ["namespace", "metric_name", dims_key("dims").alias("dims_key")]
     return (
-        match_selectors(active_series(data.samples), selectors, data.runs)
+        match_selectors(active_series(data.samples, data.runs), selectors, data.runs)
         .groupBy("run_id", "artefact", *series)
         .agg(F.count("*").alias("selectors"))
     )

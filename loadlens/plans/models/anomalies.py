@@ -29,7 +29,6 @@ from loadlens.functions.metrics import or_zero, value_of
 from loadlens.functions.times import bucket_of
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import run_node_samples
-from loadlens.operators.summaries import PROFILE_METRICS
 from loadlens.session import ship_with_tasks
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint
@@ -49,11 +48,11 @@ _MIN_DEVIATION = 0.02
 def anomalous_minutes(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """A ``score`` for every minute of every run, and the ``main_signal`` behind it.
 
-    The score reads like a number of standard deviations, however many signals the minute has.
+    The score reads like a number of standard deviations, however many signals the minute has. It is
+    null for a minute whose samples give none of them.
     """
     data = Telemetry(spark, data_dir)
-    metrics = [*PROFILE_METRICS, *COMMANDS, EVICTIONS]
-    minutes = minute_signals(run_node_samples(data.samples, data.runs, data.members, metrics))
+    minutes = minute_signals(run_node_samples(data.samples, data.runs, data.members))
     settings = data.runs.select("run_id", "node_type", F.struct(*WORKLOAD).alias("workload"))
     return score_minutes(minutes.join(settings, "run_id"), threshold)
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
@@ -58,6 +58,12 @@ class Table:
         """Make ``rows`` the whole content."""
         return self._commit(rows, [], notes)
 
+    def replace_where(self, condition: Column, rows: DataFrame, **notes: Any) -> Table:
+        """Put ``rows`` in place of the stored rows that meet ``condition``."""
+        if self.version:
+            rows = rows.unionByName(self.read().where(~condition.eqNullSafe(True)))
+        return self.replace(rows, **notes)
+
     def append(self, rows: DataFrame, **notes: Any) -> Table:
         """Add ``rows`` to the content."""
         return self._commit(rows, self._head["folders"], notes)

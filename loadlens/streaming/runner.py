@@ -35,7 +35,9 @@ def drain(*writers: DataStreamWriter) -> None:
         for writer in writers:
             queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
-            query.awaitTermination()
+            # Spark remembers only the latest batches, so a long run is checked as it goes.
+            while not query.awaitTermination(timeout=10):
+                _check_nothing_dropped(query)
             _check_nothing_dropped(query)
     finally:
         for query in queries:

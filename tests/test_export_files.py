@@ -142,6 +142,18 @@ def test_a_rerun_replaces_the_earlier_output(spark, make_data, output):
     assert {row.path: row.bytes for row in manifest} == {p: len(t) for p, t in files.items()}
 
 
+def test_exporting_one_run_leaves_the_others_as_they_are(spark, make_data, output):
+    data = make_data(runs=[run(1), run(2, export_time="01:01")])
+    jobs.run_export(spark, data, output)
+    deliver(data, "log_events", [log(1, "00:10", "in both windows")])
+    assert {row.run_id for row in jobs.run_export(spark, data, output, [2]).collect()} == {2}
+
+    manifest = Table(spark, f"{output}/manifest").read()
+    assert dict(manifest.groupBy("run_id").sum("row_count").collect()) == {1: 0, 2: 1}
+    sizes = {path: len(text) for path, text in files_under(f"{output}/files").items()}
+    assert sorted(manifest.select("path", "bytes").collect()) == sorted(sizes.items())
+
+
 def numbered_lines(spark, count: int):
     return spark.range(count, numPartitions=6).select(
         F.lit("only").alias("file"),

@@ -133,10 +133,10 @@ def test_the_built_in_dashboard_and_limits_equal_the_recorded_ones(spark, sample
 def test_every_panel_draws_and_the_caller_can_choose_some(spark, sample_dir):
     everything = jobs.run_dashboard(spark, sample_dir)
     assert set(column(everything, "panel")) == set(standard.PANELS)
-    chosen = ["hit_rate", "task_cpu"]
+    chosen, run_id = ["hit_rate", "task_cpu"], everything.first().run_id
     assert_same_rows(
-        jobs.run_dashboard(spark, sample_dir, panels=chosen).toArrow(),
-        everything.where(F.col("panel").isin(chosen)).toArrow(),
+        jobs.run_dashboard(spark, sample_dir, panels=chosen, run_ids=[run_id]).toArrow(),
+        everything.where(F.col("panel").isin(chosen) & (F.col("run_id") == run_id)).toArrow(),
     )
 
 
