@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,20 +30,23 @@ def mask_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _TOKEN_WITH_DIGIT, "#")
 
 
-def json_object(message: Column, fields: Sequence[str]) -> Column:
-    """A struct of variants with the named fields; null unless ``message`` is one JSON object.
+def json_object(message: Column, **fields: Callable[[Column], Column]) -> Column:
+    """A struct of the named fields; null unless ``message`` is exactly one JSON object.
+
+    Each field is given with its reader: ``json_string``, ``json_number`` or ``json_count``.
 
     Spark's parser returns what it could read of a cut-off object and ignores text after a
     complete one. So the message is parsed as the first of two array elements. The second, a
     checksum of the message, is only reached in that position if the message ended properly.
     """
-    checksum = F.xxhash64(message)
-    sealed = F.concat(F.lit("["), message, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
-    columns = ", ".join(f"`{field}`: variant" for field in (*fields, "_end"))
-    parsed = F.from_json(sealed, f"array<struct<{columns}>>", _STRICT_JSON)
+    checksum = F.hex(F.xxhash64(message))
+    sealed = F.concat(F.lit("["), message, F.lit(',{"_end":"'), checksum, F.lit('"}]'))
+    columns = ", ".join(f"`{name}`: variant" for name in fields)
+    parsed = F.from_json(sealed, f"array<struct<{columns}, _end: string>>", _STRICT_JSON)
 
     def first_if_sealed(objects: Column) -> Column:
-        return F.when(F.get(objects, 1)["_end"].try_cast("long") == checksum, F.get(objects, 0))
+        values = (read(F.get(objects, 0)[name]).alias(name) for name, read in fields.items())
+        return F.when(F.get(objects, 1)["_end"] == checksum, F.struct(*values))
 
     return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
 

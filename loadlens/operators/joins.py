@@ -56,8 +56,9 @@ def join_windows(
     )
     size, start, end = slotted.agg(_total_bytes(slotted), *_overall_bounds()).first()
 
-    if size and how in ("inner", "left_semi"):
-        # A join condition prunes no files, but the overall bounds do.
+    if how in ("inner", "left_semi") and (size or not rows.isStreaming):
+        # A join condition prunes no files, but the overall bounds do. Without windows they prune
+        # the whole scan, which a stream cannot do without.
         rows = filter_time_range(rows, from_micros(start), from_micros(end))
     rows = rows.withColumn("_slot", F.pmod(period_number("ts", slot_s), F.lit(SLOT_RING)))
     inside = (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end"))

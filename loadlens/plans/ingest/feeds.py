@@ -35,7 +35,9 @@ def metric_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     path, source = _source(Telemetry(spark, data_dir), schemas.METRIC_SAMPLES)
     output = output_folder(spark, output_dir, "metric_ingest")
-    clean = Table(spark, f"{output}/metric_samples", partition_by=["day", "namespace"])
+    # A row's place in the input keeps arrival order, and tells even identical samples apart.
+    place = F.monotonically_increasing_id()
+    clean = Table(spark, f"{output}/metric_samples", ["day", "namespace"], spread_by=place)
     quarantine = Table(spark, f"{output}/quarantined_samples")
     accepted = F.col("verdict") == "accepted"
 

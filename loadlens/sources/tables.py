@@ -26,11 +26,20 @@ class Table:
 
     Keyword ``notes`` given to a write are committed together with its rows. Loaders use them to
     record what they have applied, so that a load repeated after a crash can be skipped.
+
+    A large partition is split over tasks by ranges of ``spread_by``, or else of a hash of the row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        spread_by: Column | None = None,
+    ) -> None:
         self.spark = spark
         self.path = str(path)
+        self._spread_by = spread_by
         commits = storage.list_names(spark, f"{path}/commits")
         self._head: dict[str, Any] = (
             json.loads(storage.read_text(spark, f"{path}/commits/{commits[-1]}"))
@@ -111,12 +120,18 @@ class Table:
         # Spark reads an empty string back from a folder name as null.
         return rows.select(schema.names).fillna("", subset=self._head["partition_by"])
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Even tasks, such that a small partition gets one file and a large one many."""
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        within = F.hash(*plain) if self._spread_by is None else self._spread_by
+        return rows.repartitionByRange(*self._head["partition_by"], within)
+
     def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> Table:
         partition_by = self._head["partition_by"]
         folder = f"write={uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if partition_by:
-            _spread(rows, partition_by).write.partitionBy(*partition_by).parquet(target)
+            self._spread(rows).write.partitionBy(*partition_by).parquet(target)
             written = [f"{folder}/{name}" for name in storage.list_names(self.spark, target)]
         else:
             rows.write.parquet(target)
@@ -137,9 +152,3 @@ class Table:
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as stored."""
     return Table(rows.sparkSession, path, partition_by).replace(rows).read()
-
-
-def _spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Even tasks, such that a small partition gets one file and a large one many."""
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return rows.repartitionByRange(*partition_by, F.hash(*plain))

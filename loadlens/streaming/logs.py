@@ -50,33 +50,33 @@ def stream_slow_command_load(
 ) -> DataFrame:
     """A node's CPU use in each minute with slow commands, in ``OUTPUT/slow_minutes``.
 
-    The two feeds are aggregated together rather than joined, so the state is one row per node and
-    open minute. A minute closes when both feeds have moved past it.
+    The two feeds are aggregated together rather than joined, and a minute closes when both have
+    moved past it. A first aggregate per event merges redeliveries before they are shuffled.
     """
     data = Telemetry(spark, data_dir, streaming=True, **source_options)
     slow = on_time(slow_entries(data.logs), data.logs, lateness_minutes)
     cpu = on_time(node_samples(data.samples, [CPU]), data.samples, lateness_minutes)
-    minutes = (
+    # Per node and minute: one row for each event, and one without an id for the samples.
+    parts = (
         slow.select("node", "ts", "event_id", "duration_us")
-        .dropDuplicates(["event_id", "ts"])
         .unionByName(cpu.select("node", "ts", "value"), allowMissingColumns=True)
-        .groupBy("node", F.window("ts", "1 minute"))
+        .groupBy("node", "event_id", F.window("ts", "1 minute"))
         .agg(
-            F.count("duration_us").alias("entries"),
-            F.max("duration_us").alias("max_us"),
+            F.max("duration_us").alias("duration_us"),
             F.sum("value").alias("cpu_total"),
             F.count("value").alias("cpu_samples"),
         )
     )
 
     def finish(windows: DataFrame) -> DataFrame:
-        return windows.where(F.col("entries") > 0).select(
-            "node",
-            F.col("window.start").alias("bucket"),
-            "entries",
-            "max_us",
-            F.try_divide("cpu_total", "cpu_samples").alias("avg_cpu_pct"),
+        minutes = windows.groupBy("node", "window").agg(
+            F.count("event_id").alias("entries"),
+            F.max("duration_us").alias("max_us"),
+            F.try_divide(F.sum("cpu_total"), F.sum("cpu_samples")).alias("avg_cpu_pct"),
+        )
+        return minutes.where(F.col("entries") > 0).select(
+            "node", F.col("window.start").alias("bucket"), "entries", "max_us", "avg_cpu_pct"
         )
 
     output = output_folder(spark, output_dir, "stream_slow_command_load")
-    return run_windowed(minutes, finish, f"{output}/slow_minutes")
+    return run_windowed(parts, finish, f"{output}/slow_minutes", redeliveries=True)

@@ -28,8 +28,12 @@ def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     return writer.options(path=path, checkpointLocation=_checkpoint_of(path))
 
 
-def drain(*writers: DataStreamWriter) -> None:
-    """Run the queries side by side until they have processed everything that has arrived."""
+def drain(*writers: DataStreamWriter, redeliveries: bool = False) -> None:
+    """Run the queries side by side until they have processed everything that has arrived.
+
+    Rows behind a watermark are an error, unless the feed has ``redeliveries``: those keep their
+    first arrival time, and so look old even in a feed that is in order.
+    """
     queries: list[StreamingQuery] = []
     try:
         for writer in writers:
@@ -37,8 +41,8 @@ def drain(*writers: DataStreamWriter) -> None:
         for query in queries:
             # Spark remembers only the latest batches, so a long run is checked as it goes.
             while not query.awaitTermination(timeout=10):
-                _check_nothing_dropped(query)
-            _check_nothing_dropped(query)
+                _check_nothing_dropped(query, redeliveries)
+            _check_nothing_dropped(query, redeliveries)
     finally:
         for query in queries:
             query.stop()
@@ -66,6 +70,7 @@ def run_windowed(
     finish: Callable[[DataFrame], DataFrame],
     path: str,
     *side_outputs: DataStreamWriter,
+    redeliveries: bool = False,
 ) -> DataFrame:
     """Append ``finish`` of each closed window to ``path``; return those and the open ones.
 
@@ -75,7 +80,7 @@ def run_windowed(
     """
     spark, finished = windows.sparkSession, finish(windows)
     with _state_partitions(spark):
-        drain(append_to(finished, path), *side_outputs)
+        drain(append_to(finished, path), *side_outputs, redeliveries=redeliveries)
     closed = spark.read.schema(finished.schema).parquet(path)
     if not storage.list_names(spark, f"{_checkpoint_of(path)}/commits"):
         return closed
@@ -91,7 +96,10 @@ def _state_partitions(spark: SparkSession) -> AbstractContextManager:
 
 
 def _open_windows(windows: DataFrame, checkpoint: str) -> DataFrame:
-    state = windows.sparkSession.read.format("statestore").load(checkpoint)
+    spark = windows.sparkSession
+    # Stateful operators are numbered from the sink, so the first aggregate has the last number.
+    operator = storage.list_names(spark, f"{checkpoint}/state")[-1]
+    state = spark.read.load(checkpoint, "statestore", operatorId=operator)
     keys = [name for name in windows.columns if name in state.schema["key"].dataType.names]
     measures = [name for name in windows.columns if name not in keys]
     # The state's last fields are the aggregates, in order, but named only by their function.
@@ -108,12 +116,13 @@ def _checkpoint_of(path: str) -> str:
     return f"{folder}/checkpoints/{name}"
 
 
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        for operator in progress.stateOperators:
-            dropped = operator.numRowsDroppedByWatermark
-            if dropped and operator.operatorName.startswith("dedupe"):
-                # A redelivery keeps its first arrival time, so a feed in order can have these.
-                logger.warning("Took %d rows of closed minutes for redeliveries", dropped)
-            elif dropped:
-                raise FeedOutOfOrder(f"{dropped} windows got rows after they were written")
+def _check_nothing_dropped(query: StreamingQuery, redeliveries: bool) -> None:
+    dropped = sum(
+        operator.numRowsDroppedByWatermark
+        for progress in query.recentProgress
+        for operator in progress.stateOperators
+    )
+    if dropped and redeliveries:
+        logger.warning("Ignored %d rows of closed windows as redeliveries", dropped)
+    elif dropped:
+        raise FeedOutOfOrder(f"{dropped} windows got rows after they were written")

@@ -160,6 +160,7 @@ def numbered_lines(spark, count: int):
         F.when(F.col("id") == 0, "big.txt").alias("path"),
         F.format_string("%04d\n", "id").alias("text"),
         F.lit(1).cast("long").alias("records"),
+        F.lit(2).cast("long").alias("sources"),
     )
 
 
@@ -190,7 +191,7 @@ def test_a_file_over_the_volume_size_continues_in_numbered_volumes(spark, output
     volumes = sorted(files_under(output).items())
     assert [name for name, _ in volumes] == ["big.txt", "big.txt.00001", "big.txt.00002"]
     assert "".join(text for _, text in volumes) == "".join(f"{n:04d}\n" for n in range(600))
-    assert summary.collect() == [("only", "big.txt", 600, 3000, 3)]
+    assert summary.collect() == [("only", "big.txt", 600, 1200, 3000, 3)]
 
 
 @pytest.mark.parametrize("piece_count", [1, 2])

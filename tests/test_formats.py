@@ -70,7 +70,7 @@ def test_only_complete_json_objects_give_fields(spark, cases):
     # The messages are made up: whole objects, objects cut off anywhere, and text after an object.
     whole = [json.dumps({"Key": value, "More": [{"a": 1}]}) + after for value, after in cases]
     texts = [text[:end] for text in whole for end in range(len(text) + 1)]
-    field = messages.json_string(messages.json_object(F.col("text"), ["Key"])["Key"])
+    field = messages.json_object(F.col("text"), Key=messages.json_string)["Key"]
     assert computed(spark, field, text=texts) == [expected(text) for text in texts]
 
 
