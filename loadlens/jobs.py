@@ -37,6 +37,7 @@ from loadlens.plans.lifecycle.starts import (
     run_reconciliation,
     start_admission,
     start_event_routing,
+    verification_schedule,
 )
 from loadlens.plans.lifecycle.states import resource_liveness, state_intervals
 from loadlens.plans.lifecycle.teardown import teardown_audit, teardown_lag
@@ -162,5 +163,6 @@ __all__ = [
     "throughput_model",
     "traffic_reconciliation",
     "unexported_samples",
+    "verification_schedule",
     "warning_context",
 ]

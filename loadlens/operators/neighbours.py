@@ -1,8 +1,8 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
 Space is split at the centre of mass, again and again, until every cell holds only a few points.
-All searches then go down this tree together, one join per level. A search drops a cell as soon as
-nearer cells are certain to hold enough candidates.
+All searches then go down this tree together, one join per level. Each has a *reach*, a distance
+within which it is certain to find enough candidates, and skips the cells that lie beyond it.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ def nearest_neighbours(points: DataFrame, size: int, count: int, leaf_size: int
     candidates = top_per_group(candidates, ["vector"], ["id"], 2 * count).drop("place")
     crowded = F.col("points") > max(leaf_size, 2 * count)
 
-    searches = points.select(F.struct("family", "vector").alias("seeker"), "cell").distinct()
-    while True:
-        cells = checkpoint(_describe_cells(candidates, size))
+    levels = [checkpoint(_describe_cells(candidates, size))]
+    while not levels[-1].where(crowded).isEmpty():
+        candidates = checkpoint(_split(candidates, levels[-1].where(crowded), size))
+        levels.append(checkpoint(_describe_cells(candidates, size)))
+
+    searches = _start_searches(points, candidates, size, count)
+    for cells in levels:
         searches = _descend(searches, cells, size, count)
-        if cells.where(crowded).isEmpty():
-            break
-        candidates = checkpoint(_split(candidates, cells.where(crowded), size))
 
     apart = distance(F.col("seeker.vector"), F.col("vector"), size)
     found = (
@@ -84,6 +85,22 @@ def _split(candidates: DataFrame, crowded_cells: DataFrame, size: int) -> DataFr
     )
 
 
+def _start_searches(points: DataFrame, candidates: DataFrame, size: int, count: int) -> DataFrame:
+    """One search at the root per family and vector, its reach set by the leaves beside its own."""
+    homes = candidates.withColumn("home", F.left("cell", F.length("cell") - size))
+    nearby = homes.groupBy("home").agg(F.collect_list(F.struct("family", "vector")).alias("nearby"))
+    foreign = F.filter("nearby", lambda other: other.family != F.col("family"))
+    distances = F.transform(foreign, lambda other: distance(F.col("vector"), other.vector, size))
+    reach = F.coalesce(F.get(F.sort_array(distances), count - 1), F.lit(float("inf")))
+    return checkpoint(
+        points.select("family", "vector", "cell")
+        .distinct()
+        .join(homes.select("vector", "home").distinct(), "vector")
+        .join(nearby, "home")
+        .select(F.struct("family", "vector").alias("seeker"), "cell", reach.alias("reach"))
+    )
+
+
 def _descend(searches: DataFrame, cells: DataFrame, size: int, count: int) -> DataFrame:
     """Replace each search's cells by those of their children that can hold an answer."""
     gaps, spans = [], []
@@ -98,15 +115,16 @@ def _descend(searches: DataFrame, cells: DataFrame, size: int, count: int) -> Da
     own = F.col("largest.family") == F.col("seeker.family")
     eligible = F.when(own, rest).otherwise(F.greatest(rest, "largest.points"))
 
+    in_reach = F.col("nearest") <= F.col("reach")
     search = Window.partitionBy("seeker")
     enough = F.sum("eligible").over(search.orderBy("farthest")) >= count
     return (
-        searches.select("seeker", F.col("cell").alias("parent"))
+        searches.withColumnRenamed("cell", "parent")
         .join(cells, "parent")
         .withColumns({"nearest": length(gaps), "farthest": length(spans), "eligible": eligible})
-        .where(F.col("eligible") > 0)
-        .withColumn("reach", F.when(enough, F.col("farthest")).otherwise(float("inf")))
+        .where((F.col("eligible") > 0) & in_reach)
+        .withColumn("reach", F.least("reach", F.when(enough, F.col("farthest"))))
         .withColumn("reach", F.min("reach").over(search))
-        .where(F.col("nearest") <= F.col("reach"))
+        .where(in_reach)
         .select("seeker", "cell", "reach")
     )

@@ -16,6 +16,7 @@ from loadlens.operators.admission import (
     run_windows,
 )
 from loadlens.operators.joins import join_windows
+from loadlens.operators.ordered import Slices
 from loadlens.operators.resources import verify_teardown
 from loadlens.operators.runs import run_node_samples
 from loadlens.session import concurrently
@@ -111,6 +112,27 @@ def run_reconciliation(spark: SparkSession, data_dir: str, tolerance_minutes: in
     )
 
 
+def verification_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each run's teardown check was due, and whether it fired or a later start took it.
+
+    A cluster has only one verify deadline. If its next run opens before that is due, the deadline
+    moves, and nobody is told whether the earlier run's resources were removed.
+    """
+    runs = _derived_runs(Telemetry(spark, data_dir))
+    opening = ["started_at", "first_event_id"]
+    backwards = Slices.by_range(runs, ["cluster_id"], [F.desc(name) for name in opening])
+    followed = backwards.running(inclusive=False, next=(F.min, F.struct(*opening))).rows
+    rival = F.when(F.col("next.started_at") < F.col("verify_time"), F.col("next.first_event_id"))
+    return followed.select(
+        "cluster_id",
+        "first_event_id",
+        "export_time",
+        "verify_time",
+        rival.isNull().alias("fires"),
+        rival.alias("superseded_by"),
+    )
+
+
 def _derived_runs(data: Telemetry) -> DataFrame:
     decisions = admit_starts(match_events(data.events, data.start_rules), data.states)
     return checkpoint(run_windows(decisions))

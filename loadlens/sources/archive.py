@@ -48,10 +48,6 @@ def split_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
 def table_lines(archive: DataFrame, artefacts: Sequence[str]) -> DataFrame:
     """The lines of these artefacts' files in a table of ``object_key, last_modified, body``."""
     files = _files_of(archive, artefacts)
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    if archive.rdd.getNumPartitions() < cores:
-        # Exports compress so well that few input splits can hold a great many lines.
-        files = files.repartition(cores, "object_key")
     lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
     numbered = files.select(*FILE_COLUMNS, F.posexplode(lines).alias("position", "line"))
     return numbered.withColumn(SLICE, F.floor(F.col("position") / _LINES_PER_SLICE))

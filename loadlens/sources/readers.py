@@ -23,6 +23,8 @@ RAW_RECORD = "raw_record"
 _BATCH_BYTES_PER_CORE = 128 * 1024**2
 _MIN_BATCH_BYTES = 4 * 1024**3
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 def read_input(
     spark: SparkSession,
@@ -97,6 +99,19 @@ def read_resource_states(
     return states.fillna({"running_count": 0, "desired_count": 0, "status": "unknown"})
 
 
+def read_export_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Whole files of earlier exports, one per row.
+
+    They compress so well that an archive too small for Spark to split can hold millions of lines.
+    Such an archive is spread over the cores; a larger one is left as it is read.
+    """
+    archive = read_input(spark, schemas.EXPORT_ARCHIVE, path, fmt)
+    cores = spark.sparkContext.defaultParallelism
+    if storage.total_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
+        return archive.repartition(cores, "object_key")
+    return archive
+
+
 def _scan(
     spark: SparkSession,
     table: InputTable,

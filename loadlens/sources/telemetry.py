@@ -83,7 +83,7 @@ class Telemetry:
     @cached_property
     def archive(self) -> DataFrame:
         """Stored files of earlier exports, one per row."""
-        return self._static(schemas.EXPORT_ARCHIVE)
+        return readers.read_export_archive(self.spark, *self.locate(schemas.EXPORT_ARCHIVE))
 
     @cached_property
     def node_limits(self) -> DataFrame:
