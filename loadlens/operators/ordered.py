@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadlens.functions.metrics import or_zero
+from loadlens.operators.joins import lookup_join
 from loadlens.storage import checkpoint
 
 SLICE = "_slice"
@@ -73,8 +75,23 @@ class Slices:
         rows = self.rows.withColumns(local).join(carries, slice_key).withColumns(combined)
         return replace(self, rows=rows.drop(*(f"_carried_{name}" for name in measures)))
 
+    def renumbered(self, position: str) -> DataFrame:
+        """Make ``position``, which rises by one along each slice, count from 0 in each group.
+
+        For rows that are sorted already, this saves the sort and shuffle of ``running``.
+        """
+        slice_key = [*self.by, SLICE]
+        before = or_zero(F.sum("_rows").over(self.earlier_slices))
+        shifts = (
+            self.rows.groupBy(*slice_key)
+            .agg(F.count("*").alias("_rows"), F.min(position).alias("_first"))
+            .select(*slice_key, (before - F.col("_first")).alias("_shift"))
+        )
+        shifted = lookup_join(self.rows, shifts, slice_key, position)
+        return shifted.withColumn(position, F.col(position) + F.col("_shift")).drop("_shift")
+
     @property
-    def earlier_slices(self) -> Window:
+    def earlier_slices(self) -> WindowSpec:
         """For a table with one row per slice: the group's slices before the current one."""
         by_slice = Window.partitionBy(*self.by).orderBy(SLICE)
         return by_slice.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -186,6 +187,27 @@ def test_tasks_that_die_half_way_leave_no_trace_in_the_file(spark, output):
     assert files_under(output) == {"big.txt": "".join(f"{n:04d}\n" for n in range(150_000))}
 
 
+def test_losing_all_shuffle_output_now_and_then_changes_no_file(spark, awkward_dir, tmp_path):
+    # With more tasks than cores, some start after a loss and make Spark redo the stages before.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism)
+    shuffle_outputs, finished = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def keep_losing() -> None:
+        for _ in range(30):
+            if not finished.wait(0.5):
+                shuffle_outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    threading.Thread(target=keep_losing).start()
+    try:
+        jobs.run_export(session, awkward_dir, str(tmp_path / "disturbed"))
+    finally:
+        finished.set()
+    jobs.run_export(spark, awkward_dir, str(tmp_path / "calm"))
+    assert files_under(tmp_path / "disturbed/files") == files_under(tmp_path / "calm/files")
+
+
 def test_a_file_over_the_volume_size_continues_in_numbered_volumes(spark, output):
     summary = text_files.write_text_files(numbered_lines(spark, 600), output, volume_bytes=1000)
     volumes = sorted(files_under(output).items())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,16 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert set(Path(shared).glob("*/rdd-*")) - before
 
 
+def test_without_a_named_folder_only_a_single_machine_uses_its_own_disk(spark):
+    def session_on(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert Path(storage.shared_folder(session_on("local[2]"))).is_dir()
+    with pytest.raises(RuntimeError, match="all executors share"):
+        storage.shared_folder(session_on("yarn"))
+
+
 def test_metric_ingest_accounts_for_every_row_once(spark, awkward_dir, output):
     jobs.metric_ingest(spark, awkward_dir, output)
     report = jobs.metric_ingest(spark, awkward_dir, output).drop("late_samples")
