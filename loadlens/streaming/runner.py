@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 
@@ -17,6 +18,8 @@ from loadlens.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+_ESCAPED_IN_URLS = r'[\s%#?"<>^`|{}\[\]\\]'
+
 
 class FeedOutOfOrder(RuntimeError):
     """Rows that were on time came in a file after their time had been closed."""
@@ -79,6 +82,8 @@ def run_windowed(
     and maxima, whose state equals their value, and ``finish`` must use them all.
     """
     spark, finished = windows.sparkSession, finish(windows)
+    if re.search(_ESCAPED_IN_URLS, storage.qualified(spark, path)):
+        raise ValueError(f"Spark cannot read state under a path that needs URL escaping: {path}")
     with _state_partitions(spark):
         drain(append_to(finished, path), *side_outputs, redeliveries=redeliveries)
     closed = spark.read.schema(finished.schema).parquet(path)
