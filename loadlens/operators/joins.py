@@ -1,28 +1,42 @@
 """Joins of a large table with a side table whose size is not known in advance.
 
 The side is measured first. If it fits Spark's broadcast threshold, it is broadcast and the large
-table is never shuffled. Otherwise the side is replicated over a salt, so that the rows of a hot
-key are shuffled to many tasks. The large table may be a stream.
+table is never shuffled. Otherwise the large table's keys are counted, and only a key that would
+overload its task is salted, in proportion to its rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from loadlens.functions.times import from_micros, just_before, period_number
 from loadlens.storage import checkpoint
 
-SALTS = 16
 DEFAULT_SLOT_SECONDS = 3600
 SLOT_RING = 1024
 WINDOW = ("window_start", "window_end")
 
+# A hash join cannot spill, so it is used only while a task's share of the side stays below this.
+_HASHED_BYTES_PER_TASK = 64 * 1024**2
+_LEAST_ROWS_PER_SALT = 32
+_FIELD_BYTES = 8
+
 
 def lookup_join(
     rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
@@ -95,8 +109,48 @@ def _overall_bounds() -> list[Column]:
 
 
 def _total_bytes(side: DataFrame) -> Column:
-    """The side's size as JSON, which works for any schema and errs on the large side."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*side.columns)))), F.lit(0))
+    return F.coalesce(F.sum(_width(F.struct(*side.columns), side.schema)), F.lit(0))
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in Spark's binary rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_width(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda n, item: n + _width(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _width(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.lit(_FIELD_BYTES)
+    return _FIELD_BYTES + F.coalesce(content, F.lit(0))
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Equal on both sides of a join, even if they keep a number in types of different widths."""
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(F.col(name).cast("long") if name in integers else name for name in on))
+
+
+def _hot_keys(rows: DataFrame, key: Column, tasks: int) -> dict[int, list[int]]:
+    """The values of ``key`` that hold over half a task's fair share, by the salts that they need.
+
+    There are fewer than two per task. Numbers of salts are powers of two.
+    """
+    counted = rows.select(key.alias("key")).rollup("key").count()
+    counts = dict(counted.orderBy(F.desc("count")).limit(2 * tasks + 1).collect())
+    rows_per_salt = max(counts.pop(None, 0) // (2 * tasks), _LEAST_ROWS_PER_SALT)
+    hot = defaultdict(list)
+    for value, count in counts.items():
+        if count > rows_per_salt:
+            hot[2 ** ((count - 1) // rows_per_salt).bit_length()].append(value)
+    return hot
+
+
+def _salts(key: Column, hot: Mapping[int, list[int]]) -> Column:
+    return F.coalesce(*(F.when(key.isin(keys), salts) for salts, keys in hot.items()), F.lit(1))
 
 
 def _join(
@@ -108,15 +162,21 @@ def _join(
     how: str,
     spread_by: str,
 ) -> DataFrame:
-    if side_bytes <= broadcast_limit(side.sparkSession):
+    spark = side.sparkSession
+    if side_bytes <= broadcast_limit(spark):
         side = F.broadcast(side)
     else:
-        # The salt is a hash, not a random number, so that a retried task sends rows the same way.
-        rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        key = _key_hash(rows, on)
+        if not rows.isStreaming and (hot := _hot_keys(rows, key, tasks)):
+            # The salt is a hash, not a random number, so a retried task sends rows the same way.
+            rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _salts(key, hot)))
+            side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(key, hot) - 1)))
+            on = [*on, "_salt"]
         # Spark's own estimate ignores exploded rows, and could still choose a broadcast.
-        side, on = side.hint("merge"), [*on, "_salt"]
-    side_keys = {key: f"_side_{key}" for key in on}
-    same_key = reduce(and_, (F.col(key) == F.col(other) for key, other in side_keys.items()))
+        fits_in_memory = side_bytes <= tasks * _HASHED_BYTES_PER_TASK
+        side = side.hint("shuffle_hash" if fits_in_memory else "merge")
+    side_keys = {name: f"_side_{name}" for name in on}
+    same_key = reduce(and_, (F.col(name) == F.col(other) for name, other in side_keys.items()))
     joined = rows.join(side.withColumnsRenamed(side_keys), same_key & condition, how)
     return joined.drop("_salt", *side_keys.values())
