@@ -10,7 +10,7 @@ from typing import Any
 
 from loadlens import jobs
 from loadlens.session import build_session
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

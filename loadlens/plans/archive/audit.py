@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadlens.conventions import ARTEFACT_KEYS, LOG_ARTEFACTS
 from loadlens.functions.formats import LOG_ERROR_PREFIX
 from loadlens.sources.archive import split_objects
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 

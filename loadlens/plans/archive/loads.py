@@ -11,7 +11,7 @@ from loadlens.conventions import LOG_ARTEFACTS, METRIC_ARTEFACTS
 from loadlens.plans.shared import archive_lines
 from loadlens.session import concurrently
 from loadlens.sources.archive import Parsed, read_log_text, read_metrics_csv
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens.conventions import COMMANDS, GETS, HITS, MISSES, SETS, TYPED_COMMANDS
 from loadlens.operators.dashboard import dashboard
 from loadlens.operators.derived import hit_rate, ops_per_second
 from loadlens.operators.runs import is_chosen, run_node_samples
 from loadlens.operators.stats import as_stats
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 
@@ -23,13 +24,18 @@ def run_dashboard(
     panels: Sequence[str] | None = None,
     run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Evaluate the chosen panels for the chosen runs, by default all, into ``OUTPUT/dashboard``."""
+    """Evaluate the chosen panels for the chosen runs, by default all, into ``OUTPUT/dashboard``.
+
+    What is stored there for other runs and panels stays.
+    """
     data = Telemetry(spark, data_dir)
     runs = data.runs.where(is_chosen(run_ids))
     points = dashboard(
         data.samples, runs, data.members, data.dashboard_lines, data.node_limits, panels
     )
-    return store(points, f"{output_folder(spark, output_dir, 'run_dashboard')}/dashboard")
+    charted = F.lit(True) if panels is None else F.col("panel").isin(list(panels))
+    path = f"{output_folder(spark, output_dir, 'run_dashboard')}/dashboard"
+    return store(points, path, replacing=is_chosen(run_ids) & charted)
 
 
 def cache_hit_rate(spark: SparkSession, data_dir: str, period_s: int = 300) -> DataFrame:

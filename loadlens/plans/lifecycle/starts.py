@@ -20,7 +20,7 @@ from loadlens.operators.ordered import Slices
 from loadlens.operators.resources import verify_teardown
 from loadlens.operators.runs import run_node_samples
 from loadlens.session import concurrently
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint, output_folder
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.ordered import Slices
 from loadlens.operators.resources import RESOURCE, classify_resources, latest_per_instant
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 

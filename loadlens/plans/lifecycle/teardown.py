@@ -14,7 +14,7 @@ from loadlens.operators.resources import (
     verify_teardown,
     watched_states,
 )
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 

@@ -24,7 +24,7 @@ from loadlens.functions.times import time_ranges
 from loadlens.operators.ordered import in_fixed_order
 from loadlens.operators.runs import run_node_samples
 from loadlens.plans.shared import measured_runs
-from loadlens.sources.tables import store
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint, output_folder
 

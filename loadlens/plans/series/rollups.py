@@ -22,7 +22,8 @@ from loadlens.operators.stats import (
     period_stats,
     rollup_period,
 )
-from loadlens.sources.tables import Table, store
+from loadlens.sources.reports import store
+from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 
@@ -62,8 +63,7 @@ def stats_rollup(
     if minute_stats is None:
         stats = as_stats(Telemetry(spark, data_dir).samples)
     else:
-        table = Table(spark, minute_stats)
-        stats = table.read() if table.version else spark.read.parquet(minute_stats)
+        stats = Table(spark, minute_stats).read()
 
     # One bit for each of a period's five minutes counts them without a second shuffle.
     minute_bit = F.expr("shiftleft(1, int(pmod(unix_seconds(bucket), 300) div 60))")

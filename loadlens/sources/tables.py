@@ -1,4 +1,4 @@
-"""Parquet result tables that change atomically.
+"""Parquet tables that grow or are corrected run after run, each time atomically.
 
 Each write goes to a new folder, ``data/write=ID``, and then a small numbered file in ``commits/``
 names the folders that make up the table. A job that dies half-way therefore leaves the previous
@@ -9,11 +9,11 @@ that the last commit does not name can be removed once no reader is using it.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
@@ -27,7 +27,7 @@ class Table:
     Keyword ``notes`` given to a write are committed together with its rows. Loaders use them to
     record what they have applied, so that a load repeated after a crash can be skipped.
 
-    A large partition is split over tasks by ranges of ``spread_by``, or else of a hash of the row.
+    Rows are shuffled by partition before they are written, unless they come ``in_day_order``.
     """
 
     def __init__(
@@ -35,11 +35,11 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
-        spread_by: Column | None = None,
+        in_day_order: bool = False,
     ) -> None:
         self.spark = spark
         self.path = str(path)
-        self._spread_by = spread_by
+        self._in_day_order = in_day_order
         commits = storage.list_names(spark, f"{path}/commits")
         self._head: dict[str, Any] = (
             json.loads(storage.read_text(spark, f"{path}/commits/{commits[-1]}"))
@@ -67,11 +67,10 @@ class Table:
         """Make ``rows`` the whole content."""
         return self._commit(rows, [], notes)
 
-    def replace_where(self, condition: Column, rows: DataFrame, **notes: Any) -> Table:
-        """Put ``rows`` in place of the stored rows that meet ``condition``."""
-        if self.version:
-            rows = rows.unionByName(self.read().where(~condition.eqNullSafe(True)))
-        return self.replace(rows, **notes)
+    def drop_days(self, days: Collection[str], **notes: Any) -> Table:
+        """Leave out the rows of these days, given as ISO dates."""
+        kept = sorted(set(self._head["folders"]) - set(self._folders_of(days)))
+        return self._commit(self.read().limit(0), kept, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Table:
         """Add ``rows`` to the content."""
@@ -108,10 +107,12 @@ class Table:
         folders = self._head["folders"]
         if not (folders and self._head["partition_by"]):
             return folders
-        day = self._head["partition_by"][0]
-        days = rows.select(F.col(day).cast("string")).distinct().collect()
-        touched = {f"{day}={row[0]}" for row in days}
-        return [folder for folder in folders if folder.rpartition("/")[2] in touched]
+        days = rows.select(F.col(self._head["partition_by"][0]).cast("string")).distinct()
+        return self._folders_of([day for (day,) in days.collect()])
+
+    def _folders_of(self, days: Collection[str]) -> list[str]:
+        names = {f"{self._head['partition_by'][0]}={day}" for day in days}
+        return [folder for folder in self._head["folders"] if folder.rpartition("/")[2] in names]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._head["schema"])
@@ -123,15 +124,15 @@ class Table:
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Even tasks, such that a small partition gets one file and a large one many."""
         plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        within = F.hash(*plain) if self._spread_by is None else self._spread_by
-        return rows.repartitionByRange(*self._head["partition_by"], within)
+        return rows.repartitionByRange(*self._head["partition_by"], F.hash(*plain))
 
     def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> Table:
         partition_by = self._head["partition_by"]
         folder = f"write={uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if partition_by:
-            self._spread(rows).write.partitionBy(*partition_by).parquet(target)
+            grouped = rows if self._in_day_order else self._spread(rows)
+            grouped.write.partitionBy(*partition_by).parquet(target)
             written = [f"{folder}/{name}" for name in storage.list_names(self.spark, target)]
         else:
             rows.write.parquet(target)
@@ -147,8 +148,3 @@ class Table:
         storage.create_text(self.spark, commit, json.dumps(head))
         self._head = head
         return self
-
-
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path``, and return them as stored."""
-    return Table(rows.sparkSession, path, partition_by).replace(rows).read()

@@ -67,6 +67,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The URI of what an existing ``path`` really is, behind any mount table."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A setting of the session's file systems."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is not taken."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less hidden ones; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -88,15 +113,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that it appears whole or not at all. It must not exist yet."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid4().hex}")
-    stream = file_system.create(draft)
+    draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from loadlens import cli, jobs
-from loadlens.sources.tables import Table
 from tests.building import members, run, sample
 
 
@@ -17,7 +16,7 @@ def test_a_job_runs_with_options_and_stores_its_result(spark, make_data, output,
     )
     cli.main(["cache_hit_rate", data, "--output", output, "--set", "period_s=3600"])
     assert "75.0" in capsys.readouterr().out
-    assert Table(spark, f"{output}/cache_hit_rate").read().count() == 1
+    assert spark.read.parquet(f"{output}/cache_hit_rate").count() == 1
 
 
 @pytest.mark.parametrize(
