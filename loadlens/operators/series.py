@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadlens.conventions import CACHE_NAMESPACE, NODE
 from loadlens.functions.dimensions import dimension, first_dimension, has_only, sorted_dims
-from loadlens.functions.metrics import has_name, is_finite, sample_fault
+from loadlens.functions.metrics import has_name, is_finite
 
 SERIES = ("namespace", "metric_name", "dims")
 SAMPLE_COLUMNS = ("ts", "namespace", "metric_name", "dimensions", "value", "unit", "ingested_at")
@@ -20,11 +20,6 @@ def valid_samples(samples: DataFrame) -> DataFrame:
     return samples.where(has_name() & is_finite(F.col("value")))
 
 
-def rejected_samples(samples: DataFrame) -> DataFrame:
-    """All other samples, each with the ``reason``."""
-    return samples.withColumn("reason", sample_fault()).where(F.col("reason").isNotNull())
-
-
 def with_series_key(samples: DataFrame) -> DataFrame:
     """Add ``dims``, which with the namespace and metric name identifies a row's series."""
     return samples.withColumn("dims", sorted_dims(F.col("dimensions")))

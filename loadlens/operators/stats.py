@@ -15,22 +15,15 @@ from pyspark.sql import functions as F
 from loadlens.conventions import NO_UNIT, STATISTICS
 from loadlens.functions.dimensions import dims_key, dims_level
 from loadlens.functions.times import bucket_of
-from loadlens.operators.series import SERIES, valid_samples, with_series_key
+from loadlens.operators.series import SAMPLE_COLUMNS, SERIES, valid_samples, with_series_key
+from loadlens.storage import checkpoint
 
 MEASURES = ("sample_count", "total", "average", "minimum", "maximum")
 
 
 def as_stats(samples: DataFrame) -> DataFrame:
     """Each valid sample as a statistics row of its own."""
-    value = F.col("value")
-    return with_series_key(valid_samples(samples)).withColumns(
-        {
-            "unit": F.coalesce("unit", F.lit(NO_UNIT)),
-            "bucket": F.col("ts"),
-            "sample_count": F.lit(1).cast("long"),
-            **dict.fromkeys(STATISTICS.values(), value),
-        }
-    )
+    return _with_measures(valid_samples(samples))
 
 
 def merged_measures() -> list[Column]:
@@ -58,6 +51,30 @@ def period_stats(samples: DataFrame, period_s: int = 60, by: Sequence[str] = ())
     return rollup_period(as_stats(samples), period_s, by)
 
 
+def stats_and_rejects(
+    samples: DataFrame,
+    fault: Column,
+    period_s: int = 60,
+    by: Sequence[str] = (),
+    others: Sequence[Column] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """``period_stats`` of the samples without a ``fault``, and the other samples, from one pass.
+
+    A rejected sample is a group of its own in the same aggregate. It comes back with ``by``, its
+    fault as ``reason``, and its number of ``copies``.
+    """
+    whole = F.struct(fault.alias("reason"), *SAMPLE_COLUMNS)
+    comparable = whole.withField("dimensions", F.map_entries("dimensions"))
+    rows = _with_measures(samples.withColumn("rejected", F.when(fault.isNotNull(), comparable)))
+    merged = checkpoint(rollup_period(rows, period_s, [*by, "rejected"], others))
+    counted, copies = F.col("rejected").isNull(), F.col("sample_count").alias("copies")
+    rejects = merged.where(~counted).select(*by, "rejected.*", copies)
+    return (
+        merged.where(counted).drop("rejected"),
+        rejects.withColumn("dimensions", F.map_from_entries("dimensions")),
+    )
+
+
 def rollup_period(
     stats: DataFrame, period_s: int = 300, by: Sequence[str] = (), others: Sequence[Column] = ()
 ) -> DataFrame:
@@ -89,3 +106,14 @@ def unpivot_stats(stats: DataFrame) -> DataFrame:
 def datapoint_columns() -> list[str | Column]:
     """The columns that name a datapoint in reports, with its dimensions as flat text."""
     return ["namespace", "metric_name", dims_key("dims").alias("dims_key"), "unit", "bucket"]
+
+
+def _with_measures(samples: DataFrame) -> DataFrame:
+    return with_series_key(samples).withColumns(
+        {
+            "unit": F.coalesce("unit", F.lit(NO_UNIT)),
+            "bucket": F.col("ts"),
+            "sample_count": F.lit(1).cast("long"),
+            **dict.fromkeys(STATISTICS.values(), F.col("value")),
+        }
+    )

@@ -24,7 +24,6 @@ from loadlens.session import use_utc
 FILE_COLUMNS = ("object_key", "cluster_id", "artefact", "export_time")
 DATAPOINT = ("namespace", "metric_name", "dimensions", "unit", "bucket")
 
-_VOLUME_SUFFIX = r"\.\d{5}\z"
 _LINES_PER_SLICE = 100_000
 _MAX_SAMPLE_COUNT = 1e15
 
@@ -54,28 +53,31 @@ def table_lines(archive: DataFrame, artefacts: Sequence[str]) -> DataFrame:
 
 
 def folder_lines(spark: SparkSession, folder: str, artefacts: Sequence[str]) -> DataFrame:
-    """The lines of these artefacts' files under ``folder``; keys are the relative paths.
-
-    The numbered volumes in which a very large file continues are read as part of it.
-    """
+    """The lines of these artefacts' files under ``folder``; keys are the relative paths."""
     use_utc(spark)
     extensions = sorted({ARTEFACT_KEYS[name][1].rpartition(".")[2] for name in artefacts})
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{{{','.join(extensions)}}}*"}
-    name = F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2))
-    listing = spark.read.load(folder, "binaryFile", **options).select(
-        "_metadata.file_path",
-        F.regexp_replace(name, _VOLUME_SUFFIX, "").alias("object_key"),
-        F.regexp_extract(name, _VOLUME_SUFFIX, 0).alias("volume"),
-    )
-    lines = spark.read.text(folder, lineSep="\n", **options).select(
+    names = f"*.{{{','.join(extensions)}}}"
+    files = _files_of(listed_files(spark, folder, names), artefacts)
+    return lines_of_files(files, folder, names).select(*FILE_COLUMNS, "position", "line", SLICE)
+
+
+def listed_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The ``file_path``, and the relative path as ``object_key``, of the files under ``folder``."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    key = F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2))
+    return listing.select("_metadata.file_path", key.alias("object_key"))
+
+
+def lines_of_files(files: DataFrame, folder: str, names: str = "*") -> DataFrame:
+    """Each of some ``listed_files`` once per ``line``, with the line's slice and ``position``."""
+    reader = files.sparkSession.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+    lines = reader.text(folder, lineSep="\n").select(
         "_metadata.file_path",
-        "_metadata.file_block_start",
+        F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    exported = lookup_join(lines, _files_of(listing, artefacts), ["file_path"], "file_block_start")
-    block = F.struct("volume", "file_block_start").alias(SLICE)
-    return exported.select(*FILE_COLUMNS, "position", "line", block)
+    return lookup_join(lines, files, ["file_path"], SLICE)
 
 
 def read_metric_records(lines: DataFrame) -> Parsed:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,7 +47,7 @@ def test_exported_files_load_back_exactly(spark, make_data, output):
     ]
 
 
-def test_files_split_into_volumes_load_back_whole(spread_out, make_data, output):
+def test_files_written_in_pieces_load_back_once_beside_strays(spread_out, make_data, output):
     times = [f"00:{minute:02d}" for minute in range(60)]
     data = make_data(
         runs=[run(1)],
@@ -52,8 +55,11 @@ def test_files_split_into_volumes_load_back_whole(spread_out, make_data, output)
         metric_samples=[sample(time, "M", float(n)) for n, time in enumerate(times)],
         log_events=[log(n, time, f"at\n{time}") for n, time in enumerate(times)],
     )
-    jobs.run_export(spread_out, data, output, volume_bytes=500)
-    assert Table(spread_out, f"{output}/manifest").read().where("volumes > 1").count() == 2
+    jobs.run_export(spread_out, data, output)
+    exported = list(Path(output, "files").rglob("*.*"))
+    assert len(exported) == 6
+    for path in exported:
+        shutil.copy(path, f"{path}.00001")
 
     stats = jobs.archive_metrics_load(spread_out, data, archive_dir=f"{output}/files")
     assert sorted(row.total for row in stats.collect()) == list(range(60))
@@ -91,7 +97,7 @@ def test_what_cannot_be_read_is_kept_with_its_key_and_reason(spark, make_data, o
         job(spark, data, output)
 
     def stored(table: str, *columns) -> list:
-        return sorted(Table(spark, f"{output}/{table}").read().select(*columns).collect())
+        return sorted(spark.read.parquet(f"{output}/{table}").select(*columns).collect())
 
     name = F.substring_index("object_key", "/", -1)
     assert stored("quarantined_records", name, "reason") == [
