@@ -59,6 +59,11 @@ def just_before(time: Column | str) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - 1)
 
 
+def last_instant_of(bucket: Column | str, period_s: int) -> Column:
+    """The last instant of the period that starts at ``bucket``."""
+    return F.timestamp_micros(F.unix_micros(bucket) + period_s * MICROS_PER_SECOND - 1)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``, fractions kept."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND

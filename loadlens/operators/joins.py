@@ -70,9 +70,8 @@ def join_windows(
     )
     size, start, end = slotted.agg(_total_bytes(slotted), *_overall_bounds()).first()
 
-    if how in ("inner", "left_semi") and (size or not rows.isStreaming):
-        # A join condition prunes no files, but the overall bounds do. Without windows they prune
-        # the whole scan, which a stream cannot do without.
+    if how in ("inner", "left_semi"):
+        # A join condition prunes no files, but the overall bounds do.
         rows = filter_time_range(rows, from_micros(start), from_micros(end))
     rows = rows.withColumn("_slot", F.pmod(period_number("ts", slot_s), F.lit(SLOT_RING)))
     inside = (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end"))
@@ -168,7 +167,7 @@ def _join(
     else:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         key = _key_hash(rows, on)
-        if not rows.isStreaming and (hot := _hot_keys(rows, key, tasks)):
+        if hot := _hot_keys(rows, key, tasks):
             # The salt is a hash, not a random number, so a retried task sends rows the same way.
             rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _salts(key, hot)))
             side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(key, hot) - 1)))

@@ -19,9 +19,8 @@ from loadlens.sources.tables import Table
 
 RAW_RECORD = "raw_record"
 
-# A stream takes a backlog in batches of this size, which keeps its state bounded.
-_BATCH_BYTES_PER_CORE = 128 * 1024**2
-_MIN_BATCH_BYTES = 4 * 1024**3
+# A stream takes a backlog in batches of this size, which bounds the work that a crash repeats.
+_BATCH_BYTES_PER_CORE = 512 * 1024**2
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
@@ -126,7 +125,7 @@ def _scan(
     if streaming:
         if not options.keys() & {"maxBytesPerTrigger", "maxFilesPerTrigger"}:
             batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", max(batch_bytes, _MIN_BATCH_BYTES))
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         if storage.is_file(spark, path):
             # A stream takes folders and patterns only, so the file is given as a pattern.
             folder, name = posixpath.split(path)

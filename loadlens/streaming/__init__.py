@@ -2,6 +2,6 @@
 
 Each job takes what has arrived in its feeds, stops, and returns the result so far. Started again
 with the same ``output_dir``, it resumes from its checkpoint without losing or repeating rows.
-Further keyword arguments go to the file source, for example ``maxFilesPerTrigger``. Unless a job
-says otherwise, files must land in the order in which their rows arrived.
+Further keyword arguments go to the file source, for example ``maxFilesPerTrigger``. Neither they
+nor the order in which files land change the result.
 """

@@ -1,9 +1,9 @@
 """Live admission of test starts.
 
-Each micro-batch applies the batch rule to its new starts together with the *open* ones: those that
-an earlier start could still overtake, and those whose deadline can still block another. Deciding
-the latter again restores their deadlines. Unlike state keyed by cluster, this spreads a busy
-cluster's starts over many tasks.
+Micro-batches only collect starts. Once the backlog is in, the batch rule is applied to them
+together with the *open* ones: those that an earlier start could still overtake, and those whose
+deadline can still block another. Deciding the latter again restores their deadlines. Unlike state
+keyed by cluster, this spreads a busy cluster's starts over many tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from loadlens.operators.admission import (
     match_events,
     screen_starts,
 )
+from loadlens.operators.ordered import top_per_group
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint, output_folder
-from loadlens.streaming.runner import FeedOutOfOrder, maintain
+from loadlens.streaming.runner import maintain
 
 _START = ["cluster_id", "event_id"]
 
@@ -38,6 +39,7 @@ def stream_start_admission(
 
     A decision is appended to ``OUTPUT/decisions`` once no earlier start can still arrive on time.
     Until then it is provisional and waits in ``OUTPUT/recent_starts``. Both kinds are returned.
+    If a file with an earlier start lands after all, its cluster's decisions are corrected.
     """
     events = Telemetry(spark, data_dir, streaming=True, **source_options).events
     static = Telemetry(spark, data_dir)
@@ -54,55 +56,89 @@ def stream_admit_starts(
 ) -> DataFrame:
     """``stream_start_admission`` for any stream of deployment events."""
     admission = _Admission(rules, states, output_dir, lateness_minutes)
-    maintain(admission.decisions, events, admission.apply)
+    admission.publish()
+    maintain(admission.arrived, events, admission.collect)
+    admission.decide()
+    admission.publish()
     provisional = admission.recent.read().where(~F.col("final")).select(*DECISION_COLUMNS)
     return admission.decisions.read().select(*DECISION_COLUMNS).union(provisional)
 
 
 class _Admission:
-    """The two stored tables, and the step that takes them from one micro-batch to the next."""
+    """Three stored tables that starts pass through in turn. Each step may follow a crash."""
 
     def __init__(
         self, rules: DataFrame, states: DataFrame, output_dir: str, lateness_minutes: int
     ) -> None:
         self.rules, self.states, self.lateness_minutes = rules, states, lateness_minutes
-        self.decisions = Table(rules.sparkSession, f"{output_dir}/decisions", partition_by=["day"])
+        self.arrived = Table(rules.sparkSession, f"{output_dir}/arrived_starts")
         self.recent = Table(rules.sparkSession, f"{output_dir}/recent_starts")
+        self.decisions = Table(rules.sparkSession, f"{output_dir}/decisions", partition_by=["day"])
 
-    @property
-    def horizon(self) -> Column:
-        """The time before which all decisions are final; null until an event has arrived."""
-        return from_micros(self.recent.notes.get("horizon"))
-
-    def apply(self, arrivals: DataFrame, batch: int) -> None:
-        """Decide and then publish. After a crash in between, only the second step is repeated."""
-        if self.recent.notes.get("batch") != batch:
-            self._decide(checkpoint(arrivals), batch)
-        due = self.recent.read().where(F.col("final") & ~F.col("published"))
-        self.decisions.append(due.select(*DECISION_COLUMNS, "day"), batch=batch)
-
-    def _decide(self, arrivals: DataFrame, batch: int) -> None:
+    def collect(self, events: DataFrame, batch: int) -> None:
+        """Note a micro-batch's starts, and the ``horizon`` before which any other would be late."""
+        events = checkpoint(events)
+        reached = plus_minutes(F.max("ingested_at"), -self.lateness_minutes)
+        horizon = events.agg(F.unix_micros(F.greatest(reached, _horizon(self.arrived)))).first()[0]
+        starts = match_events(events, self.rules).distinct().withColumn("day", F.to_date("ts"))
+        self.arrived.append(starts, batch=batch, horizon=horizon)
+
+    def decide(self) -> None:
+        """Decide the collected starts and the open ones. Those before the horizon are final."""
+        unseen = checkpoint(self._unseen())
+        states = self.states.join(unseen.select("cluster_id").distinct(), "cluster_id", "left_semi")
         refusal = F.when(is_late(self.lateness_minutes), "late").otherwise(F.col("refusal"))
-        starts = screen_starts(self._new_starts(arrivals), self.states).withColumns(
+        starts = screen_starts(unseen, states).withColumns(
             {"refusal": refusal, "published": F.lit(False)}
         )
+        overtakes = ~is_late(self.lateness_minutes) & (F.col("ts") < _horizon(self.recent))
+        overtaken = unseen.where(overtakes).select("cluster_id").distinct()
+        revises = bool(self.recent.version) and not overtaken.isEmpty()
         if self.recent.version:
-            is_open = ~F.col("final") | (F.col("shutdown_time") > self.horizon)
-            carried = self.recent.read().where(is_open).withColumn("published", F.col("final"))
+            carried = self._carried(overtaken if revises else None)
             starts = starts.union(carried.select(starts.columns))
 
-        reached = plus_minutes(F.max("ingested_at"), -self.lateness_minutes)
-        horizon = arrivals.agg(F.unix_micros(F.greatest(reached, self.horizon))).first()[0]
-        decided = apply_deadlines(starts).withColumn("final", F.col("ts") < from_micros(horizon))
-        self.recent.replace(decided, batch=batch, horizon=horizon)
-
-    def _new_starts(self, arrivals: DataFrame) -> DataFrame:
-        starts = match_events(arrivals, self.rules).distinct().withColumn("day", F.to_date("ts"))
+        step, final = self.arrived.version, F.col("ts") < _horizon(self.arrived)
+        decided = apply_deadlines(starts).withColumns({"step": F.lit(step), "final": final})
+        self.recent.replace(decided, step=step, revises=revises, **self.arrived.notes)
+
+    def publish(self) -> None:
+        """Write the final decisions of the last step, and forget its collected starts."""
+        step = self.arrived.version
+        if self.recent.notes.get("step") != step:
+            return
+        if self.decisions.notes.get("step") != step:
+            due = self.recent.read().where(F.col("final") & ~F.col("published"))
+            if self.recent.notes["revises"]:
+                self.decisions.merge(due.drop("published"), _last_step, step=step)
+            else:
+                self.decisions.append(due.drop("published"), step=step)
+        self.arrived.replace(self.arrived.read().limit(0))
+
+    def _unseen(self) -> DataFrame:
+        starts = self.arrived.read().distinct()
         if not self.recent.version:
             return starts
         unseen = checkpoint(starts.join(self.recent.read(), _START, "left_anti"))
-        unseen = self.decisions.not_stored(unseen, _START, "ts")
-        overtaken = ~is_late(self.lateness_minutes) & (F.col("ts") < self.horizon)
-        if not unseen.where(overtaken).isEmpty():
-            raise FeedOutOfOrder("A start that was on time came after later ones were decided")
-        return unseen
+        return self.decisions.not_stored(unseen, _START, "ts")
+
+    def _carried(self, overtaken: DataFrame | None) -> DataFrame:
+        """The open starts, and all earlier ones of the ``overtaken`` clusters."""
+        recent, final = self.recent.read(), F.col("final")
+        provisional = recent.where(~final)
+        blocking = recent.where(final & (F.col("shutdown_time") > _horizon(self.recent)))
+        settled = blocking.withColumn("published", F.lit(True))
+        if overtaken is None:
+            return provisional.unionByName(settled)
+        history = self.decisions.read().join(overtaken, "cluster_id", "left_semi")
+        return provisional.unionByName(history.withColumn("published", F.lit(False))).unionByName(
+            settled.join(overtaken, "cluster_id", "left_anti")
+        )
+
+
+def _horizon(table: Table) -> Column:
+    return from_micros(table.notes.get("horizon"))
+
+
+def _last_step(decisions: DataFrame) -> DataFrame:
+    return top_per_group(decisions, _START, [F.desc("step")], 1).drop("place")

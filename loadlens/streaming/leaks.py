@@ -9,7 +9,7 @@ from loadlens.functions.liveness import is_live, snapshot
 from loadlens.operators.resources import watched_states
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import output_folder
+from loadlens.storage import checkpoint, output_folder
 from loadlens.streaming.runner import maintain
 
 
@@ -30,16 +30,17 @@ def stream_leak_watch(
     output = output_folder(spark, output_dir, "stream_leak_watch")
     table = Table(spark, f"{output}/watched_resources", partition_by=["day"])
 
-    live = is_live(F.col("kind"), snapshot())
-    sightings = watched_states(data.states, data.runs, "verify_time", watch_hours).select(
-        F.to_date("window_start").alias("day"),
-        "run_id",
-        "kind",
-        live.cast("long").alias("live_snapshots"),
-        F.when(live, F.col("ts")).alias("first_live_at"),
-        F.when(live, F.col("ts")).alias("last_live_at"),
-        F.struct("ts", "state_id", live.alias("still_open")).alias("newest"),
-    )
+    def sightings(states: DataFrame) -> DataFrame:
+        live = is_live(F.col("kind"), snapshot())
+        return watched_states(states, data.runs, "verify_time", watch_hours).select(
+            F.to_date("window_start").alias("day"),
+            "run_id",
+            "kind",
+            live.cast("long").alias("live_snapshots"),
+            F.when(live, F.col("ts")).alias("first_live_at"),
+            F.when(live, F.col("ts")).alias("last_live_at"),
+            F.struct("ts", "state_id", live.alias("still_open")).alias("newest"),
+        )
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "run_id", "kind").agg(
@@ -49,7 +50,10 @@ def stream_leak_watch(
             F.max("newest").alias("newest"),
         )
 
-    maintain(table, sightings, lambda rows, batch: table.merge(rows, combine, batch=batch))
+    def upsert(states: DataFrame, batch: int) -> None:
+        table.merge(checkpoint(combine(sightings(states))), combine, batch=batch)
+
+    maintain(table, data.states, upsert)
     alerts = table.read().where(F.col("live_snapshots") > 0)
     return alerts.select(
         "run_id", "kind", "live_snapshots", "first_live_at", "last_live_at", "newest.still_open"

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.conventions import CPU, LATENESS_MINUTES
+from loadlens.functions.times import bucket_of, is_late, last_instant_of
 from loadlens.operators.artefacts import logs_for_runs
 from loadlens.operators.logs import format_log_lines, slow_entries
 from loadlens.operators.series import node_samples
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint, output_folder
-from loadlens.streaming.runner import maintain, run_windowed
-from loadlens.streaming.watermarks import on_time
+from loadlens.streaming.runner import arrival_bounds, maintain, run_windowed
 
 
 def stream_log_export(
@@ -29,15 +29,15 @@ def stream_log_export(
     output = output_folder(spark, output_dir, "stream_log_export")
     table = Table(spark, f"{output}/log_lines", partition_by=["arrival_day"])
     key = ["run_id", "artefact", "event_id"]
-    lines = format_log_lines(logs_for_runs(data.logs, data.runs)).select(
-        *key, "ts", "line", "ingested_at", F.to_date("ingested_at").alias("arrival_day")
-    )
 
     def append_new(deliveries: DataFrame, batch: int) -> None:
-        distinct = checkpoint(deliveries.distinct())
+        lines = format_log_lines(logs_for_runs(deliveries, data.runs)).select(
+            *key, "ts", "line", "ingested_at", F.to_date("ingested_at").alias("arrival_day")
+        )
+        distinct = checkpoint(lines.distinct())
         table.append(table.not_stored(distinct, key, "ingested_at"), batch=batch)
 
-    maintain(table, lines, append_new)
+    maintain(table, data.logs, append_new)
     return table.read().select(*key, "ts", "line")
 
 
@@ -48,35 +48,45 @@ def stream_slow_command_load(
     lateness_minutes: int = LATENESS_MINUTES,
     **source_options: str,
 ) -> DataFrame:
-    """A node's CPU use in each minute with slow commands, in ``OUTPUT/slow_minutes``.
+    """A node's CPU use in each minute with slow commands.
 
-    The two feeds are aggregated together rather than joined, and a minute closes when both have
-    moved past it. A first aggregate per event merges redeliveries before they are shuffled.
+    The two feeds are aggregated together rather than joined. ``OUTPUT/node_minutes`` has all
+    finished minutes, also those without ``entries``, so that either feed may be ahead. Redeliveries
+    are recognised by their ids in ``OUTPUT/slow_entries``.
     """
     data = Telemetry(spark, data_dir, streaming=True, **source_options)
-    slow = on_time(slow_entries(data.logs), data.logs, lateness_minutes)
-    cpu = on_time(node_samples(data.samples, [CPU]), data.samples, lateness_minutes)
-    # Per node and minute: one row for each event, and one without an id for the samples.
-    parts = (
-        slow.select("node", "ts", "event_id", "duration_us")
-        .unionByName(cpu.select("node", "ts", "value"), allowMissingColumns=True)
-        .groupBy("node", "event_id", F.window("ts", "1 minute"))
-        .agg(
-            F.max("duration_us").alias("duration_us"),
-            F.sum("value").alias("cpu_total"),
-            F.count("value").alias("cpu_samples"),
-        )
-    )
+    output = output_folder(spark, output_dir, "stream_slow_command_load")
+    seen = Table(spark, f"{output}/slow_entries", partition_by=["day"])
+    minute, arrival = ["node", "bucket", "day"], ["node", "ts", "ingested_at"]
+    slow = slow_entries(data.logs).select(*arrival, "event_id", "duration_us")
+    cpu = node_samples(data.samples, [CPU]).select(*arrival, "value")
+    feed = slow.unionByName(cpu, allowMissingColumns=True).where(~is_late(lateness_minutes))
 
-    def finish(windows: DataFrame) -> DataFrame:
-        minutes = windows.groupBy("node", "window").agg(
-            F.count("event_id").alias("entries"),
-            F.max("duration_us").alias("max_us"),
-            F.try_divide(F.sum("cpu_total"), F.sum("cpu_samples")).alias("avg_cpu_pct"),
-        )
-        return minutes.where(F.col("entries") > 0).select(
-            "node", F.col("window.start").alias("bucket"), "entries", "max_us", "avg_cpu_pct"
+    def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
+        # Per node and minute: one row for each event, and one without an id for the samples.
+        parts = checkpoint(
+            arrivals.withColumns({"bucket": bucket_of("ts"), "day": F.to_date("ts")})
+            .groupBy(*minute, "event_id")
+            .agg(
+                F.least(F.count("event_id"), F.lit(1)).alias("entries"),
+                F.max("duration_us").alias("max_us"),
+                F.sum("value").alias("cpu_total"),
+                F.count("value").alias("cpu_samples"),
+                *arrival_bounds(),
+            )
         )
+        if seen.notes.get("batch") != batch:
+            unseen = seen.not_stored(parts.where(F.col("entries") > 0), ["event_id"], "oldest_ts")
+            seen.append(unseen.withColumn("batch", F.lit(batch)), batch=batch)
+        entries = seen.read().where(F.col("batch") == batch).drop("batch")
+        return entries.unionByName(parts.where(F.col("entries") == 0)).drop("event_id")
 
-    output = output_folder(spark, output_dir, "stream_slow_command_load")
-    return run_windowed(parts, finish, f"{output}/slow_minutes", redeliveries=True)
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("entries", "cpu_total", "cpu_samples"))
+        minutes = parts.groupBy(minute).agg(F.max("max_us").alias("max_us"), *sums)
+        return minutes.withColumn("avg_cpu_pct", F.try_divide("cpu_total", "cpu_samples"))
+
+    last, path = last_instant_of("bucket", 60), f"{output}/node_minutes"
+    minutes = run_windowed(feed, summarise, merge, last, path, lateness_minutes)
+    with_entries = minutes.where(F.col("entries") > 0)
+    return with_entries.select("node", "bucket", "entries", "max_us", "avg_cpu_pct")

@@ -7,29 +7,42 @@ from pyspark.sql import functions as F
 
 from loadlens.conventions import COMMANDS, LATENESS_MINUTES
 from loadlens.functions.metrics import gbps, hit_rate_pct, mib_per_s, or_zero, sample_fault
-from loadlens.functions.times import is_late
+from loadlens.functions.times import MICROS_PER_SECOND, bucket_of, is_late, last_instant_of
 from loadlens.operators.derived import READS, TRAFFIC, metric_sums, with_network_limit
 from loadlens.operators.runs import run_node_samples
-from loadlens.operators.series import SERIES, node_samples
-from loadlens.operators.stats import as_stats, datapoint_columns, merged_measures, with_average
-from loadlens.session import session_setting
+from loadlens.operators.series import node_samples
+from loadlens.operators.stats import as_stats, datapoint_columns, rollup_period, stats_and_rejects
+from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
-from loadlens.streaming.runner import append_to, run_windowed
-from loadlens.streaming.watermarks import on_time
-
-_MERGE_SESSIONS_BEFORE_SHUFFLE = (
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-)
+from loadlens.streaming.runner import arrival_bounds, run_windowed
 
 
 def stream_period_stats(
-    samples: DataFrame, period_s: int = 60, lateness_minutes: int = LATENESS_MINUTES
+    samples: DataFrame,
+    path: str,
+    uncounted_path: str,
+    period_s: int = 60,
+    lateness_minutes: int = LATENESS_MINUTES,
 ) -> DataFrame:
-    """A stream of statistics per series, unit and tumbling ``window``."""
-    counted = on_time(as_stats(samples), samples, lateness_minutes)
-    window = F.window("ts", f"{period_s} seconds")
-    return counted.groupBy(*SERIES, "unit", window).agg(*merged_measures())
+    """Statistics per series, unit and tumbling period of any stream of samples.
+
+    Finished periods go to the table ``path``, late and invalid samples to ``uncounted_path``.
+    """
+    uncounted = Table(samples.sparkSession, uncounted_path)
+    fault = F.coalesce(sample_fault(), F.when(is_late(lateness_minutes), "late"))
+
+    def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
+        stats, rejects = stats_and_rejects(arrivals, fault, period_s, others=arrival_bounds())
+        if uncounted.notes.get("batch") != batch:
+            uncounted.append(rejects, batch=batch)
+        return stats.withColumn("day", F.to_date("bucket"))
+
+    def merge(stats: DataFrame) -> DataFrame:
+        return rollup_period(stats, period_s, by=["day"])
+
+    last = last_instant_of("bucket", period_s)
+    return run_windowed(samples, summarise, merge, last, path, lateness_minutes)
 
 
 def stream_minute_stats(
@@ -45,17 +58,8 @@ def stream_minute_stats(
     """
     samples = Telemetry(spark, data_dir, streaming=True, **source_options).samples
     output = output_folder(spark, output_dir, "stream_minute_stats")
-
-    def finish(windows: DataFrame) -> DataFrame:
-        return with_average(windows).withColumn("bucket", F.col("window.start")).drop("window")
-
-    reason = F.coalesce(sample_fault(), F.when(is_late(lateness_minutes), "late"))
-    uncounted = samples.withColumn("reason", reason).dropna(subset=["reason"])
-    stats = run_windowed(
-        stream_period_stats(samples, 60, lateness_minutes),
-        finish,
-        f"{output}/minute_stats",
-        append_to(uncounted, f"{output}/uncounted_samples"),
+    stats = stream_period_stats(
+        samples, f"{output}/minute_stats", f"{output}/uncounted_samples", 60, lateness_minutes
     )
     measures = ["sample_count", "average", "total", "maximum", "minimum"]
     return stats.select(*datapoint_columns(), *measures)
@@ -71,31 +75,33 @@ def stream_derived_metrics(
 ) -> DataFrame:
     """Each run's hit rate, command rate, traffic and capacity alert, in ``OUTPUT/run_rates``."""
     data = Telemetry(spark, data_dir, streaming=True, **source_options)
-    run = ["run_id", "limit_gbps"]
+    run, sums = ["run_id", "limit_gbps"], {**READS, **TRAFFIC, "commands": COMMANDS}
     runs = with_network_limit(data.runs, data.node_limits)
-    stats = as_stats(run_node_samples(data.samples, runs, data.members, carry=run))
-    sums = (
-        on_time(stats, data.samples, lateness_minutes)
-        .groupBy(*run, F.window("ts", f"{period_s} seconds"))
-        .agg(*metric_sums({**READS, **TRAFFIC, "commands": COMMANDS}))
-    )
-
-    def finish(windows: DataFrame) -> DataFrame:
-        ingress, egress = or_zero("bytes_in"), or_zero("bytes_out")
-        return windows.select(
-            "run_id",
-            F.col("window.start").alias("bucket"),
-            hit_rate_pct("hits", "misses").alias("hit_rate_pct"),
-            (or_zero("commands") / period_s).alias("ops_per_s"),
-            mib_per_s(ingress, period_s).alias("in_mib_per_s"),
-            mib_per_s(egress, period_s).alias("out_mib_per_s"),
-            gbps(ingress, period_s).alias("in_gbps"),
-            gbps(egress, period_s).alias("out_gbps"),
-            (gbps(F.greatest(ingress, egress), period_s) > F.col("limit_gbps")).alias("over_limit"),
-        )
-
-    output = output_folder(spark, output_dir, "stream_derived_metrics")
-    return run_windowed(sums, finish, f"{output}/run_rates")
+    ingress, egress = or_zero("bytes_in"), or_zero("bytes_out")
+    rates = {
+        "hit_rate_pct": hit_rate_pct("hits", "misses"),
+        "ops_per_s": or_zero("commands") / period_s,
+        "in_mib_per_s": mib_per_s(ingress, period_s),
+        "out_mib_per_s": mib_per_s(egress, period_s),
+        "in_gbps": gbps(ingress, period_s),
+        "out_gbps": gbps(egress, period_s),
+        "over_limit": gbps(F.greatest(ingress, egress), period_s) > F.col("limit_gbps"),
+    }
+
+    def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
+        on_time = arrivals.where(~is_late(lateness_minutes))
+        stats = as_stats(run_node_samples(on_time, runs, data.members, carry=run))
+        buckets = stats.groupBy(*run, bucket_of("ts", period_s).alias("bucket"))
+        return buckets.agg(*metric_sums(sums), *arrival_bounds())
+
+    def merge(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*run, "bucket").agg(*(F.sum(name).alias(name) for name in sums))
+        return totals.withColumns({**rates, "day": F.to_date("bucket")})
+
+    path = f"{output_folder(spark, output_dir, 'stream_derived_metrics')}/run_rates"
+    last = last_instant_of("bucket", period_s)
+    result = run_windowed(data.samples, summarise, merge, last, path, lateness_minutes)
+    return result.select("run_id", "bucket", *rates)
 
 
 def stream_node_sessions(
@@ -108,19 +114,29 @@ def stream_node_sessions(
 ) -> DataFrame:
     """When each cache node started and stopped reporting, in ``OUTPUT/node_sessions``.
 
-    A silence of more than ``gap_s`` ends a session. Every task merges its own samples into
-    sessions first, so a busy node sends only a few rows to the task that holds its state.
+    A silence of more than ``gap_s`` ends a session. The samples within one period of that length
+    are merged before any shuffle, so a busy node sends only a few rows to the task that joins them.
     """
     samples = Telemetry(spark, data_dir, streaming=True, **source_options).samples
-    sessions = (
-        on_time(node_samples(samples), samples, lateness_minutes)
-        .groupBy("node", F.session_window("ts", f"{gap_s} seconds"))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("samples"),
-        )
-    )
+    reach_us = F.unix_micros("last_ts") + gap_s * MICROS_PER_SECOND
+    extent = [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("samples").alias("samples"),
+    ]
+
+    def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
+        on_time = node_samples(arrivals).where(~is_late(lateness_minutes))
+        alone = {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "samples": F.lit(1)}
+        periods = on_time.withColumns(alone).groupBy("node", bucket_of("ts", gap_s).alias("period"))
+        return periods.agg(*extent, *arrival_bounds()).drop("period")
+
+    def merge(parts: DataFrame) -> DataFrame:
+        length_us = (reach_us - F.unix_micros("first_ts")).cast("decimal(18,0)")
+        session = F.session_window("first_ts", F.make_interval(secs=length_us / MICROS_PER_SECOND))
+        return parts.groupBy("node", session).agg(*extent).drop("session_window")
+
     path = f"{output_folder(spark, output_dir, 'stream_node_sessions')}/node_sessions"
-    with session_setting(spark, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
-        return run_windowed(sessions, lambda windows: windows.drop("session_window"), path)
+    last = F.timestamp_micros(reach_us)
+    # A file out of order can bridge the silence between a finished session and an open one.
+    return merge(run_windowed(samples, summarise, merge, last, path, lateness_minutes, ()))

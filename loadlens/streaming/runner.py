@@ -1,54 +1,22 @@
-"""Running streaming queries over what has arrived, and reading their results."""
+"""Running streaming queries over what has arrived.
+
+A file source hands out a backlog in the order of the files' modification times, which says nothing
+about the order of their rows. So a micro-batch only adds partial results to a table, and no window
+is closed before the whole backlog is in. Unlike a watermark, this never drops a row.
+"""
 
 from __future__ import annotations
 
-import logging
-import re
-from collections.abc import Callable
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
-from loadlens import storage
-from loadlens.session import session_setting
+from loadlens.functions.times import from_micros, plus_minutes
 from loadlens.sources.tables import Table
 
-logger = logging.getLogger(__name__)
-
-_ESCAPED_IN_URLS = r'[\s%#?"<>^`|{}\[\]\\]'
-
-
-class FeedOutOfOrder(RuntimeError):
-    """Rows that were on time came in a file after their time had been closed."""
-
-
-def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that appends each row to the Parquet folder ``path`` exactly once."""
-    writer = rows.writeStream.format("parquet").outputMode("append")
-    return writer.options(path=path, checkpointLocation=_checkpoint_of(path))
-
-
-def drain(*writers: DataStreamWriter, redeliveries: bool = False) -> None:
-    """Run the queries side by side until they have processed everything that has arrived.
-
-    Rows behind a watermark are an error, unless the feed has ``redeliveries``: those keep their
-    first arrival time, and so look old even in a feed that is in order.
-    """
-    queries: list[StreamingQuery] = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            # Spark remembers only the latest batches, so a long run is checked as it goes.
-            while not query.awaitTermination(timeout=10):
-                _check_nothing_dropped(query, redeliveries)
-            _check_nothing_dropped(query, redeliveries)
-    finally:
-        for query in queries:
-            query.stop()
+# What partial windows carry beside their measures: their oldest row's time and latest arrival.
+ARRIVAL_BOUNDS = ("oldest_ts", "latest_arrival")
 
 
 def maintain(table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
@@ -62,72 +30,64 @@ def maintain(table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], ob
         if table.notes.get("batch") != number:
             apply(batch, number)
 
-    writer = rows.writeStream.foreachBatch(apply_once)
-    drain(writer.option("checkpointLocation", _checkpoint_of(table.path)))
+    folder, _, name = table.path.rpartition("/")
+    writer = rows.writeStream.foreachBatch(apply_once).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{folder}/checkpoints/{name}")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not table.version:
         apply(table.spark.createDataFrame([], rows.schema), -1)
 
 
+def arrival_bounds() -> list[Column]:
+    """The aggregates that give the ``ARRIVAL_BOUNDS``."""
+    return [F.min("ts").alias("oldest_ts"), F.max("ingested_at").alias("latest_arrival")]
+
+
 def run_windowed(
-    windows: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
+    feed: DataFrame,
+    summarise: Callable[[DataFrame, int], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    last_instant: Column,
     path: str,
-    *side_outputs: DataStreamWriter,
-    redeliveries: bool = False,
+    lateness_minutes: int,
+    partition_by: Sequence[str] = ("day",),
 ) -> DataFrame:
-    """Append ``finish`` of each closed window to ``path``; return those and the open ones.
+    """Keep finished windows in the table ``path`` and open ones in ``PATH_open``; return all.
 
-    Open windows are read from the query's state and not written, so they can still grow when the
-    query resumes. ``windows`` must be the direct result of an aggregate of sums, counts, minima
-    and maxima, whose state equals their value, and ``finish`` must use them all.
+    ``summarise`` reduces a numbered micro-batch to partial windows with their ``ARRIVAL_BOUNDS``.
+    ``merge`` combines partial or whole windows into whole ones. A window is finished once a row of
+    its ``last_instant`` would be late. Should a later run still get such rows, because a file
+    landed out of order, it corrects the finished windows.
     """
-    spark, finished = windows.sparkSession, finish(windows)
-    if re.search(_ESCAPED_IN_URLS, storage.qualified(spark, path)):
-        raise ValueError(f"Spark cannot read state under a path that needs URL escaping: {path}")
-    with _state_partitions(spark):
-        drain(append_to(finished, path), *side_outputs, redeliveries=redeliveries)
-    closed = spark.read.schema(finished.schema).parquet(path)
-    if not storage.list_names(spark, f"{_checkpoint_of(path)}/commits"):
-        return closed
-    return closed.unionByName(finish(_open_windows(windows, _checkpoint_of(path))))
-
-
-def _state_partitions(spark: SparkSession) -> AbstractContextManager:
-    """On one machine, a state store per core. Spark's default of 200 would never be merged."""
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
-        return session_setting(spark, setting, str(context.defaultParallelism))
-    return nullcontext()
-
-
-def _open_windows(windows: DataFrame, checkpoint: str) -> DataFrame:
-    spark = windows.sparkSession
-    # Stateful operators are numbered from the sink, so the first aggregate has the last number.
-    operator = storage.list_names(spark, f"{checkpoint}/state")[-1]
-    state = spark.read.load(checkpoint, "statestore", operatorId=operator)
-    keys = [name for name in windows.columns if name in state.schema["key"].dataType.names]
-    measures = [name for name in windows.columns if name not in keys]
-    # The state's last fields are the aggregates, in order, but named only by their function.
-    fields = state.schema["value"].dataType.fields
-    names = [field.name for field in fields[: -len(measures)]] + measures
-    value = StructType([StructField(name, field.dataType) for name, field in zip(names, fields)])
-    return state.withColumn("value", F.col("value").cast(value)).select(
-        *(f"key.{name}" for name in keys), *(f"value.{name}" for name in measures)
-    )
-
-
-def _checkpoint_of(path: str) -> str:
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/checkpoints/{name}"
-
-
-def _check_nothing_dropped(query: StreamingQuery, redeliveries: bool) -> None:
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped and redeliveries:
-        logger.warning("Ignored %d rows of closed windows as redeliveries", dropped)
-    elif dropped:
-        raise FeedOutOfOrder(f"{dropped} windows got rows after they were written")
+    finished = Table(feed.sparkSession, path, partition_by)
+    pending = Table(feed.sparkSession, f"{path}_open")
+
+    def windows(horizon: int | None, are_finished: bool) -> DataFrame:
+        is_finished = (last_instant < from_micros(horizon)).eqNullSafe(True)
+        return merge(pending.read()).where(is_finished == are_finished)
+
+    def keep_only_open() -> None:
+        unknown = dict.fromkeys(ARRIVAL_BOUNDS, from_micros(None))
+        still_open = windows(finished.notes["horizon"], are_finished=False).withColumns(unknown)
+        pending.replace(still_open.select(pending.read().columns))
+
+    # A run that died between its two commits has moved the finished windows but left them pending.
+    if finished.notes.get("taken") == pending.version:
+        keep_only_open()
+    maintain(pending, feed, lambda rows, batch: pending.append(summarise(rows, batch), batch=batch))
+
+    previous = from_micros(finished.notes.get("horizon"))
+    reached = F.greatest(plus_minutes(F.max("latest_arrival"), -lateness_minutes), previous)
+    progress = pending.read().agg(F.unix_micros(reached), F.min("oldest_ts") < previous)
+    horizon, reopens = progress.first()
+    due, notes = windows(horizon, are_finished=True), {"horizon": horizon, "taken": pending.version}
+    # Windows without days, such as sessions, may grow together with any finished one.
+    if reopens or not partition_by:
+        finished.merge(due, merge, **notes)
+    else:
+        finished.append(due, **notes)
+    keep_only_open()
+    return finished.read().unionByName(merge(pending.read()))
