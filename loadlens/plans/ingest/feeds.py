@@ -1,8 +1,9 @@
 """Loading raw sample and log files into tables laid out by day.
 
-Each table notes the input files that it holds, in the same commit as their rows. Running a load
-again therefore adds only files that are new. An output folder can itself serve as the data folder
-of other jobs, which then skip the days that they do not need.
+Each table lists the input files that it holds by path, size and time, in the same commit as their
+rows. Running a load again therefore adds only files that are new, and refuses to go on if a loaded
+one has changed. An output folder can itself serve as the data folder of other jobs, which then skip
+the days that they do not need.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from functools import partial
-from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +27,26 @@ from loadlens.storage import is_file, output_folder
 
 _EVENT_COLUMNS = ("event_id", "ts", "day", "log_group", "log_stream", "message")
 _STORED_EVENT_COLUMNS = (*_EVENT_COLUMNS, "timestamp_ms", "ingested_ms")
+_FILE_IDENTITY = ["path", "length", "modificationTime"]
+
+
+class InputChanged(RuntimeError):
+    """An input file is no longer what it was when its rows were loaded."""
 
 
 def metric_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load valid samples into ``OUTPUT/metric_samples`` and the rest into a quarantine.
 
-    Returns how many input rows got each verdict, per day and namespace, and how many came late.
+    Returns how many stored rows got each verdict, per day and namespace, and how many came late.
     """
     path, source = _source(Telemetry(spark, data_dir), schemas.METRIC_SAMPLES)
     output = output_folder(spark, output_dir, "metric_ingest")
-    # A row's place in the input keeps arrival order, and tells even identical samples apart.
-    place = F.monotonically_increasing_id()
-    clean = Table(spark, f"{output}/metric_samples", ["day", "namespace"], spread_by=place)
+    # A feed is in arrival order, so each task can write the few days that it reads.
+    clean = Table(spark, f"{output}/metric_samples", ["day", "namespace"], in_day_order=True)
     quarantine = Table(spark, f"{output}/quarantined_samples")
     accepted = F.col("verdict") == "accepted"
 
-    def judged(paths: str | list[str]) -> DataFrame:
+    def judged(paths: list[str]) -> DataFrame:
         readable = readers.read_metric_samples(spark, paths, **source)
         unreadable = readers.read_unreadable(spark, schemas.METRIC_SAMPLES, paths, **source)
         return (
@@ -56,12 +61,15 @@ def metric_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     def bad(paths: list[str]) -> DataFrame:
         return judged(paths).where(~accepted).withColumnRenamed("verdict", "reason")
 
-    everything = judged(path)
+    files = _listing(spark, path)
     concurrently(
         spark,
-        lambda: _load_new_files(everything, clean, good, clean.append),
-        lambda: _load_new_files(everything, quarantine, bad, quarantine.append),
+        lambda: _load_new_files(files, clean, good, clean.append),
+        lambda: _load_new_files(files, quarantine, bad, quarantine.append),
     )
+    stored = clean.read().withColumn("verdict", F.lit("accepted"))
+    rejected = quarantine.read().withColumnRenamed("reason", "verdict").select(stored.columns)
+    everything = stored.union(rejected)
     return everything.groupBy("day", "namespace", "verdict").agg(
         F.count("*").alias("samples"), F.count_if(is_late()).alias("late_samples")
     )
@@ -72,8 +80,7 @@ def log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     Returns the stored events. Unreadable records go to ``OUTPUT/quarantined_logs``.
     """
-    data = Telemetry(spark, data_dir)
-    _, source = _source(data, schemas.LOG_EVENTS)
+    path, source = _source(Telemetry(spark, data_dir), schemas.LOG_EVENTS)
     output = output_folder(spark, output_dir, "log_ingest")
     events = Table(spark, f"{output}/log_events", partition_by=["day"])
     quarantine = Table(spark, f"{output}/quarantined_logs")
@@ -87,10 +94,11 @@ def log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     unreadable = partial(readers.read_unreadable, spark, schemas.LOG_EVENTS, **source)
     merge = partial(events.merge, combine=once_each)
+    files = _listing(spark, path)
     concurrently(
         spark,
-        lambda: _load_new_files(data.logs, events, deliveries, merge),
-        lambda: _load_new_files(data.logs, quarantine, unreadable, quarantine.append),
+        lambda: _load_new_files(files, events, deliveries, merge),
+        lambda: _load_new_files(files, quarantine, unreadable, quarantine.append),
     )
     return events.read().select(*_EVENT_COLUMNS, "deliveries")
 
@@ -102,14 +110,27 @@ def _source(data: Telemetry, table: schemas.InputTable) -> tuple[str, dict[str,
     return path, {"fmt": fmt} if is_file(data.spark, path) else {"fmt": fmt, "basePath": path}
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile").select(_FILE_IDENTITY)
+
+
 def _load_new_files(
-    source: DataFrame,
+    files: DataFrame,
     table: Table,
     read: Callable[[list[str]], DataFrame],
     write: Callable[..., Table],
 ) -> None:
-    loaded = table.notes.get("files", [])
-    new = sorted(set(source.inputFiles()) - set(loaded))
-    if new or not table.version:
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in new]
-        write(read(literal_paths), files=loaded + new)
+    loaded = files.limit(0)
+    if table.version:
+        lists = (f"{table.path}/loads/{name}" for name in table.notes["loads"])
+        loaded = table.spark.read.schema(files.schema).parquet(*lists)
+    new = files.join(loaded, _FILE_IDENTITY, "left_anti")
+    if changed := new.join(loaded, "path", "left_semi").first():
+        raise InputChanged(f"{changed.path} changed after it was loaded; load into a new folder")
+
+    paths = sorted(path for (path,) in new.select("path").collect())
+    if paths or not table.version:
+        name = uuid4().hex
+        new.coalesce(1).write.parquet(f"{table.path}/loads/{name}")
+        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+        write(read(literal_paths), loads=[*table.notes.get("loads", []), name])

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import instant
-from loadlens.operators.logs import apply_retention, is_retained, with_retention
-from loadlens.sources.tables import store
+from loadlens.operators.logs import is_retained, with_retention
+from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import output_folder, qualified
+from loadlens.storage import checkpoint, output_folder, qualified
 
 
 def log_retention(
@@ -20,7 +20,7 @@ def log_retention(
     output_dir: str | None = None,
     as_of: str | datetime = "2024-04-12",
 ) -> DataFrame:
-    """Copy the unexpired events to ``OUTPUT/log_events``; the source is left as it is.
+    """Copy the unexpired events to ``OUTPUT/log_events.parquet``; the source stays as it is.
 
     Returns per log group how many events stay, and how many events and bytes expire.
     """
@@ -28,21 +28,24 @@ def log_retention(
     output = output_folder(spark, output_dir, "log_retention")
     if qualified(spark, output) == qualified(spark, data.folder):
         raise ValueError("The kept events would replace their source; choose another output folder")
-    events = with_retention(data.logs, data.runs)
-    now, days = instant(as_of), F.col("retention_days")
-
-    retained = apply_retention(events, now, days).select(data.logs.columns).distinct()
-    store(retained.withColumn("day", F.to_date("ts")), f"{output}/log_events", ["day"])
-
-    kept = F.col("kept")
-    return (
-        events.withColumns({"kept": is_retained(now, days), "bytes": F.octet_length("message")})
-        .select("event_id", "log_group", "retention_days", "kept", "bytes")
-        .distinct()
-        .groupBy("log_group", "retention_days")
-        .agg(
-            F.count_if(kept).alias("kept_events"),
-            F.count_if(~kept).alias("expired_events"),
-            F.sum(F.when(kept, 0).otherwise(F.col("bytes"))).alias("expired_bytes"),
+    unexpired = is_retained(instant(as_of), F.col("retention_days"))
+    # Expired events go through the shuffle as their size alone.
+    events = checkpoint(
+        with_retention(data.logs, data.runs)
+        .select(
+            "event_id",
+            "log_group",
+            "retention_days",
+            F.octet_length("message").alias("bytes"),
+            F.when(unexpired, F.struct(*data.logs.columns)).alias("kept_event"),
         )
+        .distinct()
+    )
+    kept = F.col("kept_event").isNotNull()
+    retained = events.where(kept).select("kept_event.*").withColumn("day", F.to_date("ts"))
+    store(retained.hint("rebalance", "day"), f"{output}/log_events.parquet", ["day"])
+    return events.groupBy("log_group", "retention_days").agg(
+        F.count_if(kept).alias("kept_events"),
+        F.count_if(~kept).alias("expired_events"),
+        F.sum(F.when(kept, 0).otherwise(F.col("bytes"))).alias("expired_bytes"),
     )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime
+from copy import deepcopy
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import time_ranges
 from loadlens.operators.resources import RESOURCE
-from loadlens.operators.series import SERIES
+from loadlens.operators.series import SAMPLE_COLUMNS, SERIES, valid_samples
 from loadlens.operators.stats import MEASURES, as_stats, datapoint_columns, rollup_period
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
@@ -18,6 +20,9 @@ from loadlens.storage import output_folder
 
 _STATE_FIELDS = ("lookup", "running_count", "desired_count", "status")
 
+# By day and then by batch number: the count and checksum of the samples.
+Contents = dict[str, dict[str, str]]
+
 
 def minute_stats_upsert(
     spark: SparkSession,
@@ -27,28 +32,61 @@ def minute_stats_upsert(
 ) -> DataFrame:
     """Build ``OUTPUT/minute_stats`` from batches of samples, split by arrival at ``batch_ends``.
 
-    Late samples correct the minutes that they belong to. Returns the final table.
+    Late samples correct the minutes that they belong to. The table records what each batch held
+    on each day. Where that no longer holds, because samples were added or replaced or the batches
+    are cut differently, the day is built again. Returns the final table.
     """
-    samples = Telemetry(spark, data_dir).samples
+    samples = valid_samples(Telemetry(spark, data_dir).samples)
     output = output_folder(spark, output_dir, "minute_stats_upsert")
     table = Table(spark, f"{output}/minute_stats", partition_by=["day"])
-    for batch, arrived in enumerate(time_ranges("ingested_at", batch_ends), start=1):
-        upsert_minute_stats(table, samples.where(arrived), batch)
+    batches = dict(enumerate(time_ranges("ingested_at", batch_ends), start=1))
+    number = F.coalesce(*(F.when(arrived, batch) for batch, arrived in batches.items()))
+    contents = _contents(samples, number)
+
+    applied = table.notes.get("applied", {})
+    stale = [day for day, held in applied.items() if held.items() - contents.get(day, held).items()]
+    if stale:
+        table.drop_days(stale, applied={day: applied[day] for day in applied.keys() - stale})
+    for batch, arrived in batches.items():
+        _merge_batch(table, samples.where(arrived), batch, contents)
     return table.read().select(*datapoint_columns(), *MEASURES, "last_batch")
 
 
 def upsert_minute_stats(table: Table, samples: DataFrame, batch: int) -> None:
-    """Merge one numbered batch, rewriting only its days. A batch applied before is skipped."""
-    applied = table.notes.get("batches", [])
-    if batch in applied:
-        return
+    """Merge one numbered batch, rewriting only its days.
+
+    Applying a batch again changes nothing, and other samples under a used number are refused.
+    """
+    _merge_batch(table, samples, batch, _contents(valid_samples(samples), F.lit(batch)))
+
+
+def _contents(samples: DataFrame, batch: Column) -> Contents:
+    row = F.struct(*SAMPLE_COLUMNS).withField("dimensions", F.map_entries("dimensions"))
+    summary = F.concat_ws(":", F.count("*"), F.sum(F.hash(row)))
+    days = samples.withColumn("batch", batch).groupBy(F.to_date("ts"), "batch").agg(summary)
+    contents = defaultdict(dict)
+    for day, number, held in days.collect():
+        contents[day.isoformat()][str(number)] = held
+    return dict(contents)
+
+
+def _merge_batch(table: Table, samples: DataFrame, batch: int, contents: Contents) -> None:
+    applied, number = deepcopy(table.notes.get("applied", {})), str(batch)
+    due = []
+    for day, held in contents.items():
+        if number in held and number not in applied.setdefault(day, {}):
+            applied[day][number] = held[number]
+            due.append(date.fromisoformat(day))
+        elif number in held and applied[day][number] != held[number]:
+            raise ValueError(f"Batch {batch} was applied with other samples for {day}")
 
     def combine(stats: DataFrame) -> DataFrame:
         return rollup_period(stats, 60, ["day"], [F.max("last_batch").alias("last_batch")])
 
-    changes = as_stats(samples).withColumns({"day": F.to_date("ts"), "last_batch": F.lit(batch)})
-    changes = changes.select("day", *SERIES, "unit", "bucket", *MEASURES, "last_batch")
-    table.merge(changes, combine, batches=[*applied, batch])
+    if due or not table.version:
+        stats = as_stats(samples).withColumns({"day": F.to_date("ts"), "last_batch": F.lit(batch)})
+        changes = stats.select("day", *SERIES, "unit", "bucket", *MEASURES, "last_batch")
+        table.merge(changes.where(F.col("day").isin(due)), combine, applied=applied)
 
 
 def current_state_upsert(

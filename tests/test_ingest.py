@@ -7,14 +7,19 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loadlens import jobs, storage
+from loadlens.functions.times import instant
+from loadlens.operators.logs import apply_retention
+from loadlens.plans.ingest.feeds import InputChanged
 from loadlens.plans.ingest.upserts import upsert_minute_stats
+from loadlens.sources.reports import store
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
-from tests.building import deliver, deployment, log, rule, sample, state
+from tests.building import arrow_table, deliver, deployment, log, rule, sample, state
 from tests.comparing import assert_as_expected
 
 # Made-up records that are broken on purpose: cut off, and without their required fields.
@@ -28,6 +33,10 @@ def write_json_lines(folder: Path, name: str, rows: list[dict], extra=UNREADABLE
     return str(folder)
 
 
+def replace_file(folder: str, name: str, number: int, rows: list[dict]) -> None:
+    pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet/part-{number:03d}.parquet")
+
+
 def test_a_merge_rewrites_only_its_days_and_a_failed_one_changes_nothing(spark, output):
     def rows(*values):
         texts = spark.createDataFrame(values, "day string, n long")
@@ -141,6 +150,61 @@ def test_minute_stats_resume_after_a_stop_and_feed_the_rollup(spark, awkward_dir
     assert_as_expected(tiers, jobs.stats_rollup, awkward_dir)
 
 
+def test_minute_stats_follow_added_and_replaced_files_and_other_cuts(spark, make_data, output):
+    def counts(*batch_ends: str) -> list[tuple]:
+        result = jobs.minute_stats_upsert(spark, data, output, batch_ends)
+        return sorted(result.select("total", "sample_count", "last_batch").collect())
+
+    other_day = sample("2024-01-02 00:00", "M", 100.0)
+    data = make_data(metric_samples=[sample("00:00:01", "M", 1.0), other_day])
+    assert counts() == [(1, 1, 1), (100, 1, 1)]
+    untouched = Table(spark, f"{output}/minute_stats").read().inputFiles()
+    deliver(data, "metric_samples", [sample("00:00:30", "M", 2.0)])
+    assert counts() == [(3, 2, 1), (100, 1, 1)]
+    assert set(untouched) & set(Table(spark, f"{output}/minute_stats").read().inputFiles())
+    assert counts("2024-01-01 00:00:10") == [(3, 2, 2), (100, 1, 2)]
+    replace_file(data, "metric_samples", 1, [sample("00:00:30", "M", 5.0)])
+    assert counts("2024-01-01 00:00:10") == [(6, 2, 2), (100, 1, 2)]
+
+    with pytest.raises(ValueError, match="other samples"):
+        table = Table(spark, f"{output}/minute_stats")
+        upsert_minute_stats(table, Telemetry(spark, data).samples, batch=1)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "row"),
+    [
+        (jobs.metric_ingest, "metric_samples", sample("00:00", "M", 1.0)),
+        (jobs.log_ingest, "log_events", log(1, "00:00", "text")),
+    ],
+)
+def test_a_loaded_file_that_changed_is_refused(spark, make_data, output, job, feed, row):
+    data = make_data(**{feed: [row]})
+    job(spark, data, output)
+    replace_file(data, feed, 0, [row] * 3)
+    with pytest.raises(InputChanged, match="part-000"):
+        job(spark, data, output)
+    assert Table(spark, f"{output}/{feed}").read().count() == 1
+
+
+def test_a_report_is_plain_parquet_after_reruns_and_failures(spark, output):
+    store(spark.range(5), output)
+    store(spark.range(3), output)
+    assert store(spark.range(7, 8), output, replacing=F.col("id") > 1).collect() == [(7,)]
+    with pytest.raises(Exception, match="lost executor"):
+        store(spark.range(1).withColumn("id", F.raise_error("lost executor").cast("long")), output)
+    assert sorted(spark.read.parquet(output).collect()) == [(0,), (1,), (7,)]
+    with pytest.raises(FileExistsError, match="not a report"):
+        store(spark.range(1), str(Path(output).parent))
+
+
+def test_charting_some_runs_or_panels_keeps_the_others(spark, awkward_dir, output):
+    jobs.run_dashboard(spark, awkward_dir, output)
+    some = jobs.run_dashboard(spark, awkward_dir, output, panels=["panel1"], run_ids=[2])
+    assert set(some.select("run_id", "panel").collect()) <= {(2, "panel1")}
+    assert_as_expected(spark.read.parquet(f"{output}/dashboard"), jobs.run_dashboard, awkward_dir)
+
+
 def test_repeating_the_state_loads_changes_nothing(spark, awkward_dir, output):
     job = jobs.current_state_upsert
     job(spark, awkward_dir, output)
@@ -153,5 +217,6 @@ def test_retention_copies_the_kept_events_once(spark, make_data, output):
     assert jobs.log_retention(spark, data, output).collect() == [("/loadgen/c", 7, 1, 1, 2)]
     assert [row.message for row in Telemetry(spark, output).logs.collect()] == ["kept"]
     assert Telemetry(spark, data).logs.count() == 3
+    assert apply_retention(Telemetry(spark, data).logs, instant("2024-04-06"), days=1).count() == 2
     with pytest.raises(ValueError, match="replace their source"):
         jobs.log_retention(spark, output, f"{output}/")
