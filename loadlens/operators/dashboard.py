@@ -13,7 +13,7 @@ from loadlens.operators.derived import LIMIT_COLUMNS, with_network_limit
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import run_level_samples
 from loadlens.operators.series import filter_metric_names
-from loadlens.operators.stats import as_stats, merge_stats
+from loadlens.operators.stats import as_stats
 
 CHARTED_LEVELS = ("node", "cluster", "service")
 
@@ -44,9 +44,11 @@ def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> Dat
     """Each line's ``value`` per ``by`` and bucket, pooling nodes and units.
 
     ``stats`` needs a ``series_level``. A capacity line is drawn if ``by`` has its limit. Lines
-    with an unknown formula give no rows.
+    with an unknown formula give no rows. Any statistic may be null: a formula uses the rows that
+    have the one it needs, and gives no point where none has.
     """
-    formulas = _formulas() | {limit: F.col(limit) for limit in _CAPACITY_LINES if limit in by}
+    limits = {limit: (limit, F.col(limit)) for limit in _CAPACITY_LINES if limit in by}
+    formulas = _formulas() | limits
     lines = lines.where(F.col("formula").isin(*formulas) & (F.col("period_s") > 0))
 
     # Lines that differ only in their formula share one aggregate, named after the first of them.
@@ -63,15 +65,27 @@ def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> Dat
         "period_s",
     )
     lead_total = F.sum(F.when(F.col("metric_name") == F.col("lead_metric"), F.col("total")))
-    pooled = merge_stats(
-        lookup_join(stats, inputs, ["namespace", "series_level", "metric_name"], "bucket"),
-        [*by, "feed", "period_s", bucket_of("bucket", F.col("period_s")).alias("bucket")],
-        lead_total.alias("lead_total"),
+    averaged = F.when(F.col("average").isNotNull(), F.col("sample_count"))
+    pooled = (
+        lookup_join(stats, inputs, ["namespace", "series_level", "metric_name"], "bucket")
+        .groupBy(*by, "feed", "period_s", bucket_of("bucket", F.col("period_s")).alias("bucket"))
+        .agg(
+            (F.sum(F.col("average") * averaged) / F.sum(averaged)).alias("average"),
+            F.min("minimum").alias("minimum"),
+            F.max("maximum").alias("maximum"),
+            F.sum("total").alias("total"),
+            lead_total.alias("lead_total"),
+        )
     )
 
-    value = F.coalesce(*(F.when(F.col("formula") == name, of) for name, of in formulas.items()))
+    point = F.coalesce(
+        *(
+            F.when((F.col("formula") == name) & F.col(needed).isNotNull(), F.array(value))
+            for name, (needed, value) in formulas.items()
+        )
+    )
     drawn = pooled.join(feeds.select("feed", F.inline("lines")), "feed")
-    return drawn.select(*by, "panel", "line_name", "bucket", value.alias("value"))
+    return drawn.select(*by, "panel", "line_name", "bucket", F.explode(point).alias("value"))
 
 
 def _only_metrics_of(lines: DataFrame, samples: DataFrame) -> DataFrame:
@@ -81,15 +95,15 @@ def _only_metrics_of(lines: DataFrame, samples: DataFrame) -> DataFrame:
     return filter_metric_names(samples, names) if len(names) <= _MAX_PUSHED_NAMES else samples
 
 
-def _formulas() -> dict[str, Column]:
+def _formulas() -> dict[str, tuple[str, Column]]:
+    """For each formula, the statistic that it needs and its value."""
     total, period_s = F.col("total"), F.col("period_s")
-    return {
-        "average": F.col("average"),
-        "minimum": F.col("minimum"),
-        "maximum": F.col("maximum"),
+    of_total = {
         "sum": total,
         "per_second": total / period_s,
         "mib_per_s": mib_per_s(total, period_s),
         "gbps": gbps(total, period_s),
         "share_pct": share_pct(or_zero("lead_total"), total),
     }
+    plain = {name: (name, F.col(name)) for name in ("average", "minimum", "maximum")}
+    return plain | {name: ("total", value) for name, value in of_total.items()}

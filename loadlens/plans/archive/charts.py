@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loadlens.conventions import METRIC_ARTEFACTS
 from loadlens.operators.dashboard import CHARTED_LEVELS, evaluate_lines
+from loadlens.operators.derived import LIMIT_COLUMNS, with_network_limit
+from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import SERIES_LEVELS
 from loadlens.plans.shared import archive_lines
 from loadlens.sources.archive import FILE_COLUMNS, read_metrics_csv
@@ -18,14 +20,21 @@ def archive_dashboard(
 ) -> DataFrame:
     """Evaluate the dashboard's lines on each archived metric file.
 
-    Files hold whole minutes and no node type, so lines with finer periods and capacity lines are
-    not drawn. A minute counts if the file has both its sum and its average.
+    Each line takes the minutes that have the statistic it needs. Averages are weighted by the
+    sample count that sum over average gives, or else by 1. Files hold whole minutes, so lines with
+    finer periods are not drawn, and capacity lines only where ``archive_runs`` knows the node type.
     """
     data = Telemetry(spark, data_dir)
     stats = read_metrics_csv(archive_lines(data, METRIC_ARTEFACTS, archive_dir)).rows
-    stats = stats.dropna(subset=["total", "average"]).withColumn("series_level", _level_of_label())
+    export = ["cluster_id", "export_time"]
+    last_note = F.max_by("node_type", "record_id").alias("node_type")
+    noted = data.archive_runs.groupBy(export).agg(last_note)
+    limits = with_network_limit(noted.dropna(), data.node_limits)
+    charted = lookup_join(stats, limits, export, "bucket", "left")
     lines = data.dashboard_lines.where(F.col("period_s") % 60 == 0)
-    return evaluate_lines(stats, lines, by=FILE_COLUMNS).drop("artefact")
+    by = [*FILE_COLUMNS, *LIMIT_COLUMNS]
+    points = evaluate_lines(charted.withColumn("series_level", _level_of_label()), lines, by)
+    return points.drop("artefact", *LIMIT_COLUMNS)
 
 
 def _level_of_label() -> Column:

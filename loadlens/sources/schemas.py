@@ -77,6 +77,12 @@ EXPORT_ARCHIVE = InputTable(
     required=("object_key", "last_modified", "body"),
 )
 
+ARCHIVE_RUNS = InputTable(
+    "archive_runs",
+    "record_id bigint, cluster_id string, export_time timestamp, node_type string",
+    required=("record_id", "cluster_id", "export_time"),
+)
+
 NODE_LIMITS = InputTable(
     "node_limits",
     "node_type string, limit_mb_per_s double, limit_gbps double",

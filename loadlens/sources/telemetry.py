@@ -85,6 +85,13 @@ class Telemetry:
         """Stored files of earlier exports, one per row."""
         return readers.read_export_archive(self.spark, *self.locate(schemas.EXPORT_ARCHIVE))
 
+    @cached_property
+    def archive_runs(self) -> DataFrame:
+        """Notes of the node type behind archived exports; none if the folder has no such table."""
+        if self.has(schemas.ARCHIVE_RUNS):
+            return self._static(schemas.ARCHIVE_RUNS)
+        return self.spark.createDataFrame([], schemas.ARCHIVE_RUNS.ddl)
+
     @cached_property
     def node_limits(self) -> DataFrame:
         """Network capacity per node type; the standard list if the folder has none."""

@@ -109,6 +109,19 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "lifecycle_events": sorted(_deployments(chance), key=lambda row: row["ingested_at"]),
         "resource_states": _states(chance),
         "export_archive": _archive(chance),
+        "archive_runs": [
+            {"record_id": n, "cluster_id": "c", "export_time": at(f"{day} 11:00")}
+            | {"node_type": node_type}
+            for n, (day, node_type) in enumerate(
+                [
+                    ("2024-02-05", None),
+                    ("2024-02-05", "cache.t4g.micro"),
+                    ("2024-02-06", "cache.zero"),
+                    ("2024-02-06", None),
+                    ("2024-02-16", "CACHE.T4G.MICRO"),
+                ]
+            )
+        ],
         "node_limits": [
             {"node_type": "cache.t4g.micro", "limit_mb_per_s": 625.0, "limit_gbps": 5.0},
             {"node_type": "cache.zero", "limit_mb_per_s": 0.0, "limit_gbps": 0.0},
@@ -304,6 +317,7 @@ def _archive(chance: random.Random) -> list[dict]:
     suffixes = [before + "c" + after for before, after in names.ARTEFACT_KEYS.values()]
     suffixes += ["metrics/-ecs.csv", "metrics/-ecs-ecs.csv", "metrics/x/c.csv", "logs/.txt"]
     suffixes += ["logs/other/c.txt", "logs/elasticache.txt", "metrics/c.txt", "metrics/c.csv.bak"]
+    suffixes += ["logs/c.txt.00001", "metrics/c.csv.00001"]
     keys = [folder + suffix for folder in folders for suffix in suffixes]
     return [
         {
