@@ -7,16 +7,20 @@ decision depends on the last admitted start, not on the previous event.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.conventions import DEFAULT_DURATION_MINUTES, VERIFY_GRACE_MINUTES
 from loadlens.functions.times import bucket_of, minutes_between, period_number, plus_minutes
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.resources import state_as_of
+from loadlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DECISION_COLUMNS = ("cluster_id", "event_id", "ts", "outcome", "shutdown_time", "verify_time")
 
@@ -82,20 +86,19 @@ def apply_deadlines(screened: DataFrame) -> DataFrame:
     """Add ``outcome``, and for admitted starts ``shutdown_time`` and ``verify_time``.
 
     Deadlines are whole minutes, so whether one blocks a start depends only on the start's minute.
-    Starts are therefore reduced to one per cluster and minute before the sequential step, whose
-    size is then bounded by the calendar however many events a cluster has.
+    Starts are therefore reduced to one per cluster and minute before the sequential step. That is
+    one pass over sorted rows, bounded by the calendar, which remembers nothing but the deadline.
     """
     screened = screened.withColumn("minute", period_number("ts"))
-    candidate = F.struct("minute", F.col("first.event_id").alias("first_id"), "first.duration")
-    open_minutes = (
+    candidates = (
         screened.where(F.col("refusal").isNull())
         .groupBy("cluster_id", "minute")
         .agg(F.min(F.struct("ts", "event_id", "duration")).alias("first"))
-        .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("minutes"))
-        .select("cluster_id", F.inline(_unblocked(F.col("minutes"))))
-        .drop("duration")
+        .select("cluster_id", "minute", "first.duration", F.col("first.event_id").alias("first_id"))
+        .repartition("cluster_id")
+        .sortWithinPartitions("cluster_id", "minute")
     )
+    open_minutes = candidates.mapInArrow(_unblocked, candidates.schema).drop("duration")
 
     # The deadline of a very short test is within the margin at once, and blocks nothing.
     never_blocks = F.col("duration") <= RESTART_MARGIN_MINUTES
@@ -162,17 +165,14 @@ def run_windows(decisions: DataFrame) -> DataFrame:
     )
 
 
-def _unblocked(minutes: Column) -> Column:
-    """Walk a cluster's minutes in order and keep those that no deadline blocks."""
-
-    def progress(deadline: Column, kept: Column) -> Column:
-        return F.struct(deadline.alias("deadline"), kept.alias("kept"))
-
-    def step(so_far: Column, candidate: Column) -> Column:
-        blocked = so_far.deadline > candidate.minute + RESTART_MARGIN_MINUTES
-        return F.when(blocked, so_far).otherwise(
-            progress(candidate.minute + candidate.duration, F.array_append(so_far.kept, candidate))
-        )
-
-    start = progress(F.lit(None).cast("long"), F.slice(minutes, 1, 0))
-    return F.aggregate(minutes, start, step, lambda result: result.kept)
+def _unblocked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk each cluster's minutes in order and keep those that no deadline blocks."""
+    current, deadline = None, 0
+    for batch in batches:
+        admitted = []
+        columns = (batch[name].to_pylist() for name in ("cluster_id", "minute", "duration"))
+        for cluster_id, minute, duration in zip(*columns):
+            admitted.append(cluster_id != current or deadline <= minute + RESTART_MARGIN_MINUTES)
+            if admitted[-1]:
+                current, deadline = cluster_id, minute + duration
+        yield batch.filter(admitted)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadlens import jobs
-from loadlens.sources.tables import Table
+from loadlens.operators.admission import apply_deadlines
 from tests.building import at, deployment, rule, run, state
 
 
@@ -38,7 +39,7 @@ def test_only_admitted_starts_move_the_deadline(spark, one_day, output):
     ]
     assert decisions["shutdown_time"][3:5] == [at("11:00:30"), None]
     assert decisions["verify_time"][3:5] == [at("11:15:30"), None]
-    assert Table(spark, f"{output}/deadlines").read().toArrow().to_pylist() == [
+    assert spark.read.parquet(f"{output}/deadlines").toArrow().to_pylist() == [
         {"cluster_id": "c", "shutdown_deadline": at("14:00"), "verify_deadline": at("14:15")}
     ]
 
@@ -52,6 +53,24 @@ def test_a_start_in_the_last_minute_extends_the_run(spark, one_day):
     ]
 
 
+@pytest.mark.parametrize("duration", [1, 4])
+def test_a_hundred_thousand_starts_of_one_cluster_equal_a_plain_loop(spark, duration):
+    starts = spark.range(100_000).select(
+        F.lit("c").alias("cluster_id"),
+        F.col("id").alias("event_id"),
+        F.timestamp_seconds(F.col("id") * 70).alias("ts"),
+        *(F.lit(duration).cast("long").alias(name) for name in ("duration", "verify_delay")),
+        F.lit(None).cast("string").alias("refusal"),
+    )
+    expected, deadline_s = [], 0
+    for event_id in range(100_000):
+        if deadline_s <= event_id * 70 + 60:
+            expected.append(event_id)
+            deadline_s = (event_id * 70 // 60 + duration) * 60
+    admitted = apply_deadlines(starts).where("outcome = 'scheduled'").select("event_id")
+    assert sorted(admitted.toArrow()["event_id"].to_pylist()) == expected
+
+
 def test_the_event_pattern_is_a_parameter(spark, make_data):
     events = [deployment(1, "00:00"), deployment(2, "00:00", detail={"event_name": "FAILED"})]
     data = make_data(start_rules=[rule("c")], lifecycle_events=events)
