@@ -20,6 +20,11 @@ MISSES = "CacheMisses"
 CPU = "CPUUtilization"
 MEMORY = "DatabaseMemoryUsagePercentage"
 EVICTIONS = "Evictions"
+SWAP = "SwapUsage"
+CONNECTIONS = "CurrConnections"
+NEW_CONNECTIONS = "NewConnections"
+FRAGMENTATION = "MemoryFragmentationRatio"
+REPLICATION_LAG = "ReplicationLag"
 BYTES_IN = "NetworkBytesIn"
 BYTES_OUT = "NetworkBytesOut"
 GETS = "GetTypeCmds"

@@ -7,6 +7,7 @@ before it, which takes only one row per slice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,7 +19,6 @@ from loadlens.operators.joins import lookup_join
 from loadlens.storage import checkpoint
 
 SLICE = "_slice"
-_ROWS_PER_FIXED_PARTITION = 250_000
 
 # How to combine two partial results, either of which may be null, of each supported aggregate.
 _COMBINE = {
@@ -145,6 +145,9 @@ def with_predecessors(
 
 
 def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Lay rows out by a unique key alone, so that seeded sampling is the same on any cluster."""
-    partitions = 1 + row_count // _ROWS_PER_FIXED_PARTITION
+    """Lay rows out by a unique key alone, so that seeded sampling is the same on any cluster.
+
+    Partitions grow in number and size alike: 4 for a thousand rows, 125 for a million.
+    """
+    partitions = max(4, math.isqrt(row_count) // 8)
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

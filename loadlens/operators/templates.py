@@ -2,8 +2,10 @@
 
 A message is a sequence of words, and its *shape* is everything between them. Among the messages of
 one shape, a word at some position is a *keyword* if several log groups use it there, and either
-most of those messages have it, or it always comes together with another word. Messages with the
-same shape and keywords share a template, which shows ``<*>`` wherever their words differ.
+most of those messages have it, or it always comes together with another word. Within one log group,
+where a run's own names never vary, it takes more: words that always come together are keywords if
+they are most of their message. Messages with the same shape and keywords share a template, which
+shows ``<*>`` wherever their words differ.
 """
 
 from __future__ import annotations
@@ -41,11 +43,15 @@ def mine_templates(
         "event_id", "log_group", "shape", F.posexplode("words").alias("position", "word")
     )
 
-    keywords = _keywords(words, messages.groupBy("shape").count(), min_support, dominant_share)
+    shapes = messages.groupBy("shape", F.size("words").alias("length")).count()
+    keywords = _keywords(words, shapes, min_support, dominant_share)
+    # Rare words may be variables, so they count only for a message that has no other keywords.
+    keyword = F.xxhash64("position", "word")
+    signature = F.coalesce(F.bit_xor(F.when(F.col("recurs"), keyword)), F.bit_xor(keyword))
     signatures = (
-        lookup_join(words, keywords, _SLOT, "event_id", "left_semi")
+        lookup_join(words, keywords, _SLOT, "event_id")
         .groupBy("event_id")
-        .agg(F.bit_xor(F.xxhash64("position", "word")).alias("signature"))
+        .agg(signature.alias("signature"))
     )
     labelled = messages.join(checkpoint(signatures), "event_id", "left").withColumn(
         "template_id", F.xxhash64("shape", "signature")
@@ -54,10 +60,12 @@ def mine_templates(
 
 
 def _keywords(
-    words: DataFrame, shape_sizes: DataFrame, min_support: int, dominant_share: float
+    words: DataFrame, shapes: DataFrame, min_support: int, dominant_share: float
 ) -> DataFrame:
     # Words that occur in exactly the same events get the same fingerprint.
-    companions = F.count("*").over(Window.partitionBy("shape", "fingerprint")) - 1
+    together = F.count("*").over(Window.partitionBy("shape", "fingerprint"))
+    telling = (F.col("together") > 1) | (F.col("support") >= dominant_share * F.col("count"))
+    shared = F.col("widespread") & F.col("recurs") & telling
     return (
         words.groupBy(*_SLOT)
         .agg(
@@ -65,11 +73,10 @@ def _keywords(
             F.bit_xor(F.xxhash64("event_id")).alias("fingerprint"),
             (F.min(F.xxhash64("log_group")) < F.max(F.xxhash64("log_group"))).alias("widespread"),
         )
-        .where(F.col("widespread") & (F.col("support") >= min_support))
-        .withColumn("companions", companions)
-        .join(shape_sizes, "shape")
-        .where((F.col("companions") > 0) | (F.col("support") >= dominant_share * F.col("count")))
-        .select(*_SLOT)
+        .withColumns({"together": together, "recurs": F.col("support") >= min_support})
+        .join(shapes, "shape")
+        .where(shared | (2 * F.col("together") > F.col("length")))
+        .select(*_SLOT, "recurs")
     )
 
 

@@ -18,11 +18,16 @@ from loadlens.conventions import (
     BYTES_IN,
     BYTES_OUT,
     COMMANDS,
+    CONNECTIONS,
     CPU,
     EVICTIONS,
+    FRAGMENTATION,
     HITS,
     MEMORY,
     MISSES,
+    NEW_CONNECTIONS,
+    REPLICATION_LAG,
+    SWAP,
     WORKLOAD,
 )
 from loadlens.functions.metrics import or_zero, value_of
@@ -35,7 +40,10 @@ from loadlens.storage import checkpoint
 
 ship_with_tasks(__name__)
 
-SIGNALS = ("cpu", "memory", "hit_rate", "commands", "bytes_in", "bytes_out", "evictions")
+SIGNALS = (
+    *("cpu", "memory", "hit_rate", "commands", "bytes_in", "bytes_out", "evictions"),
+    *("swap", "connections", "new_connections", "fragmentation", "replication_lag"),
+)
 
 _CONTEXT = ("node_type", "workload", "phase")
 _AXES = range(len(SIGNALS))
@@ -58,7 +66,7 @@ def anomalous_minutes(spark: SparkSession, data_dir: str, threshold: float = 5.0
 
 
 def minute_signals(samples: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` per run and minute: shares as fractions, and counters as logarithms."""
+    """The ``SIGNALS`` per run and minute: shares as fractions, and the rest as logarithms."""
 
     def total(*metrics: str) -> Column:
         return F.sum(value_of(*metrics))
@@ -77,6 +85,11 @@ def minute_signals(samples: DataFrame) -> DataFrame:
             F.log1p(total(BYTES_IN)).alias("bytes_in"),
             F.log1p(total(BYTES_OUT)).alias("bytes_out"),
             F.log1p(total(EVICTIONS)).alias("evictions"),
+            F.log1p(F.avg(value_of(SWAP)) / 1024**2).alias("swap"),
+            F.log1p(F.avg(value_of(CONNECTIONS))).alias("connections"),
+            F.log1p(total(NEW_CONNECTIONS)).alias("new_connections"),
+            F.log1p(F.avg(value_of(FRAGMENTATION))).alias("fragmentation"),
+            F.log1p(F.avg(value_of(REPLICATION_LAG))).alias("replication_lag"),
         )
         .withColumn("phase", phase.otherwise("idle"))
     )
@@ -120,7 +133,7 @@ def _covariances(centred: DataFrame) -> DataFrame:
         "freedom": F.count("*") - 1,
         **{f"freedom{a}": F.greatest(F.count(offset[a]) - 1, F.lit(0)) for a in _AXES},
         **{
-            f"scatter{a}{b}": F.sum(offset[a] * offset[b])
+            f"scatter{a}_{b}": F.sum(offset[a] * offset[b])
             for a, b in combinations_with_replacement(_AXES, 2)
         },
     }
@@ -130,7 +143,7 @@ def _covariances(centred: DataFrame) -> DataFrame:
         return or_zero(F.try_divide(scatter, F.get(scales, row) * F.get(scales, column)))
 
     scales = F.array(*(F.sqrt(f"freedom{a}") for a in _AXES))
-    scatters = [f"scatter{min(pair)}{max(pair)}" for pair in product(_AXES, repeat=2)]
+    scatters = [f"scatter{min(pair)}_{max(pair)}" for pair in product(_AXES, repeat=2)]
     matrix = F.transform(F.array(*scatters), scaled)
     contexts = centred.groupBy(*_CONTEXT).agg(*(part.alias(name) for name, part in parts.items()))
     pooled = (

@@ -1,9 +1,10 @@
 """Likely causes of a run's slowdown.
 
 A *factor* is a setting, a cache metric or a kind of log message. Every run is compared with the
-earlier runs of its test, factor by factor. Nearly everything falls when throughput does, so only a
-factor that rose is a suspect. The runs that did not slow down show how much each factor moves
-anyway, and all runs show how often its rise comes with a slowdown.
+earlier runs of its test, factor by factor. Nearly everything falls when throughput does, so a
+factor is a suspect if it rose, or if it fell and is one of the few that do not follow the load. The
+runs that did not slow down show how much each factor moves anyway, and all runs show how often its
+move comes with a slowdown.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from loadlens.conventions import (
     BYTES_IN,
     BYTES_OUT,
     COMMANDS,
+    CONNECTIONS,
     CPU,
-    DEFAULT_DURATION_MINUTES,
     HITS,
     MISSES,
 )
@@ -34,8 +35,11 @@ from loadlens.storage import checkpoint
 
 # These follow the load, so they are compared per command: as its cost, size and kind.
 PER_COMMAND = (CPU, "EngineCPUUtilization", BYTES_IN, BYTES_OUT, HITS, MISSES, *COMMANDS)
-# All other settings are equal among the runs of one test.
-FREE_SETTINGS = ("engine_version", "duration_minutes")
+# A fall of these is a cause rather than a symptom: clients, memory or CPU allowance went missing.
+HARMFUL_WHEN_LOW = (CONNECTIONS, "FreeableMemory", "CPUCreditBalance")
+# All other settings are equal among the runs of one test, but for the duration. That alone changes
+# no rate, and what a longer run does to the cache shows in the metrics.
+FREE_SETTINGS = ("engine_version",)
 
 _FACTOR = ("kind", "factor")
 _MIN_NOISE = 0.01
@@ -65,7 +69,7 @@ def rank_causes(compared: DataFrame, factors: DataFrame, count: int) -> DataFram
 
     ``factors`` has ``run_id, kind, factor, value``, and ``events`` where the value is a count rate.
     """
-    changes = checkpoint(_changes(compared, factors))
+    changes = _with_harmful_falls(checkpoint(_changes(compared, factors)))
     change, regressed, noise = F.col("change"), F.col("regressed"), F.col("noise")
 
     healthy_variance = F.avg(F.when(~regressed, change * change)).alias("healthy_variance")
@@ -87,9 +91,16 @@ def rank_causes(compared: DataFrame, factors: DataFrame, count: int) -> DataFram
     return compared.where(regressed).select("run_id", "ratio").join(ranked, "run_id", "left")
 
 
+def _with_harmful_falls(changes: DataFrame) -> DataFrame:
+    """Add each fall that can be a cause as the rise of a factor of its own."""
+    watched = changes.where((F.col("kind") == "metric") & F.col("factor").isin(*HARMFUL_WHEN_LOW))
+    mirrored = {"factor": F.concat(F.lit("lower "), "factor"), "change": -F.col("change")}
+    return changes.union(watched.withColumns(mirrored))
+
+
 def _setting_factors(runs: DataFrame) -> DataFrame:
     settings = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in FREE_SETTINGS]
-    return runs.fillna({"duration_minutes": DEFAULT_DURATION_MINUTES}).select(
+    return runs.select(
         "run_id",
         F.lit("setting").alias("kind"),
         F.explode(F.array(*settings)).alias("factor"),

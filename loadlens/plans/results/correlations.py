@@ -2,74 +2,43 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import period_number
 from loadlens.operators.runs import run_node_samples
-from loadlens.session import ship_with_tasks
 from loadlens.sources.telemetry import Telemetry
 
-ship_with_tasks(__name__)
-
 _MIN_RANGE = 1e-6
-_VALUES_PER_BLOCK = 1_000_000
-_PAIR_COLUMNS = "run_id long, metric_a string, metric_b string, minutes long, correlation double"
 
 
 def metric_correlations(spark: SparkSession, data_dir: str, min_minutes: int = 10) -> DataFrame:
     """Per run, the Pearson correlation of every two cache metrics over the minutes they share.
 
-    Spark reduces the samples to one mean per minute and metric. Each run is then a small matrix,
-    however dense its samples, and no rows of pairs exist before the result. Metrics that stay
-    constant are left out.
+    Samples are reduced to one mean per minute and metric. Metrics are paired within their minute
+    and aggregated on the spot, so a long run is spread over many tasks. Metrics that stay constant
+    are left out.
     """
     data = Telemetry(spark, data_dir)
-    return (
+    pairs = (
         run_node_samples(data.samples, data.runs, data.members)
         .groupBy("run_id", period_number("ts").alias("minute"), "metric_name")
         .agg(F.avg("value").alias("mean"))
-        .groupBy("run_id")
-        .applyInArrow(_correlate_run, _PAIR_COLUMNS)
-        .where(F.col("minutes") >= min_minutes)
-        .withColumn("correlation", F.round("correlation", 6))
+        .groupBy("run_id", "minute")
+        .agg(F.collect_list(F.struct("metric_name", "mean")).alias("means"))
+        .select("run_id", "means", F.inline("means").alias("metric_a", "a"))
+        .select("run_id", "metric_a", "a", F.inline("means").alias("metric_b", "b"))
+        .where(F.col("metric_a") < F.col("metric_b"))
+    )
+    # Unlike corr, this does not fail on a constant metric.
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return (
+        pairs.groupBy("run_id", "metric_a", "metric_b")
+        .agg(
+            F.count("*").alias("minutes"),
+            F.round(correlation, 6).alias("correlation"),
+            F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b")).alias("least_range"),
+        )
+        .where((F.col("minutes") >= min_minutes) & (F.col("least_range") > _MIN_RANGE))
+        .drop("least_range")
     )
-
-
-def _correlate_run(means: pa.Table) -> pa.Table:
-    names = pc.unique(means["metric_name"]).sort()
-    minutes, minute_index = np.unique(means["minute"], return_inverse=True)
-    series = np.full((len(names), len(minutes)), np.nan)
-    series[pc.index_in(means["metric_name"], names), minute_index] = means["mean"]
-
-    pairs = np.array(np.triu_indices(len(names), k=1))
-    blocks = np.array_split(pairs, 1 + pairs.size * len(minutes) // _VALUES_PER_BLOCK, axis=1)
-    shared, correlation = np.hstack([_correlate(series[block]) for block in blocks])
-    result = {
-        "run_id": pa.repeat(means["run_id"][0], len(shared)),
-        "metric_a": names.take(pairs[0]),
-        "metric_b": names.take(pairs[1]),
-        "minutes": shared.astype(np.int64),
-        "correlation": correlation,
-    }
-    return pa.table(result).filter(~np.isnan(correlation))
-
-
-def _correlate(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair's shared minutes and coefficient, from values by side, pair and minute.
-
-    NaN marks a minute without a value, and in the result a pair with a constant side.
-    """
-    shared = ~np.isnan(values).any(axis=0)
-    count = shared.sum(axis=1)
-    highest = values.max(axis=2, where=shared, initial=-np.inf)
-    lowest = values.min(axis=2, where=shared, initial=np.inf)
-    both_vary = (highest - lowest > _MIN_RANGE).all(axis=0)
-
-    mean = values.sum(axis=2, where=shared) / np.maximum(count, 1)
-    x, y = np.where(shared, values - mean[:, :, None], 0)
-    spread = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
-    return count, (x * y).sum(axis=1) / np.where(both_vary, spread, np.nan)
