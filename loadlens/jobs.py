@@ -4,12 +4,14 @@ from loadlens.plans.archive.audit import archive_audit
 from loadlens.plans.archive.charts import archive_dashboard
 from loadlens.plans.archive.history import archive_metrics_merge, hit_rate_history
 from loadlens.plans.archive.loads import archive_logs_load, archive_metrics_load
+from loadlens.plans.comparisons.frontier import latency_frontier
 from loadlens.plans.comparisons.history import elapsed_baseline, run_regressions, similar_runs
 from loadlens.plans.comparisons.setups import (
     config_comparison,
     engine_head_to_head,
     setup_speed_ranking,
 )
+from loadlens.plans.coverage.conformance import workload_conformance
 from loadlens.plans.coverage.losses import export_late_loss, series_gaps, unexported_samples
 from loadlens.plans.coverage.members import group_member_reconciliation, lost_members
 from loadlens.plans.coverage.registry import run_registry_check, selector_coverage
@@ -28,6 +30,7 @@ from loadlens.plans.exports.metrics import (
 )
 from loadlens.plans.exports.preview import run_selectors, run_series
 from loadlens.plans.exports.refresh import export_refresh
+from loadlens.plans.exports.verification import export_verification
 from loadlens.plans.ingest.feeds import log_ingest, metric_ingest
 from loadlens.plans.ingest.retention import log_retention
 from loadlens.plans.ingest.upserts import current_state_upsert, minute_stats_upsert
@@ -41,6 +44,7 @@ from loadlens.plans.lifecycle.starts import (
 )
 from loadlens.plans.lifecycle.states import resource_liveness, state_intervals
 from loadlens.plans.lifecycle.teardown import teardown_audit, teardown_lag
+from loadlens.plans.lifecycle.usage import resource_usage
 from loadlens.plans.logs.load_tasks import (
     client_server_throughput,
     latency_percentiles,
@@ -98,9 +102,11 @@ __all__ = [
     "eviction_risk_model",
     "export_late_loss",
     "export_refresh",
+    "export_verification",
     "fleet_metric_pool",
     "group_member_reconciliation",
     "hit_rate_history",
+    "latency_frontier",
     "latency_percentiles",
     "loadgen_bottleneck",
     "loadgen_metrics_export",
@@ -122,6 +128,7 @@ __all__ = [
     "node_imbalance",
     "regression_root_cause",
     "resource_liveness",
+    "resource_usage",
     "run_dashboard",
     "run_export",
     "run_lifecycle",
@@ -165,4 +172,5 @@ __all__ = [
     "unexported_samples",
     "verification_schedule",
     "warning_context",
+    "workload_conformance",
 ]

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from loadlens import jobs
 from loadlens.functions.formats import CSV_COLUMNS, csv_number
+from loadlens.operators.artefacts import run_files
+from loadlens.plans.exports.logs import ordered_log_lines
 from loadlens.plans.exports.refresh import refresh_files
 from loadlens.sources import text_files
-from loadlens.sources.tables import Table
+from loadlens.sources.export_files import with_file_paths
 from loadlens.sources.telemetry import Telemetry
+from loadlens.storage import checkpoint
 from tests.building import deliver, log, members, run, sample
 
 HEADER = "Timestamp,Namespace,MetricName,Stat,Value,Unit,Dimensions\r\n"
@@ -75,7 +78,7 @@ def test_files_of_one_run_byte_for_byte(spark, make_data, output):
         "container_insights": (False, 0),
         "lambda_shutdown_scheduler": (False, 0),
     }
-    rejected = Table(spark, f"{output}/rejected_samples").read()
+    rejected = spark.read.parquet(f"{output}/rejected_samples")
     assert rejected.select("run_id", "reason").collect() == [(1, "non_finite")]
 
 
@@ -139,7 +142,7 @@ def test_a_rerun_replaces_the_earlier_output(spark, make_data, output):
         "[2024-01-01T00:05:00] [s] late",
         "[2024-01-01T00:10:00] [s] first",
     ]
-    manifest = Table(spark, f"{output}/manifest").read().collect()
+    manifest = spark.read.parquet(f"{output}/manifest").collect()
     assert {row.path: row.bytes for row in manifest} == {p: len(t) for p, t in files.items()}
 
 
@@ -149,7 +152,7 @@ def test_exporting_one_run_leaves_the_others_as_they_are(spark, make_data, outpu
     deliver(data, "log_events", [log(1, "00:10", "in both windows")])
     assert {row.run_id for row in jobs.run_export(spark, data, output, [2]).collect()} == {2}
 
-    manifest = Table(spark, f"{output}/manifest").read()
+    manifest = spark.read.parquet(f"{output}/manifest")
     assert dict(manifest.groupBy("run_id").sum("row_count").collect()) == {1: 0, 2: 1}
     sizes = {path: len(text) for path, text in files_under(f"{output}/files").items()}
     assert sorted(manifest.select("path", "bytes").collect()) == sorted(sizes.items())
@@ -208,24 +211,84 @@ def test_losing_all_shuffle_output_now_and_then_changes_no_file(spark, awkward_d
     assert files_under(tmp_path / "disturbed/files") == files_under(tmp_path / "calm/files")
 
 
-def test_a_file_over_the_volume_size_continues_in_numbered_volumes(spark, output):
-    summary = text_files.write_text_files(numbered_lines(spark, 600), output, volume_bytes=1000)
-    volumes = sorted(files_under(output).items())
-    assert [name for name, _ in volumes] == ["big.txt", "big.txt.00001", "big.txt.00002"]
-    assert "".join(text for _, text in volumes) == "".join(f"{n:04d}\n" for n in range(600))
-    assert summary.collect() == [("only", "big.txt", 600, 1200, 3000, 3)]
+def test_a_file_staged_in_many_pieces_is_one_file_and_a_rerun_leaves_nothing_extra(spark, output):
+    for count in (600, 7):
+        summary = text_files.write_text_files(numbered_lines(spark, count), output)
+        assert files_under(output) == {"big.txt": "".join(f"{n:04d}\n" for n in range(count))}
+        assert summary.collect() == [("only", "big.txt", count, 2 * count, 5 * count)]
 
 
 @pytest.mark.parametrize("piece_count", [1, 2])
 def test_publishing_can_be_retried(tmp_path, piece_count):
-    pieces = [tmp_path / f"piece{n}" for n in range(piece_count)]
+    folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    pieces = [f"piece{n}" for n in range(piece_count)]
     for piece in pieces:
-        piece.write_text("x")
-    target = tmp_path / "out" / "file.txt"
+        (tmp_path / piece).write_text("x")
+    for _ in range(2):
+        text_files._upload(folder, pieces, "object.txt", piece_count)
     for attempt in ("first", "second"):
-        draft = str(tmp_path / attempt)
-        text_files._publish(fs.LocalFileSystem(), list(map(str, pieces)), draft, str(target))
-    assert target.read_text() == "x" * piece_count
+        text_files._publish(folder, pieces, attempt, "out/file.txt", piece_count)
+    files = files_under(tmp_path)
+    assert files["out/file.txt"] == files["object.txt"] == "x" * piece_count
+
+
+def test_a_lost_piece_is_not_mistaken_for_a_published_one(tmp_path):
+    folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    (tmp_path / "file.txt").write_text("earlier")
+    with pytest.raises(FileNotFoundError):
+        text_files._publish(folder, ["lost"], "draft", "file.txt", 3)
+    with pytest.raises(FileNotFoundError):
+        text_files._upload(folder, ["lost"], "file.txt", 3)
+    assert files_under(tmp_path) == {"file.txt": "earlier"}
+
+
+def test_files_reach_a_store_that_only_the_session_knows(spark, make_data, tmp_path):
+    (tmp_path / "mounted").mkdir()
+    link = "fs.viewfs.mounttable.exports.link./out"
+    spark._jsc.hadoopConfiguration().set(link, (tmp_path / "mounted").as_uri())
+    data = make_data(runs=[run(1)], log_events=[log(1, "00:10", "text")])
+    report = jobs.export_verification(spark, data, "viewfs://exports/out/tests").collect()
+    assert [row.counts_agree for row in report] == [True] * 6
+    assert len(files_under(tmp_path / "mounted/tests/files")) == 6
+
+
+def test_tasks_get_the_s3_settings_of_the_session(spark):
+    # Made-up credentials for the test; nothing is contacted.
+    settings = {"access.key": "id", "secret.key": "secret", "endpoint.region": "us-east-1"}
+    session = spark.newSession()
+    for name, value in (settings | {"bucket.far.endpoint.region": "eu-west-1"}).items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    folder = text_files.task_file_system(session, "s3a://far/out")
+    expected = fs.S3FileSystem(access_key="id", secret_key="secret", region="eu-west-1")
+    assert folder.base_path == "far/out/" and folder.base_fs.equals(expected)
+
+
+def test_earlier_files_are_verified_without_being_rewritten(spark, make_data, output):
+    data = make_data(runs=[run(1), run(2, "d")], log_events=[log(1, "00:10", "text")])
+    jobs.run_export(spark, data, output, run_ids=[1])
+    Path(output, "files/exports/20240101-010000/logs/c.txt").write_text("LogGroup: /loadgen/c\n")
+    before = files_under(f"{output}/files")
+
+    report = jobs.export_verification(spark, data, output, artefacts=["loadgen"], write_files=False)
+    counts = report.select("run_id", "source_records", "stored_records", "counts_agree")
+    assert sorted(counts.collect()) == [(1, 1, 0, False), (2, 0, None, False)]
+    assert files_under(f"{output}/files") == before
+
+
+@pytest.mark.parametrize("kind", ["cache_metrics", "loadgen_metrics", "selector_metrics", "log"])
+def test_each_export_takes_chosen_runs_and_spares_a_shared_key(spark, make_data, output, kind):
+    own = {"artefact": "own", "namespace": "N"}
+    selectors = [{"selector_id": n, "run_id": n} | own for n in (1, 2)]
+    data = make_data(runs=[run(1), run(2)], selectors=selectors)
+    getattr(jobs, f"{kind}_export")(spark, data, output, run_ids=[2])
+    assert {path.rpartition("/")[0] for path in files_under(f"{output}/files")} == {"by-run/2"}
+
+
+def test_log_lines_are_shuffled_once(spark, awkward_dir):
+    data = Telemetry(spark, awkward_dir)
+    files = checkpoint(with_file_paths(run_files(data.runs, ["loadgen"])))
+    plan = ordered_log_lines(data.logs, files)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 1
 
 
 def test_refreshing_ends_like_one_export_and_touches_only_stale_files(spark, awkward_dir, tmp_path):
