@@ -5,17 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
+from types import ModuleType
 from typing import Any
 
-from loadlens import jobs
+from loadlens import jobs as telemetry_jobs
 from loadlens.session import build_session
 from loadlens.sources.reports import store
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print the start of its result."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = telemetry_jobs) -> None:
+    """Run the one of ``jobs`` that the arguments name, and print the start of its result."""
+    parser = _parser(jobs)
     given = parser.parse_args(arguments)
     job, options = getattr(jobs, given.job), dict(given.set)
     signature = inspect.signature(job)
@@ -35,12 +37,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(given.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: ModuleType) -> argparse.ArgumentParser:
     every_job = (getattr(jobs, name) for name in jobs.__all__)
     summaries = (f"  {job.__name__}: {job.__doc__.splitlines()[0]}" for job in every_job)
     parser = argparse.ArgumentParser(
-        prog="loadlens",
-        description="Export, chart and analyse the telemetry of cache load tests.",
+        prog=jobs.__package__,
+        description=sys.modules[jobs.__package__].__doc__.splitlines()[0],
         epilog="jobs:\n" + "\n".join(summaries).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
