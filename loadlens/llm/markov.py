@@ -29,10 +29,17 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def score(self, token: Column) -> Column:
-        """A token's log-likelihood ratio per character: above 0 if it looks random."""
+        """A token's log-likelihood ratio per character: above 0 if it looks random.
+
+        Every character counts. The chains restart every 1024, so a huge token needs little memory.
+        """
         table = constant_array(self.log_ratios, "double")
-        total = F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
-        return F.try_divide(total, F.length(token))
+
+        def add_stretch(total: Column, stretch: Column) -> Column:
+            return F.aggregate(_steps(stretch), total, lambda so_far, step: so_far + table[step])
+
+        stretches = F.regexp_extract_all(token, F.lit("(?s).{1,1024}"), 0)
+        return F.try_divide(F.aggregate(stretches, F.lit(0.0), add_stretch), F.length(token))
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:

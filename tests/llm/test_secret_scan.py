@@ -95,6 +95,13 @@ def test_a_text_full_of_secrets_is_scanned_to_its_end(spark, model):
     assert row.safe == "é [SECRET] " * 30_000
 
 
+def test_one_huge_token_is_scored_whole(spark, model):
+    noise = "".join(random.Random(2).choices(string.ascii_letters, k=400_000))
+    tokens = ["test" * 1000 + noise, noise[:4000] + "test" * 100_000]
+    random_end, plain_end = scanned(spark, model, tokens)
+    assert (random_end.safe, plain_end.spans) == ("[SECRET]", [])
+
+
 def test_odd_rows_have_no_secrets_and_stay_as_they_are(odd_docs, model):
     spans = F.filter(secret_spans("text", model), lambda span: span.kind != "random")
     rows = odd_docs.select("doc_id", redact("text", spans), F.size(spans)).collect()
