@@ -24,10 +24,8 @@ from loadlens.llm.texts import map_texts, whole_text
 UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 
 _WORD = re.compile(r"\w+")
-_CUT = "struct<text string, removed array<struct<start long, end long>>>"
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
-Span = tuple[int, int]
+_CUT = "struct<text string, removed array<struct<start long, end long, words long>>>"
+_SPANS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "words"], pa.int64())))
 
 
 def remove_repeated_units(
@@ -39,7 +37,8 @@ def remove_repeated_units(
     spacing and punctuation. The occurrence with the least ``rank``, then id, then position stays.
     Consecutive repeats are cut as one span if they have ``min_words`` words together, which spares
     a lone "Yes." but not a copied passage of short lines; 1 cuts every repeat. Units without words
-    go with the repeats that they touch. Spans count code points, and their ``end`` is exclusive.
+    go with the repeats that they touch. A span has its ``start`` and exclusive ``end`` in code
+    points, and its number of ``words``.
 
     A null text stays null, and a text of nothing but repeats becomes empty. Null ranks and ids come
     last. Rows equal in id and text are one document and give one row. Other columns pass through,
@@ -59,7 +58,7 @@ def remove_repeated_units(
         remaining, removed = [], []
         for text, kept in zip(texts.to_pylist(), firsts.to_pylist()):
             removed.append(list(_repeated_spans(text, unit_end, set(kept or ()), min_words)))
-            bounds = [0, *(place for span in removed[-1] for place in span), len(text)]
+            bounds = [0, *(place for span in removed[-1] for place in span[:2]), len(text)]
             remaining.append("".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
         columns = [pa.array(remaining, pa.string()), pa.array(removed, _SPANS)]
         return pa.StructArray.from_arrays(columns, ["text", "removed"])
@@ -89,7 +88,7 @@ def remove_repeated_units(
     return results.select(changed.alias("row")).select("row.*")
 
 
-def _units(text: str, unit_end: re.Pattern) -> Iterator[Span]:
+def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(found.end() for found in unit_end.finditer(text)), len(text)])
 
 
@@ -101,11 +100,12 @@ def _digest(unit: str) -> bytes | None:
 
 def _repeated_spans(
     text: str, unit_end: re.Pattern, firsts: Collection[int], min_words: int
-) -> Iterator[Span]:
+) -> Iterator[tuple[int, int, int]]:
     numbered = enumerate(_units(text, unit_end))
     for is_first, run in groupby(numbered, key=lambda unit: unit[0] in firsts):
         if not is_first:
             spans = [span for _, span in run]
             start, end = spans[0][0], spans[-1][1]
-            if len(_WORD.findall(text, start, end)) >= max(min_words, 1):
-                yield start, end
+            words = len(_WORD.findall(text, start, end))
+            if words >= max(min_words, 1):
+                yield start, end, words

@@ -30,7 +30,7 @@ def test_equals_a_loop_over_all_lines(spread_out):
     result = remove_repeated_units(documents(spread_out, rows[::-1]), min_words=1).collect()
     assert {row.doc_id: row.text for row in result} == expected
     for row in result:
-        gone = {place for start, end in row.removed for place in range(start, end)}
+        gone = {place for start, end, _ in row.removed for place in range(start, end)}
         original = rows[row.doc_id][1]
         assert "".join(c for place, c in enumerate(original) if place not in gone) == row.text
 
@@ -82,4 +82,4 @@ def test_the_job_empties_copies_and_accounts_for_every_character(spark, sample_d
         original = sample_texts[row.doc_id]
         assert len(row.text) + row.removed_chars == len(original)
         if first_with[original] != row.doc_id and len(original) > 200:
-            assert row.text == ""
+            assert (row.text, row.copied_passages) == ("", row.removed[0].words >= 50)
