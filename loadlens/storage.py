@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import atexit
 import functools
+import itertools
 import shutil
 import tempfile
 from urllib.parse import urlparse
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Arrow's names for the Hadoop settings that say how to reach S3.
+_S3_SETTINGS = {
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds intermediate results."""
@@ -73,9 +84,20 @@ def resolved(spark: SparkSession, path: str) -> str:
     return file_system.resolvePath(location).toString()
 
 
-def hadoop_setting(spark: SparkSession, name: str) -> str | None:
-    """A setting of the session's file systems."""
-    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+def task_file_system(spark: SparkSession, root: str) -> fs.FileSystem:
+    """The folder at the URI ``root`` as Python tasks can reach it, set up as the session is."""
+    if root.startswith("file:"):
+        return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())
+    if root.startswith("s3a://"):
+        scopes = ("fs.s3a", f"fs.s3a.bucket.{urlparse(root).netloc}")
+        settings = {
+            option: value
+            for scope, (option, name) in itertools.product(scopes, _S3_SETTINGS.items())
+            if (value := _hadoop_setting(spark, f"{scope}.{name}"))
+        }
+        return fs.SubTreeFileSystem(root.removeprefix("s3a://"), fs.S3FileSystem(**settings))
+    file_system, base = fs.FileSystem.from_uri(root)
+    return fs.SubTreeFileSystem(base, file_system)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -123,6 +145,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def _hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -21,7 +21,7 @@ from loadlens.plans.exports.refresh import refresh_files
 from loadlens.sources import text_files
 from loadlens.sources.export_files import with_file_paths
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import checkpoint
+from loadlens.storage import checkpoint, task_file_system
 from tests.building import deliver, log, members, run, sample
 
 HEADER = "Timestamp,Namespace,MetricName,Stat,Value,Unit,Dimensions\r\n"
@@ -258,7 +258,7 @@ def test_tasks_get_the_s3_settings_of_the_session(spark):
     session = spark.newSession()
     for name, value in (settings | {"bucket.far.endpoint.region": "eu-west-1"}).items():
         session.conf.set(f"fs.s3a.{name}", value)
-    folder = text_files.task_file_system(session, "s3a://far/out")
+    folder = task_file_system(session, "s3a://far/out")
     expected = fs.S3FileSystem(access_key="id", secret_key="secret", region="eu-west-1")
     assert folder.base_path == "far/out/" and folder.base_fs.equals(expected)
 
