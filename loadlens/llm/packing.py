@@ -51,7 +51,8 @@ def pack_documents(
 
     Each task packs what it reads in pools of about ``pool_tokens``. Nothing is shuffled, and a pool
     wastes about one sequence. ``tokenizer_file`` is needed only where the job is submitted, and is
-    by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. ``docs`` should be
+    a stored table, so that a retried task reads the same rows in the same order.
 
     A null or empty text is the end id alone. Every row is packed, also one that is repeated or has
     a null id; pieces of equal length are placed in input order. Other columns are ignored, and no
@@ -59,6 +60,8 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    if not (tokenizer_file or "TOKENIZER_DIR" in os.environ):
+        raise ValueError("Name a tokenizer_file, or set TOKENIZER_DIR")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     if path.stat().st_size > _MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large to send to every executor")
