@@ -33,8 +33,9 @@ def minute_stats_upsert(
     """Build ``OUTPUT/minute_stats`` from batches of samples, split by arrival at ``batch_ends``.
 
     Late samples correct the minutes that they belong to. The table records what each batch held
-    on each day. Where that no longer holds, because samples were added or replaced or the batches
-    are cut differently, the day is built again. Returns the final table.
+    on each day. Where that no longer holds, because samples were added, replaced or removed or the
+    batches are cut differently, the day is built again. Returns the final table. To keep statistics
+    for longer than their samples, call ``upsert_minute_stats`` with each new batch instead.
     """
     samples = valid_samples(Telemetry(spark, data_dir).samples)
     output = output_folder(spark, output_dir, "minute_stats_upsert")
@@ -44,7 +45,7 @@ def minute_stats_upsert(
     contents = _contents(samples, number)
 
     applied = table.notes.get("applied", {})
-    stale = [day for day, held in applied.items() if held.items() - contents.get(day, held).items()]
+    stale = [day for day, held in applied.items() if held.items() - contents.get(day, {}).items()]
     if stale:
         table.drop_days(stale, applied={day: applied[day] for day in applied.keys() - stale})
     for batch, arrived in batches.items():

@@ -23,7 +23,7 @@ def store(
     earlier report moves to ``_replaced`` next to it, and any other content at ``path`` is refused.
     """
     spark, version = rows.sparkSession, uuid4().hex
-    folder, _, name = path.rpartition("/")
+    folder, _, name = storage.qualified(spark, path).rpartition("/")
     replaces = storage.exists(spark, path)
     if replaces and not storage.exists(spark, f"{path}/{_MARKER}"):
         raise FileExistsError(f"{path} exists and is not a report")

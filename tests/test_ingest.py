@@ -165,6 +165,8 @@ def test_minute_stats_follow_added_and_replaced_files_and_other_cuts(spark, make
     assert counts("2024-01-01 00:00:10") == [(3, 2, 2), (100, 1, 2)]
     replace_file(data, "metric_samples", 1, [sample("00:00:30", "M", 5.0)])
     assert counts("2024-01-01 00:00:10") == [(6, 2, 2), (100, 1, 2)]
+    replace_file(data, "metric_samples", 0, [sample("00:00:01", "M", 1.0)])
+    assert counts("2024-01-01 00:00:10") == [(6, 2, 2)]
 
     with pytest.raises(ValueError, match="other samples"):
         table = Table(spark, f"{output}/minute_stats")
