@@ -311,3 +311,11 @@ def test_refreshing_ends_like_one_export_and_touches_only_stale_files(spark, awk
 
     assert {row.action for row in refresh_files(data, str(folder)).collect()} == {"kept"}
     assert identities() == second
+
+
+def test_a_refresh_notices_a_member_that_was_recorded_late(spark, make_data, output):
+    data = make_data(runs=[run(1, log_groups={})], metric_samples=[sample("00:10", "M", 1.0)])
+    refresh_files(Telemetry(spark, data), output)
+    deliver(data, "group_members", [members("c", "c-001")])
+    ledger = refresh_files(Telemetry(spark, data), output).select("artefact", "action")
+    assert dict(ledger.collect()) == {"cache_metrics": "rewritten", "loadgen_metrics": "kept"}
