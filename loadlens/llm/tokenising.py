@@ -7,38 +7,38 @@ this several times faster than encoding whole texts, with exactly the same ids.
 
 from __future__ import annotations
 
+import codecs
 import re
 import string
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from loadlens.llm.texts import as_bytes
 
 ID_BYTES = 4
-_REMEMBERED_PARTS = 500_000
-_LONGEST_REMEMBERED = 40
+_REMEMBERED_BYTES = 16 << 20
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
-# A word that the split leaves whole: ASCII and Latin-1 letters, perhaps after one space.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
+# The bytes of a word that the split leaves whole: ASCII and Latin-1 letters, perhaps after a space.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[^\x97\xb7])+$"
 
-
-def _flags(members: Iterable[int]) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_LETTER = _flags(string.ascii_letters.encode())
-_STOP = _flags(b".,;:!?*#$%&")
-_VISIBLE_ASCII = _flags(range(0x21, 0x7F))
-_NEVER_STARTS_SPACE = _VISIBLE_ASCII | _flags(range(0xC3, 0xE1)) | _flags(range(0xE4, 0xF5))
+_LETTERS = string.ascii_letters.encode()
+_STOPS = b".,;:!?*#$%&"
+_VISIBLE_ASCII = bytes(range(0x21, 0x7F))
+# The first bytes of characters that cannot be white space.
+_SOLID = _VISIBLE_ASCII + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
@@ -53,52 +53,69 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
         self._may_cut = _splits_like_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
         if not self._may_cut:
-            return [self._encode_whole(text) for text in texts]
+            return self._encode_whole(texts)
         data = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_cut = _sure_splits(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        known = self._known
-        distinct = [known.get(part) or self._learn(part) for part in as_bytes(parts.dictionary)]
-        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(parts.indices).buffers()
+        _, offsets, ids = self._look_up(_cut_up(data, cuts)).buffers()
         id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(id_bounds.tolist())]
 
-    def _learn(self, part: bytes) -> bytes:
-        if _PLAIN_WORD.fullmatch(part):
-            spelt = part.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = packed_ids([token.id for token in self._merge(spelt)])
-        else:
-            ids = self._encode_whole(part)
-        if len(self._known) >= _REMEMBERED_PARTS:
-            self._known.clear()
-        if len(part) <= _LONGEST_REMEMBERED:
-            self._known[part] = ids
-        return ids
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        return packed_ids(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part. Numbering the parts after the known ones shows which are new."""
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            # The parts that were seen first are, by and large, the frequent ones.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known, parts]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = pa.array(self._encode_whole(as_bytes(new.filter(~plain))), pa.large_binary())
+        encoded = pa.concat_arrays([self._encode_words(new.filter(plain)), others])
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, encoded.take(places)])
+        return self._known_ids.take(numbered.indices[n_known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no split, and go straight to the merges."""
+        merge, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in as_bytes(words):
+            spelt, _ = codecs.charmap_decode(word, "strict", _BYTE_SPELLING)
+            ids += [token.id for token in merge(spelt)]
+            ends.append(len(ids))
+        return _cut_up(packed_ids(ids), ID_BYTES * np.array(ends))
+
+    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
+        # The batch methods would start a thread for every core of the machine in every task.
+        encode = self._tokenizer.encode
+        return [packed_ids(encode(text.decode(), add_special_tokens=False).ids) for text in texts]
+
+
+def _cut_up(data: bytes, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _sure_splits(text: bytes) -> np.ndarray:
     """For each place from before the first byte to after the last, whether a word must start."""
-    data = np.frombuffer(text, np.uint8)
-    splits = np.zeros(len(data) + 1, bool)
-    solid = _NEVER_STARTS_SPACE[data]
-    splits[:-2] = (data[:-1] == ord(" ")) & solid[1:]
-    splits[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
-    splits[2:-1] |= _VISIBLE_ASCII[data[:-2]] & (data[1:-1] == ord("\n")) & solid[2:]
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)
+
+    splits, solid = np.zeros(len(text) + 1, bool), among(_SOLID)
+    splits[:-2] = among(b" ")[:-1] & solid[1:]
+    splits[1:-1] |= among(_LETTERS)[:-1] & among(_STOPS)[1:]
+    splits[2:-1] |= among(_VISIBLE_ASCII)[:-2] & among(b"\n")[1:-1] & solid[2:]
     return splits
 
 
