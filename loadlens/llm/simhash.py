@@ -68,9 +68,12 @@ def fingerprint_links(
 
     No task compares more than about ``tile_side`` by ``tile_side`` fingerprints at once.
     """
+    tile = ["block", "anchor", "host_part", "guest_part"]
     tiles = (
         _tiled(_at_anchors(fingerprints, AnchorCover(max_distance)), tile_side)
-        .groupBy("block", "anchor", "host_part", "guest_part")
+        # Gathering lists before the shuffle as well would make nothing smaller.
+        .repartition(*tile)
+        .groupBy(tile)
         .agg(
             F.collect_list(F.when(F.col("is_host"), F.col("fingerprint"))).alias("hosts"),
             F.collect_list(F.when(~F.col("is_host"), F.col("fingerprint"))).alias("guests"),
@@ -98,7 +101,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its component."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     hashed = checkpoint(docs.select(document_key().alias("key"), fingerprint))
-    nodes = checkpoint(hashed.groupBy("fingerprint").agg(F.min("key").alias("own")))
+    # Each node will be copied some thirty times, so adaptive execution must not merge their tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = hashed.groupBy("fingerprint").agg(F.min("key").alias("own"))
+    nodes = checkpoint(distinct.repartition(tasks, "fingerprint"))
     roots = connected_components(fingerprint_links(nodes, max_distance))
     rooted = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "own", F.coalesce("root", "fingerprint").alias("root")
