@@ -75,6 +75,8 @@ def pack_documents(
             sequences, offsets = sum_of_squares(lengths, capacity)
             yield from _batches(pool, lengths, opened + sequences, offsets)
             opened += sequences.max() + 1
+        # The worker outlives this task, and would keep Arrow's freed buffers while it idles.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # Tiny input partitions would each end in a half-empty sequence.
