@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.texts import whole_text
@@ -25,9 +25,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     drops such repeats before the shuffle too, so they never meet in one task.
     """
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    numbered = keyed.withColumn("repeat", F.row_number().over(repeats))
-    return numbered.where(F.col("repeat") == 1).drop("repeat")
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+    return keyed.groupBy("key").agg(first.alias("row"))
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadlens.llm.jobs import repeated_lines
 from loadlens.llm.line_dedup import remove_repeated_units
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, words_of
 
 
 def texts_of(result) -> dict[int, str]:
@@ -56,6 +57,41 @@ def test_paragraphs_may_be_wrapped_differently_and_rank_decides(spark):
     assert texts_of(result) == {1: "own", 2: "mine", 3: "x\n \na b c"}
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 50])
+def test_passages_equal_a_loop_over_all_runs_of_words(spread_out, length):
+    chance = random.Random(length)
+    stock = [*words_of(prose(0, 300)), "😀", *["la"] * 60, *["tick", "tock"] * 30]
+
+    def stretch() -> str:
+        start, size = chance.randrange(len(stock)), chance.randrange(3 * length)
+        words = [*stock[start : start + size], *words_of(prose(chance.getrandbits(32), length))]
+        return chance.choice([str.lower, str.upper])(chance.choice([" ", " \t"]).join(words))
+
+    rows = [(n, " ".join([f"#{n}", *(stretch() for _ in range(n % 4))])) for n in range(80)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        words, gone = list(re.finditer(r"\S+", text)), set()
+        for run in (words[at : at + length] for at in range(len(words) - length + 1)):
+            spelt = tuple(word[0].lower() for word in run)
+            gone.update(range(run[0].start(), run[-1].end()) if spelt in seen else ())
+            seen.add(spelt)
+        expected[doc_id] = "".join(c for place, c in enumerate(text) if place not in gone)
+    result = remove_repeated_units(documents(spread_out, rows[::-1]), passage_words=length)
+    assert texts_of(result) == expected != dict(rows)
+
+
+def test_a_passage_inside_lines_goes_whole_and_a_shorter_one_stays(spark):
+    passage, shorter = prose(1, 50), prose(2, 49, words_per_line=49)
+    rows = [(n, f"é{n} {passage} b{n} {shorter} c{n}", name) for n, name in enumerate("yxz")]
+    result = remove_repeated_units(documents(spark, rows), rank=F.col("source")).orderBy("doc_id")
+    cut = [(3, 3 + len(passage), 50)]
+    assert [(row.text, row.removed) for row in result.collect()] == [
+        (f"é0  b0 {shorter} c0", cut),
+        (rows[1][1], []),
+        (f"é2  b2 {shorter} c2", cut),
+    ]
+
+
 def test_odd_rows_pass_through_once_each(odd_docs):
     result = remove_repeated_units(odd_docs.withColumn("removed", F.lit("old")))
     assert result.columns == [*odd_docs.columns, "removed"]
@@ -83,3 +119,16 @@ def test_the_job_empties_copies_and_accounts_for_every_character(spark, sample_d
         assert len(row.text) + row.removed_chars == len(original)
         if first_with[original] != row.doc_id and len(original) > 200:
             assert (row.text, row.copied_passages) == ("", row.removed[0].words >= 50)
+
+
+def test_the_job_reports_every_copied_passage_from_one_scan(spark, sample_dir, sample_texts):
+    seen, copying = set(), set()
+    for doc_id, text in sorted(sample_texts.items()):
+        words = words_of(text)
+        runs = {hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)}
+        if runs & seen:
+            copying.add(doc_id)
+        seen |= runs
+    result = repeated_lines(spark, sample_dir)
+    assert copying and copying <= {row.doc_id for row in result.collect() if row.copied_passages}
+    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
