@@ -3,14 +3,16 @@
 A source that must give 2.4 times its size gives every document twice for certain, and a sample for
 the other 0.4. Documents are ranked by their random odds divided by their inclusion odds, and the
 best ranked are taken until the sample has its fixed size (Rosén, "On Sampling with Probability
-Proportional to Size", 1997).
+Proportional to Size", 1997). The room that a long document leaves at the end of the sample is filled
+with the next ones that fit.
 
-Only ids and sizes are sorted, in range slices, to find each source's last rank. Every document then
+Only ids and sizes are sorted, in range slices, to find each source's cut-off. Every document then
 works out its own number of copies where it lies, so texts are not shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.texts import word_count
 from loadlens.operators.joins import lookup_join
-from loadlens.operators.ordered import Slices
+from loadlens.operators.ordered import Slices, top_per_group
 from loadlens.storage import checkpoint
 
 RESULT_COLUMNS = ("size", "source_size", "target", "copies")
@@ -27,6 +29,8 @@ RESULT_COLUMNS = ("size", "source_size", "target", "copies")
 _TIERS_PER_DOUBLING = 8
 _EXTREME_PRIORITY = 2.0**20
 _DRAWS = 1 << 52
+# How many documents from a source's cut-off on may fill the room that is left in its sample.
+_RESERVE = 1024
 
 
 def mix_sources(
@@ -42,9 +46,10 @@ def mix_sources(
 
     The sources share ``scale`` times the total size by ``weights`` (``source``, ``weight``). No
     target exceeds ``max_copies`` times its source's size; the excess goes to the others by weight.
-    Each source comes within half a document of its target. ``size`` is by default the number of
-    words. Within a source, the chance to be sampled is proportional to ``priority``, by default
-    equal. The result depends on the rows and the ``seed``, not on their order or partitioning.
+    Each source comes within half a document of its target, and usually within its shortest ones.
+    ``size`` is by default the number of words. Within a source, the chance to be sampled is
+    proportional to ``priority``, by default equal. The result depends on the rows and the ``seed``,
+    not on their order or partitioning.
 
     A null source is a source like any other. One without a positive weight gives nothing, nor does
     a document of size 0, such as a null text. A null priority is the lowest. Rows equal in id,
@@ -69,8 +74,9 @@ def mix_sources(
         planned = lookup_join(rows, plan, ["stratum", "tier"], "doc_id", "left")
         return planned.withColumn("rank", _pareto_rank(seed))
 
-    plan = chances.join(_last_ranks(ranked(sizes, chances)), "stratum", "left")
-    sampled = F.coalesce(F.col("rank") <= F.col("last_rank"), F.lit(False))
+    plan = chances.join(_sample_ends(_reserves(ranked(sizes, chances))), "stratum", "left")
+    ahead = F.col("rank") < F.coalesce("cut_off", F.lit(math.inf))
+    sampled = F.coalesce(ahead | F.array_contains("late_ranks", F.col("rank")), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + sampled.cast("int")).otherwise(0)
     return ranked(described, plan).withColumn("copies", copies).select("row.*", *RESULT_COLUMNS)
 
@@ -148,13 +154,39 @@ def _pareto_rank(seed: int) -> Column:
     return F.try_divide(draw * (1 - chance), (1 - draw) * chance)
 
 
-def _last_ranks(ranked: DataFrame) -> DataFrame:
-    """Per source, the rank up to which the sizes come nearest to its ``sample_size``."""
+def _reserves(ranked: DataFrame) -> DataFrame:
+    """Per source, the ``reserve`` from the first rank that overfills its sample, and the ``room``.
+
+    The reserve is a sorted array of each ``rank`` and the size that it would add, its ``step``.
+    """
     steps = (
-        ranked.where(F.col("rank").isNotNull())
+        ranked.where(F.col("rank").isNotNull() & (F.col("size") > 0))
         .groupBy("stratum", "sample_size", "rank")
         .agg(F.sum("size").alias("step"))
     )
     totals = Slices.by_range(steps, ["stratum"], ["rank"]).running(total=(F.sum, F.col("step")))
-    taken = totals.rows.where(F.col("total") - F.col("step") / 2 <= F.col("sample_size"))
-    return taken.groupBy("stratum").agg(F.max("rank").alias("last_rank"))
+    beyond = totals.rows.where(F.col("total") > F.col("sample_size"))
+    nearest = top_per_group(beyond, ["stratum"], ["rank"], _RESERVE)
+    return nearest.groupBy("stratum").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "step"))).alias("reserve"),
+        F.max(F.col("sample_size") - (F.col("total") - F.col("step"))).alias("room"),
+    )
+
+
+def _sample_ends(reserves: DataFrame) -> DataFrame:
+    """A source's sample is the ranks below its ``cut_off``, and its ``late_ranks``.
+
+    Those are the ranks of the reserve that fit in turn, or else its first if that comes as near.
+    """
+
+    def admit(sample: Column, entry: Column) -> Column:
+        room, ranks = sample["room"] - entry["step"], F.array_append(sample["ranks"], entry["rank"])
+        larger = F.struct(room.alias("room"), ranks.alias("ranks"))
+        return F.when(room >= 0, larger).otherwise(sample)
+
+    nothing = F.struct("room", F.array().cast("array<double>").alias("ranks"))
+    first = F.col("reserve")[0]
+    first_is_nearer = first["step"] - F.col("room") <= F.col("filled.room")
+    late = F.when(first_is_nearer, F.array(first["rank"])).otherwise(F.col("filled.ranks"))
+    filled = reserves.withColumn("filled", F.aggregate("reserve", nothing, admit))
+    return filled.select("stratum", first["rank"].alias("cut_off"), late.alias("late_ranks"))
