@@ -24,7 +24,9 @@ PIECES = """doc_id long, piece int, start long, length long, ids binary,
     sequence_id long, offset long"""
 
 _MAX_TOKENIZER_BYTES = 64 << 20
-_LEAST_DOCUMENTS_PER_TASK = 4096
+# Either of these is enough work for a task of its own.
+_DOCUMENTS_PER_TASK = 4096
+_BYTES_PER_TASK = 16 << 20
 _TOKENISED_BYTES = 4 << 20
 # What a piece counts for in a pool beside its ids, so that tiny pieces fill it too.
 _PIECE_OVERHEAD_TOKENS = 64
@@ -80,8 +82,7 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # Tiny input partitions would each end in a half-empty sequence.
-    tasks = max(1, docs.count() // _LEAST_DOCUMENTS_PER_TASK)
-    packed = texts.coalesce(tasks).mapInArrow(pack, PIECES)
+    packed = texts.coalesce(_useful_tasks(texts)).mapInArrow(pack, PIECES)
     first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
     return packed.withColumn("sequence_id", first_of_task + F.col("sequence_id"))
 
@@ -135,6 +136,14 @@ def _best_gap(counts: np.ndarray, length: int) -> int | None:
     return length + int(change.argmin())
 
 
+def _useful_tasks(texts: DataFrame) -> int:
+    """How many tasks the texts keep busy, by their number or by the size that the first suggest."""
+    count = texts.count()
+    sizes = [size for (size,) in texts.select(F.octet_length("text")).take(_DOCUMENTS_PER_TASK)]
+    total_bytes = count * sum(sizes) // max(len(sizes), 1)
+    return max(1, count // _DOCUMENTS_PER_TASK, total_bytes // _BYTES_PER_TASK)
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, capacity: int, end_id: int
 ) -> Iterator[Piece]:
