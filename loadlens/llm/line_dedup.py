@@ -104,25 +104,17 @@ def _firsts(rows: DataFrame, order: Sequence[str], digests: Column, name: str) -
 
 def _shared_anchors(rows: DataFrame, anchors: Column) -> DataFrame:
     """For each ``key`` with a unique anchor, the positions of its other anchors, as ``shared``."""
-    # Only groups of one row are kept, so fields may be aggregated apart, which needs no sort.
-    fields = rows.schema["key"].dataType.fieldNames()
-    key = F.struct(*(F.min(F.col("key")[field]).alias(field) for field in fields))
-    every = F.sequence(F.lit(0), F.min("total") - 1)
+    every = F.sequence(F.lit(0), F.min("only.total") - 1)
     return (
         rows.select("key", anchors.alias("anchors"))
         .withColumn("total", F.size("anchors"))
         .select("key", "total", F.posexplode_outer("anchors").alias("position", "anchor"))
         .where(F.col("anchor").isNotNull())
         .groupBy("anchor")
-        .agg(
-            F.count("*").alias("occurrences"),
-            key.alias("key"),
-            F.min("total").alias("total"),
-            F.min("position").alias("position"),
-        )
-        .where(F.col("occurrences") == 1)
-        .groupBy("key")
-        .agg(F.array_except(every, F.collect_list("position")).alias("shared"))
+        .agg(F.count("*").alias("count"), F.min(F.struct("key", "total", "position")).alias("only"))
+        .where(F.col("count") == 1)
+        .groupBy(F.col("only.key").alias("key"))
+        .agg(F.array_except(every, F.collect_list("only.position")).alias("shared"))
     )
 
 

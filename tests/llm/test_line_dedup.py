@@ -121,7 +121,7 @@ def test_the_job_empties_copies_and_accounts_for_every_character(spark, sample_d
             assert (row.text, row.copied_passages) == ("", row.removed[0].words >= 50)
 
 
-def test_the_job_reports_every_copied_passage_from_one_scan(spark, sample_dir, sample_texts):
+def test_the_job_reports_every_copied_passage(spark, sample_dir, sample_texts):
     seen, copying = set(), set()
     for doc_id, text in sorted(sample_texts.items()):
         words = words_of(text)
@@ -131,4 +131,11 @@ def test_the_job_reports_every_copied_passage_from_one_scan(spark, sample_dir, s
         seen |= runs
     result = repeated_lines(spark, sample_dir)
     assert copying and copying <= {row.doc_id for row in result.collect() if row.copied_passages}
-    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_texts_are_scanned_and_shuffled_once(spread_out, sample_dir):
+    result = repeated_lines(spread_out, sample_dir)
+    result.collect()
+    plan = plan_of(result).partition("Initial Plan")[0]
+    # One shuffle of the texts, and two each for units, anchors and passages.
+    assert (plan.count("FileScan"), plan.count("- Exchange")) == (1, 7)
