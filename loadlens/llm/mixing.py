@@ -3,8 +3,8 @@
 A source that must give 2.4 times its size gives every document twice for certain, and a sample for
 the other 0.4. Documents are ranked by their random odds divided by their inclusion odds, and the
 best ranked are taken until the sample has its fixed size (Rosén, "On Sampling with Probability
-Proportional to Size", 1997). The room that a long document leaves at the end of the sample is filled
-with the next ones that fit.
+Proportional to Size", 1997). The room that a long document leaves at the end of the sample is
+filled with the next ones that fit.
 
 Only ids and sizes are sorted, in range slices, to find each source's cut-off. Every document then
 works out its own number of copies where it lies, so texts are not shuffled.
