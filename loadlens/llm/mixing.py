@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.texts import word_count
 from loadlens.operators.joins import lookup_join
-from loadlens.operators.ordered import Slices, top_per_group
+from loadlens.operators.ordered import Slices
 from loadlens.storage import checkpoint
 
 RESULT_COLUMNS = ("size", "source_size", "target", "copies")
@@ -164,9 +164,11 @@ def _reserves(ranked: DataFrame) -> DataFrame:
         .groupBy("stratum", "sample_size", "rank")
         .agg(F.sum("size").alias("step"))
     )
-    totals = Slices.by_range(steps, ["stratum"], ["rank"]).running(total=(F.sum, F.col("step")))
-    beyond = totals.rows.where(F.col("total") > F.col("sample_size"))
-    nearest = top_per_group(beyond, ["stratum"], ["rank"], _RESERVE)
+    slices = Slices.by_range(steps, ["stratum"], ["rank"])
+    totals = slices.running(total=(F.sum, F.col("step")), place=(F.sum, F.lit(1))).rows
+    beyond = totals.where(F.col("total") > F.col("sample_size"))
+    ends = beyond.groupBy("stratum").agg((F.min("place") + _RESERVE).alias("end"))
+    nearest = lookup_join(beyond, ends, ["stratum"], "rank").where(F.col("place") < F.col("end"))
     return nearest.groupBy("stratum").agg(
         F.array_sort(F.collect_list(F.struct("rank", "step"))).alias("reserve"),
         F.max(F.col("sample_size") - (F.col("total") - F.col("step"))).alias("room"),
