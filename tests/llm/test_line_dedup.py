@@ -121,6 +121,15 @@ def test_the_job_empties_copies_and_accounts_for_every_character(spark, sample_d
             assert (row.text, row.copied_passages) == ("", row.removed[0].words >= 50)
 
 
+def test_the_job_cuts_shared_lines_however_short(spark, tmp_path):
+    footers = [prose(100 + n_words, n_words) for n_words in range(1, 8)]
+    bodies = [f"{prose(n, 12)}\n" for n in range(70)]
+    rows = [(n, body + footers[n % 7]) for n, body in enumerate(bodies)]
+    documents(spark, [*rows, (70, footers[2])]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = dict(enumerate(bodies)) | dict(rows[:7]) | {70: ""}
+    assert texts_of(repeated_lines(spark, str(tmp_path))) == expected
+
+
 def test_the_job_reports_every_copied_passage(spark, sample_dir, sample_texts):
     seen, copying = set(), set()
     for doc_id, text in sorted(sample_texts.items()):
