@@ -51,14 +51,16 @@ def pack_documents(
     the document's ids before it, ``ids`` holds its own as little-endian 32-bit integers, and
     ``offset`` is its place in sequence ``sequence_id``.
 
-    Each task packs what it reads in pools of about ``pool_tokens``. Nothing is shuffled, and a pool
-    wastes about one sequence. ``tokenizer_file`` is needed only where the job is submitted, and is
-    by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. ``docs`` should be
-    a stored table, so that a retried task reads the same rows in the same order.
+    Each task packs its rows in pools of about ``pool_tokens``. Rows are dealt to the pools as if at
+    random, so that each has the corpus's mix of lengths however the rows are stored. A pool then
+    wastes about one sequence, or more if the corpus has too few short pieces to fill gaps with.
+
+    ``tokenizer_file`` is needed only where the job is submitted, and is by default
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. ``docs`` should be a stored
+    table, so that a retried task reads the same rows in the same order.
 
     A null or empty text is the end id alone. Every row is packed, also one that is repeated or has
-    a null id; pieces of equal length are placed in input order. Other columns are ignored, and no
-    documents give no pieces.
+    a null id. Other columns are ignored, and no documents give no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -81,8 +83,7 @@ def pack_documents(
         pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    # Tiny input partitions would each end in a half-empty sequence.
-    packed = texts.coalesce(_useful_tasks(texts)).mapInArrow(pack, PIECES)
+    packed = _dealt(texts).mapInArrow(pack, PIECES)
     first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
     return packed.withColumn("sequence_id", first_of_task + F.col("sequence_id"))
 
@@ -136,6 +137,16 @@ def _best_gap(counts: np.ndarray, length: int) -> int | None:
     return length + int(change.argmin())
 
 
+def _dealt(texts: DataFrame) -> DataFrame:
+    """The rows in a scrambled but repeatable order. They are shuffled only for several tasks."""
+    # Tiny input partitions would each end in a half-empty sequence.
+    tasks = min(_useful_tasks(texts), texts.rdd.getNumPartitions())
+    # A hash of the row's place, unlike one of its content, parts copies too.
+    drawn = texts.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    spread = drawn.repartition(tasks, "lot") if tasks > 1 else drawn.coalesce(1)
+    return spread.sortWithinPartitions("lot").drop("lot")
+
+
 def _useful_tasks(texts: DataFrame) -> int:
     """How many tasks the texts keep busy, by their number or by the size that the first suggest."""
     count = texts.count()
