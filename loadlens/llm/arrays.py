@@ -36,4 +36,5 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def constant_array(values: Iterable[object], element_type: str) -> Column:
     """A long literal array of numbers or words, made with one call to the JVM."""
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{element_type}>")
+    listed = " ".join(map(str, values))
+    return (F.split(F.lit(listed), " ") if listed else F.array()).cast(f"array<{element_type}>")
