@@ -4,7 +4,7 @@ A source that must give 2.4 times its size gives every document twice for certai
 the other 0.4. Documents are ranked by their random odds divided by their inclusion odds, and the
 best ranked are taken until the sample has its fixed size (Rosén, "On Sampling with Probability
 Proportional to Size", 1997). The room that a long document leaves at the end of the sample is
-filled with the next ones that fit.
+filled with the next ones that fit, until none does.
 
 Only ids and sizes are sorted, in range slices, to find each source's cut-off. Every document then
 works out its own number of copies where it lies, so texts are not shuffled.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ RESULT_COLUMNS = ("size", "source_size", "target", "copies")
 _TIERS_PER_DOUBLING = 8
 _EXTREME_PRIORITY = 2.0**20
 _DRAWS = 1 << 52
-# How many documents from a source's cut-off on may fill the room that is left in its sample.
-_RESERVE = 1024
+# How many ranks one pass tries in turn after a rank that did not fit. It changes no result.
+_TRIED_PER_PASS = 1024
 
 
 def mix_sources(
@@ -46,7 +47,9 @@ def mix_sources(
 
     The sources share ``scale`` times the total size by ``weights`` (``source``, ``weight``). No
     target exceeds ``max_copies`` times its source's size; the excess goes to the others by weight.
-    Each source comes within half a document of its target, and usually within its shortest ones.
+    Each source comes within half a document of its target, and if it stays below, no document that
+    was left out would still fit.
+
     ``size`` is by default the number of words. Within a source, the chance to be sampled is
     proportional to ``priority``, by default equal. The result depends on the rows and the ``seed``,
     not on their order or partitioning.
@@ -74,11 +77,14 @@ def mix_sources(
         planned = lookup_join(rows, plan, ["stratum", "tier"], "doc_id", "left")
         return planned.withColumn("rank", _pareto_rank(seed))
 
-    plan = chances.join(_sample_ends(_reserves(ranked(sizes, chances))), "stratum", "left")
+    cut_offs, fillers = _samples(ranked(sizes, chances))
+    planned = ranked(described, chances.join(cut_offs, "stratum", "left"))
+    marks = fillers.withColumn("fills", F.lit(True))
     ahead = F.col("rank") < F.coalesce("cut_off", F.lit(math.inf))
-    sampled = F.coalesce(ahead | F.array_contains("late_ranks", F.col("rank")), F.lit(False))
+    sampled = F.coalesce(ahead | F.col("fills"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + sampled.cast("int")).otherwise(0)
-    return ranked(described, plan).withColumn("copies", copies).select("row.*", *RESULT_COLUMNS)
+    marked = lookup_join(planned, marks, ["stratum", "rank"], "doc_id", "left")
+    return marked.withColumn("copies", copies).select("row.*", *RESULT_COLUMNS)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -154,41 +160,63 @@ def _pareto_rank(seed: int) -> Column:
     return F.try_divide(draw * (1 - chance), (1 - draw) * chance)
 
 
-def _reserves(ranked: DataFrame) -> DataFrame:
-    """Per source, the ``reserve`` from the first rank that overfills its sample, and the ``room``.
+def _samples(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each source's ``cut_off``, the first rank that overfills its sample, and its later ranks.
 
-    The reserve is a sorted array of each ``rank`` and the size that it would add, its ``step``.
+    Those are all the ranks that fit in turn, or else the cut-off itself if that comes as near.
     """
     steps = (
         ranked.where(F.col("rank").isNotNull() & (F.col("size") > 0))
-        .groupBy("stratum", "sample_size", "rank")
+        .groupBy("stratum", F.col("sample_size").alias("room"), "rank")
         .agg(F.sum("size").alias("step"))
     )
-    slices = Slices.by_range(steps, ["stratum"], ["rank"])
-    totals = slices.running(total=(F.sum, F.col("step")), place=(F.sum, F.lit(1))).rows
-    beyond = totals.where(F.col("total") > F.col("sample_size"))
-    ends = beyond.groupBy("stratum").agg((F.min("place") + _RESERVE).alias("end"))
-    nearest = lookup_join(beyond, ends, ["stratum"], "rank").where(F.col("place") < F.col("end"))
-    return nearest.groupBy("stratum").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "step"))).alias("reserve"),
-        F.max(F.col("sample_size") - (F.col("total") - F.col("step"))).alias("room"),
+    totals, ends = _fill(steps)
+    cuts, taken = ends, []
+    while True:
+        taken.append(ends.select("stratum", F.inline("filled.taken")))
+        rooms = ends.select("stratum", "filled.room", "last_tried").where(F.col("room") >= 1)
+        waiting = lookup_join(totals.select("stratum", "rank", "step"), rooms, ["stratum"], "rank")
+        waiting = waiting.where("rank > last_tried AND step <= room").drop("last_tried")
+        if waiting.isEmpty():
+            break
+        totals, ends = _fill(waiting)
+        taken.append(totals.where("total <= room").select("stratum", "rank", "step"))
+
+    fillers = reduce(DataFrame.union, taken)
+    gains = fillers.groupBy("stratum").agg(F.sum("step").alias("gain"))
+    excess, lack = F.col("first.step") - F.col("room"), F.col("room") - F.coalesce("gain", F.lit(0))
+    overfilled = cuts.join(gains, "stratum", "left").where(excess <= lack)
+    later = fillers.join(overfilled, "stratum", "left_anti").select("stratum", "rank")
+    return (
+        cuts.select("stratum", F.col("first.rank").alias("cut_off")),
+        later.union(overfilled.select("stratum", "first.rank")),
     )
 
 
-def _sample_ends(reserves: DataFrame) -> DataFrame:
-    """A source's sample is the ranks below its ``cut_off``, and its ``late_ranks``.
+def _fill(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One pass of putting each ``rank``, of size ``step``, into its source's ``room``.
 
-    Those are the ranks of the reserve that fit in turn, or else its first if that comes as near.
+    Returns the ranks with their running ``total``, and a row for each source that they overfill. It
+    has the ``first`` rank that does, the ``room`` left before it, and how trying the ranks up to
+    ``last_tried`` in turn has ``filled`` that room.
     """
 
     def admit(sample: Column, entry: Column) -> Column:
-        room, ranks = sample["room"] - entry["step"], F.array_append(sample["ranks"], entry["rank"])
-        larger = F.struct(room.alias("room"), ranks.alias("ranks"))
+        room, taken = sample["room"] - entry["step"], F.array_append(sample["taken"], entry)
+        larger = F.struct(room.alias("room"), taken.alias("taken"))
         return F.when(room >= 0, larger).otherwise(sample)
 
-    nothing = F.struct("room", F.array().cast("array<double>").alias("ranks"))
-    first = F.col("reserve")[0]
-    first_is_nearer = first["step"] - F.col("room") <= F.col("filled.room")
-    late = F.when(first_is_nearer, F.array(first["rank"])).otherwise(F.col("filled.ranks"))
-    filled = reserves.withColumn("filled", F.aggregate("reserve", nothing, admit))
-    return filled.select("stratum", first["rank"].alias("cut_off"), late.alias("late_ranks"))
+    slices = Slices.by_range(steps, ["stratum"], ["rank"])
+    totals = slices.running(total=(F.sum, F.col("step")), place=(F.sum, F.lit(1))).rows
+    beyond = totals.where(F.col("total") > F.col("room"))
+    ends = beyond.groupBy("stratum").agg((F.min("place") + _TRIED_PER_PASS).alias("end"))
+    nearest = lookup_join(beyond, ends, ["stratum"], "rank").where(F.col("place") < F.col("end"))
+    sources = nearest.groupBy("stratum").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "step"))).alias("tried"),
+        F.max(F.col("room") - (F.col("total") - F.col("step"))).alias("room"),
+        F.max("rank").alias("last_tried"),
+    )
+    no_ranks = F.array().cast("array<struct<rank double, step long>>")
+    nothing = F.struct("room", no_ranks.alias("taken"))
+    outcome = {"first": F.col("tried")[0], "filled": F.aggregate("tried", nothing, admit)}
+    return totals, checkpoint(sources.withColumns(outcome).drop("tried"))
