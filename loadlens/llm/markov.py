@@ -20,6 +20,7 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _STATES = len(ALPHABET) + 1
 # The share of each state's probability that is spread evenly, so one odd pair cannot decide.
 _SMOOTHING = 0.03
+_STRETCH = 1024
 
 
 @dataclass(frozen=True)
@@ -31,14 +32,17 @@ class RandomnessModel:
     def score(self, token: Column) -> Column:
         """A token's log-likelihood ratio per character: above 0 if it looks random.
 
-        Every character counts. The chains restart every 1024, so a huge token needs little memory.
+        The token is taken in stretches that overlap by a character, so every step of its one chain
+        counts and a huge token needs little memory. A null or empty token has no score.
         """
         table = constant_array(self.log_ratios, "double")
 
         def add_stretch(total: Column, stretch: Column) -> Column:
-            return F.aggregate(_steps(stretch), total, lambda so_far, step: so_far + table[step])
+            steps = F.slice(_steps(stretch), 2, _STRETCH)
+            return F.aggregate(steps, total, lambda so_far, step: so_far + table[step])
 
-        stretches = F.regexp_extract_all(token, F.lit("(?s).{1,1024}"), 0)
+        overlapping = f"(?s)(?=(.{{1,{_STRETCH + 1}}})).{{1,{_STRETCH}}}"
+        stretches = F.regexp_extract_all(F.concat(F.lit(" "), token), F.lit(overlapping), 1)
         return F.try_divide(F.aggregate(stretches, F.lit(0.0), add_stretch), F.length(token))
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadlens.llm.jobs import secret_findings
-from loadlens.llm.markov import fit_randomness_model
+from loadlens.llm.markov import ALPHABET, fit_randomness_model
 from loadlens.llm.secret_scan import redact, secret_spans
 from loadlens.llm.token_samples import labelled_tokens
 from tests.llm.corpus import ODD_ROWS, documents, plan_of
@@ -95,6 +97,26 @@ def test_a_text_full_of_secrets_is_scanned_to_its_end(spark, model):
     assert row.safe == "é [SECRET] " * 30_000
 
 
+def test_the_score_is_the_log_likelihood_ratio_of_two_counted_chains(spark):
+    chance = random.Random(1)
+    samples = [("".join(chance.choices("abc", k=9)), False) for _ in range(99)]
+    samples += [("".join(chance.choices(ALPHABET, k=30)), True) for _ in range(99)]
+    counts = Counter((kind, *step) for token, kind in samples for step in pairwise(f" {token}"))
+
+    def likelihood(kind: bool, before: str, character: str) -> float:
+        row = {after: counts[kind, before, after] + 0.5 for after in f" {ALPHABET}"}
+        return 0.97 * row[character] / sum(row.values()) + 0.03 / len(row)
+
+    def ratio(step: tuple[str, str]) -> float:
+        return round(math.log(likelihood(True, *step) / likelihood(False, *step)), 3)
+
+    tokens = ["".join(chance.choices("abcX7", k=size)) for size in (1, 20, 1023, 1024, 1025, 3000)]
+    expected = [sum(map(ratio, pairwise(f" {token}"))) / len(token) for token in tokens]
+    fitted = fit_randomness_model(spark.createDataFrame(samples, "token string, is_random boolean"))
+    scores = spark.range(1).select(F.transform(F.lit(tokens), lambda token: fitted.score(token)))
+    assert scores.first()[0] == pytest.approx(expected, abs=1e-9)
+
+
 def test_one_huge_token_is_scored_whole(spark, model):
     noise = "".join(random.Random(2).choices(string.ascii_letters, k=400_000))
     tokens = ["test" * 1000 + noise, noise[:4000] + "test" * 100_000]
