@@ -54,8 +54,8 @@ class TermMatches:
         return *np.divmod(distinct, max(n_terms, 1)), counts
 
 
-def telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
-    """Up to ``limit`` terms that mark class 1 in ``sample`` (``text``, ``label`` from 0 to 1).
+def telling_terms(sample: DataFrame) -> dict[str, float]:
+    """The terms that mark class 1 in a bounded ``sample`` (``text``, ``label`` from 0 to 1).
 
     A text *uses* a term once for each distinct word that matches it. Each term comes with its
     precision, the mean label of its uses, which lies at least half-way from the mean label of all
@@ -78,14 +78,9 @@ def telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
     divergence = precision * F.log(precision / base) + F.coalesce(
         (1 - precision) * F.log((1 - precision) / (1 - base)), F.lit(0.0)
     )
-    best = (
-        totals.where(precision >= (1 + base) / 2)
-        .withColumn("evidence", F.col("uses") * divergence)
-        .where(F.col("evidence") >= math.log(_CANDIDATES_PER_TEXT * texts))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
-    )
-    return {row.term: row.precision for row in best.collect()}
+    beyond_chance = F.col("uses") * divergence >= math.log(_CANDIDATES_PER_TEXT * texts)
+    telling = totals.where((precision >= (1 + base) / 2) & beyond_chance)
+    return dict(sorted(telling.select("term", "precision").collect()))
 
 
 def _words(lowered: pa.Array) -> Tokens:

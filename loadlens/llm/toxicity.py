@@ -23,7 +23,7 @@ from loadlens.llm.label_models import CorrelatedVoters, count_patterns
 from loadlens.llm.samples import labelled_sample, sample_texts
 from loadlens.llm.terms import TermMatches, telling_terms
 from loadlens.llm.texts import map_texts
-from loadlens.llm.toxicity_voters import STANDARD_VOTERS, Voter, mined_voters
+from loadlens.llm.toxicity_voters import HINT, STANDARD_VOTERS, Voter, mined_voters
 from loadlens.storage import checkpoint
 
 _USUAL_WORDS = 250
@@ -66,7 +66,8 @@ class Panel:
 
     def expected_weights(self) -> np.ndarray:
         """What the weights are without examples: texts are clean unless voters object."""
-        return np.array([-4, 0] + [0.7, 0.7] * len(self.voters) + [0] * len(self.terms))
+        votes, hits = [voter.evidence for voter in self.voters], [HINT] * len(self.voters)
+        return np.array([-4, 0, *votes, *hits] + [0] * len(self.terms))
 
     def _poll(self, matches: TermMatches) -> tuple[np.ndarray, np.ndarray]:
         hits = [voter.hits(matches) for voter in self.voters]
@@ -101,21 +102,20 @@ def fit_toxicity_classifier(
     voters: Sequence[Voter] = STANDARD_VOTERS,
     max_labelled: int = 12_000,
     max_weakly_labelled: int = 12_000,
-    max_terms: int = 2000,
 ) -> ToxicityClassifier:
     """Fit the label model to all ``docs``, and the classifier to a bounded sample of them.
 
     At most ``max_labelled`` of ``labels`` (``doc_id``, and ``label``: 1 for toxic, 0 for not) give
-    up to ``max_terms`` terms for further voters, and anchor the label model: together they weigh as
-    much as the whole corpus, whatever its size. The classifier learns from them and from the
-    posterior labels of at most ``max_weakly_labelled`` other documents.
+    the terms for further voters, and anchor the label model: together they weigh as much as the
+    whole corpus, whatever its size. The classifier learns from them and from the posterior labels
+    of at most ``max_weakly_labelled`` other documents.
 
     Null ids and labels are passed over, and copies count once in the samples. With no labels, the
     ``voters`` alone teach the classifier, and with no documents it follows them evenly. Other
     columns are ignored.
     """
     labelled = labelled_sample(docs, labels, max_labelled)
-    panel = Panel([*voters, *mined_voters(telling_terms(labelled, max_terms), voters)])
+    panel = Panel([*voters, *mined_voters(telling_terms(labelled), voters)])
     label_model = _fit_label_model(panel, docs, labelled)
 
     def posterior(texts: pa.Array) -> pa.Array:
@@ -125,7 +125,7 @@ def fit_toxicity_classifier(
     unlabelled = sample_texts(docs, others.select("doc_id"), max_weakly_labelled)
     weakly_labelled = unlabelled.withColumn("label", map_texts("text", posterior, "double"))
     examples = labelled.unionByName(checkpoint(weakly_labelled))
-    wider = Panel(panel.voters, telling_terms(examples, max_terms))
+    wider = Panel(panel.voters, telling_terms(examples))
     return ToxicityClassifier(wider, label_model, _fit_weights(wider, examples))
 
 

@@ -16,6 +16,8 @@ CONTEMPT = "clown clowns disgust* filth* garbage pathetic scum* trash useless ve
 PROFANITY = "arse asshole* bastard* bitch* bullshit crap damn dickhead fuck* piss shit* wanker*"
 
 SURE_PRECISION = 0.9
+# The log odds that a vote adds until examples say otherwise: one sign among several, or enough.
+HINT, PROOF = 0.7, 7.0
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,7 @@ class Voter:
 
     A hit is a word that matches one of ``terms``, or a match of the RE2 ``pattern`` in the
     lower-cased text. It takes ``min_hits`` of them, and ``min_share`` of the number of words.
+    ``evidence`` is what its vote weighs if the corpus has too few such votes to learn that from.
     """
 
     name: str
@@ -31,6 +34,7 @@ class Voter:
     pattern: str | None = None
     min_hits: int = 1
     min_share: float = 0.0
+    evidence: float = HINT
 
     def hits(self, matches: TermMatches) -> np.ndarray:
         """The number of hits in each text."""
@@ -52,7 +56,11 @@ STANDARD_VOTERS = (
         pattern=r"\byou(?:'re| are)? (?:(?:an?|so|such|just) )*(?:dumb|fool|idiot|stupid|ugly)",
     ),
     Voter("hostile_order", pattern=r"\b(?:drop dead|get lost|go to hell|kill yourself|shut up)\b"),
-    Voter("threat", pattern=r"\b(?:i|we)(?:'ll| will) (?:beat|destroy|hurt|kill) you\b"),
+    Voter(
+        "threat",
+        pattern=r"\b(?:i|we)(?:'ll| will) (?:beat|destroy|hurt|kill) you\b",
+        evidence=PROOF,
+    ),
     Voter("masked_word", pattern=r"\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|id[1!][o0]t)"),
 )
 

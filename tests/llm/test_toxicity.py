@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 import pytest
@@ -50,6 +53,46 @@ def test_each_standard_voter_has_its_own_kind_of_text():
     assert {len(stem) - 1 for stem in stems} <= set(STEM_LENGTHS)
 
 
+def test_votes_posteriors_and_scores_equal_plain_loops(spark, classifier):
+    panel, model = classifier.panel, classifier.label_model
+    texts = ["", "I will hurt you, so shut up", prose(1, 40), f"{prose(2, 300)} idiots"]
+    texts += [abusive(seed, ENGLISH + INVENTED) for seed in range(8)]
+
+    def count(terms: list[str], words: list[str]) -> int:
+        return sum(any(fnmatchcase(word, term) for term in terms) for word in words)
+
+    def likelihood(label: int, votes: list[int]) -> float:
+        chances = (model.firing[label, n, votes[parent]] for n, parent in enumerate(model.parents))
+        return math.prod(chance if vote else 1 - chance for vote, chance in zip(votes, chances))
+
+    all_votes, posteriors, scores = [], [], []
+    for text in map(str.lower, texts):
+        words = re.findall(r"[^\W_]+", text)
+        hits = [
+            len(re.findall(voter.pattern, text)) if voter.pattern else count(voter.terms, words)
+            for voter in panel.voters
+        ]
+        needed = (max(voter.min_hits, voter.min_share * len(words)) for voter in panel.voters)
+        votes = [int(found >= least) for found, least in zip(hits, needed)]
+        toxic, clean = model.prior * likelihood(1, votes), (1 - model.prior) * likelihood(0, votes)
+        counts = [*hits, *(count([term], words) for term in panel.terms)]
+        features = [1, math.log1p(len(words) / 250), *votes, *map(math.log1p, counts)]
+        all_votes.append(votes)
+        posteriors.append(toxic / (toxic + clean))
+        scores.append(1 / (1 + math.exp(-sum(classifier.weights * features))))
+
+    found = panel.votes(pa.array(texts))
+    assert found.tolist() == all_votes
+    assert model.posterior(found) == pytest.approx(posteriors)
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", classifier.score())
+    assert [score for _, score in sorted(scored.collect())] == pytest.approx(scores)
+
+
+def test_a_threat_is_toxic_although_the_corpus_has_none(spark, classifier):
+    docs = documents(spark, [(1, "I will kill you."), (2, "I will call you.")])
+    assert flagged(docs, classifier) == {1}
+
+
 def test_a_few_labels_teach_an_unknown_language(spark, classifier):
     assert flagged(documents(spark, corpus(INVENTED)), classifier) == set(range(0, 400, 8))
 
