@@ -7,22 +7,24 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# For each label, the short names and the standard sentences of that licence's public notice. Under
-# the default threshold, a template of fewer than ten distinct words must be found in full.
+# For each label, the full name, the SPDX tag and the standard sentences of that licence's public
+# notice. Under the default threshold, a template of ten words or fewer must be found in full.
 TEMPLATES = {
-    "agpl": ["GNU Affero General Public License"],
+    "agpl": ["GNU Affero General Public License", "SPDX-License-Identifier: AGPL"],
     "apache": [
         "Apache License, Version 2.0",
-        "Licensed under the Apache License",
         "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the Apache License",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
+        " except in compliance with the License",
     ],
     "bsd": [
         "under the BSD License",
-        "SPDX-License-Identifier: BSD Clause",
+        "SPDX-License-Identifier: BSD",
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
     ],
-    "cc-by": ["Creative Commons Attribution License"],
+    "cc-by": ["Creative Commons Attribution License", "Creative Commons Attribution 4.0"],
     "cc-by-nc": ["CC BY-NC", "Creative Commons Attribution-NonCommercial"],
     "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
     "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
@@ -34,6 +36,7 @@ TEMPLATES = {
         " of the GNU General Public License as published by the Free Software Foundation",
     ],
     "isc": [
+        "SPDX-License-Identifier: ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
     ],
@@ -42,12 +45,14 @@ TEMPLATES = {
         "under the MIT License",
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without restriction",
+        ' software and associated documentation files (the "Software"), to deal in the Software'
+        " without restriction",
     ],
     "mpl": [
         "Mozilla Public License",
+        "SPDX-License-Identifier: MPL",
         "If a copy of the MPL was not distributed with this file, You can obtain one",
     ],
-    "reserved": ["Copyright. All rights reserved."],
+    "reserved": ["All rights reserved"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }

@@ -6,6 +6,7 @@ import re
 import string
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from loadlens.llm.texts import whole_text
 # Digits, a-z and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_JOINER = "_"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -30,21 +33,25 @@ def scan_licenses(
     """Each row's ``doc_id`` and ``n_words``, and what it says about licences.
 
     - ``places``: every ``word`` (from 0) at which one of ``phrases`` starts, with its ``label``.
-    - ``matches``: every block of words that holds ``threshold`` of a template's distinct words, in
-      any order: the block's first ``word``, the ``label`` and that share, the ``containment``.
+    - ``matches``: every block of words that holds ``threshold`` of a template's distinct tokens:
+      the block's first ``word``, the ``label`` and that share, the ``containment``.
     - ``labels``: those of both, distinct and sorted.
     - ``score``: 1 with a phrase, else the best containment, else 0.
 
-    Blocks are twice as long as the longest template and overlap by half, so a notice lies wholly in
-    one, however its lines are wrapped. Only A-Z are lower-cased. Texts are read once; what is kept
-    of a block is its words that some template has.
+    A token is a pair of consecutive words, so a template needs two words at least, and its words
+    scattered over a block are no match. Blocks are twice as long as the longest template and
+    overlap by half, so a notice lies wholly in one, however its lines are wrapped. Only A-Z are
+    lower-cased. Texts are read once, and whole; what is kept of a block is its tokens that some
+    template has.
 
     A null or empty text has no words, empty arrays and score 0. Every row gets its own result, also
     one that is repeated or has a null id. Other columns are ignored; no documents give no rows.
     """
     labels = [label for label, wordings in templates.items() for _ in wordings]
-    wordings = [_words_of(wording) for texts in templates.values() for wording in texts]
-    stride = max([1, *map(len, wordings)])
+    wordings = [_pairs_of(wording) for texts in templates.values() for wording in texts]
+    if not all(wordings):
+        raise ValueError("every template must have at least two words")
+    stride = 1 + max(map(len, wordings), default=0)
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     described = let(
         F.regexp_extract_all(lowered, F.lit(WORD), 0),
@@ -83,6 +90,10 @@ def _words_of(wording: str) -> list[str]:
     return re.findall(WORD, wording.encode().lower().decode())
 
 
+def _pairs_of(wording: str) -> list[str]:
+    return [_JOINER.join(pair) for pair in pairwise(_words_of(wording))]
+
+
 def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     spelt = [(_words_of(phrase), label) for phrase, label in phrases.items()]
     openers = [parts[0] for parts, _ in spelt]
@@ -100,9 +111,17 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
 
 
 def _blocks(words: Column, vocabulary: Collection[str], stride: int) -> Column:
-    def known_words(start: Column) -> Column:
-        block = F.slice(words, start + 1, 2 * stride)
-        return F.array_distinct(F.filter(block, lambda word: word.isin(sorted(vocabulary))))
+    openers = sorted({pair.partition(_JOINER)[0] for pair in vocabulary})
+
+    def pair_at(word: Column, at: Column) -> Column:
+        return F.when(word.isin(openers), F.concat(word, F.lit(_JOINER), F.get(words, at + 1)))
+
+    def in_blocks(pairs: Column) -> Column:
+        def known_pairs(start: Column) -> Column:
+            block = F.slice(pairs, start + 1, 2 * stride - 1)
+            return F.array_distinct(F.filter(block, lambda pair: pair.isin(sorted(vocabulary))))
+
+        last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), known_pairs)
 
-    last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), known_words)
+    return let(F.transform(words, pair_at), in_blocks)
