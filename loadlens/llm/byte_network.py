@@ -8,6 +8,9 @@ most filters stay silent, such as one word over and over, is evidence too.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -18,14 +21,17 @@ FILTER_BYTES = 6
 EMBEDDING = 8
 FILTERS = 32
 HIDDEN = 32
+EXAMPLES_PER_STEP = 96
 
 # Chunks overlap by enough for every run of FILTER_BYTES to lie wholly in one of them.
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 # UTF-8 never uses this byte.
 _PADDING = b"\xff"
 _CHUNKS_IN_CACHE = 16
-_BATCH_TEXTS_PER_CLASS = 48
-_BATCH_CHUNKS_PER_TEXT = 2
+_CHUNKS_PER_EXAMPLE = 2
+
+# Some chunks of one text end to end, that text's class, and how much the example counts.
+Example = tuple[bytes, float, float]
 
 
 def chunks_of(text: bytes) -> np.ndarray:
@@ -61,26 +67,30 @@ def initial_weights(random: np.random.Generator) -> Weights:
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> Weights:
-    """Fit the network to ``chunks`` (text, chunk, byte) and labels of both classes.
+def examples_of(text: bytes, at_least: int, random: np.random.Generator) -> np.ndarray:
+    """Random groups of a text's chunks, one per row, that between them hold every chunk."""
+    cover = chunks_of(text)
+    count = max(at_least, -(-len(cover) // _CHUNKS_PER_EXAMPLE))
+    again = random.integers(len(cover), size=count * _CHUNKS_PER_EXAMPLE - len(cover))
+    return cover[np.append(random.permutation(len(cover)), again)].reshape(count, -1)
+
 
-    Batches hold both classes equally, and the output bias is then moved to their true odds.
-    """
-    random = np.random.default_rng(seed)
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+def train(examples: Iterator[Example], count: int, seed: int) -> Weights:
+    """Fit the network in one pass over ``count`` shuffled examples, holding one batch at a time."""
 
     def batch_gradients(weights: Weights) -> Weights:
-        texts = np.concatenate([random.choice(rows, _BATCH_TEXTS_PER_CLASS) for rows in classes])
-        picks = random.integers(chunks.shape[1], size=(len(texts), _BATCH_CHUNKS_PER_TEXT))
-        return gradients(weights, chunks[texts[:, None], picks], labels[texts])
+        chunks, labels, emphasis = zip(*islice(examples, EXAMPLES_PER_STEP))
+        shaped = np.frombuffer(b"".join(chunks), np.uint8).reshape(len(chunks), -1, CHUNK_BYTES)
+        return gradients(weights, shaped, np.array(labels), np.array(emphasis))
 
-    weights = adam(initial_weights(random), batch_gradients, steps, rate=0.02)
-    weights["output_bias"] += np.log(len(classes[1]) / len(classes[0]))
-    return weights
+    start = initial_weights(np.random.default_rng(seed))
+    return adam(start, batch_gradients, -(-count // EXAMPLES_PER_STEP), rate=0.02)
 
 
-def gradients(weights: Weights, chunks: np.ndarray, labels: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy of texts given as (text, chunk, byte)."""
+def gradients(
+    weights: Weights, chunks: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0
+) -> Weights:
+    """The gradient of the weighted mean cross-entropy of texts given as (text, chunk, byte)."""
     n_texts, per_text, _ = chunks.shape
     chunks = chunks.reshape(-1, CHUNK_BYTES)
     each_chunk = np.arange(len(chunks))[:, None]
@@ -89,7 +99,7 @@ def gradients(weights: Weights, chunks: np.ndarray, labels: np.ndarray) -> Weigh
     strongest, pooled = responses.argmax(axis=0), responses.max(axis=0)
     hidden, logits = _head(weights, pooled)
 
-    error = sigmoid(logits.reshape(n_texts, per_text).mean(axis=1)) - labels
+    error = emphasis * (sigmoid(logits.reshape(n_texts, per_text).mean(axis=1)) - labels)
     d_logits = np.repeat(error, per_text).astype(pooled.dtype) / len(chunks)
     d_hidden = np.outer(d_logits, weights["output"]) * (hidden > 0)
     d_pooled = d_hidden @ weights["hidden"].T

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.byte_network import CHUNK_BYTES, chunks_of, probabilities, train
+from loadlens.llm.byte_network import EXAMPLES_PER_STEP, examples_of, probabilities, train
 from loadlens.llm.descent import Weights
 from loadlens.llm.samples import labelled_sample
 from loadlens.llm.texts import as_bytes, map_texts
+from loadlens.storage import checkpoint
+
+_EXAMPLES_PER_PARTITION = 16_384
 
 
 @dataclass(frozen=True)
@@ -37,33 +43,47 @@ class QualityClassifier:
 
 
 def fit_quality_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 6000,
-    chunks_per_example: int = 12,
-    steps: int = 600,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 6000, steps: int = 600, seed: int = 0
 ) -> QualityClassifier:
     """Fit the network to ``labels`` (``doc_id``, and ``label``: 1 for good, 0 for bad).
 
-    It learns from at most ``max_examples`` labelled documents, and of each from
-    ``chunks_per_example`` chunks spread evenly over its whole length. Nothing else leaves the
-    executors, and the same input gives the same model.
+    It learns from at most ``max_examples`` labelled documents, and from every chunk of each, in at
+    least ``steps`` steps. Spark cuts and shuffles the chunks, and the fit holds a few megabytes of
+    them at a time. Both classes weigh the same, as do the texts of a class whatever their length;
+    the output is then moved to the classes' true odds. The same input gives the same model.
 
     Null ids and labels are passed over, and copies count once. Without a bad example, as with
     empty tables, every text scores 1; with only bad ones, 0. Other columns are ignored.
     """
-
-    def spread_chunks(texts: pa.Array) -> pa.Array:
-        places = (np.arange(chunks_per_example) + 0.5) / chunks_per_example
-        covers = map(chunks_of, as_bytes(texts))
-        return pa.array([cover[(places * len(cover)).astype(int)].tobytes() for cover in covers])
-
     sample = labelled_sample(docs, labels, max_examples)
-    examples = sorted(sample.select(map_texts("text", spread_chunks, "binary"), "label").collect())
-    classes = np.array([label for _, label in examples])
-    if classes.all() or not classes.any():
-        return QualityClassifier(None, constant=float(classes.all()))
-    chunks = np.frombuffer(b"".join(chunks for chunks, _ in examples), np.uint8)
-    shaped = chunks.reshape(len(examples), chunks_per_example, CHUNK_BYTES)
-    return QualityClassifier(train(shaped, classes, steps, seed))
+    texts = dict(sample.groupBy("label").count().collect())
+    if len(texts) < 2:
+        return QualityClassifier(None, constant=float(0 not in texts))
+    visits = {label: math.ceil(steps * EXAMPLES_PER_STEP / 2 / n) for label, n in texts.items()}
+    examples = checkpoint(training_examples(sample, visits, seed))
+    count = examples.count()
+    shuffled = examples.repartitionByRange(1 + count // _EXAMPLES_PER_PARTITION, "lot")
+    weights = train(shuffled.sortWithinPartitions("lot").drop("lot").toLocalIterator(), count, seed)
+    weights["output_bias"] += np.log(texts[1] / texts[0])
+    return QualityClassifier(weights)
+
+
+def training_examples(sample: DataFrame, visits: Mapping[float, int], seed: int) -> DataFrame:
+    """Each ``text`` as groups of ``chunks``, with its ``label``, an ``emphasis`` and a ``lot``.
+
+    A text gives the ``visits`` of its label, or as many more as it takes to use all its chunks,
+    which then count for less each.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, label in zip(as_bytes(batch["text"]), batch["label"].to_pylist()):
+                random = np.random.default_rng([seed, xxhash.xxh64_intdigest(text)])
+                groups = examples_of(text, visits[label], random)
+                emphasis, lots = visits[label] / len(groups), random.random(len(groups))
+                rows += [(bytes(group), label, emphasis, lot) for group, lot in zip(groups, lots)]
+            yield pa.record_batch(dict(zip(["chunks", "label", "emphasis", "lot"], zip(*rows))))
+
+    schema = "chunks binary, label double, emphasis double, lot double"
+    return sample.select("text", "label").mapInArrow(cut, schema)

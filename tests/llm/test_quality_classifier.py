@@ -10,7 +10,7 @@ import pytest
 from loadlens.llm import byte_network
 from loadlens.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, chunks_of
 from loadlens.llm.jobs import quality_scores, training_labels
-from loadlens.llm.quality_classifier import fit_quality_classifier
+from loadlens.llm.quality_classifier import fit_quality_classifier, training_examples
 from loadlens.llm.samples import labelled_sample
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
 
@@ -27,6 +27,41 @@ def classifier(spark):
     return fit_quality_classifier(documents(spark, rows), known, steps=60)
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops(spark, classifier):
+    weights = {name: value.astype(float) for name, value in classifier.weights.items()}
+    # A weaker last layer keeps the scores away from 0 and 1, where any two would agree.
+    weights["output"] /= 20
+
+    def log_odds(chunk: bytes) -> float:
+        runs = (chunk[at : at + FILTER_BYTES] for at in range(CHUNK_BYTES - FILTER_BYTES + 1))
+        responses = [weights["embedding"][list(run)].ravel() @ weights["filters"] for run in runs]
+        pooled = np.max(responses, axis=0) + weights["filter_bias"]
+        hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
+        return hidden @ weights["output"] + weights["output_bias"][0]
+
+    def score(text: bytes) -> float:
+        padded = text.ljust(CHUNK_BYTES, b"\xff")
+        last = len(padded) - CHUNK_BYTES
+        starts = [*range(0, last, CHUNK_BYTES - FILTER_BYTES + 1), last]
+        return 1 / (1 + np.exp(-np.mean([log_odds(padded[at:][:CHUNK_BYTES]) for at in starts])))
+
+    texts = ["", "é😀", prose(1, 30), junk(2, 90), prose(3, 700) + junk(4, 300)]
+    scoring = type(classifier)(weights).score()
+    rows = sorted(documents(spark, list(enumerate(texts))).select("doc_id", scoring).collect())
+    assert [found for _, found in rows] == pytest.approx([score(text.encode()) for text in texts])
+
+
+def test_every_chunk_is_learnt_from_and_every_text_counts_alike(spark):
+    texts = {0.0: prose(0, 20_000), 1.0: "short"}
+    sample = spark.createDataFrame(list(texts.items()), "label double, text string")
+    examples = training_examples(sample, {0: 5, 1: 5}, seed=0).collect()
+    for label, text in texts.items():
+        own = [row for row in examples if row.label == label]
+        learnt = {row.chunks[at:][:CHUNK_BYTES] for row in own for at in (0, CHUNK_BYTES)}
+        assert learnt == set(map(bytes, chunks_of(text.encode())))
+        assert sum(row.emphasis for row in own) == pytest.approx(5)
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     weights = {n: w.astype(float) for n, w in byte_network.initial_weights(chance).items()}
