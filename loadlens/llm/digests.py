@@ -95,7 +95,9 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """About the share of two digests' features that they have in common, from 0 to 1.
 
     It is symmetric, 1 for equal digests, and 0 between an empty digest and any other. A null digest
-    counts as empty.
+    counts as empty. Every filter of one is held against every filter of the other, in bounded
+    memory. So the time grows with the product of the texts' lengths, to about half a second for two
+    of 10 MB.
     """
 
     @F.arrow_udf("double")

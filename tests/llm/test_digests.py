@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import math
 from collections import Counter
 
@@ -66,6 +67,37 @@ def test_likeness_tracks_the_shared_part(spark, digester, n_words):
     assert swapped == pytest.approx(halved)
 
 
+def test_filters_and_likeness_equal_plain_loops(spark, digester):
+    def filters(text: str) -> list[set[int]]:
+        (features,) = digester.features([text.encode()])
+        groups = (features[first : first + 160] for first in range(0, len(features), 160))
+        return [{value >> 11 * n & 2047 for value in group for n in range(5)} for group in groups]
+
+    def written(chain: list[set[int]]) -> str:
+        packed = (sum(1 << 2047 - bit for bit in bits).to_bytes(256) for bits in chain)
+        return base64.b64encode(b"".join(packed)).decode()
+
+    def shared(one: set[int], other: set[int]) -> float:
+        most, chance = min(len(one), len(other)), len(one) * len(other) / 2048
+        noise = chance + 0.08 * (most - chance)
+        return most * max(len(one & other) - noise, 0) / (most - noise)
+
+    texts = [prose(1, 15_000), prose(2, 900) + prose(1, 6000)]
+    left, right = map(filters, texts)
+    digests = documents(spark, list(enumerate(texts))).select("doc_id", digester.digest())
+    assert sorted(digests.collect()) == [(0, written(left)), (1, written(right))]
+    sides = [(left, right), (right, left)]
+    best = sum(max(shared(bits, other) for other in far) for near, far in sides for bits in near)
+    expected = best / sum(map(len, left + right))
+    assert len(left) > 16 and compared(spark, digester, [texts]) == pytest.approx([expected])
+
+
+def test_texts_of_megabytes_are_compared_whole(spark, digester):
+    text, ending = prose(1, 400_000), prose(2, 400_000)
+    # Two thirds are shared, and a shifted filter finds half or more of its features in another.
+    assert 0.3 < compared(spark, digester, [(text + ending, ending)])[0] < 0.7
+
+
 def test_empty_and_tiny_texts(spark, digester):
     pairs = [(None, ""), ("", "a"), ("a", "a"), ("a", "b"), ("a", TEXTS[0])]
     assert compared(spark, digester, pairs) == pytest.approx([1, 0, 1, 0, 0], abs=0.02)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
+import pytest
+
 from loadlens.llm.jobs import quality_verdicts
-from loadlens.llm.quality_rules import judge_quality
+from loadlens.llm.quality_rules import RULES, judge_quality
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -63,6 +66,43 @@ def test_one_objection_is_outvoted_and_several_are_not(spark):
     assert {tuple(row.objections) for row in rows[150:165]} == {("line_endings",)}
 
 
+def test_the_posterior_equals_expectation_maximisation_in_plain_loops(spark, sample_dir):
+    rows = judge_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")).collect()
+
+    def vote(row, rule) -> int:
+        if not row[rule.whole]:
+            return 0
+        ratio = row[rule.part] / row[rule.whole]
+        good, tolerable = (low <= ratio <= high for low, high in (rule.good, rule.tolerable))
+        return good + tolerable - 1
+
+    ballots = [tuple(vote(row, rule) for rule in RULES) for row in rows]
+    counts = Counter(ballots)
+
+    def accuracies(mass: dict, right: int) -> list[float]:
+        return [
+            (4 + sum(weight for votes, weight in mass.items() if votes[n] == right))
+            / (5 + sum(weight for votes, weight in mass.items() if votes[n]))
+            for n in range(len(RULES))
+        ]
+
+    posterior = {votes: 0.5 ** votes.count(-1) for votes in counts}
+    for _ in range(200):
+        good = {votes: count * posterior[votes] for votes, count in counts.items()}
+        bad = {votes: count - good[votes] for votes, count in counts.items()}
+        prior = max(0.5, (sum(good.values()) + 1) / (len(rows) + 2))
+        factors = [
+            {1: max(on_good / (1 - on_bad), 1), 0: 1, -1: min((1 - on_good) / on_bad, 1)}
+            for on_good, on_bad in zip(accuracies(good, 1), accuracies(bad, -1))
+        ]
+        for votes in counts:
+            odds = prior / (1 - prior) * math.prod(of[cast] for of, cast in zip(factors, votes))
+            posterior[votes] = odds / (1 + odds)
+    for row, votes in zip(rows, ballots):
+        assert row.probability == pytest.approx(posterior[votes], abs=1e-4)
+        assert row.kept == (posterior[votes] >= 0.5 and not row.base_failed)
+
+
 def test_a_clean_corpus_is_kept_whole(spark):
     docs = documents(spark, [(seed, prose(seed, 50 + seed)) for seed in range(200)])
     assert all(row.kept for row in judge_quality(docs).collect())
