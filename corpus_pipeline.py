@@ -4,7 +4,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the
 last return the columns of ``docs``. What each does with null, empty and repeated rows is stated
-with it; an empty table passes through all of them.
+with it. All of them read texts of any length whole and let an empty table through. Further columns
+may have any name: the first four stages hand them on unchanged, and the last ignores them.
 """
 
 from __future__ import annotations
