@@ -1,15 +1,17 @@
 """Turn texts into the token ids of a byte-level BPE tokenizer, and ids back into texts.
 
 The ids are those that the ``tokenizers`` library gives for the same file. Each task splits a few
-megabytes of text into words, encodes the distinct ones together (see ``merges``), and strings their
-ids along the texts. Nothing is shuffled, and nothing is kept from one batch to the next.
+megabytes of text into words, encodes together the distinct ones that its worker does not remember
+(see ``merges`` and ``word_memo``), and strings their ids along the texts. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.merges import NO_TOKEN, Merges
 from loadlens.llm.texts import as_bytes, map_texts
+from loadlens.llm.word_memo import WordMemo, word_keys
 from loadlens.llm.word_split import word_starts
 from loadlens.operators.columns import compute_once
 
@@ -36,6 +39,10 @@ _OTHER_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suf
 _OTHER_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
+class UnsupportedTokenizer(ValueError):
+    """A tokenizer is not plain byte-level BPE."""
+
+
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``docs`` with the token ``ids`` of each whole ``text``; nothing is added, cut or padded.
 
@@ -78,18 +85,19 @@ def read_tokenizer(tokenizer_file: str | None = None) -> str:
 class BytePairCodec:
     """Encodes and decodes Arrow arrays by a tokenizer's JSON ``definition``.
 
-    Raises ``ValueError`` unless that is plain byte-level BPE. Truncation and padding are ignored.
+    That must be plain byte-level BPE. Its truncation and padding are ignored.
     """
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         if not _is_plain_byte_level(settings):
-            raise ValueError("only byte-level BPE without a normaliser is supported")
+            raise UnsupportedTokenizer("only byte-level BPE without a normaliser is supported")
+        self._identity = hashlib.sha256(definition.encode()).digest()
         model, added = settings["model"], settings["added_tokens"]
         self._special = {token["content"].encode(): token["id"] for token in added}
         ids = {_unspelt(token): number for token, number in model["vocab"].items()}
         if not all(bytes([byte]) in ids for byte in range(256)):
-            raise ValueError("the vocabulary must have a token for every byte")
+            raise UnsupportedTokenizer("the vocabulary must have a token for every byte")
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.merges = Merges(ids, [(_unspelt(left), _unspelt(right)) for left, right in pairs])
         by_id = {number: token for token, number in [*ids.items(), *self._special.items()]}
@@ -106,7 +114,7 @@ class BytePairCodec:
             is_start[start + 1 : stop] = False
         cuts = np.flatnonzero(is_start)
         words = _cut_up(data, cuts).dictionary_encode()
-        packed, word_bounds = _end_to_end(self._packed_ids(words.dictionary).take(words.indices))
+        packed, word_bounds = _end_to_end(self._packed_ids(words))
         id_bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // 4
         return pa.ListArray.from_arrays(id_bounds, packed.view(np.int32))
 
@@ -126,8 +134,19 @@ class BytePairCodec:
         spans = [found.span() for text in texts for found in pattern.finditer(data, *text)]
         return np.array(spans, np.int64).reshape(-1, 2)
 
-    def _packed_ids(self, words: pa.Array) -> pa.Array:
-        """Each distinct word's ids as bytes, which Arrow repeats much faster than lists."""
+    def _packed_ids(self, words: pa.DictionaryArray) -> pa.Array:
+        """Each word's ids as bytes, which Arrow repeats much faster than lists."""
+        memo, keys = _worker_memo(self._identity), word_keys(*_end_to_end(words.dictionary))
+        known, old_ids, old_bounds = memo.recall(keys)
+        new_ids, new_bounds = self._encode_words(words.dictionary.filter(~known))
+        memo.remember(keys[~known], new_ids, new_bounds)
+
+        bounds = np.append(old_bounds, old_bounds[-1] + new_bounds[1:])
+        places = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
+        return _cut_up(np.append(old_ids, new_ids), 4 * bounds).take(places).take(words.indices)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words end to end, and the bounds between them."""
         data, bounds = _end_to_end(words)
         tokens = self.merges.encode(data, bounds)
         is_special = pc.is_in(words, pa.array(self._special, pa.large_binary()))
@@ -135,7 +154,13 @@ class BytePairCodec:
             tokens[bounds[word] : bounds[word + 1]] = NO_TOKEN
             tokens[bounds[word]] = self._special[words[word].as_py()]
         starts = np.flatnonzero(tokens != NO_TOKEN)
-        return _cut_up(tokens[starts].astype(np.int32), 4 * np.searchsorted(starts, bounds))
+        return tokens[starts].astype(np.int32), np.searchsorted(starts, bounds)
+
+
+@lru_cache(maxsize=1)
+def _worker_memo(tokenizer: bytes) -> WordMemo:
+    """Python workers outlive their tasks, so each starts with the words of the tasks before it."""
+    return WordMemo()
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

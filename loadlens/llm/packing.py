@@ -7,27 +7,23 @@ N(g)² becomes smallest. That keeps gaps of many sizes on offer, so that later p
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.texts import as_bytes, slices, whole_text
+from loadlens.llm.bpe import BATCH_BYTES, read_tokenizer
+from loadlens.llm.texts import slices, whole_text
 from loadlens.llm.tokenising import ID_BYTES, TextEncoder, packed_ids
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = """doc_id long, piece int, start long, length long, ids binary,
     sequence_id long, offset long"""
 
-_MAX_TOKENIZER_BYTES = 64 << 20
 # Either of these is enough work for a task of its own.
 _DOCUMENTS_PER_TASK = 4096
 _BYTES_PER_TASK = 16 << 20
-_TOKENISED_BYTES = 4 << 20
 # What a piece counts for in a pool beside its ids, so that tiny pieces fill it too.
 _PIECE_OVERHEAD_TOKENS = 64
 _ROWS_PER_BATCH = 1024
@@ -64,15 +60,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    if not (tokenizer_file or "TOKENIZER_DIR" in os.environ):
-        raise ValueError("Name a tokenizer_file, or set TOKENIZER_DIR")
-    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    if path.stat().st_size > _MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{path} is too large to send to every executor")
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(read_tokenizer(tokenizer_file)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, TextEncoder(definition.value), capacity, end_id)
+        pieces = _pieces(batches, encoder.value, capacity, end_id)
         opened = 0
         for pool in _pools(pieces, pool_tokens):
             lengths = np.array([len(ids) // ID_BYTES for *_, ids in pool])
@@ -138,21 +129,14 @@ def _best_gap(counts: np.ndarray, length: int) -> int | None:
 
 
 def _dealt(texts: DataFrame) -> DataFrame:
-    """The rows in a scrambled but repeatable order. They are shuffled only for several tasks."""
-    # Tiny input partitions would each end in a half-empty sequence.
-    tasks = min(_useful_tasks(texts), texts.rdd.getNumPartitions())
+    """The rows in a scrambled but repeatable order, in as many tasks as they keep busy."""
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    # Tiny partitions would each end in a half-empty sequence.
+    useful = max(count // _DOCUMENTS_PER_TASK, (size or 0) // _BYTES_PER_TASK)
+    tasks = max(1, min(useful, texts.rdd.getNumPartitions()))
     # A hash of the row's place, unlike one of its content, parts copies too.
     drawn = texts.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
-    spread = drawn.repartition(tasks, "lot") if tasks > 1 else drawn.coalesce(1)
-    return spread.sortWithinPartitions("lot").drop("lot")
-
-
-def _useful_tasks(texts: DataFrame) -> int:
-    """How many tasks the texts keep busy, by their number or by the size that the first suggest."""
-    count = texts.count()
-    sizes = [size for (size,) in texts.select(F.octet_length("text")).take(_DOCUMENTS_PER_TASK)]
-    total_bytes = count * sum(sizes) // max(len(sizes), 1)
-    return max(1, count // _DOCUMENTS_PER_TASK, total_bytes // _BYTES_PER_TASK)
+    return drawn.repartition(tasks, "lot").sortWithinPartitions("lot").drop("lot")
 
 
 def _pieces(
@@ -160,8 +144,8 @@ def _pieces(
 ) -> Iterator[Piece]:
     end, full = packed_ids([end_id]), capacity * ID_BYTES
     for batch in batches:
-        parts = slices(batch["text"], _TOKENISED_BYTES)
-        encoded = (ids + end for part in parts for ids in encoder.encode(as_bytes(part)))
+        parts = slices(batch["text"], BATCH_BYTES)
+        encoded = (ids + end for part in parts for ids in encoder.encode(part))
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             for number, stop in enumerate(range(len(ids) % full or full, len(ids) + 1, full)):
                 start = max(0, stop - full)

@@ -1,44 +1,16 @@
-"""Token ids from a ``tokenizers`` file, encoding each distinct word only once.
-
-Byte-level BPE first splits a text into words and never merges across them. So a text may be cut
-wherever that split is sure to fall, and the ids of its parts joined. Most parts recur, which makes
-this several times faster than encoding whole texts, with exactly the same ids.
-"""
+"""Token ids from any ``tokenizers`` file, by the fastest way that gives exactly its ids."""
 
 from __future__ import annotations
 
-import codecs
-import re
-import string
 import struct
 from collections.abc import Sequence
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from loadlens.llm.texts import as_bytes
+from loadlens.llm.bpe import BytePairCodec, UnsupportedTokenizer
 
 ID_BYTES = 4
-_REMEMBERED_BYTES = 16 << 20
-
-# Byte-level vocabularies write visible Latin-1 bytes as themselves and the others from U+0100 on.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = "".join(
-    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
-    for byte in range(256)
-)
-# The bytes of a word that the split leaves whole: ASCII and Latin-1 letters, perhaps after a space.
-_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[^\x97\xb7])+$"
-
-_LETTERS = string.ascii_letters.encode()
-_STOPS = b".,;:!?*#$%&"
-_VISIBLE_ASCII = bytes(range(0x21, 0x7F))
-# The first bytes of characters that cannot be white space.
-_SOLID = _VISIBLE_ASCII + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
@@ -47,87 +19,23 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer that a JSON ``definition`` describes, adding no tokens."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._may_cut = _splits_like_byte_level(self._tokenizer)
-        self._known = self._known_ids = pa.array([], pa.large_binary())
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
-        if not self._may_cut:
-            return self._encode_whole(texts)
-        data = b"".join(texts)
-        text_bounds = np.cumsum([0, *map(len, texts)])
-        is_cut = _sure_splits(data)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        _, offsets, ids = self._look_up(_cut_up(data, cuts)).buffers()
-        id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
-        return [ids[start:stop].to_pybytes() for start, stop in pairwise(id_bounds.tolist())]
+    """Encodes texts with the tokenizer that a JSON ``definition`` describes, adding no tokens.
 
-    def _look_up(self, parts: pa.Array) -> pa.Array:
-        """The ids of each part. Numbering the parts after the known ones shows which are new."""
-        while self._known.nbytes > _REMEMBERED_BYTES:
-            # The parts that were seen first are, by and large, the frequent ones.
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        n_known = len(self._known)
-        numbered = pa.concat_arrays([self._known, parts]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
-        plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        others = pa.array(self._encode_whole(as_bytes(new.filter(~plain))), pa.large_binary())
-        encoded = pa.concat_arrays([self._encode_words(new.filter(plain)), others])
-        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        self._known = numbered.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, encoded.take(places)])
-        return self._known_ids.take(numbered.indices[n_known:])
+    Plain byte-level BPE is encoded many texts at a time by ``bpe``, any other kind text by text.
+    """
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Plain words need no split, and go straight to the merges."""
-        merge, ids, ends = self._tokenizer.model.tokenize, [], [0]
-        for word in as_bytes(words):
-            spelt, _ = codecs.charmap_decode(word, "strict", _BYTE_SPELLING)
-            ids += [token.id for token in merge(spelt)]
-            ends.append(len(ids))
-        return _cut_up(packed_ids(ids), ID_BYTES * np.array(ends))
-
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
+    def __init__(self, definition: str) -> None:
+        try:
+            self._coder = BytePairCodec(definition)
+        except UnsupportedTokenizer:
+            self._coder = Tokenizer.from_str(definition)
+            self._coder.no_truncation()
+            self._coder.no_padding()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text. None may be null."""
+        if isinstance(self._coder, BytePairCodec):
+            return [ids.values.to_numpy().tobytes() for ids in self._coder.encode(texts)]
         # The batch methods would start a thread for every core of the machine in every task.
-        encode = self._tokenizer.encode
-        return [packed_ids(encode(text.decode(), add_special_tokens=False).ids) for text in texts]
-
-
-def _cut_up(data: bytes, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-def _sure_splits(text: bytes) -> np.ndarray:
-    """For each place from before the first byte to after the last, whether a word must start."""
-
-    def among(members: bytes) -> np.ndarray:
-        return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)
-
-    splits, solid = np.zeros(len(text) + 1, bool), among(_SOLID)
-    splits[:-2] = among(b" ")[:-1] & solid[1:]
-    splits[1:-1] |= among(_LETTERS)[:-1] & among(_STOPS)[1:]
-    splits[2:-1] |= among(_VISIBLE_ASCII)[:-2] & among(b"\n")[1:-1] & solid[2:]
-    return splits
-
-
-def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(
-            re.fullmatch(r"<\|\w+\|>", token.content) and not (token.lstrip or token.rstrip)
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
-    )
+        encodings = (self._coder.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return [packed_ids(encoding.ids) for encoding in encodings]

@@ -17,9 +17,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from loadlens.llm import bpe
 from loadlens.llm.bpe import BytePairCodec, decode_documents, encode_documents, read_tokenizer
 from loadlens.llm.jobs import token_round_trip
 from loadlens.llm.merges import NO_TOKEN
+from loadlens.llm.word_memo import WordMemo
 from tests.llm.corpus import ODD_ROWS, plan_of, prose, words_of
 
 DEFINITION = read_tokenizer()
@@ -58,6 +60,29 @@ def test_words_of_any_length_are_exact(alphabet):
     assert CODEC.encode(pa.array(texts)).to_pylist() == [ids_of(text) for text in texts]
 
 
+@pytest.mark.parametrize("bits", [1, 6, 20])
+def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, bits):
+    memo = WordMemo(bits)
+    monkeypatch.setattr(bpe, "_worker_memo", lambda _: memo)
+    alike = " ".join(part * size for part in ("q", "\x00", "the") for size in range(20))
+    for text in (f"{prose(seed % 7, 300)} {alike}<|endoftext|>" for seed in range(20)):
+        assert CODEC.encode(pa.array([text])).to_pylist() == [ids_of(text)]
+
+
+def test_a_remembered_word_is_not_encoded_again(monkeypatch):
+    memo, encode, encoded = WordMemo(), CODEC.merges.encode, []
+
+    def note_and_encode(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        encoded.append(bytes(data))
+        return encode(data, bounds)
+
+    monkeypatch.setattr(bpe, "_worker_memo", lambda _: memo)
+    monkeypatch.setattr(CODEC.merges, "encode", note_and_encode)
+    for text in ("one two two", "one two three", "one three"):
+        CODEC.encode(pa.array([text]))
+    assert encoded == [b"one two", b" three", b""]
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_pairs_are_compatible_exactly_if_they_encode_to_themselves(seed):
     chance, tokens, pairs = random.Random(seed), ["a", "b"], []
