@@ -10,16 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens import storage
-from loadlens.conventions import ARTEFACT_KEYS, STATISTICS
+from loadlens.conventions import STATISTICS
 from loadlens.functions import formats
 from loadlens.operators.columns import compute_once
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.ordered import SLICE, Slices
 from loadlens.session import use_utc
+from loadlens.sources.text_files import read_text_files, text_folder
 
 FILE_COLUMNS = ("object_key", "cluster_id", "artefact", "export_time")
 DATAPOINT = ("namespace", "metric_name", "dimensions", "unit", "bucket")
@@ -52,32 +53,18 @@ def table_lines(archive: DataFrame, artefacts: Sequence[str]) -> DataFrame:
     return numbered.withColumn(SLICE, F.floor(F.col("position") / _LINES_PER_SLICE))
 
 
-def folder_lines(spark: SparkSession, folder: str, artefacts: Sequence[str]) -> DataFrame:
-    """The lines of these artefacts' files under ``folder``; keys are the relative paths."""
+def folder_lines(spark: SparkSession, root: str, artefacts: Sequence[str]) -> DataFrame:
+    """The lines of these artefacts' files under ``root``, whatever their prefix.
+
+    Keys are the relative paths. No other file is opened.
+    """
     use_utc(spark)
-    extensions = sorted({ARTEFACT_KEYS[name][1].rpartition(".")[2] for name in artefacts})
-    names = f"*.{{{','.join(extensions)}}}"
-    files = _files_of(listed_files(spark, folder, names), artefacts)
-    return lines_of_files(files, folder, names).select(*FILE_COLUMNS, "position", "line", SLICE)
-
-
-def listed_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """The ``file_path``, and the relative path as ``object_key``, of the files under ``folder``."""
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    key = F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2))
-    return listing.select("_metadata.file_path", key.alias("object_key"))
-
-
-def lines_of_files(files: DataFrame, folder: str, names: str = "*") -> DataFrame:
-    """Each of some ``listed_files`` once per ``line``, with the line's slice and ``position``."""
-    reader = files.sparkSession.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-    lines = reader.text(folder, lineSep="\n").select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    return lookup_join(lines, files, ["file_path"], SLICE)
+    folder = text_folder(spark, root)
+    keys = pa.table({"object_key": pa.array(folder.all_files(), pa.string())})
+    files = _files_of(spark.createDataFrame(keys), artefacts).select(*FILE_COLUMNS)
+    lines = read_text_files(folder, files.select("object_key").toArrow()[0].to_pylist())
+    keyed = lines.select(F.col("path").alias("object_key"), "position", "line", SLICE)
+    return lookup_join(keyed, files, ["object_key"], SLICE)
 
 
 def read_metric_records(lines: DataFrame) -> Parsed:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens import storage
@@ -19,24 +18,46 @@ def store(
     """Make ``rows`` the report at ``path``, and return them as stored.
 
     With ``replacing``, they take the place of only those earlier rows that meet that condition. The
-    report is written beside ``path`` and then renamed, so a failed write changes nothing. An
-    earlier report moves to ``_replaced`` next to it, and any other content at ``path`` is refused.
+    report is written beside ``path`` and then renamed, so a failed write changes nothing, and
+    ``rows`` may be derived from the earlier report. That moves to ``_replaced`` next to it; any
+    other content at ``path`` is refused.
     """
-    spark, version = rows.sparkSession, uuid4().hex
-    folder, _, name = storage.qualified(spark, path).rpartition("/")
-    replaces = storage.exists(spark, path)
-    if replaces and not storage.exists(spark, f"{path}/{_MARKER}"):
-        raise FileExistsError(f"{path} exists and is not a report")
+    spark = rows.sparkSession
 
     def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        return spark.read.schema(rows.schema).parquet(storage.literal(path)).select(rows.columns)
 
     is_new = F.lit(True) if replacing is None else replacing.eqNullSafe(True)
-    content = rows.union(stored().where(~is_new)) if replaces else rows
-    draft = f"{folder}/_{name}-{version}"
-    content.write.parquet(draft, partitionBy=list(partition_by))
-    storage.create_text(spark, f"{draft}/{_MARKER}", "")
-    if replaces:
-        storage.rename(spark, path, f"{folder}/_replaced/{name}-{version}")
-    storage.rename(spark, draft, path)
+    content = rows.union(stored().where(~is_new)) if _has_report(spark, path) else rows
+    with storage.draft_of(spark, path) as draft:
+        content.write.parquet(draft, partitionBy=list(partition_by))
+        storage.touch(spark, f"{draft}/{_MARKER}")
+        storage.rename(spark, draft, _successor(spark, path))
+    _take_over(spark, path)
     return stored().where(is_new)
+
+
+def load(spark: SparkSession, path: str) -> DataFrame | None:
+    """The report at ``path``, or None if none has been stored."""
+    return spark.read.parquet(storage.literal(path)) if _has_report(spark, path) else None
+
+
+def _has_report(spark: SparkSession, path: str) -> bool:
+    if storage.exists(spark, path) and not storage.exists(spark, f"{path}/{_MARKER}"):
+        raise FileExistsError(f"{path} exists and is not a report")
+    _take_over(spark, path)
+    return storage.exists(spark, path)
+
+
+def _successor(spark: SparkSession, path: str) -> str:
+    parent, _, name = storage.qualified(spark, path).rpartition("/")
+    return f"{parent}/_{name}-next"
+
+
+def _take_over(spark: SparkSession, path: str) -> None:
+    """Put a finished report in place, also one whose job died between these two renames."""
+    successor = _successor(spark, path)
+    if storage.exists(spark, successor):
+        if storage.exists(spark, path):
+            storage.rename(spark, path, storage.replaced_path(spark, path))
+        storage.rename(spark, successor, path)

@@ -1,28 +1,29 @@
-"""Small operations on the session's Hadoop file system, and the cluster's shared work folder."""
+"""The session's Hadoop file systems, and the cluster's shared work folder.
+
+Everything goes through the session's own settings, so any store that Spark can write to will do.
+Only names and listings are handled here; the content of files stays on the executors.
+"""
 
 from __future__ import annotations
 
 import atexit
 import functools
-import itertools
+import re
 import shutil
 import tempfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyarrow import fs
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Arrow's names for the Hadoop settings that say how to reach S3.
-_S3_SETTINGS = {
-    "endpoint_override": "endpoint",
-    "region": "endpoint.region",
-    "access_key": "access.key",
-    "secret_key": "secret.key",
-    "session_token": "session.token",
-}
+# Requests to a store mostly wait, so this many are made at once.
+_PARALLEL_REQUESTS = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,26 +79,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def resolved(spark: SparkSession, path: str) -> str:
-    """The URI of what an existing ``path`` really is, behind any mount table."""
-    file_system, location = _locate(spark, path)
-    return file_system.resolvePath(location).toString()
-
-
-def task_file_system(spark: SparkSession, root: str) -> fs.FileSystem:
-    """The folder at the URI ``root`` as Python tasks can reach it, set up as the session is."""
-    if root.startswith("file:"):
-        return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())
-    if root.startswith("s3a://"):
-        scopes = ("fs.s3a", f"fs.s3a.bucket.{urlparse(root).netloc}")
-        settings = {
-            option: value
-            for scope, (option, name) in itertools.product(scopes, _S3_SETTINGS.items())
-            if (value := _hadoop_setting(spark, f"{scope}.{name}"))
-        }
-        return fs.SubTreeFileSystem(root.removeprefix("s3a://"), fs.S3FileSystem(**settings))
-    file_system, base = fs.FileSystem.from_uri(root)
-    return fs.SubTreeFileSystem(base, file_system)
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -145,13 +129,114 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def _hadoop_setting(spark: SparkSession, name: str) -> str | None:
-    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def replaced_path(spark: SparkSession, path: str) -> str:
+    """A new place beside ``path`` for what is replaced there. Earlier output is never deleted."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/_replaced/{name}-{uuid4().hex}"
+
+
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new, hidden path beside ``path`` to write to. What is left there afterwards is removed."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    draft = f"{parent}/_{name}-{uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+
+
+def in_parallel(request: Callable, arguments: Iterable) -> list:
+    """The results of one request to a store for each argument, in order."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(request, arguments))
+
+
+class Folder:
+    """A folder of many files, which are named relative to it. ``settings`` are Hadoop's."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, settings: Mapping[str, str] | None = None
+    ) -> None:
+        self.spark = spark
+        self._file_system, location = _locate(spark, path, settings)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path = self._file_system.makeQualified(location).toString().rstrip("/")
+
+    def all_files(self) -> list[str]:
+        """Every file at any depth. Spark's own listing skips names that start with _ or a dot."""
+
+        def entries(prefix: str) -> list[str]:
+            statuses = self._file_system.listStatus(self._at(prefix))
+            return [prefix + s.getPath().getName() + "/" * s.isDirectory() for s in statuses]
+
+        files, folders = [], [""]
+        while folders:
+            found = [name for names in in_parallel(entries, folders) for name in names]
+            files += [name for name in found if not name.endswith("/")]
+            folders = [name for name in found if name.endswith("/")]
+        return sorted(files)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The files and folders that match a Hadoop pattern; none if the folder is missing."""
+        jvm = self.spark._jvm
+        found = self._file_system.globStatus(self._new_path(f"{literal(self.path)}/{pattern}"))
+        if not found:
+            return []
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path[len(self.path) + 1 :] for path in joined.split("\0"))
+
+    def has_file(self, name: str) -> bool:
+        """Whether there is such a file."""
+        return self._file_system.isFile(self._at(name))
+
+    def uri(self, name: str) -> str:
+        """A file's address, with its special characters quoted."""
+        return self._at(name).toUri().toString()
+
+    def put(self, draft: str, name: str, fallback: str) -> None:
+        """Rename the finished file ``draft`` to ``name``, in the place of any earlier one.
+
+        Where a rename cannot replace a file, as on HDFS and object stores, the earlier one moves to
+        the path ``fallback`` first, and back if the new one cannot be put in its place after all.
+        """
+        source, target = self._new_path(draft), self._at(name)
+        try:
+            self._move(source, target)
+        except (OSError, Py4JJavaError):
+            if not (self.has_file(name) and self._file_system.exists(source)):
+                raise
+            earlier = self._new_path(fallback)
+            self._move(target, earlier)
+            try:
+                self._move(source, target)
+            except BaseException:
+                self._move(earlier, target)
+                raise
+
+    def _at(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
+
+    def _move(self, source, target) -> None:
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(source, target):
+            raise OSError(f"Could not rename {source} to {target}")
+
+
+def _locate(spark: SparkSession, path: str, settings: Mapping[str, str] | None = None):
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in (settings or {}).items():
+        configuration.set(name, value)
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(configuration), location
 
 
 @functools.cache

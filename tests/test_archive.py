@@ -13,7 +13,7 @@ from loadlens.plans.archive.history import merge_metric_files
 from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
 from tests.awkward import awkward_tables
-from tests.building import at, log, members, run, sample
+from tests.building import at, deliver, log, members, run, sample
 from tests.comparing import assert_as_expected
 
 
@@ -47,6 +47,49 @@ def test_exported_files_load_back_exactly(spark, make_data, output):
     ]
 
 
+def test_any_prefix_and_cluster_is_exported_verified_and_loaded_back(spark, make_data, output):
+    names = {
+        "a": "_exports/",
+        "b": ".x/",
+        "c": "team/_old/.",
+        "d": "k=v/[1]{2,3}*?\\é#/",
+        "_e": "exports/",
+        ".f %": "_x/",
+    }
+    data = make_data(
+        runs=[run(n, name, prefix=prefix) for n, (name, prefix) in enumerate(names.items())],
+        group_members=[members(name, "c-001") for name in names],
+        metric_samples=[sample("00:07:01", "M", 2.0)],
+        log_events=[
+            log(10 * n + line, f"00:1{line}", f"{line}\nof {name}", f"/loadgen/{name}")
+            for n, name in enumerate(names)
+            for line in range(5)
+        ],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    report = jobs.export_verification(spark, data, output)
+    assert_as_expected(report, jobs.export_verification, data)
+
+    folder = Path(output, "files")
+    stored = (path for path in folder.rglob("*") if path.is_file())
+    as_table = [archived(str(p.relative_to(folder)), p.read_bytes().decode()) for p in stored]
+    deliver(data, "export_archive", as_table)
+    for job, rows in {jobs.archive_metrics_load: 6, jobs.archive_logs_load: 30}.items():
+        from_table = job(spark, data).collect()
+        job(session, data, f"{output}/{job.__name__}", archive_dir=str(folder))
+        from_folder = spark.read.parquet(f"{output}/{job.__name__}/archived_*")
+        assert len(from_table) == rows
+        assert sorted(from_folder.select(*from_table[0].asDict()).collect()) == sorted(from_table)
+
+
+def test_an_empty_folder_has_no_rows_and_a_missing_one_is_an_error(spark, make_data, tmp_path):
+    data = make_data()
+    assert jobs.archive_logs_load(spark, data, archive_dir=data).collect() == []
+    with pytest.raises(Exception, match="nowhere"):
+        jobs.archive_metrics_load(spark, data, archive_dir=f"{tmp_path}/nowhere")
+
+
 def test_files_written_in_pieces_load_back_once_beside_strays(spread_out, make_data, output):
     times = [f"00:{minute:02d}" for minute in range(60)]
     data = make_data(

@@ -3,35 +3,48 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import random
 import threading
 from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadlens import jobs
 from loadlens.functions.formats import CSV_COLUMNS, csv_number
 from loadlens.operators.artefacts import run_files
+from loadlens.plans.exports import verification
 from loadlens.plans.exports.logs import ordered_log_lines
 from loadlens.plans.exports.refresh import refresh_files
 from loadlens.sources import text_files
 from loadlens.sources.export_files import with_file_paths
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import checkpoint, task_file_system
+from loadlens.storage import Folder, checkpoint
 from tests.building import deliver, log, members, run, sample
 
 HEADER = "Timestamp,Namespace,MetricName,Stat,Value,Unit,Dimensions\r\n"
 
 
-def files_under(folder) -> dict[str, str]:
-    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+def files_under(folder, names: str = "*") -> dict[str, str]:
+    paths = (path for path in Path(folder).rglob(names) if path.is_file())
     return {str(path.relative_to(folder)): path.read_bytes().decode() for path in paths}
 
 
+@pytest.fixture
+def remote(spark, tmp_path):
+    """A session, a folder on a store of a made-up scheme that only it knows, and its real place."""
+    session, bucket, place = spark.newSession(), uuid4().hex, tmp_path / "mounted"
+    place.mkdir()
+    session.conf.set("fs.vault.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    session.conf.set(f"fs.viewfs.mounttable.{bucket}.link./out", place.as_uri())
+    return session, f"vault://{bucket}/out", place
+
+
 def test_files_of_one_run_byte_for_byte(spark, make_data, output):
     log_groups = {"loadgen": "g", "elasticache": "quiet", "container_insights": ""}
     data = make_data(
@@ -168,14 +181,43 @@ def numbered_lines(spark, count: int):
     )
 
 
-def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, output):
+def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, tmp_path, output):
     text_files.write_text_files(numbered_lines(spark, 6), output)
-    before = files_under(output)
+    before = files_under(tmp_path)
 
     text = F.when(F.col("text") == "0590\n", F.raise_error("disk on fire")).otherwise(F.col("text"))
     with pytest.raises(Exception, match="disk on fire"):
         text_files.write_text_files(numbered_lines(spark, 600).withColumn("text", text), output)
-    assert files_under(output) == before
+    assert files_under(tmp_path) == before
+
+
+def test_an_error_while_joining_a_later_block_leaves_the_earlier_file(
+    spark, tmp_path, output, monkeypatch
+):
+    text_files.write_text_files(numbered_lines(spark, 6), output)
+    before, by_file = files_under(tmp_path), text_files._by_file
+
+    def lose_the_last_block(blocks, file):
+        def fetch(batches):
+            for batch in batches:
+                yield batch[:-1]
+                raise ConnectionError("block lost")
+
+        return by_file(blocks, file).mapInArrow(fetch, blocks.schema)
+
+    monkeypatch.setattr(text_files, "_by_file", lose_the_last_block)
+    with pytest.raises(Exception, match="block lost"):
+        text_files.write_text_files(numbered_lines(spark, 600), output)
+    assert files_under(tmp_path) == before
+
+
+def test_the_session_cannot_split_or_compress_a_file(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("mapreduce.output.fileoutputformat.compress", "true")
+    text_files.write_text_files(numbered_lines(session, 5000), output)
+    assert files_under(output) == {"big.txt": "".join(f"{n:04d}\n" for n in range(5000))}
 
 
 def test_tasks_that_die_half_way_leave_no_trace_in_the_file(spark, output):
@@ -218,49 +260,78 @@ def test_a_file_staged_in_many_pieces_is_one_file_and_a_rerun_leaves_nothing_ext
         assert summary.collect() == [("only", "big.txt", count, 2 * count, 5 * count)]
 
 
-@pytest.mark.parametrize("piece_count", [1, 2])
-def test_publishing_can_be_retried(tmp_path, piece_count):
-    folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    pieces = [f"piece{n}" for n in range(piece_count)]
-    for piece in pieces:
-        (tmp_path / piece).write_text("x")
-    for _ in range(2):
-        text_files._upload(folder, pieces, "object.txt", piece_count)
-    for attempt in ("first", "second"):
-        text_files._publish(folder, pieces, attempt, "out/file.txt", piece_count)
-    files = files_under(tmp_path)
-    assert files["out/file.txt"] == files["object.txt"] == "x" * piece_count
+@pytest.mark.parametrize("failing_rename", [None, 2, 3])
+def test_where_renames_cannot_replace_the_name_keeps_a_whole_file(
+    spark, tmp_path, monkeypatch, failing_rename
+):
+    (tmp_path / "draft").write_text("new")
+    (tmp_path / "file").write_text("earlier")
+    move, renames = Folder._move, []
+
+    def refuse_to_replace(folder, source, target):
+        renames.append(target)
+        if len(renames) == failing_rename or Path(target.toUri().getPath()).exists():
+            raise OSError("refused")
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "_move", refuse_to_replace)
+    with pytest.raises(OSError, match="refused") if failing_rename else nullcontext():
+        Folder(spark, str(tmp_path)).put(f"{tmp_path}/draft", "file", f"{tmp_path}/aside")
+    untouched, replaced = {"draft": "new", "file": "earlier"}, {"file": "new", "aside": "earlier"}
+    assert files_under(tmp_path) == (untouched if failing_rename else replaced)
 
 
-def test_a_lost_piece_is_not_mistaken_for_a_published_one(tmp_path):
-    folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+def test_a_lost_draft_is_not_mistaken_for_a_published_one(spark, tmp_path):
     (tmp_path / "file.txt").write_text("earlier")
-    with pytest.raises(FileNotFoundError):
-        text_files._publish(folder, ["lost"], "draft", "file.txt", 3)
-    with pytest.raises(FileNotFoundError):
-        text_files._upload(folder, ["lost"], "file.txt", 3)
+    folder = text_files.text_folder(spark, str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        folder.put(f"{tmp_path}/lost", "file.txt", f"{tmp_path}/aside")
     assert files_under(tmp_path) == {"file.txt": "earlier"}
 
 
-def test_files_reach_a_store_that_only_the_session_knows(spark, make_data, tmp_path):
-    (tmp_path / "mounted").mkdir()
-    link = "fs.viewfs.mounttable.exports.link./out"
-    spark._jsc.hadoopConfiguration().set(link, (tmp_path / "mounted").as_uri())
-    data = make_data(runs=[run(1)], log_events=[log(1, "00:10", "text")])
-    report = jobs.export_verification(spark, data, "viewfs://exports/out/tests").collect()
-    assert [row.counts_agree for row in report] == [True] * 6
-    assert len(files_under(tmp_path / "mounted/tests/files")) == 6
+def test_files_reach_a_store_that_only_the_session_knows(make_data, remote):
+    session, folder, place = remote
+    data = make_data(runs=[run(1), run(2, "_c")], log_events=[log(1, "00:10", "first")])
+    jobs.run_export(session, data, folder)
+    deliver(data, "log_events", [log(2, "00:20", "second"), log(3, "00:30", "own", "/loadgen/_c")])
+    report = jobs.export_verification(session, data, folder).collect()
+    assert [row.counts_agree for row in report] == [True] * 12
+    assert len(files_under(place / "files", "[!.]*")) == 12
+    events = jobs.archive_logs_load(session, data, archive_dir=folder).collect()
+    assert sorted(row.message for row in events) == ["first", "own", "second"]
+
+
+def test_checksums_are_those_of_the_stored_bytes_however_files_are_split(spark, tmp_path):
+    # Made-up files, some of them damaged on purpose.
+    lines = b"".join(b"%d \xff\xc3\r\n\n" % n for n in range(300))
+    bodies = [b"\n", b"x", lines, lines[:-2], b"\xef\xbb\xbf" + lines, b"\xef\xbb\xbfx"]
+    for number, body in enumerate(bodies):
+        (tmp_path / str(number)).write_bytes(body)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    read = text_files.read_text_files(text_files.text_folder(session, str(tmp_path)), [*"012345"])
+    found = text_files.checksum_files(read, F.lit(True), count=F.lit(1).cast("long"))
+    assert sorted(found.collect()) == [
+        (str(number), body.removesuffix(b"\n").count(b"\n") + 1, hashlib.sha256(body).hexdigest())
+        for number, body in enumerate(bodies)
+    ]
 
 
-def test_tasks_get_the_s3_settings_of_the_session(spark):
-    # Made-up credentials for the test; nothing is contacted.
-    settings = {"access.key": "id", "secret.key": "secret", "endpoint.region": "us-east-1"}
-    session = spark.newSession()
-    for name, value in (settings | {"bucket.far.endpoint.region": "eu-west-1"}).items():
-        session.conf.set(f"fs.s3a.{name}", value)
-    folder = task_file_system(session, "s3a://far/out")
-    expected = fs.S3FileSystem(access_key="id", secret_key="secret", region="eu-west-1")
-    assert folder.base_path == "far/out/" and folder.base_fs.equals(expected)
+def test_verifying_one_run_opens_only_its_files(spark, make_data, output, monkeypatch):
+    data, opened = make_data(runs=[run(1), run(2, "d")]), []
+    jobs.run_export(spark, data, output)
+    Path(output, "files/exports/20240101-010000/logs/d.txt").write_text("")
+
+    def note_files(lines, *arguments, **sums):
+        opened.extend(lines.inputFiles())
+        return text_files.checksum_files(lines, *arguments, **sums)
+
+    monkeypatch.setattr(verification, "checksum_files", note_files)
+    report = jobs.export_verification(spark, data, output, run_ids=[2], write_files=False)
+    assert sorted(Path(path).name for path in opened) == ["d-ecs.csv", "d.csv", *["d.txt"] * 4]
+    emptied = report.where("artefact = 'loadgen'").first()
+    assert (emptied.stored_records, emptied.sha256) == (0, hashlib.sha256().hexdigest())
 
 
 def test_earlier_files_are_verified_without_being_rewritten(spark, make_data, output):

@@ -70,7 +70,8 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
 def test_without_a_named_folder_only_a_single_machine_uses_its_own_disk(spark):
     def session_on(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+        java = {"_jvm": spark._jvm, "_jsparkSession": spark._jsparkSession}
+        return SimpleNamespace(conf={}, sparkContext=context, **java)
 
     assert Path(storage.shared_folder(session_on("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="all executors share"):
