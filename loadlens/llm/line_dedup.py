@@ -1,180 +1,128 @@
-"""Remove the lines or paragraphs, and long passages, that occurred earlier anywhere in the corpus.
+"""Remove the lines or paragraphs that occurred earlier anywhere in the corpus.
 
 Only digests are grouped, and a group is reduced to its earliest occurrence before the shuffle. Each
 document then learns which of its units were such firsts; its other units are repeats. Nothing is
 joined on a digest, so a line that a third of all documents share costs no more than any other.
-
-A passage that was pasted into the middle of a line leaves no repeated line. So the passages of what
-remains are then treated in the same way, except those that their anchors prove unique. Texts are
-shuffled once, and every step reads that shuffle.
+Texts are shuffled once, and only those with a repeat go to Python a second time, to be cut.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
 from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loadlens.llm.passages import Passages, Span, merged, split_at
-from loadlens.llm.rows import distinct_documents
-from loadlens.llm.texts import whole_text
+from loadlens.llm.passages import copied_shares
+from loadlens.llm.rows import distinct_documents, document_key
+from loadlens.llm.texts import map_texts, whole_text
 
 # What ends a unit, and belongs to it.
 UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
-PASSAGE_WORDS = 50
 
-_WORD = re.compile(r"\w+")
-_DIGESTS = pa.list_(pa.binary())
 _SPANS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "words"], pa.int64())))
 _CUT = pa.struct({"text": pa.string(), "removed": _SPANS})
 
-# Positions in a document's list of digests or anchors, as a left join gives them.
-Positions = list[int] | None
-
 
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
-    min_words: int = 8,
+    min_words: int = 1,
     rank: Column | None = None,
-    passage_words: int = PASSAGE_WORDS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """``docs`` with repeats cut from ``text``, and their places in the old text in ``removed``.
 
-    Units, lines or paragraphs, are equal if their words are, whatever their case, Unicode form,
-    spacing and punctuation. The occurrence with the least ``rank``, then id, then position stays.
-    Consecutive repeats are cut as one span if they have ``min_words`` words together, which spares
-    a lone "Yes." but not a copied passage of short lines; 1 cuts every repeat. Units without words
-    go with the repeats that they touch.
+    Units, lines or paragraphs, are compared without regard to case, spacing and the composition of
+    accents. Signs count, so ``x = a - b`` is no repeat of ``x = a + b``. The occurrence with the
+    least ``rank``, then id, then position always stays, and by default every other goes.
 
-    Any run of ``passage_words`` words that occurred earlier goes too, wherever units begin and end,
-    and whatever its case and spacing. Runs that lie wholly in cut units do not count as earlier.
-    Spans that touch are joined. Each has its ``start`` and exclusive ``end`` in code points, and
-    its number of ``words`` between white space.
+    Consecutive repeats, with the blank units that they touch, are cut as one span. It has its
+    ``start`` and exclusive ``end`` in code points, and its number of ``words``. Raise ``min_words``
+    to spare shorter spans, such as a lone "Yes.".
 
-    A null text stays null, and a text of nothing but repeats becomes empty. Null ranks and ids come
-    last. Rows equal in id and text are one document and give one row. Other columns pass through,
-    except that an old ``removed`` is replaced. No documents give no rows.
+    A passage that was pasted into a unit is not cut. With ``passage_words``, the documents that
+    hold one are pointed out by a ``copied_share`` above 0; see ``passages``.
+
+    A null text stays null, and a text of nothing but repeats becomes empty. A text of any length
+    takes time in proportion. Null ranks and ids come last. Rows equal in id and text are one
+    document and give one row. Other columns pass through, unless they have the name of a result
+    column. No documents give no rows.
     """
-    if passage_words < 1:
-        raise ValueError("passage_words must be at least 1")
-    steps = _TextSteps(UNIT_ENDS[unit], min_words, passage_words)
-    ranks = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
-    others = F.struct("*").withField("text", F.lit("")).alias("others")
-    ranked = docs.drop("removed").select(*ranks, "doc_id", "text", others)
-    order = [*ranked.columns[: len(ranks)], "key"]
-    rows = distinct_documents(ranked).select("key", "row.*")
+    unit_end = UNIT_ENDS[unit]
 
-    units = _per_text(steps.unit_digests, _DIGESTS)
-    rows = rows.join(_firsts(rows, order, units, "first_units"), "key", "left")
+    @F.arrow_udf(from_arrow_type(_CUT))
+    def cut(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        given = zip(texts.to_pylist(), firsts.to_pylist())
+        cuts = (_cut(text, unit_end, kept, min_words) if text else None for text, kept in given)
+        return pa.array(cuts, _CUT)
 
-    anchors = _per_text(steps.anchors, pa.list_(pa.int64()), "first_units")
-    rows = rows.join(_shared_anchors(rows, anchors), "key", "left")
-    suspects = rows.where(F.col("shared").isNull() | (F.size("shared") > 0))
-    passages = _per_text(steps.passage_digests, _DIGESTS, "first_units", "shared")
-    rows = rows.join(_firsts(suspects, order, passages, "first_passages"), "key", "left")
+    rows = distinct_documents(docs.drop("removed"))
+    rows = rows.join(_first_units(docs, unit_end, rank), "key", "left")
+    text, removed = F.coalesce("cut.text", "row.text"), F.coalesce("cut.removed", F.array())
+    changed = F.col("row").withField("text", text).withField("removed", removed)
+    if passage_words is not None:
+        rows = rows.join(copied_shares(docs, passage_words), "key", "left")
+        changed = changed.withField("copied_share", F.coalesce("copied_share", F.lit(0.0)))
 
-    cut = _per_text(steps.cut, _CUT, "first_units", "shared", "first_passages")
-    text = F.when(F.col("text").isNotNull(), F.col("cut.text"))
-    changed = F.col("others").withField("text", text).withField("removed", F.col("cut.removed"))
-    return rows.withColumn("cut", cut).select(changed.alias("row")).select("row.*")
+    may_repeat = F.coalesce(F.size("firsts") < F.col("units"), F.lit(True))
+    arguments = (F.when(may_repeat, value) for value in (whole_text("row.text"), F.col("firsts")))
+    return rows.withColumn("cut", cut(*arguments)).select(changed.alias("row")).select("row.*")
 
 
-def _firsts(rows: DataFrame, order: Sequence[str], digests: Column, name: str) -> DataFrame:
-    """For each ``key`` that has any, the positions of its ``digests`` that nothing earlier has."""
+def _first_units(docs: DataFrame, unit_end: re.Pattern, rank: Column | None) -> DataFrame:
+    """For each ``key`` that has any, the places of its ``firsts``, and its number of ``units``."""
+
+    def digests(texts: pa.Array) -> pa.Array:
+        found = (
+            [_digest(text[start:end]) for start, end in _units(text, unit_end)]
+            for text in texts.to_pylist()
+        )
+        return pa.array(found, pa.list_(pa.binary()))
+
+    ranks = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
+    digested = docs.select(
+        *ranks,
+        document_key().alias("key"),
+        map_texts("text", digests, "array<binary>").alias("digests"),
+    )
     return (
-        rows.select(*order, digests.alias("digests"))
-        .select(*order, F.posexplode_outer("digests").alias("position", "digest"))
+        digested.withColumn("units", F.size(F.array_compact("digests")))
+        .select("*", F.posexplode_outer("digests").alias("position", "digest"))
         .where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(F.min(F.struct(*order, "position")).alias("first"))
+        .agg(F.min(F.struct(*digested.columns[:-1], "position", "units")).alias("first"))
         .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list("first.position").alias(name))
-    )
-
-
-def _shared_anchors(rows: DataFrame, anchors: Column) -> DataFrame:
-    """For each ``key`` with a unique anchor, the positions of its other anchors, as ``shared``."""
-    every = F.sequence(F.lit(0), F.min("only.total") - 1)
-    return (
-        rows.select("key", anchors.alias("anchors"))
-        .withColumn("total", F.size("anchors"))
-        .select("key", "total", F.posexplode_outer("anchors").alias("position", "anchor"))
-        .where(F.col("anchor").isNotNull())
-        .groupBy("anchor")
-        .agg(F.count("*").alias("count"), F.min(F.struct("key", "total", "position")).alias("only"))
-        .where(F.col("count") == 1)
-        .groupBy(F.col("only.key").alias("key"))
-        .agg(F.array_except(every, F.collect_list("only.position")).alias("shared"))
+        .agg(F.collect_list("first.position").alias("firsts"), F.max("first.units").alias("units"))
     )
 
 
-def _per_text(function: Callable, result_type: pa.DataType, *columns: str) -> Column:
-    """``function`` of each row's whole text and its values of ``columns``."""
-
-    @F.arrow_udf(from_arrow_type(result_type))
-    def over_rows(*arrays: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(array.to_pylist() for array in arrays)), result_type)
-
-    return over_rows(whole_text(), *columns)
-
-
-@dataclass(frozen=True)
-class _TextSteps:
-    """What each step does with one text, given what the earlier steps found out about it."""
-
-    unit_end: re.Pattern
-    min_words: int
-    passage_words: int
-
-    def unit_digests(self, text: str) -> list[bytes | None]:
-        return [_digest(text[start:end]) for start, end in self._units(text)]
-
-    def anchors(self, text: str, first_units: Positions) -> np.ndarray:
-        return self._passages(text, first_units).anchors
-
-    def passage_digests(self, text: str, first_units: Positions, shared: Positions) -> list[bytes]:
-        passages = self._passages(text, first_units)
-        return passages.digests(passages.anchored_at(shared))
-
-    def cut(
-        self, text: str, first_units: Positions, shared: Positions, first_passages: Positions
-    ) -> tuple[str, list[tuple[int, int, int]]]:
-        spans = list(self._repeated_units(text, first_units))
-        if shared is None or shared:
-            passages = Passages(text, spans, self.passage_words)
-            repeats = np.delete(passages.anchored_at(shared), first_passages or [])
-            spans = merged([*spans, *passages.spans(repeats)])
-        parts = split_at(text, spans)
-        sized = [(*span, len(part.encode().split())) for span, part in zip(spans, parts[1::2])]
-        return "".join(parts[::2]), sized
-
-    def _units(self, text: str) -> Iterator[Span]:
-        return pairwise([0, *(found.end() for found in self.unit_end.finditer(text)), len(text)])
-
-    def _repeated_units(self, text: str, first_units: Positions) -> Iterator[Span]:
-        firsts = set(first_units or ())
-        for is_first, run in groupby(enumerate(self._units(text)), lambda unit: unit[0] in firsts):
-            if not is_first:
-                spans = [span for _, span in run]
-                start, end = spans[0][0], spans[-1][1]
-                if len(_WORD.findall(text, start, end)) >= max(self.min_words, 1):
-                    yield start, end
-
-    def _passages(self, text: str, first_units: Positions) -> Passages:
-        return Passages(text, list(self._repeated_units(text, first_units)), self.passage_words)
+def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int]]:
+    return pairwise([0, *(found.end() for found in unit_end.finditer(text)), len(text)])
 
 
 def _digest(unit: str) -> bytes | None:
     """128 bits, so that even a trillion distinct units are unlikely to hold a collision."""
-    words = _WORD.findall(unicodedata.normalize("NFKC", unit).casefold())
+    words = unicodedata.normalize("NFC", unit).casefold().split()
     return xxhash.xxh3_128_digest(" ".join(words).encode()) if words else None
+
+
+def _cut(
+    text: str, unit_end: re.Pattern, firsts: Collection[int] | None, min_words: int
+) -> tuple[str, list[tuple[int, int, int]]]:
+    kept, remaining, removed = set(firsts or ()), [], []
+    for is_first, run in groupby(enumerate(_units(text, unit_end)), lambda unit: unit[0] in kept):
+        spans = [span for _, span in run]
+        start, end = spans[0][0], spans[-1][1]
+        words = 0 if is_first else len(text[start:end].split())
+        if words >= max(min_words, 1):
+            removed.append((start, end, words))
+        else:
+            remaining.append(text[start:end])
+    return "".join(remaining), removed

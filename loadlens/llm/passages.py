@@ -1,84 +1,69 @@
-"""The overlapping runs of words in a text, and the few anchors that stand for them.
+"""Point out the documents that hold a long passage of an earlier one, wherever lines break.
 
-A passage's anchor is the one of its half-length shingles that hashes lowest (Schleimer et al.,
-"Winnowing: Local Algorithms for Document Fingerprinting", 2003). Neighbouring passages mostly share
-it, and equal passages have equal anchors. So if an anchor is unique in the corpus, all of its
-passages are too, and their digests need not be made or shuffled.
+A passage pasted into the middle of a line leaves no repeated line. But each passage has an anchor,
+the one of its half-length shingles that hashes lowest, and equal passages have equal anchors
+(Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003). Neighbouring
+passages mostly share theirs, so about one number per quarter of a passage is shuffled, and no text.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadlens.llm.texts import WORD
+from loadlens.llm.rows import document_key
+from loadlens.llm.texts import Tokens, as_bytes, map_texts
 
-# A start and an exclusive end, in code points.
-Span = tuple[int, int]
+PASSAGE_WORDS = 50
 
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-_PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
-class Passages:
-    """A text's runs of ``length`` words, less those that lie wholly in the ``removed`` spans.
-
-    Words are separated by white space and compared without case. A passage is known by the number
-    of its first word. ``anchors`` has the anchors' hashes, in the order of the text.
-    """
-
-    def __init__(self, text: str, removed: Sequence[Span], length: int) -> None:
-        self._text, self._length = text, length
-        parts = [part.casefold().encode().split() for part in split_at(text, removed)]
-        stays = np.repeat(np.arange(len(parts)) % 2 == 0, [len(words) for words in parts])
-        staying = np.append(0, stays.cumsum())
-        self._starts = np.flatnonzero(staying[length:] > staying[:-length])
-        self._words = self._anchor_of = self.anchors = np.zeros(0, np.int64)
-        if len(self._starts):
-            self._words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain(*parts)), np.uint64)
-            shingles, lowest = _winnow(self._words, length)
-            places, self._anchor_of = np.unique(lowest[self._starts], return_inverse=True)
-            self.anchors = shingles[places].view(np.int64)
-
-    def anchored_at(self, anchors: Sequence[int] | None) -> np.ndarray:
-        """The passages of the anchors with these numbers; None means every anchor."""
-        return self._starts if anchors is None else self._starts[np.isin(self._anchor_of, anchors)]
-
-    def digests(self, starts: np.ndarray) -> list[bytes]:
-        """128 bits for each of these passages."""
-        runs = (self._words[start : start + self._length] for start in starts.tolist())
-        return [xxhash.xxh3_128_digest(run) for run in runs]
-
-    def spans(self, starts: np.ndarray) -> list[Span]:
-        """Where each of these passages stands in the text."""
-        words = [word.span() for word in re.finditer(WORD, self._text)] if len(starts) else []
-        return [(words[at][0], words[at + self._length - 1][1]) for at in starts.tolist()]
+def copied_shares(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Each document ``key`` with anchors that an earlier one has, and their ``copied_share``.
 
+    A document that repeats ``passage_words`` consecutive words of an earlier one, whatever their
+    case and spacing, is always listed. One that repeats no more than half as many never is.
 
-def split_at(text: str, spans: Sequence[Span]) -> list[str]:
-    """In turn the text outside and inside ``spans``, which are sorted and do not overlap."""
-    return [text[start:end] for start, end in pairwise([0, *chain(*spans), len(text)])]
-
-
-def merged(spans: Sequence[Span]) -> list[Span]:
-    """The fewest sorted spans that cover what ``spans`` cover."""
-    union: list[Span] = []
-    for start, end in sorted(spans):
-        if union and start <= union[-1][1]:
-            union[-1] = union[-1][0], max(union[-1][1], end)
-        else:
-            union.append((start, end))
-    return union
-
-
-def _winnow(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every shingle, and for every passage the place of its first lowest shingle."""
-    shingles = np.correlate(words, np.cumprod(np.full((length + 1) // 2, _HASH_BASE)))
-    placed = shingles & ~_PLACE_BITS | np.arange(len(shingles), dtype=np.uint64)
-    lowest = sliding_window_view(placed, len(words) - length + 1).min(axis=0)
-    return shingles, lowest & _PLACE_BITS
+    Documents go by id, a null id last, and rows equal in id and text are one document. Null and
+    short texts have no passages, and a text of any length takes time in proportion. Other columns
+    are ignored, and no documents give no rows.
+    """
+    if passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
+    anchors = map_texts("text", partial(_anchors, length=passage_words), "array<long>")
+    # One more anchor, which only its own document has, brings every document to the result.
+    with_own = F.array_append("anchors", F.xxhash64("key"))
+    return (
+        docs.select(document_key().alias("key"), F.array_distinct(anchors).alias("anchors"))
+        .withColumn("total", F.size("anchors"))
+        .select("key", "total", F.explode_outer(with_own).alias("anchor"))
+        .groupBy("anchor")
+        .agg(F.min(F.struct("key", "total")).alias("first"))
+        .groupBy(F.col("first.key").alias("key"))
+        .agg((1 - F.try_divide(F.count("*") - 1, F.max("first.total"))).alias("copied_share"))
+        .where(F.col("copied_share") > 0)
+    )
+
+
+def _anchors(texts: pa.Array, length: int) -> pa.Array:
+    """Each text's anchors in order, once for each stretch of passages that share one."""
+    words = Tokens(pc.ascii_split_whitespace(pc.utf8_lower(texts)))
+    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)
+    hashes = np.pad(of_word[words.ids], (0, length))
+    owner = np.pad(words.owner, (0, length), constant_values=-1)
+    shingles = np.correlate(hashes, np.cumprod(np.full(length // 2 + 1, _HASH_BASE)))
+    lowest = sliding_window_view(shingles, len(hashes) - length + 1).min(axis=0)
+
+    starts = np.flatnonzero(words.owner == owner[length - 1 : -1])
+    changes = (lowest[starts] != lowest[starts - 1]) | (owner[starts] != owner[starts - 1])
+    starts = starts[changes]
+    bounds = np.searchsorted(owner[starts], range(len(texts) + 1))
+    return pa.ListArray.from_arrays(bounds, lowest[starts].view(np.int64))

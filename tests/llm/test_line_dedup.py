@@ -1,14 +1,16 @@
-"""Removing repeated lines, against a plain loop."""
+"""Removing repeated lines and pointing out copied passages, against plain loops."""
 
 from __future__ import annotations
 
 import random
 import re
+import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadlens.llm.jobs import repeated_lines
+from loadlens.llm.jobs import repeated_lines, repeated_text
 from loadlens.llm.line_dedup import remove_repeated_units
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, words_of
 
@@ -17,31 +19,61 @@ def texts_of(result) -> dict[int, str]:
     return {row.doc_id: row.text for row in result.collect()}
 
 
-def test_equals_a_loop_over_all_lines(spread_out):
-    chance = random.Random(0)
-    lines = [f"{prose(seed, 5)} 😀\n" for seed in range(150)]
-    weights = [60] + [1] * 149
-    rows = [(n, "".join(chance.choices(lines, weights, k=n % 7))) for n in range(90)]
-
-    seen, expected = set(), {}
-    for doc_id, text in rows:
-        new = dict.fromkeys(line for line in text.splitlines(True) if line not in seen)
-        expected[doc_id] = "".join(new)
-        seen.update(new)
-    result = remove_repeated_units(documents(spread_out, rows[::-1]), min_words=1).collect()
-    assert {row.doc_id: row.text for row in result} == expected
-    for row in result:
+def without_repeats(texts: list[str | None]) -> list[str | None]:
+    """Each text less the lines seen before, and less the blank lines that touch those."""
+    seen, results = set(), []
+    for text in texts:
+        lines, marks = re.findall(r"[^\n]*\n|[^\n]+", text or ""), ""
+        for line in lines:
+            words = tuple(unicodedata.normalize("NFC", line).casefold().split())
+            marks += "b" if not words else "r" if words in seen else "k"
+            seen.add(words)
+        marks = re.sub("b*r[br]*", lambda run: "r" * len(run[0]), marks)
+        results.append(text and "".join(line for line, m in zip(lines, marks) if m != "r"))
+    return results
+
+
+def copying(texts: dict[int, str], length: int) -> set[int]:
+    """The documents with a run of ``length`` words that an earlier one has."""
+    seen, found = set(), set()
+    for doc_id, text in sorted(texts.items()):
+        words = words_of(text.lower())
+        runs = {hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)}
+        if runs & seen:
+            found.add(doc_id)
+        seen |= runs
+    return found
+
+
+def assert_spans_account_for_the_cuts(rows, originals) -> None:
+    for row in rows:
         gone = {place for start, end, _ in row.removed for place in range(start, end)}
-        original = rows[row.doc_id][1]
-        assert "".join(c for place, c in enumerate(original) if place not in gone) == row.text
+        left = (c for place, c in enumerate(originals[row.doc_id]) if place not in gone)
+        assert "".join(left) == row.text
 
 
-def test_case_spacing_punctuation_and_unicode_form_do_not_matter(spark):
-    rows = [(1, "Café ﬁve 5"), (2, "own\n  CAFE\u0301,\tfive (5)!\r\nend"), (3, "Café five 6")]
-    result = remove_repeated_units(documents(spark, rows), min_words=1)
+def test_equals_a_loop_over_all_lines(spread_out):
+    chance = random.Random(0)
+    lines = [*(f"{prose(seed, 5)} 😀\n" for seed in range(149)), " \n"]
+    weights = [60] + [1] * 148 + [40]
+    texts = ["".join(chance.choices(lines, weights, k=n % 7)) for n in range(90)]
+    docs = documents(spread_out, list(enumerate(texts))[::-1])
+    rows = remove_repeated_units(docs).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == without_repeats(texts) != texts
+    assert_spans_account_for_the_cuts(rows, texts)
+
+
+def test_case_spacing_and_unicode_form_do_not_matter(spark):
+    rows = [(1, "Café ﬁve 5"), (2, "own\n  CAFÉ\tfive  5\r\nend"), (3, "Café five 6")]
+    result = remove_repeated_units(documents(spark, rows))
     assert texts_of(result) == {1: "Café ﬁve 5", 2: "own\nend", 3: "Café five 6"}
 
 
+def test_lines_that_differ_in_a_sign_are_no_repeats(spark):
+    rows = [(1, "balance: -5\nx = a + b\nC++\nx2"), (2, "balance: 5\nx = a - b\nC#\nx²")]
+    assert texts_of(remove_repeated_units(documents(spark, rows))) == dict(rows)
+
+
 @pytest.mark.parametrize(
     ("min_words", "expected"), [(4, "x\ny\nyes"), (5, "x\na b\n\nc d\ny\nyes")]
 )
@@ -53,12 +85,12 @@ def test_short_repeats_go_only_as_part_of_a_long_enough_run(spark, min_words, ex
 
 def test_paragraphs_may_be_wrapped_differently_and_rank_decides(spark):
     rows = [(1, "a b\nc\n\nown", None), (2, "a\nb c\n\nmine", "z"), (3, "x\n \na b c", "b")]
-    result = remove_repeated_units(documents(spark, rows), "paragraph", 1, rank=F.col("source"))
+    result = remove_repeated_units(documents(spark, rows), "paragraph", rank=F.col("source"))
     assert texts_of(result) == {1: "own", 2: "mine", 3: "x\n \na b c"}
 
 
 @pytest.mark.parametrize("length", [1, 2, 7, 50])
-def test_passages_equal_a_loop_over_all_runs_of_words(spread_out, length):
+def test_every_copied_passage_is_pointed_out_and_no_half_of_one(spread_out, length):
     chance = random.Random(length)
     stock = [*words_of(prose(0, 300)), "😀", *["la"] * 60, *["tick", "tock"] * 30]
 
@@ -67,38 +99,29 @@ def test_passages_equal_a_loop_over_all_runs_of_words(spread_out, length):
         words = [*stock[start : start + size], *words_of(prose(chance.getrandbits(32), length))]
         return chance.choice([str.lower, str.upper])(chance.choice([" ", " \t"]).join(words))
 
-    rows = [(n, " ".join([f"#{n}", *(stretch() for _ in range(n % 4))])) for n in range(80)]
-    seen, expected = set(), {}
-    for doc_id, text in rows:
-        words, gone = list(re.finditer(r"\S+", text)), set()
-        for run in (words[at : at + length] for at in range(len(words) - length + 1)):
-            spelt = tuple(word[0].lower() for word in run)
-            gone.update(range(run[0].start(), run[-1].end()) if spelt in seen else ())
-            seen.add(spelt)
-        expected[doc_id] = "".join(c for place, c in enumerate(text) if place not in gone)
-    result = remove_repeated_units(documents(spread_out, rows[::-1]), passage_words=length)
-    assert texts_of(result) == expected != dict(rows)
-
-
-def test_a_passage_inside_lines_goes_whole_and_a_shorter_one_stays(spark):
-    passage, shorter = prose(1, 50), prose(2, 49, words_per_line=49)
-    rows = [(n, f"é{n} {passage} b{n} {shorter} c{n}", name) for n, name in enumerate("yxz")]
-    result = remove_repeated_units(documents(spark, rows), rank=F.col("source")).orderBy("doc_id")
-    cut = [(3, 3 + len(passage), 50)]
-    assert [(row.text, row.removed) for row in result.collect()] == [
-        (f"é0  b0 {shorter} c0", cut),
-        (rows[1][1], []),
-        (f"é2  b2 {shorter} c2", cut),
-    ]
+    texts = {n: " ".join([f"#{n}", *(stretch() for _ in range(n % 4))]) for n in range(80)}
+    docs = documents(spread_out, list(texts.items())[::-1])
+    rows = remove_repeated_units(docs, passage_words=length).collect()
+    flagged = {row.doc_id for row in rows if row.copied_share}
+    assert set() < copying(texts, length) <= flagged <= copying(texts, length // 2 + 1)
+    assert {row.doc_id: row.text for row in rows} == texts
+
+
+def test_the_copied_share_follows_how_much_was_copied(spark):
+    passage, short, own = prose(0, 2000), prose(1, 25), prose(3, 99)
+    texts = [f"{passage} {short}", f"{prose(2, 2000)} {passage}", passage, f"{own} {short}"]
+    result = remove_repeated_units(documents(spark, list(enumerate(texts))), passage_words=50)
+    shares = [row.copied_share for row in result.orderBy("doc_id").collect()]
+    assert shares == [0, pytest.approx(0.5, abs=0.08), 1, 0]
 
 
 def test_odd_rows_pass_through_once_each(odd_docs):
-    result = remove_repeated_units(odd_docs.withColumn("removed", F.lit("old")))
-    assert result.columns == [*odd_docs.columns, "removed"]
+    result = remove_repeated_units(odd_docs.withColumn("removed", F.lit("old")), passage_words=50)
+    assert result.columns == [*odd_docs.columns, "removed", "copied_share"]
+    ids, texts = zip(*sorted(set(ODD_ROWS), key=lambda row: (row[0] is None, row[0] or 0)))
     rows = result.collect()
-    assert len(rows) == len(set(ODD_ROWS))
-    assert {(row.doc_id, row.text) for row in rows} == set(ODD_ROWS)
-    assert all(row.removed == [] and row.key == {"x": 1} for row in rows)
+    assert Counter(row[:2] for row in rows) == Counter(zip(ids, without_repeats(texts)))
+    assert all(row.copied_share == 0 and row.key == {"x": 1} for row in rows)
 
 
 def test_a_null_id_ranks_last(spark):
@@ -107,18 +130,7 @@ def test_a_null_id_ranks_last(spark):
 
 
 def test_no_documents_give_no_rows(no_docs):
-    assert remove_repeated_units(no_docs).collect() == []
-
-
-def test_the_job_empties_copies_and_accounts_for_every_character(spark, sample_dir, sample_texts):
-    first_with = {text: doc_id for doc_id, text in sorted(sample_texts.items(), reverse=True)}
-    rows = repeated_lines(spark, sample_dir).collect()
-    assert len(rows) == len(sample_texts)
-    for row in rows:
-        original = sample_texts[row.doc_id]
-        assert len(row.text) + row.removed_chars == len(original)
-        if first_with[original] != row.doc_id and len(original) > 200:
-            assert (row.text, row.copied_passages) == ("", row.removed[0].words >= 50)
+    assert remove_repeated_units(no_docs, passage_words=50).collect() == []
 
 
 def test_the_job_cuts_shared_lines_however_short(spark, tmp_path):
@@ -130,21 +142,16 @@ def test_the_job_cuts_shared_lines_however_short(spark, tmp_path):
     assert texts_of(repeated_lines(spark, str(tmp_path))) == expected
 
 
-def test_the_job_reports_every_copied_passage(spark, sample_dir, sample_texts):
-    seen, copying = set(), set()
-    for doc_id, text in sorted(sample_texts.items()):
-        words = words_of(text)
-        runs = {hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)}
-        if runs & seen:
-            copying.add(doc_id)
-        seen |= runs
-    result = repeated_lines(spark, sample_dir)
-    assert copying and copying <= {row.doc_id for row in result.collect() if row.copied_passages}
-
-
-def test_texts_are_scanned_and_shuffled_once(spread_out, sample_dir):
-    result = repeated_lines(spread_out, sample_dir)
-    result.collect()
-    plan = plan_of(result).partition("Initial Plan")[0]
-    # One shuffle of the texts, and two each for units, anchors and passages.
-    assert (plan.count("FileScan"), plan.count("- Exchange")) == (1, 7)
+def test_the_whole_job_equals_the_loops_and_shuffles_texts_once(
+    spread_out, sample_dir, sample_texts
+):
+    result = repeated_text(spread_out, sample_dir)
+    rows = sorted(result.collect())
+    originals = [text for _, text in sorted(sample_texts.items())]
+    assert [row.text for row in rows] == without_repeats(originals)
+    assert [len(row.text) + row.removed_chars for row in rows] == list(map(len, originals))
+    assert_spans_account_for_the_cuts(rows, sample_texts)
+    flagged = {row.doc_id for row in rows if row.has_copied_passage}
+    assert set() < copying(sample_texts, 50) <= flagged <= copying(sample_texts, 26)
+    # One shuffle of the texts, and two each for digests and anchors.
+    assert plan_of(result).partition("Initial Plan")[0].count("- Exchange") == 5
