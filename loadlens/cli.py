@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import sys
+import warnings
 from collections.abc import Sequence
 from types import ModuleType
 from typing import Any
@@ -13,6 +14,7 @@ from typing import Any
 from loadlens import jobs as telemetry_jobs
 from loadlens.session import build_session
 from loadlens.sources.reports import store
+from loadlens.sources.unreadable import UnreadableRecords
 
 
 def main(arguments: Sequence[str] | None = None, jobs: ModuleType = telemetry_jobs) -> None:
@@ -31,7 +33,9 @@ def main(arguments: Sequence[str] | None = None, jobs: ModuleType = telemetry_jo
     except TypeError as problem:
         parser.error(f"{given.job}: {problem}")
 
-    result = job(build_session(f"loadlens {given.job}"), given.data_dir, **options)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error" if given.strict else "always", UnreadableRecords)
+        result = job(build_session(f"loadlens {given.job}"), given.data_dir, **options)
     if given.output is not None and not writes:
         result = store(result, f"{given.output}/{given.job}")
     result.show(given.show, truncate=60)
@@ -50,6 +54,7 @@ def _parser(jobs: ModuleType) -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("--output", help="the folder to write to")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    parser.add_argument("--strict", action="store_true", help="stop at unreadable input lines")
     parser.add_argument(
         "--set",
         type=_option,

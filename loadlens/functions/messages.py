@@ -51,6 +51,11 @@ def json_object(message: Column, **fields: Callable[[Column], Column]) -> Column
     return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one complete JSON object."""
+    return text.rlike(r"\A\s*\{") & json_object(text, _any=F.isnull).isNotNull()
+
+
 def json_string(field: Column) -> Column:
     """The field's text with escapes decoded; null if it is any other JSON type."""
     return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))

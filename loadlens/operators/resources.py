@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.liveness import RESOURCE_KINDS, is_live, snapshot, state_detail
@@ -49,14 +49,14 @@ def watched_states(states: DataFrame, runs: DataFrame, start: str, hours: int) -
     return join_windows(resources, windows, ["cluster_id"], slot_s=3600 * hours)
 
 
-def verify_teardown(runs: DataFrame, states: DataFrame) -> DataFrame:
-    """Add ``service_live, service_detail, cache_live, cache_detail`` as of ``verify_time``.
+def verify_teardown(runs: DataFrame, states: DataFrame, at: str = "verify_time") -> DataFrame:
+    """Add ``service_live, service_detail, cache_live, cache_detail`` as of ``at``.
 
     The rows of ``runs`` must be distinct.
     """
     kind, state = F.col("kind"), F.col("state")
     findings = {"live": is_live(kind, state), "detail": state_detail(kind, state)}
-    checked = state_as_of(run_resources(runs), states, "verify_time")
+    checked = state_as_of(run_resources(runs), states, at)
     return checked.groupBy(runs.columns).agg(
         *(
             F.max(F.when(kind == resource, finding)).alias(f"{resource}_{name}")
@@ -64,3 +64,14 @@ def verify_teardown(runs: DataFrame, states: DataFrame) -> DataFrame:
             for name, finding in findings.items()
         )
     )
+
+
+def teardown_verdicts() -> Column:
+    """For a row of ``verify_teardown``: a warning per live resource, or else one all-clear."""
+    service, cache = F.col("service_live"), F.col("cache_live")
+    verdicts = F.array(
+        F.when(service, "service_running"),
+        F.when(cache, "cache_running"),
+        F.when(~service & ~cache, "ok"),
+    )
+    return F.array_compact(verdicts)

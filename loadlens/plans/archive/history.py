@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,9 @@ from loadlens.functions.metrics import hit_rate_pct, or_zero, value_of
 from loadlens.functions.times import time_ranges
 from loadlens.operators.runs import run_node_samples
 from loadlens.sources.archive import DATAPOINT, FILE_COLUMNS, read_metric_records, table_lines
-from loadlens.sources.tables import Table
+from loadlens.sources.tables import next_batch, read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import checkpoint, output_folder
+from loadlens.storage import output_folder
 
 _HISTORY_KEY = ("cluster_id", *DATAPOINT, "stat")
 
@@ -41,17 +40,11 @@ def archive_metrics_merge(
 def merge_metric_files(archive: DataFrame, output_dir: str) -> DataFrame:
     """Merge the files that ``OUTPUT/loaded_files`` does not list yet; returns the history.
 
-    Files are listed under a load id before the merge, and the merge commits that id with its
-    rows. A listing whose id the history does not know is from a failed load, and is ignored.
+    A load's files are listed after their records are merged, so one that dies is done again.
     """
-    spark = archive.sparkSession
-    history = Table(spark, f"{output_dir}/history", partition_by=["day"])
-    listing = Table(spark, f"{output_dir}/loaded_files")
-    loads, load = history.notes.get("loads", []), uuid4().hex
-    if loads:
-        loaded = listing.read().where(F.col("load").isin(loads))
-        archive = archive.join(loaded, "object_key", "left_anti")
-    listing.append(archive.select("object_key", F.lit(load).alias("load")))
+    spark, ledger = archive.sparkSession, f"{output_dir}/loaded_files"
+    loaded = read_table(spark, ledger, archive.select("object_key").schema)
+    archive, batch = archive.join(loaded, "object_key", "left_anti"), next_batch(spark, ledger)
 
     records = read_metric_records(table_lines(archive, METRIC_ARTEFACTS)).rows
     changes = _once_per_file(records).select(
@@ -61,7 +54,9 @@ def merge_metric_files(archive: DataFrame, output_dir: str) -> DataFrame:
         "value",
         F.lit(1).cast("long").alias("files"),
     )
-    return history.merge(checkpoint(changes), _newest_export, loads=[*loads, load]).read()
+    upsert(changes, f"{output_dir}/history", batch, _newest_export)
+    write_batch(archive.select("object_key"), ledger, batch, partition_by=())
+    return read_table(spark, f"{output_dir}/history")
 
 
 def hit_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:

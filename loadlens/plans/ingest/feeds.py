@@ -1,32 +1,32 @@
 """Loading raw sample and log files into tables laid out by day.
 
-Each table lists the input files that it holds by path, size and time, in the same commit as their
-rows. Running a load again therefore adds only files that are new, and refuses to go on if a loaded
-one has changed. An output folder can itself serve as the data folder of other jobs, which then skip
-the days that they do not need.
+Files are loaded in numbered batches, and listed by path, size and time once their rows are stored.
+Running a load again therefore repeats at most an unfinished batch, adds only files that are new,
+and refuses to go on if a loaded one has changed. An output folder can itself serve as the data
+folder of other jobs, which then skip the days that they do not need.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens import storage
 from loadlens.functions.metrics import sample_fault
 from loadlens.functions.times import is_late
-from loadlens.operators.series import SAMPLE_COLUMNS
 from loadlens.session import concurrently
-from loadlens.sources import readers, schemas
-from loadlens.sources.tables import Table
+from loadlens.sources import schemas
+from loadlens.sources.readers import open_input, read_metric_samples
+from loadlens.sources.tables import next_batch, read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import is_file, output_folder
+from loadlens.sources.unreadable import Reading
+
+FILES_PER_BATCH = 10_000
 
 _EVENT_COLUMNS = ("event_id", "ts", "day", "log_group", "log_stream", "message")
-_STORED_EVENT_COLUMNS = (*_EVENT_COLUMNS, "timestamp_ms", "ingested_ms")
+_STORED_EVENT_COLUMNS = (*_EVENT_COLUMNS, "timestamp_ms", "ingested_ms", "ingested_at")
 _FILE_IDENTITY = ["path", "length", "modificationTime"]
 
 
@@ -34,103 +34,94 @@ class InputChanged(RuntimeError):
     """An input file is no longer what it was when its rows were loaded."""
 
 
-def metric_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metric_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Load valid samples into ``OUTPUT/metric_samples`` and the rest into a quarantine.
 
     Returns how many stored rows got each verdict, per day and namespace, and how many came late.
+    Lines that are ``unreadable`` have neither a day nor a namespace. An empty namespace is stored
+    in Spark's folder for null; the library's readers give it back as empty.
     """
-    path, source = _source(Telemetry(spark, data_dir), schemas.METRIC_SAMPLES)
-    output = output_folder(spark, output_dir, "metric_ingest")
-    # A feed is in arrival order, so each task can write the few days that it reads.
-    clean = Table(spark, f"{output}/metric_samples", ["day", "namespace"], in_day_order=True)
-    quarantine = Table(spark, f"{output}/quarantined_samples")
-    accepted = F.col("verdict") == "accepted"
-
-    def judged(paths: list[str]) -> DataFrame:
-        readable = readers.read_metric_samples(spark, paths, **source)
-        unreadable = readers.read_unreadable(spark, schemas.METRIC_SAMPLES, paths, **source)
-        return (
-            readable.withColumn("verdict", F.coalesce(sample_fault(), F.lit("accepted")))
-            .unionByName(unreadable.withColumn("verdict", F.lit("unreadable")), True)
-            .withColumn("day", F.to_date("ts"))
+    output = storage.output_folder(spark, output_dir, "metric_ingest")
+    clean, quarantine = f"{output}/metric_samples", f"{output}/quarantined_samples"
+
+    def load(reading: Reading, batch: int) -> None:
+        judged = reading.rows.withColumns({"day": F.to_date("ts"), "reason": sample_fault()})
+        good = judged.where(F.isnull("reason")).drop("reason")
+        bad = judged.where(F.isnotnull("reason")).unionByName(reading.unreadable, True)
+        concurrently(
+            spark,
+            # A feed is in arrival order, so each task can write the few days that it reads.
+            lambda: write_batch(good, clean, batch, ["day", "namespace"], rebalance=False),
+            lambda: write_batch(bad.drop("feed"), quarantine, batch, partition_by=()),
         )
 
-    def good(paths: list[str]) -> DataFrame:
-        return judged(paths).where(accepted).select(*SAMPLE_COLUMNS, "day")
-
-    def bad(paths: list[str]) -> DataFrame:
-        return judged(paths).where(~accepted).withColumnRenamed("verdict", "reason")
-
-    files = _listing(spark, path)
-    concurrently(
-        spark,
-        lambda: _load_new_files(files, clean, good, clean.append),
-        lambda: _load_new_files(files, quarantine, bad, quarantine.append),
-    )
-    stored = clean.read().withColumn("verdict", F.lit("accepted"))
-    rejected = quarantine.read().withColumnRenamed("reason", "verdict").select(stored.columns)
-    everything = stored.union(rejected)
-    return everything.groupBy("day", "namespace", "verdict").agg(
+    data, ledger = Telemetry(spark, data_dir), f"{output}/loaded_sample_files"
+    _load_new_files(data, schemas.METRIC_SAMPLES, ledger, files_per_batch, load)
+    stored = read_metric_samples(spark, clean, "table").withColumn("verdict", F.lit("accepted"))
+    verdict = F.when(F.isnull("raw_record"), F.col("reason")).otherwise("unreadable")
+    rejected = read_table(spark, quarantine).withColumn("verdict", verdict)
+    return stored.unionByName(rejected, True).groupBy("day", "namespace", "verdict").agg(
         F.count("*").alias("samples"), F.count_if(is_late()).alias("late_samples")
     )
 
 
-def log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def log_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Load each log event once into ``OUTPUT/log_events``, counting its deliveries.
 
     Returns the stored events. Unreadable records go to ``OUTPUT/quarantined_logs``.
     """
-    path, source = _source(Telemetry(spark, data_dir), schemas.LOG_EVENTS)
-    output = output_folder(spark, output_dir, "log_ingest")
-    events = Table(spark, f"{output}/log_events", partition_by=["day"])
-    quarantine = Table(spark, f"{output}/quarantined_logs")
-
-    def deliveries(paths: list[str]) -> DataFrame:
-        dated = readers.read_log_events(spark, paths, **source).withColumn("day", F.to_date("ts"))
-        return dated.select(*_STORED_EVENT_COLUMNS, F.lit(1).cast("long").alias("deliveries"))
-
-    def once_each(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_STORED_EVENT_COLUMNS).agg(F.sum("deliveries").alias("deliveries"))
-
-    unreadable = partial(readers.read_unreadable, spark, schemas.LOG_EVENTS, **source)
-    merge = partial(events.merge, combine=once_each)
-    files = _listing(spark, path)
-    concurrently(
-        spark,
-        lambda: _load_new_files(files, events, deliveries, merge),
-        lambda: _load_new_files(files, quarantine, unreadable, quarantine.append),
-    )
-    return events.read().select(*_EVENT_COLUMNS, "deliveries")
-
-
-def _source(data: Telemetry, table: schemas.InputTable) -> tuple[str, dict[str, str]]:
-    """A feed's path, and the reader arguments for any selection of its files."""
-    path, fmt = data.locate(table)
-    # With the base path, single files keep the columns that their folders' names hold.
-    return path, {"fmt": fmt} if is_file(data.spark, path) else {"fmt": fmt, "basePath": path}
-
+    output = storage.output_folder(spark, output_dir, "log_ingest")
+    events, quarantine = f"{output}/log_events", f"{output}/quarantined_logs"
+
+    def once_each(deliveries: DataFrame) -> DataFrame:
+        # One shuffle both brings the copies together and lays the rows out by day.
+        ranged = deliveries.repartitionByRange("day", "event_id")
+        return ranged.groupBy(*_STORED_EVENT_COLUMNS).agg(F.count("*").alias("deliveries"))
+
+    def load(reading: Reading, batch: int) -> None:
+        deliveries = reading.rows.withColumn("day", F.to_date("ts"))
+        concurrently(
+            spark,
+            lambda: upsert(deliveries, events, batch, once_each, rebalance=False),
+            lambda: write_batch(reading.unreadable, quarantine, batch, partition_by=()),
+        )
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.load(path, "binaryFile").select(_FILE_IDENTITY)
+    data, ledger = Telemetry(spark, data_dir), f"{output}/loaded_log_files"
+    _load_new_files(data, schemas.LOG_EVENTS, ledger, files_per_batch, load)
+    return read_table(spark, events).select(*_EVENT_COLUMNS, "deliveries")
 
 
 def _load_new_files(
-    files: DataFrame,
-    table: Table,
-    read: Callable[[list[str]], DataFrame],
-    write: Callable[..., Table],
+    data: Telemetry,
+    table: schemas.InputTable,
+    ledger: str,
+    files_per_batch: int,
+    load: Callable[[Reading, int], None],
 ) -> None:
-    loaded = files.limit(0)
-    if table.version:
-        lists = (f"{table.path}/loads/{name}" for name in table.notes["loads"])
-        loaded = table.spark.read.schema(files.schema).parquet(*lists)
-    new = files.join(loaded, _FILE_IDENTITY, "left_anti")
-    if changed := new.join(loaded, "path", "left_semi").first():
-        raise InputChanged(f"{changed.path} changed after it was loaded; load into a new folder")
-
-    paths = sorted(path for (path,) in new.select("path").collect())
-    if paths or not table.version:
-        name = uuid4().hex
-        new.coalesce(1).write.parquet(f"{table.path}/loads/{name}")
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-        write(read(literal_paths), loads=[*table.notes.get("loads", []), name])
+    spark, (path, fmt) = data.spark, data.locate(table)
+    # With the base path, single files keep the columns that their folders' names hold.
+    options = {} if storage.is_file(spark, path) else {"basePath": path}
+    files = spark.read.load(path, "binaryFile").select(_FILE_IDENTITY)
+    while True:
+        loaded = read_table(spark, ledger, files.schema)
+        new = files.join(loaded, _FILE_IDENTITY, "left_anti")
+        if changed := new.join(loaded, "path", "left_semi").first():
+            raise InputChanged(f"{changed.path} changed after it was loaded; use a new folder")
+
+        taken, batch = new.orderBy("path").limit(files_per_batch), next_batch(spark, ledger)
+        paths = [storage.literal(file.path) for file in taken.collect()]
+        if paths or not storage.exists(spark, ledger):
+            load(open_input(spark, table, paths or path, fmt, **options), batch)
+            write_batch(taken, ledger, batch, partition_by=(), rebalance=False)
+        if len(paths) < files_per_batch:
+            return

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import instant
@@ -13,6 +14,9 @@ from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint, output_folder, qualified
 
+# A day's kept events are spread over this share of the tasks, and so over that many files.
+_SHARE_OF_TASKS_PER_DAY = 1 / 3
+
 
 def log_retention(
     spark: SparkSession,
@@ -24,28 +28,34 @@ def log_retention(
 
     Returns per log group how many events stay, and how many events and bytes expire.
     """
-    data = Telemetry(spark, data_dir)
     output = output_folder(spark, output_dir, "log_retention")
+    data = Telemetry(spark, data_dir, output)
     if qualified(spark, output) == qualified(spark, data.folder):
         raise ValueError("The kept events would replace their source; choose another output folder")
-    unexpired = is_retained(instant(as_of), F.col("retention_days"))
-    # Expired events go through the shuffle as their size alone.
-    events = checkpoint(
-        with_retention(data.logs, data.runs)
-        .select(
-            "event_id",
-            "log_group",
-            "retention_days",
-            F.octet_length("message").alias("bytes"),
-            F.when(unexpired, F.struct(*data.logs.columns)).alias("kept_event"),
-        )
-        .distinct()
-    )
+    events = checkpoint(distinct_events(with_retention(data.logs, data.runs), instant(as_of)))
     kept = F.col("kept_event").isNotNull()
-    retained = events.where(kept).select("kept_event.*").withColumn("day", F.to_date("ts"))
-    store(retained.hint("rebalance", "day"), f"{output}/log_events.parquet", ["day"])
+    store(events.where(kept).select("kept_event.*"), f"{output}/log_events.parquet", ["day"])
     return events.groupBy("log_group", "retention_days").agg(
         F.count_if(kept).alias("kept_events"),
         F.count_if(~kept).alias("expired_events"),
         F.sum(F.when(kept, 0).otherwise(F.col("bytes"))).alias("expired_bytes"),
     )
+
+
+def distinct_events(logs: DataFrame, as_of: Column) -> DataFrame:
+    """Each event of ``with_retention`` once, whole as ``kept_event`` or else as its size alone.
+
+    The one shuffle that drops copies also groups the kept events by day, ready to be written.
+    """
+    tasks = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unexpired = is_retained(as_of, F.col("retention_days"))
+    lot = F.pmod(F.hash("event_id"), F.lit(math.ceil(tasks * _SHARE_OF_TASKS_PER_DAY)))
+    narrowed = logs.withColumn("day", F.to_date("ts")).select(
+        "event_id",
+        "log_group",
+        "retention_days",
+        F.octet_length("message").alias("bytes"),
+        F.when(unexpired, F.struct("*").dropFields("retention_days")).alias("kept_event"),
+        F.when(unexpired, F.xxhash64("day", lot)).otherwise(F.col("event_id")).alias("place"),
+    )
+    return narrowed.repartition("place").distinct()

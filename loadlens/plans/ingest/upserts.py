@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from copy import deepcopy
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import time_ranges
 from loadlens.operators.resources import RESOURCE
-from loadlens.operators.series import SAMPLE_COLUMNS, SERIES, valid_samples
-from loadlens.operators.stats import MEASURES, as_stats, datapoint_columns, rollup_period
-from loadlens.sources.tables import Table
+from loadlens.operators.series import SAMPLE_COLUMNS, valid_samples
+from loadlens.operators.stats import MEASURES, datapoint_columns, period_stats, rollup_period
+from loadlens.sources import reports
+from loadlens.sources.tables import read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import output_folder
+from loadlens.storage import exists, output_folder
 
 _STATE_FIELDS = ("lookup", "running_count", "desired_count", "status")
 
-# By day and then by batch number: the count and checksum of the samples.
-Contents = dict[str, dict[str, str]]
+# By day: the count and checksum of a batch's samples.
+Contents = dict[date, str]
 
 
 def minute_stats_upsert(
@@ -32,62 +33,66 @@ def minute_stats_upsert(
 ) -> DataFrame:
     """Build ``OUTPUT/minute_stats`` from batches of samples, split by arrival at ``batch_ends``.
 
-    Late samples correct the minutes that they belong to. The table records what each batch held
-    on each day. Where that no longer holds, because samples were added, replaced or removed or the
-    batches are cut differently, the day is built again. Returns the final table. To keep statistics
-    for longer than their samples, call ``upsert_minute_stats`` with each new batch instead.
+    Late samples correct the minutes that they belong to. ``OUTPUT/minute_stats_batches`` records
+    what each batch held on each day. Where that no longer holds, because samples were added,
+    replaced or removed or the batches are cut differently, the day is built again. Returns the
+    final table. To keep statistics for longer than their samples, call ``upsert_minute_stats`` with
+    each new batch instead.
     """
-    samples = valid_samples(Telemetry(spark, data_dir).samples)
     output = output_folder(spark, output_dir, "minute_stats_upsert")
-    table = Table(spark, f"{output}/minute_stats", partition_by=["day"])
+    path = f"{output}/minute_stats"
+    samples = valid_samples(Telemetry(spark, data_dir, output).samples)
     batches = dict(enumerate(time_ranges("ingested_at", batch_ends), start=1))
     number = F.coalesce(*(F.when(arrived, batch) for batch, arrived in batches.items()))
-    contents = _contents(samples, number)
+    contents, applied = _contents(samples, number), _applied(spark, path)
+    for batch in sorted({*batches, *applied}):
+        arrived = samples.where(batches.get(batch, F.lit(False)))
+        _apply(path, arrived, batch, contents[batch], applied[batch])
+    return read_table(spark, path).select(*datapoint_columns(), *MEASURES, "last_batch")
 
-    applied = table.notes.get("applied", {})
-    stale = [day for day, held in applied.items() if held.items() - contents.get(day, {}).items()]
-    if stale:
-        table.drop_days(stale, applied={day: applied[day] for day in applied.keys() - stale})
-    for batch, arrived in batches.items():
-        _merge_batch(table, samples.where(arrived), batch, contents)
-    return table.read().select(*datapoint_columns(), *MEASURES, "last_batch")
 
-
-def upsert_minute_stats(table: Table, samples: DataFrame, batch: int) -> None:
-    """Merge one numbered batch, rewriting only its days.
+def upsert_minute_stats(path: str, samples: DataFrame, batch: int) -> None:
+    """Merge one numbered batch into the table at ``path``, rewriting only its days.
 
     Applying a batch again changes nothing, and other samples under a used number are refused.
     """
-    _merge_batch(table, samples, batch, _contents(valid_samples(samples), F.lit(batch)))
+    contents = _contents(valid_samples(samples), F.lit(batch))[batch]
+    applied = _applied(samples.sparkSession, path)[batch]
+    if applied and applied != contents:
+        raise ValueError(f"Batch {batch} was applied with other samples")
+    _apply(path, samples, batch, contents, applied)
 
 
-def _contents(samples: DataFrame, batch: Column) -> Contents:
+def _contents(samples: DataFrame, batch: Column) -> dict[int, Contents]:
     row = F.struct(*SAMPLE_COLUMNS).withField("dimensions", F.map_entries("dimensions"))
     summary = F.concat_ws(":", F.count("*"), F.sum(F.hash(row)))
-    days = samples.withColumn("batch", batch).groupBy(F.to_date("ts"), "batch").agg(summary)
-    contents = defaultdict(dict)
-    for day, number, held in days.collect():
-        contents[day.isoformat()][str(number)] = held
-    return dict(contents)
+    days = samples.withColumn("batch", batch).groupBy("batch", F.to_date("ts")).agg(summary)
+    return _by_batch(days.collect())
+
+
+def _applied(spark: SparkSession, path: str) -> dict[int, Contents]:
+    if not exists(spark, f"{path}_batches"):
+        return _by_batch([])
+    return _by_batch(read_table(spark, f"{path}_batches").select("batch", "day", "held").collect())
 
 
-def _merge_batch(table: Table, samples: DataFrame, batch: int, contents: Contents) -> None:
-    applied, number = deepcopy(table.notes.get("applied", {})), str(batch)
-    due = []
-    for day, held in contents.items():
-        if number in held and number not in applied.setdefault(day, {}):
-            applied[day][number] = held[number]
-            due.append(date.fromisoformat(day))
-        elif number in held and applied[day][number] != held[number]:
-            raise ValueError(f"Batch {batch} was applied with other samples for {day}")
+def _by_batch(days: Sequence[tuple[int, date, str]]) -> dict[int, Contents]:
+    contents = defaultdict(dict)
+    for batch, day, held in days:
+        contents[batch][day] = held
+    return contents
+
 
+def _apply(path: str, samples: DataFrame, batch: int, held: Contents, applied: Contents) -> None:
     def combine(stats: DataFrame) -> DataFrame:
-        return rollup_period(stats, 60, ["day"], [F.max("last_batch").alias("last_batch")])
+        return rollup_period(stats, 60, ["day"], [F.max("batch").alias("last_batch")])
 
-    if due or not table.version:
-        stats = as_stats(samples).withColumns({"day": F.to_date("ts"), "last_batch": F.lit(batch)})
-        changes = stats.select("day", *SERIES, "unit", "bucket", *MEASURES, "last_batch")
-        table.merge(changes.where(F.col("day").isin(due)), combine, applied=applied)
+    spark, changed = samples.sparkSession, {day for day, _ in held.items() ^ applied.items()}
+    if changed or not exists(spark, path):
+        dated = samples.withColumn("day", F.to_date("ts")).where(F.col("day").isin(changed))
+        upsert(period_stats(dated, by=["day"]), path, batch, combine, list(map(str, changed)))
+        record = {"day": pa.array(list(held), "date32"), "held": pa.array(held.values(), "string")}
+        write_batch(spark.createDataFrame(pa.table(record)), f"{path}_batches", batch, ())
 
 
 def current_state_upsert(
@@ -97,23 +102,21 @@ def current_state_upsert(
     backfill_before: str | datetime = "2024-03-19",
 ) -> DataFrame:
     """Build ``OUTPUT/current_state`` from recent snapshots first, then backfill the older ones."""
-    states = Telemetry(spark, data_dir).states
     output = output_folder(spark, output_dir, "current_state_upsert")
-    table = Table(spark, f"{output}/current_state")
+    states = Telemetry(spark, data_dir, output).states
     for load in reversed(time_ranges("ts", [backfill_before])):
-        upsert_current_state(table, states.where(load))
-    return table.read().select(*RESOURCE, "state_id", "ts", *_STATE_FIELDS, "last_found_at")
-
-
-def upsert_current_state(table: Table, states: DataFrame) -> None:
-    """Keep each resource's newest snapshot. Neither the order of loads nor repeats matter."""
+        current = upsert_current_state(f"{output}/current_state", states.where(load))
+    return current.select(*RESOURCE, "state_id", "ts", *_STATE_FIELDS, "last_found_at")
 
-    def newest(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy(*RESOURCE).agg(
-            F.max(F.struct("ts", "state_id", *_STATE_FIELDS)).alias("state"),
-            F.max("last_found_at").alias("last_found_at"),
-        )
-        return latest.select(*RESOURCE, "state.*", "last_found_at")
 
+def upsert_current_state(path: str, states: DataFrame) -> DataFrame:
+    """Keep each resource's newest snapshot at ``path``. Loads may repeat, in any order."""
     found_at = F.when(F.col("lookup") == "found", F.col("ts")).alias("last_found_at")
-    table.merge(states.select(*RESOURCE, "ts", "state_id", *_STATE_FIELDS, found_at), newest)
+    known = states.select(*RESOURCE, "ts", "state_id", *_STATE_FIELDS, found_at)
+    if (stored := reports.load(states.sparkSession, path)) is not None:
+        known = known.unionByName(stored)
+    latest = known.groupBy(*RESOURCE).agg(
+        F.max(F.struct("ts", "state_id", *_STATE_FIELDS)).alias("state"),
+        F.max("last_found_at").alias("last_found_at"),
+    )
+    return reports.store(latest.select(*RESOURCE, "state.*", "last_found_at"), path)

@@ -43,9 +43,11 @@ def start_admission(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Decide whether each completed deployment starts a test, and when that test is to end.
 
     Writes ``OUTPUT/decisions``, which it returns, and each cluster's last ``OUTPUT/deadlines``.
+    An event that cannot be read might have been a start, so it raises a warning and is kept in
+    ``OUTPUT/unreadable_records``.
     """
-    data = Telemetry(spark, data_dir)
     output = output_folder(spark, output_dir, "start_admission")
+    data = Telemetry(spark, data_dir, output)
     starts = match_events(data.events, data.start_rules)
     decisions = store(admit_starts(starts, data.states), f"{output}/decisions")
     store(last_deadlines(decisions), f"{output}/deadlines")
@@ -58,7 +60,8 @@ def run_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Each has its deadlines, the number of node samples that its export covers, and whether its
     service and cache were still live at the verify time.
     """
-    data = Telemetry(spark, data_dir)
+    output = output_folder(spark, output_dir, "run_lifecycle")
+    data = Telemetry(spark, data_dir, output)
     runs = _derived_runs(data)
     window = ["cluster_id", "export_time", "duration_minutes"]
     windows = runs.select(window).distinct()
@@ -83,7 +86,7 @@ def run_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None = N
             "cache_live",
         )
     )
-    return store(result, f"{output_folder(spark, output_dir, 'run_lifecycle')}/derived_runs")
+    return store(result, f"{output}/derived_runs")
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str, tolerance_minutes: int = 5) -> DataFrame:

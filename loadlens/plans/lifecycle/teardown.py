@@ -11,6 +11,7 @@ from loadlens.functions.times import seconds_between
 from loadlens.operators.resources import (
     latest_per_instant,
     run_resources,
+    teardown_verdicts,
     verify_teardown,
     watched_states,
 )
@@ -22,21 +23,16 @@ from loadlens.storage import output_folder
 def teardown_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """At each run's verify time, a warning per live resource or else one all-clear.
 
-    The verdicts are written to ``OUTPUT/teardown_report``.
+    The verdicts are written to ``OUTPUT/teardown_report``. A snapshot that cannot be read might
+    have changed one, so it raises a warning and is kept in ``OUTPUT/unreadable_records``.
     """
-    data = Telemetry(spark, data_dir)
+    output = output_folder(spark, output_dir, "teardown_audit")
+    data = Telemetry(spark, data_dir, output)
     due = data.runs.select("run_id", "cluster_id", "verify_time").dropna(subset=["verify_time"])
-    service, cache = F.col("service_live"), F.col("cache_live")
-    verdicts = F.array(
-        F.when(service, "service_running"),
-        F.when(cache, "cache_running"),
-        F.when(~service & ~cache, "ok"),
-    )
-    verdict = F.explode(F.array_compact(verdicts)).alias("verdict")
     report = verify_teardown(due, data.states).select(
-        "run_id", verdict, "service_detail", "cache_detail"
+        "run_id", F.explode(teardown_verdicts()).alias("verdict"), "service_detail", "cache_detail"
     )
-    return store(report, f"{output_folder(spark, output_dir, 'teardown_audit')}/teardown_report")
+    return store(report, f"{output}/teardown_report")
 
 
 def teardown_lag(

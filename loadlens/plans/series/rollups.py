@@ -23,7 +23,7 @@ from loadlens.operators.stats import (
     rollup_period,
 )
 from loadlens.sources.reports import store
-from loadlens.sources.tables import Table
+from loadlens.sources.tables import read_table
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 
@@ -63,7 +63,7 @@ def stats_rollup(
     if minute_stats is None:
         stats = as_stats(Telemetry(spark, data_dir).samples)
     else:
-        stats = Table(spark, minute_stats).read()
+        stats = read_table(spark, minute_stats)
 
     # One bit for each of a period's five minutes counts them without a second shuffle.
     minute_bit = F.expr("shiftleft(1, int(pmod(unix_seconds(bucket), 300) div 60))")

@@ -1,13 +1,15 @@
-"""Batch and streaming readers for the input tables, from Parquet or JSON lines."""
+"""Batch and streaming readers for the input tables, from Parquet or JSON lines.
+
+A batch read of JSON leaves out the lines that cannot be read, with a warning. A stream carries them
+along in the column ``unreadable``, for the job to set aside; see the module of that name.
+"""
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +17,8 @@ from loadlens import storage
 from loadlens.session import use_utc
 from loadlens.sources import schemas
 from loadlens.sources.schemas import InputTable
-from loadlens.sources.tables import Table
-
-RAW_RECORD = "raw_record"
+from loadlens.sources.tables import BATCH, read_table
+from loadlens.sources.unreadable import Reading, parse_lines, sort_out
 
 # A stream takes a backlog in batches of this size, which bounds the work that a crash repeats.
 _BATCH_BYTES_PER_CORE = 512 * 1024**2
@@ -25,45 +26,33 @@ _BATCH_BYTES_PER_CORE = 512 * 1024**2
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
-def read_input(
+def open_input(
     spark: SparkSession,
     table: InputTable,
     path: str | Sequence[str],
     fmt: str = "parquet",
-    streaming: bool = False,
     **options: str,
-) -> DataFrame:
-    """The readable records of an input.
+) -> Reading:
+    """An input's readable records and unreadable lines.
 
     ``fmt`` is ``parquet``, ``json``, or ``table`` for what an ingest job stored. ``options`` go
-    to Spark's reader, for example ``maxFilesPerTrigger``.
+    to Spark's reader.
     """
-    use_utc(spark)
-    if fmt == "table":
-        if streaming:
-            raise ValueError(f"Stream the raw {table.name} files; {path} is a stored table")
-        return Table(spark, path).read()
-    records = _scan(spark, table, path, fmt, streaming, options)
-    return records.where(~_is_unreadable(table)).drop(RAW_RECORD) if fmt == "json" else records
+    return sort_out(_records(spark, table, path, fmt, False, options), table.name)
 
 
-def read_unreadable(
+def read_input(
     spark: SparkSession,
     table: InputTable,
     path: str | Sequence[str],
     fmt: str = "parquet",
+    streaming: bool = False,
     **options: str,
 ) -> DataFrame:
-    """The JSON records that ``read_input`` leaves out: malformed, or short of a required field.
-
-    They come with the fields that could be read and, if malformed, their text in ``raw_record``.
-    Parquet files have none.
-    """
-    use_utc(spark)
-    records = _scan(spark, table, path, fmt, False, options)
-    if fmt != "json":
-        return records.limit(0).withColumn(RAW_RECORD, F.lit(None).cast("string"))
-    return records.where(_is_unreadable(table))
+    """The records of an input. A stream takes ``options`` such as ``maxFilesPerTrigger``."""
+    if streaming:
+        return _records(spark, table, path, fmt, True, options)
+    return open_input(spark, table, path, fmt, **options).rows
 
 
 def read_metric_samples(
@@ -77,10 +66,7 @@ def read_log_events(
     spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False, **options: str
 ) -> DataFrame:
     """Log deliveries with ``ts`` and ``ingested_at`` added, and '' for missing text."""
-    events = read_input(spark, schemas.LOG_EVENTS, path, fmt, streaming, **options)
-    return events.fillna("", subset=["log_stream", "message"]).withColumns(
-        {"ts": F.timestamp_millis("timestamp_ms"), "ingested_at": F.timestamp_millis("ingested_ms")}
-    )
+    return read_input(spark, schemas.LOG_EVENTS, path, fmt, streaming, **options)
 
 
 def read_lifecycle_events(
@@ -94,8 +80,7 @@ def read_resource_states(
     spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False, **options: str
 ) -> DataFrame:
     """Snapshots of services and caches. Missing counts are 0 and a missing status unknown."""
-    states = read_input(spark, schemas.RESOURCE_STATES, path, fmt, streaming, **options)
-    return states.fillna({"running_count": 0, "desired_count": 0, "status": "unknown"})
+    return read_input(spark, schemas.RESOURCE_STATES, path, fmt, streaming, **options)
 
 
 def read_export_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -111,7 +96,7 @@ def read_export_archive(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return archive
 
 
-def _scan(
+def _records(
     spark: SparkSession,
     table: InputTable,
     path: str | Sequence[str],
@@ -119,9 +104,15 @@ def _scan(
     streaming: bool,
     options: dict[str, str],
 ) -> DataFrame:
+    use_utc(spark)
+    if fmt == "table" and not streaming:
+        # Spark reads an empty string back from a folder name as null.
+        stored = read_table(spark, path).drop(BATCH)
+        return stored.fillna("", subset=list(table.required))
     if fmt not in ("parquet", "json"):
-        raise ValueError(f"Unknown format {fmt!r} for {table.name}")
-    reader = (spark.readStream if streaming else spark.read).format(fmt).options(**options)
+        raise ValueError(f"{table.name} must be Parquet or JSON files, not a {fmt!r}: {path}")
+
+    reader = (spark.readStream if streaming else spark.read).options(**options)
     if streaming:
         if not options.keys() & {"maxBytesPerTrigger", "maxFilesPerTrigger"}:
             batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -130,19 +121,18 @@ def _scan(
             # A stream takes folders and patterns only, so the file is given as a pattern.
             folder, name = posixpath.split(path)
             path = posixpath.join(folder, f"{{{name}}}")
+    if fmt == "json":
+        return _with_defaults(parse_lines(reader.format("text").load(path), table), table)
     # Selecting the declared columns drops any that Spark derives from folder names.
-    columns = StructType.fromDDL(table.ddl).names
-    if fmt == "parquet":
-        return reader.schema(table.ddl).load(path).select(columns)
-    reader = reader.option("columnNameOfCorruptRecord", RAW_RECORD)
-    records = reader.schema(f"{table.ddl}, {RAW_RECORD} string").load(path)
-    records = records.select(*columns, RAW_RECORD)
-    # Spark parses only the JSON fields that a query uses. Tying the raw text to all of them makes
-    # a record with one bad field unreadable to every job alike.
-    any_field = F.array(*(F.col(name).isNotNull() for name in records.columns))
-    return records.withColumn(RAW_RECORD, F.when(F.array_max(any_field), F.col(RAW_RECORD)))
-
-
-def _is_unreadable(table: InputTable) -> Column:
-    missing = (F.col(name).isNull() for name in table.required)
-    return reduce(or_, missing, F.col(RAW_RECORD).isNotNull())
+    typed = reader.format(fmt).schema(table.ddl).load(path)
+    return _with_defaults(typed.select(StructType.fromDDL(table.ddl).names), table)
+
+
+def _with_defaults(records: DataFrame, table: InputTable) -> DataFrame:
+    if table == schemas.RESOURCE_STATES:
+        return records.fillna({"running_count": 0, "desired_count": 0, "status": "unknown"})
+    if table == schemas.LOG_EVENTS:
+        times = {"ts": "timestamp_ms", "ingested_at": "ingested_ms"}
+        timed = records.withColumns({name: F.timestamp_millis(ms) for name, ms in times.items()})
+        return timed.fillna("", subset=["log_stream", "message"])
+    return records

@@ -42,6 +42,8 @@ RESOURCE_STATES = InputTable(
     required=("state_id", "ts", "cluster_id", "kind", "lookup"),
 )
 
+FEEDS = (METRIC_SAMPLES, LOG_EVENTS, LIFECYCLE_EVENTS, RESOURCE_STATES)
+
 RUNS = InputTable(
     "runs",
     """run_id bigint, cluster_id string, node_type string, duration_minutes int,

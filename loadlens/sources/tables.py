@@ -1,150 +1,167 @@
-"""Parquet tables that grow or are corrected run after run, each time atomically.
+"""Partitioned Parquet tables that grow, or are corrected, batch after batch.
 
-Each write goes to a new folder, ``data/write=ID``, and then a small numbered file in ``commits/``
-names the folders that make up the table. A job that dies half-way therefore leaves the previous
-content intact, and a merge can read the table that it is rewriting. Nothing is deleted; a folder
-that the last commit does not name can be removed once no reader is using it.
+A table is nothing but its folders, such as ``day=2024-03-05/batch=7``, so any reader can open it.
+New partitions are written beside it and renamed into place. This is Spark's dynamic partition
+overwrite, except that it can also empty a partition, and moves what it replaces to ``_replaced``
+instead of deleting it.
+
+Every write here can be repeated with the same outcome. So a job that died needs no recovery: it
+does its last batch again. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Collection, Sequence
-from typing import Any
-from uuid import uuid4
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import StructType
 
 from loadlens import storage
 from loadlens.functions.times import from_micros
+from loadlens.storage import Folder
+
+DAY, BATCH = "day", "batch"
 
+_MARKER = "_TABLE"
 
-class Table:
-    """A stored table with one writer at a time. Its first partition column, if any, is a date.
 
-    Keyword ``notes`` given to a write are committed together with its rows. Loaders use them to
-    record what they have applied, so that a load repeated after a crash can be skipped.
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    days: Collection[str] | None = None,
+) -> DataFrame:
+    """A table, or only these ``days`` of it, given as ISO dates. No other day is then listed.
 
-    Rows are shuffled by partition before they are written, unless they come ``in_day_order``.
+    With a ``schema``, the result has those columns, and no rows if there is no table yet.
     """
+    reader, folders = spark.read.option("basePath", path), [path]
+    if schema is None:
+        return reader.parquet(storage.literal(path))
+    if days is not None or not storage.exists(spark, path):
+        folders = [f"{path}/{DAY}={day}" for day in stored_days(spark, path) if day in days]
+    if not folders:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    return reader.schema(schema).parquet(*map(storage.literal, folders)).select(schema.names)
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` was made by these functions. They write into no other existing folder."""
+    return storage.exists(spark, f"{path}/{_MARKER}")
+
+
+def stored_days(spark: SparkSession, path: str) -> list[str]:
+    """The days that a table has, in order."""
+    return _first_values(Folder(spark, path).matching(f"{DAY}=*"))
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number after the last batch of a table that is partitioned by batch alone."""
+    return 1 + max(map(int, _first_values(Folder(spark, path).matching(f"{BATCH}=*"))), default=0)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        in_day_order: bool = False,
-    ) -> None:
-        self.spark = spark
-        self.path = str(path)
-        self._in_day_order = in_day_order
-        commits = storage.list_names(spark, f"{path}/commits")
-        self._head: dict[str, Any] = (
-            json.loads(storage.read_text(spark, f"{path}/commits/{commits[-1]}"))
-            if commits
-            else {"version": 0, "partition_by": list(partition_by), "folders": [], "notes": {}}
-        )
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far; 0 for a table that was never written."""
-        return self._head["version"]
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        """The latest value of every note."""
-        return dict(self._head["notes"])
-
-    def read(self) -> DataFrame:
-        """The current content. Later writes do not change the returned DataFrame."""
-        if not self.version:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._scan(self._head["folders"])
-
-    def replace(self, rows: DataFrame, **notes: Any) -> Table:
-        """Make ``rows`` the whole content."""
-        return self._commit(rows, [], notes)
-
-    def drop_days(self, days: Collection[str], **notes: Any) -> Table:
-        """Leave out the rows of these days, given as ISO dates."""
-        kept = sorted(set(self._head["folders"]) - set(self._folders_of(days)))
-        return self._commit(self.read().limit(0), kept, notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> Table:
-        """Add ``rows`` to the content."""
-        return self._commit(rows, self._head["folders"], notes)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> Table:
-        """Upsert: ``combine`` reduces the stored rows and ``changes`` to one row per key.
-
-        Only the days that ``changes`` touch are read and rewritten, so the day must follow from
-        the key.
-        """
-        affected = self._folders_for(changes)
-        if affected:
-            changes = self._scan(affected).select(changes.columns).unionByName(changes)
-        untouched = sorted(set(self._head["folders"]) - set(affected))
-        return self._commit(combine(changes), untouched, notes)
-
-    def not_stored(self, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-        """The ``rows`` whose key the table does not have yet.
-
-        A key must always come with the same day and ``time``. Only the days of ``rows`` are
-        searched, and in those only the files that reach their earliest time.
-        """
-        folders = self._folders_for(rows)
-        if not folders:
-            return rows
-        earliest = from_micros(rows.agg(F.unix_micros(F.min(time))).first()[0])
-        stored = self._scan(folders).where(F.col(time) >= earliest)
-        return rows.join(stored, list(key), "left_anti").select(rows.columns)
-
-    def _folders_for(self, rows: DataFrame) -> list[str]:
-        folders = self._head["folders"]
-        if not (folders and self._head["partition_by"]):
-            return folders
-        days = rows.select(F.col(self._head["partition_by"][0]).cast("string")).distinct()
-        return self._folders_of([day for (day,) in days.collect()])
-
-    def _folders_of(self, days: Collection[str]) -> list[str]:
-        names = {f"{self._head['partition_by'][0]}={day}" for day in days}
-        return [folder for folder in self._head["folders"] if folder.rpartition("/")[2] in names]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._head["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-        # Spark reads an empty string back from a folder name as null.
-        return rows.select(schema.names).fillna("", subset=self._head["partition_by"])
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Even tasks, such that a small partition gets one file and a large one many."""
-        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        return rows.repartitionByRange(*self._head["partition_by"], F.hash(*plain))
-
-    def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> Table:
-        partition_by = self._head["partition_by"]
-        folder = f"write={uuid4().hex}"
-        target = f"{self.path}/data/{folder}"
-        if partition_by:
-            grouped = rows if self._in_day_order else self._spread(rows)
-            grouped.write.partitionBy(*partition_by).parquet(target)
-            written = [f"{folder}/{name}" for name in storage.list_names(self.spark, target)]
-        else:
-            rows.write.parquet(target)
-            written = [folder]
-        head = {
-            "version": self.version + 1,
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-            "folders": [*kept, *written],
-            "notes": {**self.notes, **notes},
-        }
-        commit = f"{self.path}/commits/{head['version']:010d}.json"
-        storage.create_text(self.spark, commit, json.dumps(head))
-        self._head = head
-        return self
+
+def write_batch(
+    rows: DataFrame,
+    path: str,
+    batch: int,
+    partition_by: Sequence[str] = (DAY,),
+    rebalance: bool = True,
+) -> list[str]:
+    """Make ``rows`` the table's batch of this number, which is its last partition column."""
+    scope = "/".join([*(f"{name}=*" for name in partition_by), f"{BATCH}={batch}"])
+    numbered = rows.withColumn(BATCH, F.lit(batch))
+    return replace_partitions(numbered, path, [*partition_by, BATCH], [scope], rebalance)
+
+
+def append_unseen(rows: DataFrame, path: str, batch: int, key: Sequence[str], time: str) -> None:
+    """``write_batch`` for the distinct ``rows`` whose key no earlier batch has.
+
+    A key must always come with the same ``day`` and ``time``. Only the days of ``rows`` are
+    searched, and in those only the files that reach their earliest time.
+    """
+    distinct = storage.checkpoint(rows.distinct().withColumn(BATCH, F.lit(batch)))
+    span = distinct.agg(F.collect_set(F.col(DAY).cast("string")), F.unix_micros(F.min(time)))
+    days, earliest = span.first()
+    stored = read_table(rows.sparkSession, path, distinct.schema, days)
+    seen = stored.where((F.col(BATCH) < batch) & (F.col(time) >= from_micros(earliest)))
+    write_batch(distinct.join(seen, list(key), "left_anti"), path, batch)
+
+
+def upsert(
+    parts: DataFrame,
+    path: str,
+    batch: int,
+    combine: Callable[[DataFrame], DataFrame],
+    days: Collection[str] = ("*",),
+    rebalance: bool = True,
+) -> None:
+    """Add a batch to ``PATH_parts``, and make the days that it reaches anew in the table ``path``.
+
+    ``combine`` reduces a day's parts from all batches to the table's rows, so the ``day`` must
+    follow from a row's key. An earlier batch of that number is replaced, on all or these ``days``.
+    """
+    spark, numbered = parts.sparkSession, parts.withColumn(BATCH, F.lit(batch))
+    scope = [f"{DAY}={day}/{BATCH}={batch}" for day in days]
+    reached = replace_partitions(numbered, f"{path}_parts", [DAY, BATCH], scope, rebalance)
+    rows = combine(read_table(spark, f"{path}_parts", numbered.schema, reached))
+    replace_partitions(rows, path, [DAY], [f"{DAY}={day}" for day in reached], rebalance)
+
+
+def replace_partitions(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    scope: Collection[str] = (),
+    rebalance: bool = True,
+) -> list[str]:
+    """Replace the partitions that ``rows`` have, and empty the others that match a ``scope``.
+
+    A scope is a pattern such as ``day=*/batch=7``. Unless ``rebalance`` is off, rows are shuffled
+    so that a small partition gets one file and a large one many. Returns the values of the first
+    partition column under which something changed.
+    """
+    spark, every_partition = rows.sparkSession, "/".join(f"{name}=*" for name in partition_by)
+    is_new = not storage.exists(spark, path)
+    if not (is_new or is_table(spark, path)):
+        raise FileExistsError(f"{path} exists and is not a table")
+
+    with storage.draft_of(spark, path) as draft:
+        grouped = rows.hint("rebalance", *partition_by) if rebalance else rows
+        grouped.write.partitionBy(*partition_by).parquet(draft)
+        written = Folder(spark, draft).matching(every_partition)
+        if is_new:
+            if not written:
+                _keep_schema(rows, draft)
+            storage.touch(spark, f"{draft}/{_MARKER}")
+            storage.rename(spark, draft, path)
+            return _first_values(written)
+
+        stored, fresh = Folder(spark, path).matching(every_partition), set(written)
+        in_scope = {name for pattern in scope for name in stored if fnmatchcase(name, pattern)}
+        stale, replaced = in_scope | fresh.intersection(stored), storage.replaced_path(spark, path)
+
+        def swap(partition: str) -> None:
+            if partition in stale:
+                storage.rename(spark, f"{path}/{partition}", f"{replaced}/{partition}")
+            if partition in fresh:
+                storage.rename(spark, f"{draft}/{partition}", f"{path}/{partition}")
+
+        if not written and stale == set(stored):
+            _keep_schema(rows, path)
+        storage.in_parallel(swap, sorted(stale | fresh))
+    return _first_values(stale | fresh)
+
+
+def _keep_schema(rows: DataFrame, folder: str) -> None:
+    """Parquet's summary file lets readers open a table that has no rows."""
+    spark, summary = rows.sparkSession, f"{folder}/_common_metadata"
+    if not storage.exists(spark, summary):
+        with storage.draft_of(spark, folder) as empty:
+            rows.limit(0).write.parquet(empty)
+            storage.rename(spark, f"{empty}/{Folder(spark, empty).matching('part-*')[0]}", summary)
+
+
+def _first_values(partitions: Collection[str]) -> list[str]:
+    return sorted({name.partition("/")[0].partition("=")[2] for name in partitions})

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens import storage
 from loadlens.sources import readers, schemas, standard
 from loadlens.sources.schemas import InputTable
+from loadlens.sources.tables import is_table, replace_partitions
+from loadlens.sources.unreadable import Reading
 
 _FORMATS = {".parquet": "parquet", ".jsonl": "json", ".json": "json"}
 
@@ -20,14 +23,24 @@ class Telemetry:
     A table is a file or folder called ``NAME.parquet``, ``NAME.jsonl`` or ``NAME.json``, or the
     table ``NAME`` that an ingest job stored there. With ``streaming``, the four feeds (samples,
     logs, events and states) are streams read with ``options``; the other tables stay static.
+
+    Lines of a JSON table that cannot be read raise an ``UnreadableRecords`` warning. With an
+    ``output_dir``, every JSON table that is read is also accounted for there; see ``account_for``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, streaming: bool = False, **options: str
+        self,
+        spark: SparkSession,
+        folder: str,
+        output_dir: str | None = None,
+        streaming: bool = False,
+        **options: str,
     ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._feed_options = {"streaming": streaming, **options}
+        self._output_dir, self._streaming, self._feed_options = output_dir, streaming, options
+        self._readings: dict[InputTable, Reading] = {}
+        self._opening = threading.Lock()
 
     def has(self, table: InputTable) -> bool:
         """Whether the folder holds this table."""
@@ -40,25 +53,39 @@ class Telemetry:
             raise FileNotFoundError(f"No {table.name} table in {self.folder}")
         return found
 
+    def unreadable(self, table: InputTable) -> DataFrame:
+        """The ``feed, file, reason, raw_record`` of the lines that the table's rows leave out."""
+        return self._open(table).unreadable
+
+    def account_for(self, table: InputTable) -> None:
+        """Write ``OUTPUT/read_counts`` and ``OUTPUT/unreadable_records`` for a table.
+
+        The counts are its ``readable_lines`` and ``unreadable_lines``. Both outputs are partitioned
+        by ``feed``, and a rerun replaces a feed's rows. A JSON table needs no such call.
+        """
+        reading = self._open(table)
+        if reading.counts is None:
+            self._write_accounts(table, reading.unreadable, (reading.rows.count(), 0))
+
     @cached_property
     def samples(self) -> DataFrame:
         """Raw metric samples."""
-        return self._feed(readers.read_metric_samples, schemas.METRIC_SAMPLES)
+        return self._feed(schemas.METRIC_SAMPLES)
 
     @cached_property
     def logs(self) -> DataFrame:
         """Log events, redeliveries included."""
-        return self._feed(readers.read_log_events, schemas.LOG_EVENTS)
+        return self._feed(schemas.LOG_EVENTS)
 
     @cached_property
     def events(self) -> DataFrame:
         """Deployment events, redeliveries included."""
-        return self._feed(readers.read_lifecycle_events, schemas.LIFECYCLE_EVENTS)
+        return self._feed(schemas.LIFECYCLE_EVENTS)
 
     @cached_property
     def states(self) -> DataFrame:
         """Snapshots of load services and caches."""
-        return self._feed(readers.read_resource_states, schemas.RESOURCE_STATES)
+        return self._feed(schemas.RESOURCE_STATES)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -111,10 +138,32 @@ class Telemetry:
         for extension, fmt in _FORMATS.items():
             if storage.exists(self.spark, path + extension):
                 return path + extension, fmt
-        return (path, "table") if storage.exists(self.spark, f"{path}/commits") else None
+        return (path, "table") if is_table(self.spark, path) else None
 
     def _static(self, table: InputTable) -> DataFrame:
-        return readers.read_input(self.spark, table, *self.locate(table))
-
-    def _feed(self, read: Callable[..., DataFrame], table: InputTable) -> DataFrame:
-        return read(self.spark, *self.locate(table), **self._feed_options)
+        return self._open(table).rows
+
+    def _feed(self, table: InputTable) -> DataFrame:
+        if not self._streaming:
+            return self._open(table, **self._feed_options).rows
+        path, fmt = self.locate(table)
+        return readers.read_input(self.spark, table, path, fmt, True, **self._feed_options)
+
+    def _open(self, table: InputTable, **options: str) -> Reading:
+        with self._opening:
+            if table not in self._readings:
+                reading = readers.open_input(self.spark, table, *self.locate(table), **options)
+                if reading.counts and self._output_dir:
+                    self._write_accounts(table, reading.unreadable, reading.counts)
+                self._readings[table] = reading
+            return self._readings[table]
+
+    def _write_accounts(self, table: InputTable, lines: DataFrame, counts: tuple[int, int]) -> None:
+        values = (F.lit(count).cast("long") for count in counts)
+        counted = self.spark.range(1, numPartitions=1).select(F.lit(table.name), *values)
+        accounts = {
+            "unreadable_records": lines,
+            "read_counts": counted.toDF("feed", "readable_lines", "unreadable_lines"),
+        }
+        for name, rows in accounts.items():
+            replace_partitions(rows, f"{self._output_dir}/{name}", ["feed"], [f"feed={table.name}"])

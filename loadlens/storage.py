@@ -98,37 +98,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, less hidden ones; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that it appears whole or not at all. It must not exist yet."""
-    draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
-    file_system, location = _locate(spark, draft)
-    stream = file_system.create(location)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    rename(spark, draft, path)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, location = _locate(spark, path)

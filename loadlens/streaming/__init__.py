@@ -1,7 +1,11 @@
 """Structured Streaming jobs.
 
-Each job takes what has arrived in its feeds, stops, and returns the result so far. Started again
-with the same ``output_dir``, it resumes from its checkpoint without losing or repeating rows.
-Further keyword arguments go to the file source, for example ``maxFilesPerTrigger``. Neither they
-nor the order in which files land change the result.
+Each job takes what has arrived in its feeds, stops, and returns the result so far. Given a
+``trigger`` such as ``"30 seconds"``, it keeps looking for new files until its query, which is named
+after its table, is stopped. Static tables are opened anew for every micro-batch, and the output can
+be read as Parquet all the while.
+
+Started again with the same ``output_dir``, a job resumes from its checkpoint without losing or
+repeating rows. Further keyword arguments go to the file source, for example ``maxFilesPerTrigger``.
+Neither they nor the order in which files land change the result.
 """

@@ -1,18 +1,20 @@
 """Live admission of test starts.
 
-Micro-batches only collect starts. Once the backlog is in, the batch rule is applied to them
-together with the *open* ones: those that an earlier start could still overtake, and those whose
-deadline can still block another. Deciding the latter again restores their deadlines. Unlike state
-keyed by cluster, this spreads a busy cluster's starts over many tasks.
+Micro-batches only collect starts, which are few beside the other events. The batch rule then
+decides the starts of the clusters that have news. Unlike state keyed by cluster, this spreads a
+busy cluster's starts over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.conventions import LATENESS_MINUTES
-from loadlens.functions.times import from_micros, is_late, plus_minutes
+from loadlens.functions.times import is_late
 from loadlens.operators.admission import (
     DECISION_COLUMNS,
     apply_deadlines,
@@ -20,12 +22,9 @@ from loadlens.operators.admission import (
     screen_starts,
 )
 from loadlens.operators.ordered import top_per_group
-from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint, output_folder
-from loadlens.streaming.runner import maintain
-
-_START = ["cluster_id", "event_id"]
+from loadlens.streaming.runner import MOMENT, LiveTable, Parts, latest_arrival
 
 
 def stream_start_admission(
@@ -33,112 +32,52 @@ def stream_start_admission(
     data_dir: str,
     output_dir: str | None = None,
     lateness_minutes: int = LATENESS_MINUTES,
+    trigger: str | None = None,
     **source_options: str,
 ) -> DataFrame:
     """Decide starts as they arrive, in the order in which they happened.
 
     A decision is appended to ``OUTPUT/decisions`` once no earlier start can still arrive on time.
-    Until then it is provisional and waits in ``OUTPUT/recent_starts``. Both kinds are returned.
-    If a file with an earlier start lands after all, its cluster's decisions are corrected.
+    Until then it is provisional. Both kinds are returned. If a file with an earlier start lands
+    after all, its cluster's decisions are corrected.
     """
     events = Telemetry(spark, data_dir, streaming=True, **source_options).events
-    static = Telemetry(spark, data_dir)
-    output = output_folder(spark, output_dir, "stream_start_admission")
-    return stream_admit_starts(events, static.start_rules, static.states, output, lateness_minutes)
+    path = f"{output_folder(spark, output_dir, 'stream_start_admission')}/decisions"
+
+    def rules_and_states() -> tuple[DataFrame, DataFrame]:
+        static = Telemetry(spark, data_dir)
+        return static.start_rules, static.states
+
+    return stream_admit_starts(events, rules_and_states, path, lateness_minutes, trigger)
 
 
 def stream_admit_starts(
     events: DataFrame,
-    rules: DataFrame,
-    states: DataFrame,
-    output_dir: str,
+    rules_and_states: Callable[[], tuple[DataFrame, DataFrame]],
+    path: str,
     lateness_minutes: int = LATENESS_MINUTES,
+    trigger: str | None = None,
 ) -> DataFrame:
-    """``stream_start_admission`` for any stream of deployment events."""
-    admission = _Admission(rules, states, output_dir, lateness_minutes)
-    admission.publish()
-    maintain(admission.arrived, events, admission.collect)
-    admission.decide()
-    admission.publish()
-    provisional = admission.recent.read().where(~F.col("final")).select(*DECISION_COLUMNS)
-    return admission.decisions.read().select(*DECISION_COLUMNS).union(provisional)
-
-
-class _Admission:
-    """Three stored tables that starts pass through in turn. Each step may follow a crash."""
-
-    def __init__(
-        self, rules: DataFrame, states: DataFrame, output_dir: str, lateness_minutes: int
-    ) -> None:
-        self.rules, self.states, self.lateness_minutes = rules, states, lateness_minutes
-        self.arrived = Table(rules.sparkSession, f"{output_dir}/arrived_starts")
-        self.recent = Table(rules.sparkSession, f"{output_dir}/recent_starts")
-        self.decisions = Table(rules.sparkSession, f"{output_dir}/decisions", partition_by=["day"])
-
-    def collect(self, events: DataFrame, batch: int) -> None:
-        """Note a micro-batch's starts, and the ``horizon`` before which any other would be late."""
-        events = checkpoint(events)
-        reached = plus_minutes(F.max("ingested_at"), -self.lateness_minutes)
-        horizon = events.agg(F.unix_micros(F.greatest(reached, _horizon(self.arrived)))).first()[0]
-        starts = match_events(events, self.rules).distinct().withColumn("day", F.to_date("ts"))
-        self.arrived.append(starts, batch=batch, horizon=horizon)
-
-    def decide(self) -> None:
-        """Decide the collected starts and the open ones. Those before the horizon are final."""
-        unseen = checkpoint(self._unseen())
-        states = self.states.join(unseen.select("cluster_id").distinct(), "cluster_id", "left_semi")
-        refusal = F.when(is_late(self.lateness_minutes), "late").otherwise(F.col("refusal"))
-        starts = screen_starts(unseen, states).withColumns(
-            {"refusal": refusal, "published": F.lit(False)}
-        )
-        overtakes = ~is_late(self.lateness_minutes) & (F.col("ts") < _horizon(self.recent))
-        overtaken = unseen.where(overtakes).select("cluster_id").distinct()
-        revises = bool(self.recent.version) and not overtaken.isEmpty()
-        if self.recent.version:
-            carried = self._carried(overtaken if revises else None)
-            starts = starts.union(carried.select(starts.columns))
-
-        step, final = self.arrived.version, F.col("ts") < _horizon(self.arrived)
-        decided = apply_deadlines(starts).withColumns({"step": F.lit(step), "final": final})
-        self.recent.replace(decided, step=step, revises=revises, **self.arrived.notes)
-
-    def publish(self) -> None:
-        """Write the final decisions of the last step, and forget its collected starts."""
-        step = self.arrived.version
-        if self.recent.notes.get("step") != step:
-            return
-        if self.decisions.notes.get("step") != step:
-            due = self.recent.read().where(F.col("final") & ~F.col("published"))
-            if self.recent.notes["revises"]:
-                self.decisions.merge(due.drop("published"), _last_step, step=step)
-            else:
-                self.decisions.append(due.drop("published"), step=step)
-        self.arrived.replace(self.arrived.read().limit(0))
-
-    def _unseen(self) -> DataFrame:
-        starts = self.arrived.read().distinct()
-        if not self.recent.version:
-            return starts
-        unseen = checkpoint(starts.join(self.recent.read(), _START, "left_anti"))
-        return self.decisions.not_stored(unseen, _START, "ts")
-
-    def _carried(self, overtaken: DataFrame | None) -> DataFrame:
-        """The open starts, and all earlier ones of the ``overtaken`` clusters."""
-        recent, final = self.recent.read(), F.col("final")
-        provisional = recent.where(~final)
-        blocking = recent.where(final & (F.col("shutdown_time") > _horizon(self.recent)))
-        settled = blocking.withColumn("published", F.lit(True))
-        if overtaken is None:
-            return provisional.unionByName(settled)
-        history = self.decisions.read().join(overtaken, "cluster_id", "left_semi")
-        return provisional.unionByName(history.withColumn("published", F.lit(False))).unionByName(
-            settled.join(overtaken, "cluster_id", "left_anti")
-        )
-
-
-def _horizon(table: Table) -> Column:
-    return from_micros(table.notes.get("horizon"))
-
-
-def _last_step(decisions: DataFrame) -> DataFrame:
-    return top_per_group(decisions, _START, [F.desc("step")], 1).drop("place")
+    """``stream_start_admission`` for any stream of deployment events.
+
+    A start is judged by the rules and snapshots that are known when it is first delivered.
+    """
+
+    def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
+        arrivals, (rules, states) = checkpoint(arrivals), rules_and_states()
+        starts = match_events(arrivals, rules).distinct()
+        concerned = states.join(starts.select("cluster_id").distinct(), "cluster_id", "left_semi")
+        refusal = F.when(is_late(lateness_minutes), "late").otherwise(F.col("refusal"))
+        screened = screen_starts(starts, concerned).withColumn("refusal", refusal)
+        # Any event shows how far the feed has come, also one that starts nothing.
+        tick = arrivals.agg(latest_arrival()).dropna().withColumn(MOMENT, F.col("latest_arrival"))
+        return screened.withColumn(MOMENT, F.col("ts")).unionByName(tick, allowMissingColumns=True)
+
+    def decide(parts: Parts, first_day: date | None) -> DataFrame:
+        clusters = parts(first_day).select("cluster_id").distinct()
+        history = parts(None).join(clusters, "cluster_id", "left_semi")
+        starts = top_per_group(history, ["cluster_id", "event_id"], ["batch"], 1)
+        return apply_deadlines(starts).select(*DECISION_COLUMNS, MOMENT, "day")
+
+    table = LiveTable(path, summarise, decide, lateness_minutes, chained=True)
+    return table.follow(events, trigger).select(*DECISION_COLUMNS)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.liveness import is_live, snapshot
 from loadlens.operators.resources import watched_states
-from loadlens.sources.tables import Table
+from loadlens.sources.tables import read_table, upsert
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import checkpoint, output_folder
-from loadlens.streaming.runner import maintain
+from loadlens.storage import output_folder
+from loadlens.streaming.runner import run_stream
 
 
 def stream_leak_watch(
@@ -18,21 +18,21 @@ def stream_leak_watch(
     data_dir: str,
     output_dir: str | None = None,
     watch_hours: int = 24,
+    trigger: str | None = None,
     **source_options: str,
 ) -> DataFrame:
     """One alert per run and resource that was seen live after the run's verify time.
 
     Snapshots may come in any order and are never too late, so nothing could ever be dropped from
-    streaming state. Instead each batch is merged into ``OUTPUT/watched_resources``, of which it
-    rewrites only the days that it touches.
+    streaming state. Instead each batch is merged into ``OUTPUT/leak_alerts``, of which it rewrites
+    only the days that it touches.
     """
-    data = Telemetry(spark, data_dir, streaming=True, **source_options)
-    output = output_folder(spark, output_dir, "stream_leak_watch")
-    table = Table(spark, f"{output}/watched_resources", partition_by=["day"])
+    feed = Telemetry(spark, data_dir, streaming=True, **source_options).states
+    path = f"{output_folder(spark, output_dir, 'stream_leak_watch')}/leak_alerts"
 
     def sightings(states: DataFrame) -> DataFrame:
-        live = is_live(F.col("kind"), snapshot())
-        return watched_states(states, data.runs, "verify_time", watch_hours).select(
+        live, runs = is_live(F.col("kind"), snapshot()), Telemetry(spark, data_dir).runs
+        return watched_states(states, runs, "verify_time", watch_hours).select(
             F.to_date("window_start").alias("day"),
             "run_id",
             "kind",
@@ -50,11 +50,12 @@ def stream_leak_watch(
             F.max("newest").alias("newest"),
         )
 
-    def upsert(states: DataFrame, batch: int) -> None:
-        table.merge(checkpoint(combine(sightings(states))), combine, batch=batch)
+    def alerts(parts: DataFrame) -> DataFrame:
+        leaking = combine(parts).where(F.col("live_snapshots") > 0)
+        return leaking.withColumn("still_open", F.col("newest.still_open")).drop("newest")
 
-    maintain(table, data.states, upsert)
-    alerts = table.read().where(F.col("live_snapshots") > 0)
-    return alerts.select(
-        "run_id", "kind", "live_snapshots", "first_live_at", "last_live_at", "newest.still_open"
-    )
+    def update(states: DataFrame, batch: int) -> None:
+        upsert(combine(sightings(states)), path, batch, alerts)
+
+    run_stream(feed, update, path, trigger)
+    return read_table(spark, path).drop("day")

@@ -10,35 +10,39 @@ from loadlens.functions.times import bucket_of, is_late, last_instant_of
 from loadlens.operators.artefacts import logs_for_runs
 from loadlens.operators.logs import format_log_lines, slow_entries
 from loadlens.operators.series import node_samples
-from loadlens.sources.tables import Table
+from loadlens.sources.tables import append_unseen, read_table
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import checkpoint, output_folder
-from loadlens.streaming.runner import arrival_bounds, maintain, run_windowed
+from loadlens.sources.unreadable import UNREADABLE
+from loadlens.storage import output_folder
+from loadlens.streaming.runner import MOMENT, LiveTable, by_day, latest_arrival, run_stream
 
 
 def stream_log_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source_options: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str | None = None,
+    **source_options: str,
 ) -> DataFrame:
     """Append each event, once, to ``OUTPUT/log_lines`` for every run and artefact that holds it.
 
     Unlike an export that reads once, this also catches events that arrive after their run. Files
     may come in any order: a watermark could not tell an old event from a redelivery, so copies are
     recognised in the output itself, which is laid out by the arrival day that they share.
+    Unreadable lines go to ``OUTPUT/log_lines_unreadable``.
     """
-    data = Telemetry(spark, data_dir, streaming=True, **source_options)
-    output = output_folder(spark, output_dir, "stream_log_export")
-    table = Table(spark, f"{output}/log_lines", partition_by=["arrival_day"])
+    logs = Telemetry(spark, data_dir, streaming=True, **source_options).logs
+    path = f"{output_folder(spark, output_dir, 'stream_log_export')}/log_lines"
     key = ["run_id", "artefact", "event_id"]
 
     def append_new(deliveries: DataFrame, batch: int) -> None:
-        lines = format_log_lines(logs_for_runs(deliveries, data.runs)).select(
-            *key, "ts", "line", "ingested_at", F.to_date("ingested_at").alias("arrival_day")
+        lines = format_log_lines(logs_for_runs(deliveries, Telemetry(spark, data_dir).runs)).select(
+            *key, "ts", "line", "ingested_at", F.to_date("ingested_at").alias("day")
         )
-        distinct = checkpoint(lines.distinct())
-        table.append(table.not_stored(distinct, key, "ingested_at"), batch=batch)
+        append_unseen(lines, path, batch, key, "ingested_at")
 
-    maintain(table, data.logs, append_new)
-    return table.read().select(*key, "ts", "line")
+    run_stream(logs, append_new, path, trigger)
+    return read_table(spark, path).select(*key, "ts", "line")
 
 
 def stream_slow_command_load(
@@ -46,47 +50,41 @@ def stream_slow_command_load(
     data_dir: str,
     output_dir: str | None = None,
     lateness_minutes: int = LATENESS_MINUTES,
+    trigger: str | None = None,
     **source_options: str,
 ) -> DataFrame:
-    """A node's CPU use in each minute with slow commands.
+    """A node's CPU use in each minute with slow commands, in ``OUTPUT/node_minutes``.
 
-    The two feeds are aggregated together rather than joined. ``OUTPUT/node_minutes`` has all
-    finished minutes, also those without ``entries``, so that either feed may be ahead. Redeliveries
-    are recognised by their ids in ``OUTPUT/slow_entries``.
+    The two feeds are aggregated together rather than joined, so either may be ahead. Slow entries
+    keep their ids in the parts, which is how redeliveries are recognised.
     """
     data = Telemetry(spark, data_dir, streaming=True, **source_options)
-    output = output_folder(spark, output_dir, "stream_slow_command_load")
-    seen = Table(spark, f"{output}/slow_entries", partition_by=["day"])
-    minute, arrival = ["node", "bucket", "day"], ["node", "ts", "ingested_at"]
+    path = f"{output_folder(spark, output_dir, 'stream_slow_command_load')}/node_minutes"
+    arrival = ["node", "ts", "ingested_at"]
     slow = slow_entries(data.logs).select(*arrival, "event_id", "duration_us")
     cpu = node_samples(data.samples, [CPU]).select(*arrival, "value")
     feed = slow.unionByName(cpu, allowMissingColumns=True).where(~is_late(lateness_minutes))
+    for records in (data.logs, data.samples):
+        if UNREADABLE in records.columns:
+            feed = feed.unionByName(records.select(UNREADABLE).dropna(), allowMissingColumns=True)
 
     def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
         # Per node and minute: one row for each event, and one without an id for the samples.
-        parts = checkpoint(
-            arrivals.withColumns({"bucket": bucket_of("ts"), "day": F.to_date("ts")})
-            .groupBy(*minute, "event_id")
-            .agg(
-                F.least(F.count("event_id"), F.lit(1)).alias("entries"),
-                F.max("duration_us").alias("max_us"),
-                F.sum("value").alias("cpu_total"),
-                F.count("value").alias("cpu_samples"),
-                *arrival_bounds(),
-            )
+        parts = arrivals.groupBy("node", bucket_of("ts").alias("bucket"), "event_id").agg(
+            F.max("duration_us").alias("max_us"),
+            F.sum("value").alias("cpu_total"),
+            F.count("value").alias("cpu_samples"),
+            latest_arrival(),
         )
-        if seen.notes.get("batch") != batch:
-            unseen = seen.not_stored(parts.where(F.col("entries") > 0), ["event_id"], "oldest_ts")
-            seen.append(unseen.withColumn("batch", F.lit(batch)), batch=batch)
-        entries = seen.read().where(F.col("batch") == batch).drop("batch")
-        return entries.unionByName(parts.where(F.col("entries") == 0)).drop("event_id")
+        return parts.withColumn(MOMENT, last_instant_of("bucket", 60))
 
     def merge(parts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("entries", "cpu_total", "cpu_samples"))
-        minutes = parts.groupBy(minute).agg(F.max("max_us").alias("max_us"), *sums)
-        return minutes.withColumn("avg_cpu_pct", F.try_divide("cpu_total", "cpu_samples"))
+        minutes = parts.groupBy("day", MOMENT, "node", "bucket").agg(
+            F.count_distinct("event_id").alias("entries"),
+            F.max("max_us").alias("max_us"),
+            F.try_divide(F.sum("cpu_total"), F.sum("cpu_samples")).alias("avg_cpu_pct"),
+        )
+        return minutes.where(F.col("entries") > 0)
 
-    last, path = last_instant_of("bucket", 60), f"{output}/node_minutes"
-    minutes = run_windowed(feed, summarise, merge, last, path, lateness_minutes)
-    with_entries = minutes.where(F.col("entries") > 0)
-    return with_entries.select("node", "bucket", "entries", "max_us", "avg_cpu_pct")
+    minutes = LiveTable(path, summarise, by_day(merge), lateness_minutes).follow(feed, trigger)
+    return minutes.select("node", "bucket", "entries", "max_us", "avg_cpu_pct")

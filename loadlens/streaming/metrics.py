@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.conventions import COMMANDS, LATENESS_MINUTES
 from loadlens.functions.metrics import gbps, hit_rate_pct, mib_per_s, or_zero, sample_fault
-from loadlens.functions.times import MICROS_PER_SECOND, bucket_of, is_late, last_instant_of
+from loadlens.functions.times import (
+    MICROS_PER_SECOND,
+    bucket_of,
+    is_late,
+    last_instant_of,
+    seconds_between,
+)
 from loadlens.operators.derived import READS, TRAFFIC, metric_sums, with_network_limit
 from loadlens.operators.runs import run_node_samples
 from loadlens.operators.series import node_samples
 from loadlens.operators.stats import as_stats, datapoint_columns, rollup_period, stats_and_rejects
-from loadlens.sources.tables import Table
+from loadlens.sources.tables import write_batch
 from loadlens.sources.telemetry import Telemetry
+from loadlens.sources.unreadable import sort_out, with_unreadable
 from loadlens.storage import output_folder
-from loadlens.streaming.runner import arrival_bounds, run_windowed
+from loadlens.streaming.runner import MOMENT, LiveTable, Parts, by_day, latest_arrival
 
 
 def stream_period_stats(
@@ -24,25 +33,27 @@ def stream_period_stats(
     uncounted_path: str,
     period_s: int = 60,
     lateness_minutes: int = LATENESS_MINUTES,
+    trigger: str | None = None,
 ) -> DataFrame:
     """Statistics per series, unit and tumbling period of any stream of samples.
 
-    Finished periods go to the table ``path``, late and invalid samples to ``uncounted_path``.
+    Finished periods go to the table ``path``. Late and invalid samples and unreadable lines go to
+    ``uncounted_path``, each with its ``reason``.
     """
-    uncounted = Table(samples.sparkSession, uncounted_path)
     fault = F.coalesce(sample_fault(), F.when(is_late(lateness_minutes), "late"))
 
     def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
-        stats, rejects = stats_and_rejects(arrivals, fault, period_s, others=arrival_bounds())
-        if uncounted.notes.get("batch") != batch:
-            uncounted.append(rejects, batch=batch)
-        return stats.withColumn("day", F.to_date("bucket"))
+        reading = sort_out(arrivals, "metric_samples")
+        stats, rejects = stats_and_rejects(reading.rows, fault, period_s, others=[latest_arrival()])
+        uncounted = with_unreadable(rejects, reading.unreadable)
+        write_batch(uncounted, uncounted_path, batch, partition_by=())
+        return stats.withColumn(MOMENT, last_instant_of("bucket", period_s))
 
     def merge(stats: DataFrame) -> DataFrame:
-        return rollup_period(stats, period_s, by=["day"])
+        return rollup_period(stats, period_s, by=["day", MOMENT])
 
-    last = last_instant_of("bucket", period_s)
-    return run_windowed(samples, summarise, merge, last, path, lateness_minutes)
+    table = LiveTable(path, summarise, by_day(merge), lateness_minutes)
+    return table.follow(samples, trigger, keeps_unreadable=True)
 
 
 def stream_minute_stats(
@@ -50,17 +61,17 @@ def stream_minute_stats(
     data_dir: str,
     output_dir: str | None = None,
     lateness_minutes: int = LATENESS_MINUTES,
+    trigger: str | None = None,
     **source_options: str,
 ) -> DataFrame:
     """Per-minute statistics of every series. Finished minutes go to ``OUTPUT/minute_stats``.
 
-    Late and invalid samples do not count, and are kept in ``OUTPUT/uncounted_samples``.
+    Late, invalid and unreadable samples do not count, and are kept in ``OUTPUT/uncounted_samples``.
     """
     samples = Telemetry(spark, data_dir, streaming=True, **source_options).samples
     output = output_folder(spark, output_dir, "stream_minute_stats")
-    stats = stream_period_stats(
-        samples, f"{output}/minute_stats", f"{output}/uncounted_samples", 60, lateness_minutes
-    )
+    tables = f"{output}/minute_stats", f"{output}/uncounted_samples"
+    stats = stream_period_stats(samples, *tables, 60, lateness_minutes, trigger)
     measures = ["sample_count", "average", "total", "maximum", "minimum"]
     return stats.select(*datapoint_columns(), *measures)
 
@@ -71,12 +82,12 @@ def stream_derived_metrics(
     output_dir: str | None = None,
     period_s: int = 300,
     lateness_minutes: int = LATENESS_MINUTES,
+    trigger: str | None = None,
     **source_options: str,
 ) -> DataFrame:
     """Each run's hit rate, command rate, traffic and capacity alert, in ``OUTPUT/run_rates``."""
-    data = Telemetry(spark, data_dir, streaming=True, **source_options)
+    samples = Telemetry(spark, data_dir, streaming=True, **source_options).samples
     run, sums = ["run_id", "limit_gbps"], {**READS, **TRAFFIC, "commands": COMMANDS}
-    runs = with_network_limit(data.runs, data.node_limits)
     ingress, egress = or_zero("bytes_in"), or_zero("bytes_out")
     rates = {
         "hit_rate_pct": hit_rate_pct("hits", "misses"),
@@ -89,19 +100,20 @@ def stream_derived_metrics(
     }
 
     def summarise(arrivals: DataFrame, batch: int) -> DataFrame:
-        on_time = arrivals.where(~is_late(lateness_minutes))
-        stats = as_stats(run_node_samples(on_time, runs, data.members, carry=run))
+        static, on_time = Telemetry(spark, data_dir), arrivals.where(~is_late(lateness_minutes))
+        runs = with_network_limit(static.runs, static.node_limits)
+        stats = as_stats(run_node_samples(on_time, runs, static.members, carry=run))
         buckets = stats.groupBy(*run, bucket_of("ts", period_s).alias("bucket"))
-        return buckets.agg(*metric_sums(sums), *arrival_bounds())
+        parts = buckets.agg(*metric_sums(sums), latest_arrival())
+        return parts.withColumn(MOMENT, last_instant_of("bucket", period_s))
 
     def merge(parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(*run, "bucket").agg(*(F.sum(name).alias(name) for name in sums))
-        return totals.withColumns({**rates, "day": F.to_date("bucket")})
+        buckets = parts.groupBy("day", MOMENT, *run, "bucket")
+        return buckets.agg(*(F.sum(name).alias(name) for name in sums)).withColumns(rates)
 
     path = f"{output_folder(spark, output_dir, 'stream_derived_metrics')}/run_rates"
-    last = last_instant_of("bucket", period_s)
-    result = run_windowed(data.samples, summarise, merge, last, path, lateness_minutes)
-    return result.select("run_id", "bucket", *rates)
+    table = LiveTable(path, summarise, by_day(merge), lateness_minutes)
+    return table.follow(samples, trigger).select("run_id", "bucket", *rates)
 
 
 def stream_node_sessions(
@@ -110,12 +122,14 @@ def stream_node_sessions(
     output_dir: str | None = None,
     gap_s: int = 150,
     lateness_minutes: int = LATENESS_MINUTES,
+    trigger: str | None = None,
     **source_options: str,
 ) -> DataFrame:
     """When each cache node started and stopped reporting, in ``OUTPUT/node_sessions``.
 
     A silence of more than ``gap_s`` ends a session. The samples within one period of that length
     are merged before any shuffle, so a busy node sends only a few rows to the task that joins them.
+    Sessions are stored under the day on which they close.
     """
     samples = Telemetry(spark, data_dir, streaming=True, **source_options).samples
     reach_us = F.unix_micros("last_ts") + gap_s * MICROS_PER_SECOND
@@ -129,14 +143,28 @@ def stream_node_sessions(
         on_time = node_samples(arrivals).where(~is_late(lateness_minutes))
         alone = {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "samples": F.lit(1)}
         periods = on_time.withColumns(alone).groupBy("node", bucket_of("ts", gap_s).alias("period"))
-        return periods.agg(*extent, *arrival_bounds()).drop("period")
+        parts = periods.agg(*extent, latest_arrival()).drop("period")
+        return parts.withColumn(MOMENT, F.col("first_ts"))
 
     def merge(parts: DataFrame) -> DataFrame:
         length_us = (reach_us - F.unix_micros("first_ts")).cast("decimal(18,0)")
         session = F.session_window("first_ts", F.make_interval(secs=length_us / MICROS_PER_SECOND))
-        return parts.groupBy("node", session).agg(*extent).drop("session_window")
+        sessions = parts.groupBy("node", session).agg(*extent).drop("session_window")
+        closing = F.timestamp_micros(reach_us)
+        return sessions.withColumns({MOMENT: closing, "day": F.to_date(closing)})
+
+    def closing_from(parts: Parts, first_day: date | None) -> DataFrame:
+        """Look further and further back, until none of those sessions can have begun earlier."""
+        back = timedelta(days=1)
+        while first_day:
+            since = first_day - back
+            sessions = merge(parts(since)).where(F.col("day") >= first_day)
+            lead_s = seconds_between(F.lit(since).cast("timestamp"), "first_ts")
+            if sessions.where(lead_s <= 2 * gap_s).isEmpty():
+                return sessions
+            back *= 2
+        return merge(parts(None))
 
     path = f"{output_folder(spark, output_dir, 'stream_node_sessions')}/node_sessions"
-    last = F.timestamp_micros(reach_us)
-    # A file out of order can bridge the silence between a finished session and an open one.
-    return merge(run_windowed(samples, summarise, merge, last, path, lateness_minutes, ()))
+    table = LiveTable(path, summarise, closing_from, lateness_minutes, chained=True)
+    return table.follow(samples, trigger).select("node", "first_ts", "last_ts", "samples")

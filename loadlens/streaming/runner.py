@@ -1,93 +1,186 @@
-"""Running streaming queries over what has arrived.
+"""Running a stream, and keeping a table of its finished results.
 
-A file source hands out a backlog in the order of the files' modification times, which says nothing
-about the order of their rows. So a micro-batch only adds partial results to a table, and no window
-is closed before the whole backlog is in. Unlike a watermark, this never drops a row.
+Files land in any order, and a watermark would drop the on-time rows of one that is overtaken. So a
+micro-batch is only summarised into a partition of ``PATH_parts``. Results are derived from those
+parts by the batch operators, and written to the table ``PATH`` once no row could still change them
+and be on time. Should such a row land after all, the days that it changes are corrected.
+
+Spark's checkpoint says which batches are done. A batch that it replays replaces its own partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loadlens import storage
+from loadlens.conventions import LATENESS_MINUTES
 from loadlens.functions.times import from_micros, plus_minutes
-from loadlens.sources.tables import Table
-
-# What partial windows carry beside their measures: their oldest row's time and latest arrival.
-ARRIVAL_BOUNDS = ("oldest_ts", "latest_arrival")
-
-
-def maintain(table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
-    """Call ``apply(rows, number)`` for each new micro-batch, to bring ``table`` up to date.
+from loadlens.sources.tables import (
+    BATCH,
+    DAY,
+    read_table,
+    replace_partitions,
+    stored_days,
+    write_batch,
+)
+from loadlens.sources.unreadable import UNREADABLE, sort_out
+
+# For a result, the last instant whose rows can change it. For a part, the first such that it can.
+MOMENT = "moment"
+# The stored parts from a day on, or all of them.
+Parts = Callable[[date | None], DataFrame]
+
+
+def run_stream(
+    feed: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    path: str,
+    trigger: str | None = None,
+    keeps_unreadable: bool = False,
+) -> None:
+    """Call ``apply(rows, batch)`` for each new micro-batch, to bring the table ``path`` up to date.
 
-    ``apply`` must end by writing the table with the note ``batch=number``. That is how a batch
-    which Spark replays after a crash is recognised and skipped.
+    With a ``trigger`` such as ``"30 seconds"`` this goes on until the query is stopped. Unreadable
+    lines go to ``PATH_unreadable``, unless ``apply`` itself ``keeps_unreadable``.
     """
+    folder, _, name = path.rpartition("/")
 
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if table.notes.get("batch") != number:
-            apply(batch, number)
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        if UNREADABLE in rows.columns and not keeps_unreadable:
+            reading = sort_out(rows, f"{name}-input")
+            write_batch(reading.unreadable, f"{path}_unreadable", batch, partition_by=())
+            rows = reading.rows
+        apply(rows, batch)
 
-    folder, _, name = table.path.rpartition("/")
-    writer = rows.writeStream.foreachBatch(apply_once).trigger(availableNow=True)
+    when = {"processingTime": trigger} if trigger else {"availableNow": True}
+    writer = feed.writeStream.queryName(path).foreachBatch(apply_batch).trigger(**when)
     query = writer.start(checkpointLocation=f"{folder}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.version:
-        apply(table.spark.createDataFrame([], rows.schema), -1)
+    if not storage.exists(feed.sparkSession, path):
+        apply_batch(feed.sparkSession.createDataFrame([], feed.schema), -1)
 
 
-def arrival_bounds() -> list[Column]:
-    """The aggregates that give the ``ARRIVAL_BOUNDS``."""
-    return [F.min("ts").alias("oldest_ts"), F.max("ingested_at").alias("latest_arrival")]
+def latest_arrival() -> Column:
+    """The aggregate by which a part says how far its feed has come."""
+    return F.max("ingested_at").alias("latest_arrival")
 
 
-def run_windowed(
-    feed: DataFrame,
-    summarise: Callable[[DataFrame, int], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-    last_instant: Column,
-    path: str,
-    lateness_minutes: int,
-    partition_by: Sequence[str] = ("day",),
-) -> DataFrame:
-    """Keep finished windows in the table ``path`` and open ones in ``PATH_open``; return all.
-
-    ``summarise`` reduces a numbered micro-batch to partial windows with their ``ARRIVAL_BOUNDS``.
-    ``merge`` combines partial or whole windows into whole ones. A window is finished once a row of
-    its ``last_instant`` would be late. Should a later run still get such rows, because a file
-    landed out of order, it corrects the finished windows.
+def by_day(merge: Callable[[DataFrame], DataFrame]) -> Callable[[Parts, date | None], DataFrame]:
+    """The ``derive`` for results that ``merge`` makes of parts with the same moment and day."""
+    return lambda parts, first_day: merge(parts(first_day))
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """The table at ``path``, and how its rows come about.
+
+    ``summarise`` reduces a numbered micro-batch to parts. ``derive(parts, day)`` makes of the
+    stored parts at least all results from that day on. Parts and results have a ``moment``, and
+    their ``day`` is its date. Parts also have the ``arrivals``, one column per feed.
+
+    A result is finished once every feed has come ``lateness_minutes`` past its moment. A feed that
+    is over ``patience_minutes`` behind another is taken to be idle. If results are ``chained``, a
+    part can also change those of later days. ``PATH_progress`` says, for each batch, until when the
+    table was then finished.
     """
-    finished = Table(feed.sparkSession, path, partition_by)
-    pending = Table(feed.sparkSession, f"{path}_open")
-
-    def windows(horizon: int | None, are_finished: bool) -> DataFrame:
-        is_finished = (last_instant < from_micros(horizon)).eqNullSafe(True)
-        return merge(pending.read()).where(is_finished == are_finished)
-
-    def keep_only_open() -> None:
-        unknown = dict.fromkeys(ARRIVAL_BOUNDS, from_micros(None))
-        still_open = windows(finished.notes["horizon"], are_finished=False).withColumns(unknown)
-        pending.replace(still_open.select(pending.read().columns))
-
-    # A run that died between its two commits has moved the finished windows but left them pending.
-    if finished.notes.get("taken") == pending.version:
-        keep_only_open()
-    maintain(pending, feed, lambda rows, batch: pending.append(summarise(rows, batch), batch=batch))
-
-    previous = from_micros(finished.notes.get("horizon"))
-    reached = F.greatest(plus_minutes(F.max("latest_arrival"), -lateness_minutes), previous)
-    progress = pending.read().agg(F.unix_micros(reached), F.min("oldest_ts") < previous)
-    horizon, reopens = progress.first()
-    due, notes = windows(horizon, are_finished=True), {"horizon": horizon, "taken": pending.version}
-    # Windows without days, such as sessions, may grow together with any finished one.
-    if reopens or not partition_by:
-        finished.merge(due, merge, **notes)
-    else:
-        finished.append(due, **notes)
-    keep_only_open()
-    return finished.read().unionByName(merge(pending.read()))
+
+    path: str
+    summarise: Callable[[DataFrame, int], DataFrame]
+    derive: Callable[[Parts, date | None], DataFrame]
+    lateness_minutes: int = LATENESS_MINUTES
+    chained: bool = False
+    arrivals: Sequence[str] = ("latest_arrival",)
+    patience_minutes: int = 0
+
+    def follow(
+        self, feed: DataFrame, trigger: str | None = None, keeps_unreadable: bool = False
+    ) -> DataFrame:
+        """Run the stream, and return the finished results together with the open ones."""
+        spark = feed.sparkSession
+        run_stream(feed, partial(self._apply, spark), self.path, trigger, keeps_unreadable)
+        ends = StructType.fromDDL("finished_until timestamp")
+        progress = read_table(spark, f"{self.path}_progress", ends)
+        until, day = progress.agg(*_micros_and_day(F.max("finished_until"))).first()
+        is_finished = (F.col(MOMENT) < from_micros(until)).eqNullSafe(True)
+        schema = read_table(spark, f"{self.path}_parts").schema
+        unfinished = self._results(spark, schema, day).where(~is_finished)
+        return read_table(spark, self.path, unfinished.schema).where(is_finished).union(unfinished)
+
+    def _apply(self, spark: SparkSession, rows: DataFrame, batch: int) -> None:
+        placed = {DAY: F.to_date(MOMENT), BATCH: F.lit(batch)}
+        parts = self.summarise(rows, batch).withColumns(placed)
+        days = write_batch(parts, f"{self.path}_parts", batch)
+        stored = read_table(spark, f"{self.path}_parts", parts.schema, days)
+        step = self._advance(stored.where(F.col(BATCH) == batch), batch)
+
+        moment, day = F.col(MOMENT), F.col(DAY)
+        finished = self._results(spark, parts.schema, step.first_day)
+        finished = finished.where(moment < from_micros(step.until))
+        if step.before is None:
+            write_batch(finished, self.path, batch)
+        elif step.first >= step.before:
+            write_batch(finished.where(moment >= from_micros(step.before)), self.path, batch)
+        else:
+            reached = day.isin(days) | (day >= F.to_date(from_micros(step.before)))
+            self._correct(finished, day >= step.first_day if self.chained else reached, batch)
+
+        times = {"finished_until": step.until} | {name: step[name] for name in self.arrivals}
+        columns = (from_micros(micros).alias(name) for name, micros in times.items())
+        progress = spark.range(1, numPartitions=1).select(*columns)
+        write_batch(progress, f"{self.path}_progress", batch, partition_by=(), rebalance=False)
+
+    def _advance(self, parts: DataFrame, batch: int) -> Row:
+        """How far the feeds have come with a batch's parts, given the progress of the one before.
+
+        Returns, in microseconds, until when results were finished ``before`` and ``until`` when
+        they are now, and the ``first`` moment, with its ``first_day``, that may have news.
+        """
+        spark, progress = parts.sparkSession, f"{self.path}_progress"
+        marks = parts.select(*self.arrivals, MOMENT, from_micros(None).alias("finished_until"))
+        if storage.exists(spark, earlier := f"{progress}/{BATCH}={batch - 1}"):
+            marks = marks.union(spark.read.schema(marks.schema).parquet(storage.literal(earlier)))
+
+        arrivals, before = F.array(*map(F.max, self.arrivals)), F.max("finished_until")
+        floor = plus_minutes(F.array_max(arrivals), -self.patience_minutes)
+        slowest = F.array_min(F.transform(arrivals, lambda arrival: F.greatest(arrival, floor)))
+        first, first_day = _micros_and_day(F.least(F.min(MOMENT), before))
+        return marks.agg(
+            F.unix_micros(before).alias("before"),
+            F.unix_micros(plus_minutes(slowest, -self.lateness_minutes)).alias("until"),
+            first.alias("first"),
+            first_day.alias("first_day"),
+            *(F.unix_micros(F.max(name)).alias(name) for name in self.arrivals),
+        ).first()
+
+    def _results(self, spark: SparkSession, schema: StructType, day: date | None) -> DataFrame:
+        def parts(since: date | None) -> DataFrame:
+            days = stored_days(spark, f"{self.path}_parts")
+            wanted = since and [stored for stored in days if stored >= since.isoformat()]
+            return read_table(spark, f"{self.path}_parts", schema, wanted)
+
+        return self.derive(parts, day)
+
+    def _correct(self, finished: DataFrame, in_doubt: Column, batch: int) -> None:
+        """Add the results that are new, and rewrite a day only if it holds one that is wrong."""
+        rows = storage.checkpoint(finished.where(in_doubt))
+        schema = rows.withColumn(BATCH, F.lit(batch)).schema
+        earlier = read_table(rows.sparkSession, self.path, schema).where(F.col(BATCH) < batch)
+        written = earlier.where(in_doubt).drop(BATCH)
+        wrong = [day for (day,) in written.subtract(rows).select(DAY).distinct().collect()]
+        news = rows.subtract(written.where(~F.col(DAY).isin(wrong))).withColumn(BATCH, F.lit(batch))
+        scope = [f"{DAY}=*/{BATCH}={batch}", *(f"{DAY}={day}/{BATCH}=*" for day in wrong)]
+        replace_partitions(news, self.path, [DAY, BATCH], scope)
+
+
+def _micros_and_day(time: Column) -> tuple[Column, Column]:
+    return F.unix_micros(time), F.to_date(time)

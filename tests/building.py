@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -132,9 +134,23 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def deliver(folder, name: str, rows: list[dict]) -> None:
     """Add one file to a table, with a later modification time than those before it."""
-    table = Path(folder) / f"{name}.parquet"
+    _land(Path(folder, f"{name}.parquet"), lambda to: pq.write_table(arrow_table(name, rows), to))
+
+
+def deliver_lines(folder, name: str, lines: list[dict | str]) -> str:
+    """Add one file to a JSON table; a line that is given as text is written as it is."""
+    text = "".join(f"{line if isinstance(line, str) else as_json(line)}\n" for line in lines)
+    _land(Path(folder, f"{name}.jsonl"), lambda to: to.write_text(text))
+    return str(folder)
+
+
+def as_json(row: dict) -> str:
+    return json.dumps(row, default=datetime.isoformat)
+
+
+def _land(table: Path, write: Callable[[Path], object]) -> None:
     table.mkdir(parents=True, exist_ok=True)
-    number = len(list(table.iterdir()))
-    path = table / f"part-{number:03d}.parquet"
-    pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    number, draft = len(list(table.iterdir())), table / ".draft"
+    write(draft)
+    os.utime(draft, (1_700_000_000 + number,) * 2)
+    draft.rename(table / f"part-{number:03d}{table.suffix}")

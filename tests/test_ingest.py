@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,22 +14,14 @@ from loadlens import jobs, storage
 from loadlens.functions.times import instant
 from loadlens.operators.logs import apply_retention
 from loadlens.plans.ingest.feeds import InputChanged
+from loadlens.plans.ingest.retention import distinct_events
 from loadlens.plans.ingest.upserts import upsert_minute_stats
 from loadlens.sources.reports import store
-from loadlens.sources.tables import Table
+from loadlens.sources.tables import upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
-from tests.building import arrow_table, deliver, deployment, log, rule, sample, state
+from tests.building import arrow_table, deliver, log, sample, state
 from tests.comparing import assert_as_expected
-
-# Made-up records that are broken on purpose: cut off, and without their required fields.
-UNREADABLE = ['{"ts": "2024-01-01T00:', '{"message": "lost", "unit": "Count"}']
-
-
-def write_json_lines(folder: Path, name: str, rows: list[dict], extra=UNREADABLE) -> str:
-    lines = [json.dumps(row, default=lambda time: time.isoformat()) for row in rows]
-    folder.mkdir(exist_ok=True)
-    (folder / f"{name}.jsonl").write_text("\n".join([*lines, *extra]))
-    return str(folder)
+from tests.crashing import PowerCut, crash_at_rename
 
 
 def replace_file(folder: str, name: str, number: int, rows: list[dict]) -> None:
@@ -45,18 +36,62 @@ def test_a_merge_rewrites_only_its_days_and_a_failed_one_changes_nothing(spark,
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("n").alias("n"))
 
-    table = Table(spark, output, partition_by=["day"])
-    before = table.merge(rows(("2024-01-01", 1), ("2024-01-02", 2)), add_up, load=1).read()
-    after = table.merge(rows(("2024-01-02", 5), ("2024-01-03", 3)), add_up, load=2).read()
-    [shared] = set(before.inputFiles()) & set(after.inputFiles())
+    upsert(rows(("2024-01-01", 1), ("2024-01-02", 2)), output, 1, add_up)
+    before = spark.read.parquet(output).inputFiles()
+    upsert(rows(("2024-01-02", 9), ("2024-01-04", 9)), output, 2, add_up)
+    upsert(rows(("2024-01-02", 5), ("2024-01-03", 3)), output, 2, add_up)
+    [shared] = set(before) & set(spark.read.parquet(output).inputFiles())
     assert "day=2024-01-01" in shared
 
+    failing = rows(("2024-01-01", 0)).withColumn("n", F.raise_error("lost executor").cast("long"))
     with pytest.raises(Exception, match="lost executor"):
-        table.replace(after.withColumn("n", F.raise_error("lost executor").cast("long")), load=3)
-    reopened = Table(spark, output)
-    assert reopened.notes == {"load": 2}
-    assert [row.n for row in reopened.read().orderBy("day").collect()] == [1, 7, 3]
-    assert [row.n for row in before.orderBy("day").collect()] == [1, 2]
+        upsert(failing, output, 3, add_up)
+    assert [row.n for row in spark.read.parquet(output).orderBy("day").collect()] == [1, 7, 3]
+    assert sorted(pq.read_table(output)["n"].to_pylist()) == [1, 3, 7]
+
+
+def test_a_table_without_rows_can_be_opened_and_no_other_folder_is_written_to(spark, output):
+    write_batch(spark.range(0), output, 1, partition_by=())
+    assert spark.read.parquet(output).collect() == []
+    write_batch(spark.range(5, 6), output, 2, partition_by=())
+    assert spark.read.parquet(output).collect() == [(5, 2)]
+    with pytest.raises(FileExistsError, match="not a table"):
+        write_batch(spark.range(1), str(Path(output).parent), 1, partition_by=())
+
+
+@pytest.mark.parametrize(
+    ("job", "target"),
+    [
+        (jobs.metric_ingest, "loaded_sample_files/batch=2"),
+        (jobs.log_ingest, "log_events/day=2024-01-01"),
+        (jobs.minute_stats_upsert, "minute_stats/day=2024-01-01"),
+        (jobs.current_state_upsert, "current_state"),
+    ],
+)
+def test_a_load_that_dies_between_two_renames_is_done_again(spark, make_data, output, job, target):
+    def feeds(n: int) -> dict[str, list[dict]]:
+        return {
+            "metric_samples": [sample("00:01", "M", float(n))],
+            "log_events": [log(0, "00:01", "again"), log(n, "00:02", "text")],
+            "resource_states": [state(n, "00:03", cluster_id=f"c{n}")],
+        }
+
+    data = make_data(**feeds(1))
+    job(spark, data, output)
+    for name, rows in feeds(2).items():
+        deliver(data, name, rows)
+    with crash_at_rename(f"{output}/{target}"), pytest.raises(PowerCut):
+        job(spark, data, output)
+    assert_as_expected(job(spark, data, output), job, data)
+
+
+def test_a_backlog_of_files_is_loaded_in_bounded_batches(spark, make_data, output):
+    data = make_data(metric_samples=[sample("00:01", "M", 0.0)])
+    for value in (1.0, 2.0):
+        deliver(data, "metric_samples", [sample("00:01", "M", value)])
+    jobs.metric_ingest(spark, data, output, files_per_batch=2)
+    stored = spark.read.parquet(f"{output}/metric_samples").select("value", "batch")
+    assert sorted(stored.collect()) == [(0, 1), (1, 1), (2, 2)]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
@@ -82,8 +117,8 @@ def test_metric_ingest_accounts_for_every_row_once(spark, awkward_dir, output):
     jobs.metric_ingest(spark, awkward_dir, output)
     report = jobs.metric_ingest(spark, awkward_dir, output).drop("late_samples")
 
-    clean = Table(spark, f"{output}/metric_samples").read().withColumn("reason", F.lit("accepted"))
-    stored = clean.unionByName(Table(spark, f"{output}/quarantined_samples").read(), True)
+    clean = Telemetry(spark, output).samples.withColumn("reason", F.lit("accepted"))
+    stored = clean.unionByName(spark.read.parquet(f"{output}/quarantined_samples"), True)
     counts = stored.groupBy("day", "namespace", "reason").count()
     assert sorted(counts.collect()) == sorted(report.collect())
     assert stored.count() == Telemetry(spark, awkward_dir).samples.count()
@@ -93,7 +128,7 @@ def test_ingest_keeps_columns_that_are_in_folder_names(spark, make_data, tmp_pat
     samples = Telemetry(spark, make_data(metric_samples=[sample("00:01", "M", 1.0)])).samples
     samples.write.partitionBy("namespace").parquet(f"{tmp_path}/raw data/metric_samples.parquet")
     jobs.metric_ingest(spark, f"{tmp_path}/raw data", output)
-    assert Telemetry(spark, output).samples.drop("day").collect() == samples.collect()
+    assert Telemetry(spark, output).samples.select(samples.columns).collect() == samples.collect()
 
 
 def test_ingested_tables_serve_as_input(spark, awkward_dir, output):
@@ -114,35 +149,9 @@ def test_log_ingest_adds_only_new_files_and_counts_redeliveries(spark, make_data
         assert sorted(events.collect()) == [(1, "a", 2), (2, "", 1), (3, "a", 1)]
 
 
-def test_json_samples_load_and_unreadable_ones_are_quarantined(spark, tmp_path, output):
-    rows = [sample("00:01", "CacheHits", value) for value in (2.5, None, "not a number")]
-    data = write_json_lines(tmp_path / "json", "metric_samples", rows)
-    report = jobs.metric_ingest(spark, data, output).groupBy("verdict").sum("samples")
-    assert dict(report.collect()) == {"accepted": 1, "null_value": 1, "unreadable": 3}
-
-    [clean] = Table(spark, f"{output}/metric_samples").read().collect()
-    assert (clean.value, clean.dimensions) == (2.5, {"CacheClusterId": "c-001"})
-    quarantined = Table(spark, f"{output}/quarantined_samples").read().collect()
-    assert len(quarantined) == 4 and UNREADABLE[0] in {row.raw_record for row in quarantined}
-
-
-def test_json_logs_events_and_states_load(spark, tmp_path, output):
-    data = write_json_lines(tmp_path / "json", "log_events", [log(1, "00:01", "é\n")])
-    write_json_lines(tmp_path / "json", "lifecycle_events", [deployment(7, "00:01")])
-    write_json_lines(tmp_path / "json", "start_rules", [rule("c")])
-    write_json_lines(tmp_path / "json", "resource_states", [state(1, "00:00", status=None)])
-
-    assert [row.message for row in jobs.log_ingest(spark, data, output).collect()] == ["é\n"]
-    assert Table(spark, f"{output}/quarantined_logs").read().count() == 2
-    assert [row.event_id for row in jobs.start_event_routing(spark, data).collect()] == [7]
-    [snapshot] = jobs.resource_liveness(spark, data).collect()
-    assert snapshot.detail == "running=1 desired=1 status=unknown"
-
-
 def test_minute_stats_resume_after_a_stop_and_feed_the_rollup(spark, awkward_dir, output):
     samples = Telemetry(spark, awkward_dir).samples
-    table = Table(spark, f"{output}/minute_stats", partition_by=["day"])
-    upsert_minute_stats(table, samples.where("ingested_at >= '2024-04-01'"), batch=3)
+    upsert_minute_stats(f"{output}/minute_stats", samples.where("ingested_at >= '2024-04-01'"), 3)
 
     for _ in range(2):
         result = jobs.minute_stats_upsert(spark, awkward_dir, output)
@@ -159,10 +168,10 @@ def test_minute_stats_follow_added_and_replaced_files_and_other_cuts(spark, make
     other_day = sample("2024-01-02 00:00", "M", 100.0)
     data = make_data(metric_samples=[sample("00:00:01", "M", 1.0), other_day])
     assert counts() == [(1, 1, 1), (100, 1, 1)]
-    untouched = Table(spark, f"{output}/minute_stats").read().inputFiles()
+    untouched = spark.read.parquet(f"{output}/minute_stats").inputFiles()
     deliver(data, "metric_samples", [sample("00:00:30", "M", 2.0)])
     assert counts() == [(3, 2, 1), (100, 1, 1)]
-    assert set(untouched) & set(Table(spark, f"{output}/minute_stats").read().inputFiles())
+    assert set(untouched) & set(spark.read.parquet(f"{output}/minute_stats").inputFiles())
     assert counts("2024-01-01 00:00:10") == [(3, 2, 2), (100, 1, 2)]
     replace_file(data, "metric_samples", 1, [sample("00:00:30", "M", 5.0)])
     assert counts("2024-01-01 00:00:10") == [(6, 2, 2), (100, 1, 2)]
@@ -170,8 +179,7 @@ def test_minute_stats_follow_added_and_replaced_files_and_other_cuts(spark, make
     assert counts("2024-01-01 00:00:10") == [(6, 2, 2)]
 
     with pytest.raises(ValueError, match="other samples"):
-        table = Table(spark, f"{output}/minute_stats")
-        upsert_minute_stats(table, Telemetry(spark, data).samples, batch=1)
+        upsert_minute_stats(f"{output}/minute_stats", Telemetry(spark, data).samples, batch=1)
 
 
 @pytest.mark.parametrize(
@@ -187,7 +195,7 @@ def test_a_loaded_file_that_changed_is_refused(spark, make_data, output, job, fe
     replace_file(data, feed, 0, [row] * 3)
     with pytest.raises(InputChanged, match="part-000"):
         job(spark, data, output)
-    assert Table(spark, f"{output}/{feed}").read().count() == 1
+    assert spark.read.parquet(f"{output}/{feed}").count() == 1
 
 
 def test_a_report_is_plain_parquet_after_reruns_and_failures(spark, output):
@@ -197,6 +205,10 @@ def test_a_report_is_plain_parquet_after_reruns_and_failures(spark, output):
     with pytest.raises(Exception, match="lost executor"):
         store(spark.range(1).withColumn("id", F.raise_error("lost executor").cast("long")), output)
     assert sorted(spark.read.parquet(output).collect()) == [(0,), (1,), (7,)]
+    with crash_at_rename(output), pytest.raises(PowerCut):
+        store(spark.range(8, 9), output, replacing=F.col("id") == 8)
+    store(spark.range(9, 10), output, replacing=F.col("id") == 9)
+    assert sorted(spark.read.parquet(output).collect()) == [(0,), (1,), (7,), (8,), (9,)]
     with pytest.raises(FileExistsError, match="not a report"):
         store(spark.range(1), str(Path(output).parent))
 
@@ -223,3 +235,14 @@ def test_retention_copies_the_kept_events_once(spark, make_data, output):
     assert apply_retention(Telemetry(spark, data).logs, instant("2024-04-06"), days=1).count() == 2
     with pytest.raises(ValueError, match="replace their source"):
         jobs.log_retention(spark, output, f"{output}/")
+
+
+def test_retention_shuffles_once_and_keeps_a_day_in_few_files(spread_out, make_data, output):
+    events = [log(n, f"2024-04-{10 + n % 2} 00:00", "text") for n in range(200)]
+    data = Telemetry(spread_out, make_data(log_events=events * 2))
+    logs = data.logs.withColumn("retention_days", F.lit(7))
+    distinct = distinct_events(logs, instant("2024-04-12"))
+    assert distinct._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    jobs.log_retention(spread_out, data.folder, output)
+    kept = Telemetry(spread_out, output).logs
+    assert kept.count() == 200 and len(kept.inputFiles()) <= 4
