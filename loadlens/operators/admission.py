@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from loadlens.conventions import DEFAULT_DURATION_MINUTES, VERIFY_GRACE_MINUTES
 from loadlens.functions.times import bucket_of, minutes_between, period_number, plus_minutes
 from loadlens.operators.joins import lookup_join
-from loadlens.operators.resources import state_as_of
+from loadlens.operators.ordered import Slices
+from loadlens.operators.resources import state_as_of, teardown_verdicts, verify_teardown
 from loadlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -165,6 +166,29 @@ def run_windows(decisions: DataFrame) -> DataFrame:
     )
 
 
+def run_notices(decisions: DataFrame, states: DataFrame) -> DataFrame:
+    """Each ``notice`` of an admitted start (``cluster_id, event_id, ts``), and its ``due_at``.
+
+    A test has ``started``, is ``complete`` at its shutdown, and gets the verdicts of its teardown
+    check. The cluster's next admitted start cancels the deadlines that are still to come.
+    """
+    start = ["cluster_id", "event_id", "ts"]
+    admitted = decisions.where(F.col("outcome") == "scheduled")
+    backwards = Slices.by_range(admitted, ["cluster_id"], [F.desc("ts"), F.desc("event_id")])
+    followed = backwards.running(inclusive=False, next_start=(F.min, F.col("ts"))).rows
+
+    def uncancelled(deadline: str) -> DataFrame:
+        due = followed.withColumn("due_at", bucket_of(deadline))
+        return due.where(F.col("due_at") <= F.coalesce("next_start", "due_at"))
+
+    checked = verify_teardown(uncancelled("verify_time").select(*start, "due_at"), states, "due_at")
+    return (
+        checked.select(*start, F.explode(teardown_verdicts()).alias("notice"), "due_at")
+        .union(uncancelled("shutdown_time").select(*start, F.lit("complete"), "due_at"))
+        .union(backwards.rows.select(*start, F.lit("started"), "ts"))
+    )
+
+
 def _unblocked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk each cluster's minutes in order and keep those that no deadline blocks."""
     current, deadline = None, 0
