@@ -6,12 +6,14 @@ from loadlens.plans.archive.history import archive_metrics_merge, hit_rate_histo
 from loadlens.plans.archive.loads import archive_logs_load, archive_metrics_load
 from loadlens.plans.comparisons.frontier import latency_frontier
 from loadlens.plans.comparisons.history import elapsed_baseline, run_regressions, similar_runs
+from loadlens.plans.comparisons.scaling import scaling_curve
 from loadlens.plans.comparisons.setups import (
     config_comparison,
     engine_head_to_head,
     setup_speed_ranking,
 )
 from loadlens.plans.coverage.conformance import workload_conformance
+from loadlens.plans.coverage.failures import read_failure_report
 from loadlens.plans.coverage.losses import export_late_loss, series_gaps, unexported_samples
 from loadlens.plans.coverage.members import group_member_reconciliation, lost_members
 from loadlens.plans.coverage.registry import run_registry_check, selector_coverage
@@ -51,6 +53,7 @@ from loadlens.plans.logs.load_tasks import (
     task_utilisation,
 )
 from loadlens.plans.logs.overview import log_patterns, log_preview_sample
+from loadlens.plans.logs.search import log_search
 from loadlens.plans.logs.slow_log import (
     slow_command_summary,
     slow_key_heavy_hitters,
@@ -82,6 +85,7 @@ from loadlens.streaming.metrics import (
     stream_minute_stats,
     stream_node_sessions,
 )
+from loadlens.streaming.notices import stream_run_notices
 
 __all__ = [
     "anomalous_minutes",
@@ -115,6 +119,7 @@ __all__ = [
     "log_patterns",
     "log_preview_sample",
     "log_retention",
+    "log_search",
     "log_template_mining",
     "lost_members",
     "memory_fill_forecast",
@@ -126,6 +131,7 @@ __all__ = [
     "network_saturation",
     "node_command_rates",
     "node_imbalance",
+    "read_failure_report",
     "regression_root_cause",
     "resource_liveness",
     "resource_usage",
@@ -140,6 +146,7 @@ __all__ = [
     "run_selectors",
     "run_series",
     "saturation_episodes",
+    "scaling_curve",
     "selector_coverage",
     "selector_metrics_export",
     "series_cardinality",
@@ -161,6 +168,7 @@ __all__ = [
     "stream_log_export",
     "stream_minute_stats",
     "stream_node_sessions",
+    "stream_run_notices",
     "stream_slow_command_load",
     "stream_start_admission",
     "task_utilisation",

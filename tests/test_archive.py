@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from loadlens import jobs
 from loadlens.plans.archive.history import merge_metric_files
-from loadlens.sources.tables import Table
 from loadlens.sources.telemetry import Telemetry
 from tests.awkward import awkward_tables
 from tests.building import at, deliver, log, members, run, sample
 from tests.comparing import assert_as_expected
+from tests.crashing import PowerCut, crash_at_rename
 
 
 def archived(key: str, body: str) -> dict:
@@ -154,13 +154,37 @@ def test_what_cannot_be_read_is_kept_with_its_key_and_reason(spark, make_data, o
     assert stored("stray_objects", "object_key") == [("notes.md",)]
 
 
-def test_merging_survives_a_crash_repeats_and_any_order(spark, awkward_dir, output, monkeypatch):
+def test_merging_survives_a_crash_repeats_and_any_order(spark, awkward_dir, output):
     archive = Telemetry(spark, awkward_dir).archive
     merge_metric_files(archive.where("last_modified >= '2024-02-15'"), output)
 
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "merge", lambda *_, **__: 1 / 0)
+    with crash_at_rename(f"{output}/loaded_files/*"), pytest.raises(PowerCut):
         merge_metric_files(archive, output)
 
     job = jobs.archive_metrics_merge
     assert_as_expected(job(spark, awkward_dir, output), job, awkward_dir)
+
+
+def test_a_folder_is_searched_like_the_table_across_blocks(spark, make_data, tmp_path):
+    lines = [f"line {n}{' Warn' * (n % 7 == 0 or n % 11 == 0)}\n" for n in range(120)]
+    file = archived("_old/20240205-110000/logs/c.txt", "".join(lines))
+    path = tmp_path / "archive" / file["object_key"]
+    path.parent.mkdir(parents=True)
+    path.write_text(file["body"])
+    live = [log(n, "00:00", line) for n, line in enumerate(lines)]
+    data, session = make_data(export_archive=[file], log_events=live), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = jobs.log_search(session, data, archive_dir=str(tmp_path / "archive"))
+    assert_as_expected(found, jobs.log_search, data)
+
+
+def test_search_terms_are_plain_text_and_only_ascii_case_is_ignored(spark, make_data):
+    messages = ["A.C (1)", "abc 1", "É", "é", "\u212aey", "KEY"]
+    data = make_data(log_events=[log(n, "00:00", text) for n, text in enumerate(messages)])
+    found = jobs.log_search(spark, data, ["a.c (1)", "é", "key"], context=0)
+    assert sorted(found.select("excerpt_no", "entry").collect()) == [
+        (1, "A.C (1)"),
+        (2, "é"),
+        (3, "KEY"),
+    ]

@@ -546,4 +546,78 @@ CASES = {
             *minutes("RunningTaskCount", 9, **TASKS | {"dimensions": SERVICE_DIMENSIONS}),
         ],
     ),
+    "stream_run_notices": case(
+        "event_id notice due_at",
+        # The second start cancels both deadlines of the first, and the third only a verification.
+        (1, "started", at("10:00:30")),
+        *[(3, "started", at("10:59")), (3, "complete", at("11:59"))],
+        *[(5, "started", at("11:59")), (5, "complete", at("12:59"))],
+        *[(5, "service_running", at("13:14")), (5, "cache_running", at("13:14"))],
+        *[(6, "started", at("13:14")), (6, "complete", at("14:14")), (6, "ok", at("14:29"))],
+        start_rules=[rule("c")],
+        lifecycle_events=[
+            *[deployment(1, "10:00:30"), deployment(2, "10:58:59"), deployment(3, "10:59")],
+            *[deployment(4, "11:58", delay_s=301), deployment(5, "11:59"), deployment(6, "13:14")],
+        ],
+        resource_states=[
+            *[state(1, "09:00"), state(2, "14:29", running_count=0)],
+            state(3, "14:00", "not_found", "cache"),
+        ],
+    ),
+    "read_failure_report": case(
+        "source records failed_records last_failed_at status",
+        ("cache_metrics", 3, 2, at("00:01"), "partial"),
+        ("loadgen_metrics", 0, 0, None, "empty"),
+        ("container_insights", 4, 4, at("00:03"), "failed"),
+        ("elasticache", 1, 0, None, "clean"),
+        ("service", 2, 1, at(START), "partial"),
+        ("cache", 0, 0, None, "empty"),
+        ("deployments", 2, 1, at("00:20"), "partial"),
+        start_rules=[rule("c")],
+        metric_samples=[*minutes(HITS, 1, NAN), sample("00:01", HITS, NAN)],
+        log_events=[
+            *[log(9, "00:00", ' {"a": [1, {}]}\n', "/elasticache/c")] * 2,
+            *(
+                log(n, f"00:0{n}", message, "/container_insights/c")
+                for n, message in enumerate([None, "null", '{"a": 1', "{} {}"])
+            ),
+        ],
+        resource_states=[
+            *[state(1, START, "error"), state(2, "00:30", "not_found")],
+            state(3, "01:00", "error", "cache"),
+        ],
+        lifecycle_events=[
+            deployment(1, "00:10", source="other", resources=["service/c"] * 2),
+            *[deployment(2, "00:20", detail=None)] * 2,
+        ],
+    ),
+    "log_search": case(
+        "origin position excerpt_no is_match",
+        # Matches five apart share an excerpt, and six apart do not.
+        *[("live", n, 1, n in (1, 6)) for n in range(1, 9)],
+        *[("live", n, 2, n == 12) for n in range(10, 14)],
+        *[("archive", n, 1, n == 4) for n in range(2, 5)],
+        log_events=[
+            log(n, "00:00", {1: "a\nWaRning", 6: "terror", 12: "ERROR"}.get(n))
+            for n in [*range(1, 14), 2]
+        ],
+        export_archive=[
+            {
+                "object_key": "20240101-010000/logs/c.txt",
+                "last_modified": at("02:00"),
+                "body": "LogGroup: g\n\na\rb\nwarn\n",
+            }
+        ],
+    ),
+    "scaling_curve": case(
+        "run_id shard_load fitted_ops ceiling_ops",
+        # 1 / (0.08 / n + 0.04 + 0.005 n) peaks at a load of 4.
+        *[(0, 1.0, 8.0, 12.5), (1, 4.0, 12.5, 12.5), (2, 16.0, 8.0, 12.5)],
+        # One load alone has no ceiling; (1 + 4) / (1 + 2) makes the relative errors least.
+        *[(3, 1.0, 5 / 3, None), (4, 1.0, 5 / 3, None)],
+        **fleet(
+            *[(8, {}), (25, {"shards": 2, "task_count": 8}), (8, {"client_count": 16})],
+            *[(1, {"data_size": 1}), (2, {"data_size": 1}), (9, {"thread_count": 0})],
+        ),
+    ),
 }
