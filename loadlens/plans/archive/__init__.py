@@ -1 +1,4 @@
-"""Loading, merging and checking the files of earlier exports."""
+"""Loading, merging and checking the files of earlier exports.
+
+Each job reads the ``export_archive`` table, or the files under ``archive_dir`` if that is given.
+"""

@@ -7,32 +7,44 @@ from pyspark.sql import functions as F
 
 from loadlens.conventions import ARTEFACT_KEYS, LOG_ARTEFACTS
 from loadlens.functions.formats import LOG_ERROR_PREFIX
+from loadlens.plans.shared import open_archive
 from loadlens.sources.archive import split_objects
 from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 
 
-def archive_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Per archived export, the files that are missing, empty or cut short by a read error.
 
     Objects that belong to no export are listed in ``OUTPUT/stray_objects``.
     """
-    files, strays = split_objects(Telemetry(spark, data_dir).archive)
-    store(strays.drop("body"), f"{output_folder(spark, output_dir, 'archive_audit')}/stray_objects")
+    archive = open_archive(Telemetry(spark, data_dir), archive_dir)
+    files, strays = split_objects(archive.objects.drop("body"))
+    store(strays, f"{output_folder(spark, output_dir, 'archive_audit')}/stray_objects")
 
-    artefact, body = F.col("artefact"), F.col("body")
-    is_empty = F.instr(body, "\n").isin(F.lit(0), F.length(body))
-    has_error = body.startswith(LOG_ERROR_PREFIX) | body.contains("\n" + LOG_ERROR_PREFIX)
+    artefact = F.col("artefact")
+    is_error = artefact.isin(*LOG_ARTEFACTS) & F.col("line").startswith(LOG_ERROR_PREFIX)
+    contents = (
+        archive.lines(list(ARTEFACT_KEYS))
+        .groupBy("object_key")
+        .agg((F.count("*") == 1).alias("is_empty"), F.bool_or(is_error).alias("has_error"))
+    )
     absent = [F.when(~F.bool_or(artefact == name), name) for name in sorted(ARTEFACT_KEYS)]
     return (
-        files.groupBy("prefix", "export_time", "cluster_id")
+        files.join(contents, "object_key", "left")
+        .groupBy("prefix", "export_time", "cluster_id")
         .agg(
             F.count("*").cast("int").alias("files"),
             F.concat_ws(",", *absent).alias("missing"),
-            F.count_if(is_empty).cast("int").alias("empty_files"),
-            F.count_if(artefact.isin(*LOG_ARTEFACTS) & has_error).cast("int").alias("error_files"),
-            F.sum(F.octet_length(body)).alias("total_bytes"),
+            F.count_if("is_empty").cast("int").alias("empty_files"),
+            F.count_if("has_error").cast("int").alias("error_files"),
+            F.sum("size").alias("total_bytes"),
         )
         .withColumn("is_complete", (F.col("missing") == "") & (F.col("error_files") == 0))
     )

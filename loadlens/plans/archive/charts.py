@@ -10,7 +10,7 @@ from loadlens.operators.dashboard import CHARTED_LEVELS, evaluate_lines
 from loadlens.operators.derived import LIMIT_COLUMNS, with_network_limit
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import SERIES_LEVELS
-from loadlens.plans.shared import archive_lines
+from loadlens.plans.shared import open_archive
 from loadlens.sources.archive import FILE_COLUMNS, read_metrics_csv
 from loadlens.sources.telemetry import Telemetry
 
@@ -25,7 +25,7 @@ def archive_dashboard(
     finer periods are not drawn, and capacity lines only where ``archive_runs`` knows the node type.
     """
     data = Telemetry(spark, data_dir)
-    stats = read_metrics_csv(archive_lines(data, METRIC_ARTEFACTS, archive_dir)).rows
+    stats = read_metrics_csv(open_archive(data, archive_dir).lines(METRIC_ARTEFACTS)).rows
     export = ["cluster_id", "export_time"]
     last_note = F.max_by("node_type", "record_id").alias("node_type")
     noted = data.archive_runs.groupBy(export).agg(last_note)

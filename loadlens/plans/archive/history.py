@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from loadlens.conventions import CACHE_NAMESPACE, HITS, METRIC_ARTEFACTS, MISSES
 from loadlens.functions.metrics import hit_rate_pct, or_zero, value_of
 from loadlens.functions.times import time_ranges
 from loadlens.operators.runs import run_node_samples
-from loadlens.sources.archive import DATAPOINT, FILE_COLUMNS, read_metric_records, table_lines
+from loadlens.plans.shared import open_archive
+from loadlens.sources.archive import DATAPOINT, FILE_COLUMNS, Archive, read_metric_records
 from loadlens.sources.tables import next_batch, read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
@@ -25,28 +27,30 @@ def archive_metrics_merge(
     data_dir: str,
     output_dir: str | None = None,
     load_ends: Sequence[str | datetime] = ("2024-02-15",),
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Merge overlapping metric files into ``OUTPUT/history``, where the newest export wins.
 
     Files are taken in loads, split by modification time at ``load_ends``.
     """
-    archive = Telemetry(spark, data_dir).archive
+    archive = open_archive(Telemetry(spark, data_dir), archive_dir)
     output = output_folder(spark, output_dir, "archive_metrics_merge")
     for modified in time_ranges("last_modified", load_ends):
-        history = merge_metric_files(archive.where(modified), output)
+        load = replace(archive, objects=archive.objects.where(modified))
+        history = merge_metric_files(load, output)
     return history.select(*_HISTORY_KEY, "value", "export_time", "files")
 
 
-def merge_metric_files(archive: DataFrame, output_dir: str) -> DataFrame:
+def merge_metric_files(archive: Archive, output_dir: str) -> DataFrame:
     """Merge the files that ``OUTPUT/loaded_files`` does not list yet; returns the history.
 
     A load's files are listed after their records are merged, so one that dies is done again.
     """
-    spark, ledger = archive.sparkSession, f"{output_dir}/loaded_files"
-    loaded = read_table(spark, ledger, archive.select("object_key").schema)
-    archive, batch = archive.join(loaded, "object_key", "left_anti"), next_batch(spark, ledger)
+    spark, ledger = archive.objects.sparkSession, f"{output_dir}/loaded_files"
+    loaded = read_table(spark, ledger, archive.objects.select("object_key").schema)
+    new, batch = archive.objects.join(loaded, "object_key", "left_anti"), next_batch(spark, ledger)
 
-    records = read_metric_records(table_lines(archive, METRIC_ARTEFACTS)).rows
+    records = read_metric_records(replace(archive, objects=new).lines(METRIC_ARTEFACTS)).rows
     changes = _once_per_file(records).select(
         F.to_date("bucket").alias("day"),
         *_HISTORY_KEY,
@@ -55,11 +59,13 @@ def merge_metric_files(archive: DataFrame, output_dir: str) -> DataFrame:
         F.lit(1).cast("long").alias("files"),
     )
     upsert(changes, f"{output_dir}/history", batch, _newest_export)
-    write_batch(archive.select("object_key"), ledger, batch, partition_by=())
+    write_batch(new.select("object_key"), ledger, batch, partition_by=())
     return read_table(spark, f"{output_dir}/history")
 
 
-def hit_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_rate_history(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """The overall hit rate of recent runs, from samples, and of old ones, from their files."""
     data = Telemetry(spark, data_dir)
     export = ["export_ref", "cluster_id", "export_time"]
@@ -67,8 +73,8 @@ def hit_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = data.runs.withColumn("export_ref", F.col("run_id").cast("string"))
     live = run_node_samples(data.samples, runs, data.members, [HITS, MISSES], carry=export)
 
-    label = F.col("dimensions")
-    node_sums = read_metric_records(table_lines(data.archive, ["cache_metrics"])).rows.where(
+    label, archive = F.col("dimensions"), open_archive(data, archive_dir)
+    node_sums = read_metric_records(archive.lines(["cache_metrics"])).rows.where(
         (F.col("namespace") == CACHE_NAMESPACE)
         & F.col("metric_name").isin(HITS, MISSES)
         & (F.col("stat") == "Sum")

@@ -1,14 +1,11 @@
-"""Loading exported files back into tables.
-
-The jobs read the ``export_archive`` table, or the files under ``archive_dir`` if that is given.
-"""
+"""Loading exported files back into tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.conventions import LOG_ARTEFACTS, METRIC_ARTEFACTS
-from loadlens.plans.shared import archive_lines
+from loadlens.plans.shared import open_archive
 from loadlens.session import concurrently
 from loadlens.sources.archive import Parsed, read_log_text, read_metrics_csv
 from loadlens.sources.reports import store
@@ -24,7 +21,7 @@ def archive_metrics_load(
 ) -> DataFrame:
     """Load metric files into ``OUTPUT/archived_stats``, one row per file, series and minute."""
     data = Telemetry(spark, data_dir)
-    parsed = read_metrics_csv(archive_lines(data, METRIC_ARTEFACTS, archive_dir))
+    parsed = read_metrics_csv(open_archive(data, archive_dir).lines(METRIC_ARTEFACTS))
     output = output_folder(spark, output_dir, "archive_metrics_load")
     return _store_both(parsed, f"{output}/archived_stats", f"{output}/quarantined_records")
 
@@ -37,7 +34,7 @@ def archive_logs_load(
 ) -> DataFrame:
     """Load log files into ``OUTPUT/archived_events``, rejoining messages that span lines."""
     data = Telemetry(spark, data_dir)
-    parsed = read_log_text(archive_lines(data, LOG_ARTEFACTS, archive_dir))
+    parsed = read_log_text(open_archive(data, archive_dir).lines(LOG_ARTEFACTS))
     output = output_folder(spark, output_dir, "archive_logs_load")
     events = _store_both(parsed, f"{output}/archived_events", f"{output}/quarantined_lines")
     file = ["cluster_id", "artefact", "export_time", "log_group"]

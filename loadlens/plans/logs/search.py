@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadlens.conventions import LOG_ARTEFACTS
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.ordered import SLICE, Slices
-from loadlens.plans.shared import archive_lines
+from loadlens.plans.shared import open_archive
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint
 
@@ -37,7 +37,7 @@ def log_search(
         raise ValueError("Give at least one term, and a context of 0 or more entries")
     data = Telemetry(spark, data_dir)
     is_match = F.col("entry").rlike("(?i)" + "|".join(map(re.escape, terms)))
-    archived = archive_lines(data, LOG_ARTEFACTS, archive_dir).select(
+    archived = open_archive(data, archive_dir).lines(LOG_ARTEFACTS).select(
         F.lit("archive").alias("origin"),
         F.col("object_key").alias("log_name"),
         F.lit("").alias("log_stream"),

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from loadlens.conventions import COMMANDS
 from loadlens.operators.runs import run_node_samples
 from loadlens.operators.summaries import PROFILE_METRICS, run_profiles, run_throughput
-from loadlens.sources.archive import folder_lines, table_lines
+from loadlens.sources.archive import Archive
 from loadlens.sources.telemetry import Telemetry
 
 
@@ -26,8 +24,8 @@ def profiled_runs(data: Telemetry) -> DataFrame:
     return run_profiles(samples, by=run)
 
 
-def archive_lines(data: Telemetry, artefacts: Sequence[str], folder: str | None) -> DataFrame:
-    """The lines of these artefacts' archived files, from ``folder`` or else from the table."""
+def open_archive(data: Telemetry, folder: str | None) -> Archive:
+    """The earlier exports under ``folder``, or else those of the ``export_archive`` table."""
     if folder is not None:
-        return folder_lines(data.spark, folder, artefacts)
-    return table_lines(data.archive, artefacts)
+        return Archive.of_folder(data.spark, folder)
+    return Archive.of_table(data.archive)

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the legacy INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark would otherwise start a task for each of the thousands of files that a job may name.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Jobs share many stages. Compile each once, rather than per job and per session class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -8,6 +8,7 @@ very large file is parsed by many tasks. Objects that are not export files are l
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,8 @@ from loadlens.operators.columns import compute_once
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.ordered import SLICE, Slices
 from loadlens.session import use_utc
-from loadlens.sources.text_files import read_text_files, text_folder
+from loadlens.sources.stored_files import read_text_files
+from loadlens.storage import Folder
 
 FILE_COLUMNS = ("object_key", "cluster_id", "artefact", "export_time")
 DATAPOINT = ("namespace", "metric_name", "dimensions", "unit", "bucket")
@@ -45,26 +47,43 @@ def split_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     return files, parsed.where(is_stray).drop("_key")
 
 
-def table_lines(archive: DataFrame, artefacts: Sequence[str]) -> DataFrame:
-    """The lines of these artefacts' files in a table of ``object_key, last_modified, body``."""
-    files = _files_of(archive, artefacts)
-    lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
-    numbered = files.select(*FILE_COLUMNS, F.posexplode(lines).alias("position", "line"))
-    return numbered.withColumn(SLICE, F.floor(F.col("position") / _LINES_PER_SLICE))
-
-
-def folder_lines(spark: SparkSession, root: str, artefacts: Sequence[str]) -> DataFrame:
-    """The lines of these artefacts' files under ``root``, whatever their prefix.
+@dataclass(frozen=True)
+class Archive:
+    """Stored ``objects``, each with its ``object_key``, ``last_modified`` and ``size`` in bytes.
 
-    Keys are the relative paths. No other file is opened.
+    Their text is in a column ``body``, or else in the files of a ``folder``. Narrow the objects to
+    read fewer.
     """
-    use_utc(spark)
-    folder = text_folder(spark, root)
-    keys = pa.table({"object_key": pa.array(folder.all_files(), pa.string())})
-    files = _files_of(spark.createDataFrame(keys), artefacts).select(*FILE_COLUMNS)
-    lines = read_text_files(folder, files.select("object_key").toArrow()[0].to_pylist())
-    keyed = lines.select(F.col("path").alias("object_key"), "position", "line", SLICE)
-    return lookup_join(keyed, files, ["object_key"], SLICE)
+
+    objects: DataFrame
+    folder: Folder | None = None
+
+    @classmethod
+    def of_table(cls, table: DataFrame) -> Archive:
+        """From rows of ``object_key, last_modified, body``."""
+        return cls(table.withColumn("size", F.octet_length("body").cast("long")))
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, root: str) -> Archive:
+        """From all files under ``root``, whatever their names. Keys are the relative paths."""
+        use_utc(spark)
+        folder = Folder(spark, root)
+        columns = {"object_key": "string", "size": "int64", "modified_ms": "int64"}
+        files = pa.array(folder.all_files(), pa.struct(columns))
+        listing = spark.createDataFrame(pa.Table.from_struct_array(files))
+        modified = F.timestamp_millis("modified_ms").alias("last_modified")
+        return cls(listing.select("object_key", modified, "size"), folder)
+
+    def lines(self, artefacts: Sequence[str]) -> DataFrame:
+        """The lines of these artefacts' files. An empty file has one; no other file is opened."""
+        files = split_objects(self.objects)[0].where(F.col("artefact").isin(*artefacts))
+        if self.folder is None:
+            return _lines_of_bodies(files)
+        filled = files.where(F.col("size") > 0).select(*FILE_COLUMNS)
+        read = read_text_files(self.folder, filled.select("object_key").toArrow()[0].to_pylist())
+        keyed = read.select(F.col("path").alias("object_key"), "position", "line", SLICE)
+        empty = _lines_of_bodies(files.where(F.col("size") == 0).withColumn("body", F.lit("")))
+        return lookup_join(keyed, filled, ["object_key"], SLICE).unionByName(empty)
 
 
 def read_metric_records(lines: DataFrame) -> Parsed:
@@ -159,9 +178,10 @@ def read_log_text(lines: DataFrame) -> Parsed:
     return Parsed(events, _rejects(checked))
 
 
-def _files_of(objects: DataFrame, artefacts: Sequence[str]) -> DataFrame:
-    files, _ = split_objects(objects)
-    return files.where(F.col("artefact").isin(*artefacts))
+def _lines_of_bodies(files: DataFrame) -> DataFrame:
+    lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
+    numbered = files.select(*FILE_COLUMNS, F.posexplode(lines).alias("position", "line"))
+    return numbered.withColumn(SLICE, F.floor(F.col("position") / _LINES_PER_SLICE))
 
 
 def _rejects(checked: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -21,6 +22,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Hadoop's settings for local disks without a hidden checksum file beside every file.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 # Requests to a store mostly wait, so this many are made at once.
 _PARALLEL_REQUESTS = 16
@@ -128,29 +134,40 @@ def in_parallel(request: Callable, arguments: Iterable) -> list:
         return list(pool.map(request, arguments))
 
 
+class StoredFile(NamedTuple):
+    """A file's path within its folder, its size, and when it was written in epoch milliseconds."""
+
+    name: str
+    size: int
+    modified_ms: int
+
+
 class Folder:
-    """A folder of many files, which are named relative to it. ``settings`` are Hadoop's."""
+    """A folder of many files, which are named relative to it."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, settings: Mapping[str, str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._file_system, location = _locate(spark, path, settings)
+        self._file_system, location = _locate(spark, path, NO_SIDE_FILES)
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.path = self._file_system.makeQualified(location).toString().rstrip("/")
 
-    def all_files(self) -> list[str]:
+    def all_files(self) -> list[StoredFile]:
         """Every file at any depth. Spark's own listing skips names that start with _ or a dot."""
-
-        def entries(prefix: str) -> list[str]:
-            statuses = self._file_system.listStatus(self._at(prefix))
-            return [prefix + s.getPath().getName() + "/" * s.isDirectory() for s in statuses]
-
-        files, folders = [], [""]
-        while folders:
-            found = [name for names in in_parallel(entries, folders) for name in names]
-            files += [name for name in found if not name.endswith("/")]
-            folders = [name for name in found if name.endswith("/")]
+        files = []
+
+        def visit(prefix: str) -> list[str]:
+            below = []
+            for status in self._file_system.listStatus(self._at(prefix)):
+                name = prefix + status.getPath().getName()
+                if status.isDirectory():
+                    below.append(f"{name}/")
+                else:
+                    files.append(StoredFile(name, status.getLen(), status.getModificationTime()))
+            return below
+
+        level = [""]
+        while level:
+            level = [prefix for below in in_parallel(visit, level) for prefix in below]
         return sorted(files)
 
     def matching(self, pattern: str) -> list[str]:

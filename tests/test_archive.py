@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadlens import jobs
 from loadlens.plans.archive.history import merge_metric_files
+from loadlens.sources.archive import Archive
 from loadlens.sources.telemetry import Telemetry
 from tests.awkward import awkward_tables
 from tests.building import at, deliver, log, members, run, sample
@@ -21,6 +22,14 @@ def archived(key: str, body: str) -> dict:
     return {"object_key": key, "last_modified": at("2024-02-01"), "body": body}
 
 
+def unpacked(files: list[dict], folder: Path) -> str:
+    for file in files:
+        path = folder / file["object_key"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["body"].encode())
+    return str(folder)
+
+
 def test_exported_files_load_back_exactly(spark, make_data, output):
     odd_series = {"CacheClusterId": "c-001", "note": 'a,"b" é'}
     messages = ["plain", "", "two\n\nlines", " bar\r50%\r", "] [ 🚀"]
@@ -110,34 +119,41 @@ def test_files_written_in_pieces_load_back_once_beside_strays(spread_out, make_d
     assert [row.message for row in events.collect()] == [f"at\n{time}" for time in times]
 
 
-@pytest.mark.parametrize("job", [jobs.archive_metrics_load, jobs.archive_logs_load])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.archive_metrics_load,
+        jobs.archive_logs_load,
+        jobs.archive_metrics_merge,
+        jobs.archive_audit,
+        jobs.hit_rate_history,
+    ],
+)
 def test_a_folder_split_into_blocks_loads_like_the_table(spark, awkward_dir, tmp_path, job):
-    for file in awkward_tables()["export_archive"]:
-        path = tmp_path / file["object_key"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file["body"].encode())
+    folder = unpacked(awkward_tables()["export_archive"], tmp_path)
     session = spark.newSession()
     block_bytes = 40 if job is jobs.archive_logs_load else 2000
     session.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
-    assert_as_expected(job(session, awkward_dir, archive_dir=str(tmp_path)), job, awkward_dir)
+    assert_as_expected(job(session, awkward_dir, archive_dir=folder), job, awkward_dir)
 
 
-def test_what_cannot_be_read_is_kept_with_its_key_and_reason(spark, make_data, output):
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_what_cannot_be_read_is_kept_with_its_key_and_reason(spark, make_data, output, as_folder):
     # These files are made up, and broken on purpose.
     good = "2024-02-05T10:07:00+00:00,N,M,Sum,1.0,Count,"
     records = [good, good + ",x", good.replace("02-05", "02-30"), good.replace("Sum", "p99")]
     records.append(good.replace("1.0", "nan"))
     lines = "LogGroup: g\nearly\n[2024-02-05T10:07:09] [s] fine\nError fetching logs from g: x\n"
-    data = make_data(
-        export_archive=[
-            archived("20240205-110000/metrics/c.csv", "\r\n".join(records) + "\r\n"),
-            archived("20240205-110000/logs/c.txt", lines),
-            archived("20240205-110000/logs/d.txt", ""),
-            archived("notes.md", "hello"),
-        ]
-    )
+    files = [
+        archived("20240205-110000/metrics/c.csv", "\r\n".join(records) + "\r\n"),
+        archived("20240205-110000/logs/c.txt", lines),
+        archived("20240205-110000/logs/d.txt", ""),
+        archived("notes.md", "hello"),
+    ]
+    data = make_data(export_archive=[] if as_folder else files)
+    folder = unpacked(files, Path(data, "archive")) if as_folder else None
     for job in (jobs.archive_metrics_load, jobs.archive_logs_load, jobs.archive_audit):
-        job(spark, data, output)
+        job(spark, data, output, folder)
 
     def stored(table: str, *columns) -> list:
         return sorted(spark.read.parquet(f"{output}/{table}").select(*columns).collect())
@@ -156,10 +172,10 @@ def test_what_cannot_be_read_is_kept_with_its_key_and_reason(spark, make_data, o
 
 def test_merging_survives_a_crash_repeats_and_any_order(spark, awkward_dir, output):
     archive = Telemetry(spark, awkward_dir).archive
-    merge_metric_files(archive.where("last_modified >= '2024-02-15'"), output)
+    merge_metric_files(Archive.of_table(archive.where("last_modified >= '2024-02-15'")), output)
 
     with crash_at_rename(f"{output}/loaded_files/*"), pytest.raises(PowerCut):
-        merge_metric_files(archive, output)
+        merge_metric_files(Archive.of_table(archive), output)
 
     job = jobs.archive_metrics_merge
     assert_as_expected(job(spark, awkward_dir, output), job, awkward_dir)
@@ -168,14 +184,11 @@ def test_merging_survives_a_crash_repeats_and_any_order(spark, awkward_dir, outp
 def test_a_folder_is_searched_like_the_table_across_blocks(spark, make_data, tmp_path):
     lines = [f"line {n}{' Warn' * (n % 7 == 0 or n % 11 == 0)}\n" for n in range(120)]
     file = archived("_old/20240205-110000/logs/c.txt", "".join(lines))
-    path = tmp_path / "archive" / file["object_key"]
-    path.parent.mkdir(parents=True)
-    path.write_text(file["body"])
     live = [log(n, "00:00", line) for n, line in enumerate(lines)]
     data, session = make_data(export_archive=[file], log_events=live), spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "150")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    found = jobs.log_search(session, data, archive_dir=str(tmp_path / "archive"))
+    found = jobs.log_search(session, data, archive_dir=unpacked([file], tmp_path / "archive"))
     assert_as_expected(found, jobs.log_search, data)
 
 

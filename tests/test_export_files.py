@@ -23,6 +23,7 @@ from loadlens.plans.exports.logs import ordered_log_lines
 from loadlens.plans.exports.refresh import refresh_files
 from loadlens.sources import text_files
 from loadlens.sources.export_files import with_file_paths
+from loadlens.sources.stored_files import checksum_files, read_text_files
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import Folder, checkpoint
 from tests.building import deliver, log, members, run, sample
@@ -195,7 +196,7 @@ def test_an_error_while_joining_a_later_block_leaves_the_earlier_file(
     spark, tmp_path, output, monkeypatch
 ):
     text_files.write_text_files(numbered_lines(spark, 6), output)
-    before, by_file = files_under(tmp_path), text_files._by_file
+    before, by_file = files_under(tmp_path), text_files.by_file
 
     def lose_the_last_block(blocks, file):
         def fetch(batches):
@@ -205,7 +206,7 @@ def test_an_error_while_joining_a_later_block_leaves_the_earlier_file(
 
         return by_file(blocks, file).mapInArrow(fetch, blocks.schema)
 
-    monkeypatch.setattr(text_files, "_by_file", lose_the_last_block)
+    monkeypatch.setattr(text_files, "by_file", lose_the_last_block)
     with pytest.raises(Exception, match="block lost"):
         text_files.write_text_files(numbered_lines(spark, 600), output)
     assert files_under(tmp_path) == before
@@ -283,7 +284,7 @@ def test_where_renames_cannot_replace_the_name_keeps_a_whole_file(
 
 def test_a_lost_draft_is_not_mistaken_for_a_published_one(spark, tmp_path):
     (tmp_path / "file.txt").write_text("earlier")
-    folder = text_files.text_folder(spark, str(tmp_path))
+    folder = Folder(spark, str(tmp_path))
     with pytest.raises(Exception, match="lost"):
         folder.put(f"{tmp_path}/lost", "file.txt", f"{tmp_path}/aside")
     assert files_under(tmp_path) == {"file.txt": "earlier"}
@@ -310,8 +311,8 @@ def test_checksums_are_those_of_the_stored_bytes_however_files_are_split(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    read = text_files.read_text_files(text_files.text_folder(session, str(tmp_path)), [*"012345"])
-    found = text_files.checksum_files(read, F.lit(True), count=F.lit(1).cast("long"))
+    read = read_text_files(Folder(session, str(tmp_path)), [*"012345"])
+    found = checksum_files(read, F.lit(True), count=F.lit(1).cast("long"))
     assert sorted(found.collect()) == [
         (str(number), body.removesuffix(b"\n").count(b"\n") + 1, hashlib.sha256(body).hexdigest())
         for number, body in enumerate(bodies)
@@ -325,7 +326,7 @@ def test_verifying_one_run_opens_only_its_files(spark, make_data, output, monkey
 
     def note_files(lines, *arguments, **sums):
         opened.extend(lines.inputFiles())
-        return text_files.checksum_files(lines, *arguments, **sums)
+        return checksum_files(lines, *arguments, **sums)
 
     monkeypatch.setattr(verification, "checksum_files", note_files)
     report = jobs.export_verification(spark, data, output, run_ids=[2], write_files=False)
