@@ -59,7 +59,7 @@ def just_before(time: Column | str) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - 1)
 
 
-def last_instant_of(bucket: Column | str, period_s: int) -> Column:
+def last_instant_of(bucket: Column | str, period_s: Column | int) -> Column:
     """The last instant of the period that starts at ``bucket``."""
     return F.timestamp_micros(F.unix_micros(bucket) + period_s * MICROS_PER_SECOND - 1)
 

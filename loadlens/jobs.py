@@ -78,6 +78,7 @@ from loadlens.plans.series.rollups import (
 )
 from loadlens.plans.series.spikes import metric_spikes
 from loadlens.streaming.admission import stream_start_admission
+from loadlens.streaming.dashboard import stream_run_dashboard
 from loadlens.streaming.leaks import stream_leak_watch
 from loadlens.streaming.logs import stream_log_export, stream_slow_command_load
 from loadlens.streaming.metrics import (
@@ -168,6 +169,7 @@ __all__ = [
     "stream_log_export",
     "stream_minute_stats",
     "stream_node_sessions",
+    "stream_run_dashboard",
     "stream_run_notices",
     "stream_slow_command_load",
     "stream_start_admission",

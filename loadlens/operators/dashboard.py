@@ -16,6 +16,8 @@ from loadlens.operators.series import filter_metric_names
 from loadlens.operators.stats import as_stats
 
 CHARTED_LEVELS = ("node", "cluster", "service")
+# What the dashboard is drawn for: a run, with its node type's capacity.
+CHART = ("run_id", *LIMIT_COLUMNS)
 
 _CAPACITY_LINES = ("limit_mb_per_s", "limit_gbps")
 _MAX_PUSHED_NAMES = 100
@@ -33,11 +35,16 @@ def dashboard(
     if panels is not None:
         lines = lines.where(F.col("panel").isin(list(panels)))
         samples = _only_metrics_of(lines, samples)
-    by = ["run_id", *LIMIT_COLUMNS]
-    tagged = run_level_samples(
-        samples, with_network_limit(runs, limits), members, CHARTED_LEVELS, carry=by
-    )
-    return evaluate_lines(as_stats(tagged), lines, by).drop(*LIMIT_COLUMNS)
+    stats = charted_stats(samples, runs, members, limits)
+    return evaluate_lines(stats, lines, CHART).drop(*LIMIT_COLUMNS)
+
+
+def charted_stats(
+    samples: DataFrame, runs: DataFrame, members: DataFrame, limits: DataFrame
+) -> DataFrame:
+    """The samples that lines can draw on, as statistics with ``CHART`` and a ``series_level``."""
+    charts = with_network_limit(runs, limits)
+    return as_stats(run_level_samples(samples, charts, members, CHARTED_LEVELS, carry=CHART))
 
 
 def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -47,9 +54,12 @@ def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> Dat
     with an unknown formula give no rows. Any statistic may be null: a formula uses the rows that
     have the one it needs, and gives no point where none has.
     """
-    limits = {limit: (limit, F.col(limit)) for limit in _CAPACITY_LINES if limit in by}
-    formulas = _formulas() | limits
-    lines = lines.where(F.col("formula").isin(*formulas) & (F.col("period_s") > 0))
+    return draw_lines(pool_lines(stats, lines, by), by)
+
+
+def pool_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """What each line's points are made of, and ``others``, in a form that can still be merged."""
+    lines = lines.where(F.col("formula").isin(*_formulas(by)) & (F.col("period_s") > 0))
 
     # Lines that differ only in their formula share one aggregate, named after the first of them.
     feeds = lines.groupBy("namespace", "series_level", "metric_names", "period_s").agg(
@@ -70,22 +80,34 @@ def evaluate_lines(stats: DataFrame, lines: DataFrame, by: Sequence[str]) -> Dat
         lookup_join(stats, inputs, ["namespace", "series_level", "metric_name"], "bucket")
         .groupBy(*by, "feed", "period_s", bucket_of("bucket", F.col("period_s")).alias("bucket"))
         .agg(
-            (F.sum(F.col("average") * averaged) / F.sum(averaged)).alias("average"),
+            F.sum(F.col("average") * averaged).alias("weighted"),
+            F.sum(averaged).alias("weight"),
             F.min("minimum").alias("minimum"),
             F.max("maximum").alias("maximum"),
             F.sum("total").alias("total"),
             lead_total.alias("lead_total"),
+            *others,
         )
     )
+    return pooled.join(feeds.select("feed", F.inline("lines")), "feed").drop("feed")
+
+
+def merge_pools(pools: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``pool_lines`` of several sets of statistics together, from that of each."""
+    points = pools.groupBy(*by, "panel", "line_name", "formula", "period_s", "bucket")
+    sums = (F.sum(name).alias(name) for name in ("weighted", "weight", "total", "lead_total"))
+    return points.agg(F.min("minimum").alias("minimum"), F.max("maximum").alias("maximum"), *sums)
 
+
+def draw_lines(pools: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Apply each line's formula to its rows of ``pool_lines``."""
     point = F.coalesce(
         *(
             F.when((F.col("formula") == name) & F.col(needed).isNotNull(), F.array(value))
-            for name, (needed, value) in formulas.items()
+            for name, (needed, value) in _formulas(by).items()
         )
     )
-    drawn = pooled.join(feeds.select("feed", F.inline("lines")), "feed")
-    return drawn.select(*by, "panel", "line_name", "bucket", F.explode(point).alias("value"))
+    return pools.select(*by, "panel", "line_name", "bucket", F.explode(point).alias("value"))
 
 
 def _only_metrics_of(lines: DataFrame, samples: DataFrame) -> DataFrame:
@@ -95,7 +117,7 @@ def _only_metrics_of(lines: DataFrame, samples: DataFrame) -> DataFrame:
     return filter_metric_names(samples, names) if len(names) <= _MAX_PUSHED_NAMES else samples
 
 
-def _formulas() -> dict[str, tuple[str, Column]]:
+def _formulas(by: Sequence[str]) -> dict[str, tuple[str, Column]]:
     """For each formula, the statistic that it needs and its value."""
     total, period_s = F.col("total"), F.col("period_s")
     of_total = {
@@ -105,5 +127,9 @@ def _formulas() -> dict[str, tuple[str, Column]]:
         "gbps": gbps(total, period_s),
         "share_pct": share_pct(or_zero("lead_total"), total),
     }
-    plain = {name: (name, F.col(name)) for name in ("average", "minimum", "maximum")}
-    return plain | {name: ("total", value) for name, value in of_total.items()}
+    plain = ["minimum", "maximum", *(limit for limit in _CAPACITY_LINES if limit in by)]
+    return {
+        "average": ("weight", F.col("weighted") / F.col("weight")),
+        **{name: (name, F.col(name)) for name in plain},
+        **{name: ("total", value) for name, value in of_total.items()},
+    }
