@@ -22,9 +22,11 @@ from loadlens.plans.exports import verification
 from loadlens.plans.exports.logs import ordered_log_lines
 from loadlens.plans.exports.refresh import refresh_files
 from loadlens.sources import text_files
+from loadlens.sources.blocks import by_file
 from loadlens.sources.export_files import with_file_paths
 from loadlens.sources.stored_files import checksum_files, read_text_files
 from loadlens.sources.telemetry import Telemetry
+from loadlens.sources.text_files import write_text_files
 from loadlens.storage import Folder, checkpoint
 from tests.building import deliver, log, members, run, sample
 
@@ -46,7 +48,20 @@ def remote(spark, tmp_path):
     return session, f"vault://{bucket}/out", place
 
 
-def test_files_of_one_run_byte_for_byte(spark, make_data, output):
+@pytest.fixture(params=["disk", "remote"])
+def store(request, spark, tmp_path):
+    """A session, an output folder, and a function that reads the files there or in a subfolder."""
+    if request.param == "disk":
+        session, folder, place = spark.newSession(), f"{tmp_path}/disk", tmp_path / "disk"
+    else:
+        session, folder, place = request.getfixturevalue("remote")
+    # The made-up store keeps a hidden checksum beside each file.
+    names = "*" if request.param == "disk" else "[!.]*"
+    return session, folder, lambda subfolder="": files_under(place / subfolder, names)
+
+
+def test_files_of_one_run_byte_for_byte(make_data, store):
+    spark, output, stored = store
     log_groups = {"loadgen": "g", "elasticache": "quiet", "container_insights": ""}
     data = make_data(
         runs=[run(1, log_groups=log_groups)],
@@ -73,7 +88,7 @@ def test_files_of_one_run_byte_for_byte(spark, make_data, output):
         for minute, values in {"00:00": [20.0, 40.0, 30.0, 10.0], "00:01": [5.0] * 4}.items()
         for stat, value in zip(["Average", "Sum", "Maximum", "Minimum"], values)
     ]
-    assert files_under(f"{output}/files") == {
+    assert stored("files") == {
         "exports/20240101-010000/metrics/c.csv": HEADER + "".join(records),
         "exports/20240101-010000/metrics/c-ecs.csv": HEADER,
         "exports/20240101-010000/logs/elasticache/c.txt": "LogGroup: quiet\n",
@@ -182,21 +197,23 @@ def numbered_lines(spark, count: int):
     )
 
 
-def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, tmp_path, output):
-    text_files.write_text_files(numbered_lines(spark, 6), output)
-    before = files_under(tmp_path)
+def big_file(count: int) -> dict[str, str]:
+    return {"files/big.txt": "".join(f"{n:04d}\n" for n in range(count))}
+
+
+def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(store):
+    spark, output, stored = store
+    write_text_files(numbered_lines(spark, 6), f"{output}/files")
 
     text = F.when(F.col("text") == "0590\n", F.raise_error("disk on fire")).otherwise(F.col("text"))
     with pytest.raises(Exception, match="disk on fire"):
-        text_files.write_text_files(numbered_lines(spark, 600).withColumn("text", text), output)
-    assert files_under(tmp_path) == before
+        write_text_files(numbered_lines(spark, 600).withColumn("text", text), f"{output}/files")
+    assert stored() == big_file(6)
 
 
-def test_an_error_while_joining_a_later_block_leaves_the_earlier_file(
-    spark, tmp_path, output, monkeypatch
-):
-    text_files.write_text_files(numbered_lines(spark, 6), output)
-    before, by_file = files_under(tmp_path), text_files.by_file
+def test_an_error_while_joining_a_later_block_leaves_the_earlier_file(store, monkeypatch):
+    spark, output, stored = store
+    write_text_files(numbered_lines(spark, 6), f"{output}/files")
 
     def lose_the_last_block(blocks, file):
         def fetch(batches):
@@ -208,29 +225,30 @@ def test_an_error_while_joining_a_later_block_leaves_the_earlier_file(
 
     monkeypatch.setattr(text_files, "by_file", lose_the_last_block)
     with pytest.raises(Exception, match="block lost"):
-        text_files.write_text_files(numbered_lines(spark, 600), output)
-    assert files_under(tmp_path) == before
+        write_text_files(numbered_lines(spark, 600), f"{output}/files")
+    assert stored() == big_file(6)
 
 
-def test_the_session_cannot_split_or_compress_a_file(spark, output):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    session.conf.set("mapreduce.output.fileoutputformat.compress", "true")
-    text_files.write_text_files(numbered_lines(session, 5000), output)
-    assert files_under(output) == {"big.txt": "".join(f"{n:04d}\n" for n in range(5000))}
+def test_the_session_cannot_split_or_compress_a_file(store):
+    spark, output, stored = store
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    spark.conf.set("mapreduce.output.fileoutputformat.compress", "true")
+    write_text_files(numbered_lines(spark, 5000), f"{output}/files")
+    assert stored() == big_file(5000)
 
 
-def test_tasks_that_die_half_way_leave_no_trace_in_the_file(spark, output):
+def test_tasks_that_die_half_way_leave_no_trace_in_the_file(store):
     def die_on_first_attempt(batches):
         for batch in batches:
             yield batch
             if TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError("executor lost")
 
+    spark, output, stored = store
     lines = numbered_lines(spark, 150_000)
-    text_files.write_text_files(lines.mapInArrow(die_on_first_attempt, lines.schema), output)
-    assert files_under(output) == {"big.txt": "".join(f"{n:04d}\n" for n in range(150_000))}
+    write_text_files(lines.mapInArrow(die_on_first_attempt, lines.schema), f"{output}/files")
+    assert stored() == big_file(150_000)
 
 
 def test_losing_all_shuffle_output_now_and_then_changes_no_file(spark, awkward_dir, tmp_path):
@@ -254,13 +272,23 @@ def test_losing_all_shuffle_output_now_and_then_changes_no_file(spark, awkward_d
     assert files_under(tmp_path / "disturbed/files") == files_under(tmp_path / "calm/files")
 
 
-def test_a_file_staged_in_many_pieces_is_one_file_and_a_rerun_leaves_nothing_extra(spark, output):
+def test_a_file_of_many_blocks_is_one_file_and_a_rerun_leaves_nothing_extra(store):
+    spark, output, stored = store
     for count in (600, 7):
-        summary = text_files.write_text_files(numbered_lines(spark, count), output)
-        assert files_under(output) == {"big.txt": "".join(f"{n:04d}\n" for n in range(count))}
+        summary = write_text_files(numbered_lines(spark, count), f"{output}/files")
+        assert stored("files") == {"big.txt": big_file(count)["files/big.txt"]}
         assert summary.collect() == [("only", "big.txt", count, 2 * count, 5 * count)]
 
 
+def test_any_store_gets_the_same_bytes_as_a_disk(spark, awkward_dir, output, remote, monkeypatch):
+    session, folder, place = remote
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(text_files, "_FILES_AT_ONCE", 50)
+    jobs.run_export(session, awkward_dir, folder)
+    jobs.run_export(spark, awkward_dir, output)
+    assert files_under(place / "files", "[!.]*") == files_under(f"{output}/files")
+
+
 @pytest.mark.parametrize("failing_rename", [None, 2, 3])
 def test_where_renames_cannot_replace_the_name_keeps_a_whole_file(
     spark, tmp_path, monkeypatch, failing_rename
