@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -108,24 +108,38 @@ class LiveTable:
         """Run the stream, and return the finished results together with the open ones."""
         spark = feed.sparkSession
         run_stream(feed, partial(self._apply, spark), self.path, trigger, keeps_unreadable)
-        ends = StructType.fromDDL("finished_until timestamp")
-        progress = read_table(spark, f"{self.path}_progress", ends)
-        until, day = progress.agg(*_micros_and_day(F.max("finished_until"))).first()
+        end = F.max("finished_until")
+        progress = read_table(spark, f"{self.path}_progress", self._progress_schema)
+        until, day = progress.agg(F.unix_micros(end), F.to_date(end)).first()
         is_finished = (F.col(MOMENT) < from_micros(until)).eqNullSafe(True)
-        schema = read_table(spark, f"{self.path}_parts").schema
-        unfinished = self._results(spark, schema, day).where(~is_finished)
-        return read_table(spark, self.path, unfinished.schema).where(is_finished).union(unfinished)
+        stored = read_table(spark, f"{self.path}_parts")
+
+        def parts(since: date | None) -> DataFrame:
+            return stored.where(F.col(DAY) >= since) if since else stored
+
+        results = self.derive(parts, day)
+        finished = read_table(spark, self.path, results.schema)
+        return finished.where(is_finished).union(results.where(~is_finished))
+
+    @property
+    def _progress_schema(self) -> StructType:
+        times = ["finished_until", *self.arrivals]
+        return StructType.fromDDL(", ".join(f"{name} timestamp" for name in times))
 
     def _apply(self, spark: SparkSession, rows: DataFrame, batch: int) -> None:
-        placed = {DAY: F.to_date(MOMENT), BATCH: F.lit(batch)}
-        parts = self.summarise(rows, batch).withColumns(placed)
-        days = write_batch(parts, f"{self.path}_parts", batch)
-        stored = read_table(spark, f"{self.path}_parts", parts.schema, days)
-        step = self._advance(stored.where(F.col(BATCH) == batch), batch)
-
-        moment, day = F.col(MOMENT), F.col(DAY)
-        finished = self._results(spark, parts.schema, step.first_day)
-        finished = finished.where(moment < from_micros(step.until))
+        placed, parts_path = {DAY: F.to_date(MOMENT), BATCH: F.lit(batch)}, f"{self.path}_parts"
+        new_parts = self.summarise(rows, batch).withColumns(placed)
+        days = write_batch(new_parts, parts_path, batch)
+
+        @cache
+        def parts(since: date | None) -> DataFrame:
+            wanted = since and [day for day in stored_days(spark, parts_path) if day >= str(since)]
+            return read_table(spark, parts_path, new_parts.schema, wanted)
+
+        own = parts(date.fromisoformat(days[0]) if days else date.max).where(F.col(BATCH) == batch)
+        step, moment, day = self._advance(own, batch), F.col(MOMENT), F.col(DAY)
+        results = self.derive(parts, step.first_day)
+        finished = results.where(moment < from_micros(step.finished_until))
         if step.before is None:
             write_batch(finished, self.path, batch)
         elif step.first >= step.before:
@@ -134,41 +148,29 @@ class LiveTable:
             reached = day.isin(days) | (day >= F.to_date(from_micros(step.before)))
             self._correct(finished, day >= step.first_day if self.chained else reached, batch)
 
-        times = {"finished_until": step.until} | {name: step[name] for name in self.arrivals}
-        columns = (from_micros(micros).alias(name) for name, micros in times.items())
-        progress = spark.range(1, numPartitions=1).select(*columns)
+        times = (from_micros(step[name]).alias(name) for name in self._progress_schema.names)
+        progress = spark.range(1, numPartitions=1).select(*times)
         write_batch(progress, f"{self.path}_progress", batch, partition_by=(), rebalance=False)
 
     def _advance(self, parts: DataFrame, batch: int) -> Row:
-        """How far the feeds have come with a batch's parts, given the progress of the one before.
+        """The progress after a batch with these parts, in microseconds.
 
-        Returns, in microseconds, until when results were finished ``before`` and ``until`` when
-        they are now, and the ``first`` moment, with its ``first_day``, that may have news.
+        It comes with the end of the results that were finished ``before``, and the ``first``
+        moment, on ``first_day``, that may have news.
         """
-        spark, progress = parts.sparkSession, f"{self.path}_progress"
-        marks = parts.select(*self.arrivals, MOMENT, from_micros(None).alias("finished_until"))
-        if storage.exists(spark, earlier := f"{progress}/{BATCH}={batch - 1}"):
-            marks = marks.union(spark.read.schema(marks.schema).parquet(storage.literal(earlier)))
-
+        spark, earlier = parts.sparkSession, f"{self.path}_progress/{BATCH}={batch - 1}"
+        marks = read_table(spark, earlier, self._progress_schema).unionByName(parts, True)
         arrivals, before = F.array(*map(F.max, self.arrivals)), F.max("finished_until")
         floor = plus_minutes(F.array_max(arrivals), -self.patience_minutes)
         slowest = F.array_min(F.transform(arrivals, lambda arrival: F.greatest(arrival, floor)))
-        first, first_day = _micros_and_day(F.least(F.min(MOMENT), before))
-        return marks.agg(
-            F.unix_micros(before).alias("before"),
-            F.unix_micros(plus_minutes(slowest, -self.lateness_minutes)).alias("until"),
-            first.alias("first"),
-            first_day.alias("first_day"),
-            *(F.unix_micros(F.max(name)).alias(name) for name in self.arrivals),
-        ).first()
-
-    def _results(self, spark: SparkSession, schema: StructType, day: date | None) -> DataFrame:
-        def parts(since: date | None) -> DataFrame:
-            days = stored_days(spark, f"{self.path}_parts")
-            wanted = since and [stored for stored in days if stored >= since.isoformat()]
-            return read_table(spark, f"{self.path}_parts", schema, wanted)
-
-        return self.derive(parts, day)
+        times = {
+            "finished_until": F.greatest(plus_minutes(slowest, -self.lateness_minutes), before),
+            **{name: F.max(name) for name in self.arrivals},
+            "before": before,
+            "first": F.least(F.min(MOMENT), before),
+        }
+        in_micros = (F.unix_micros(time).alias(name) for name, time in times.items())
+        return marks.agg(*in_micros, F.to_date(times["first"]).alias("first_day")).first()
 
     def _correct(self, finished: DataFrame, in_doubt: Column, batch: int) -> None:
         """Add the results that are new, and rewrite a day only if it holds one that is wrong."""
@@ -180,7 +182,3 @@ class LiveTable:
         news = rows.subtract(written.where(~F.col(DAY).isin(wrong))).withColumn(BATCH, F.lit(batch))
         scope = [f"{DAY}=*/{BATCH}={batch}", *(f"{DAY}={day}/{BATCH}=*" for day in wrong)]
         replace_partitions(news, self.path, [DAY, BATCH], scope)
-
-
-def _micros_and_day(time: Column) -> tuple[Column, Column]:
-    return F.unix_micros(time), F.to_date(time)
