@@ -11,7 +11,7 @@ import hashlib
 import json
 import os
 import re
-from functools import lru_cache
+import threading
 from itertools import pairwise
 from pathlib import Path
 
@@ -157,10 +157,16 @@ class BytePairCodec:
         return tokens[starts].astype(np.int32), np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=1)
 def _worker_memo(tokenizer: bytes) -> WordMemo:
-    """Python workers outlive their tasks, so each starts with the words of the tasks before it."""
-    return WordMemo()
+    """The words that this worker's earlier tasks encoded with the same tokenizer.
+
+    This module travels with each task, so the memo is kept on the thread, which outlives them.
+    """
+    kept = vars(threading.current_thread()).setdefault("word_memos", {})
+    if tokenizer not in kept:
+        kept.clear()
+        kept[tokenizer] = WordMemo()
+    return kept[tokenizer]
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -60,10 +60,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(read_tokenizer(tokenizer_file)))
+    encoder = TextEncoder(read_tokenizer(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, encoder.value, capacity, end_id)
+        pieces = _pieces(batches, encoder, capacity, end_id)
         opened = 0
         for pool in _pools(pieces, pool_tokens):
             lengths = np.array([len(ids) // ID_BYTES for *_, ids in pool])

@@ -6,7 +6,10 @@ import hashlib
 import json
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -15,6 +18,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from loadlens.llm import bpe
@@ -83,6 +87,13 @@ def test_a_remembered_word_is_not_encoded_again(monkeypatch):
     assert encoded == [b"one two", b" three", b""]
 
 
+def test_the_codec_runs_where_the_library_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(partial(CODEC.encode, pa.array(["Hello there"])))
+    worker = "import pickle, sys; print(pickle.load(sys.stdin.buffer)().to_pylist())"
+    printed = subprocess.check_output([sys.executable, "-Ic", worker], input=task, cwd=tmp_path)
+    assert json.loads(printed) == [ids_of("Hello there")]
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_pairs_are_compatible_exactly_if_they_encode_to_themselves(seed):
     chance, tokens, pairs = random.Random(seed), ["a", "b"], []
