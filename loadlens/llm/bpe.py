@@ -12,6 +12,7 @@ import json
 import os
 import re
 import threading
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -69,6 +70,22 @@ def decode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return docs.withColumn("decoded", decode("ids"))
 
 
+def round_trip(
+    codec: BytePairCodec, describe: Callable[[pa.ListArray, pa.Array], pa.Array], result_type: str
+) -> Column:
+    """What ``describe`` makes of the ids of each whole ``text`` and of the text they decode to.
+
+    Rows are treated as by ``encode_documents``. Chaining that with ``decode_documents`` takes two
+    Python workers a task and sends every id back and forth; here only the description returns.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return describe(ids, codec.decode(ids))
+
+    return map_texts("text", there_and_back, result_type, BATCH_BYTES)
+
+
 def read_tokenizer(tokenizer_file: str | None = None) -> str:
     """The JSON of a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
 
