@@ -27,6 +27,8 @@ NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Reader options by which a damaged or vanished file fails the job, whatever the session says.
+NO_SKIPPED_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 # Requests to a store mostly wait, so this many are made at once.
 _PARALLEL_REQUESTS = 16
@@ -79,6 +81,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched in one call rather than in one per file."""
+    return _as_strings(rows.sparkSession, rows._jdf.inputFiles())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with the scheme of the file system that Spark would use."""
     file_system, location = _locate(spark, path)
@@ -172,13 +179,11 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The files and folders that match a Hadoop pattern; none if the folder is missing."""
-        jvm = self.spark._jvm
         found = self._file_system.globStatus(self._new_path(f"{literal(self.path)}/{pattern}"))
         if not found:
             return []
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path[len(self.path) + 1 :] for path in joined.split("\0"))
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(path[len(self.path) + 1 :] for path in _as_strings(self.spark, paths))
 
     def has_file(self, name: str) -> bool:
         """Whether there is such a file."""
@@ -195,6 +200,9 @@ class Folder:
         the path ``fallback`` first, and back if the new one cannot be put in its place after all.
         """
         source, target = self._new_path(draft), self._at(name)
+        if self._file_system.isDirectory(target):
+            # Hadoop would move the draft into the folder and report success.
+            raise IsADirectoryError(f"{self.path}/{name}")
         try:
             self._move(source, target)
         except (OSError, Py4JJavaError):
@@ -225,6 +233,11 @@ def _locate(spark: SparkSession, path: str, settings: Mapping[str, str] | None =
     return location.getFileSystem(configuration), location
 
 
+def _as_strings(spark: SparkSession, java_array) -> list[str]:
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="loadlens-")

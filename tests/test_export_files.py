@@ -27,7 +27,7 @@ from loadlens.sources.export_files import with_file_paths
 from loadlens.sources.stored_files import checksum_files, read_text_files
 from loadlens.sources.telemetry import Telemetry
 from loadlens.sources.text_files import write_text_files
-from loadlens.storage import Folder, checkpoint
+from loadlens.storage import Folder, checkpoint, make_folder
 from tests.building import deliver, log, members, run, sample
 
 HEADER = "Timestamp,Namespace,MetricName,Stat,Value,Unit,Dimensions\r\n"
@@ -159,6 +159,24 @@ def test_unsafe_and_clashing_keys_get_their_own_files_inside_the_folder(spark, m
     assert folders == [*(f"by-run/{n}" for n in range(2, 6)), "exports/20240101-010000/metrics"]
 
 
+def test_one_runs_impossible_key_stops_no_export(make_data, store):
+    spark, output, stored = store
+    substitute = f"by-run/2/{hashlib.md5(b'loadgen').hexdigest()}.txt"
+    prefixes = ["data.csv/", "data.csv/20240101-010000/logs/c.txt/", f"{substitute}/", "ab/" * 1500]
+    runs = [run(n, prefix=text, log_groups={"loadgen": "g"}) for n, text in enumerate(prefixes, 1)]
+    jobs.log_export(spark, make_data(runs=runs, log_events=[log(1, "00:10", "a", "g")]), output)
+    paths = [prefixes[1][:-1], *(substitute.replace("/2/", f"/{n}/") for n in (2, 3, 4))]
+    assert stored("files") == dict.fromkeys(paths, "LogGroup: g\n[2024-01-01T00:10:00] [s] a\n")
+
+
+def test_a_folder_in_the_place_of_a_file_is_an_error(make_data, store):
+    spark, output, stored = store
+    make_folder(spark, f"{output}/files/exports/20240101-010000/logs/c.txt")
+    with pytest.raises(IsADirectoryError):
+        jobs.log_export(spark, make_data(runs=[run(1, log_groups={"loadgen": "g"})]), output)
+    assert stored() == {}
+
+
 def test_a_rerun_replaces_the_earlier_output(spark, make_data, output):
     data = make_data(runs=[run(1)], log_events=[log(1, "00:10", "first")])
     jobs.run_export(spark, data, output)
