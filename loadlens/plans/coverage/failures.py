@@ -37,9 +37,10 @@ def read_failure_report(
     and deployment events without a name. The report goes to ``OUTPUT/read_failures``, and those
     records to ``OUTPUT/failed_records``. A line that is no record at all belongs to no run: it is
     in ``OUTPUT/unreadable_records``, and ``OUTPUT/read_counts`` accounts for each feed's lines.
+    A Parquet row with a missing or impossible required value counts as such a line.
     """
     output = output_folder(spark, output_dir, "read_failure_report")
-    data = Telemetry(spark, data_dir, output)
+    data = Telemetry(spark, data_dir, output, check_feeds=True)
     for feed in schemas.FEEDS:
         data.account_for(feed)
 

@@ -18,6 +18,7 @@ from loadlens.functions.metrics import sample_fault
 from loadlens.functions.times import is_late
 from loadlens.session import concurrently
 from loadlens.sources import schemas
+from loadlens.sources.input_files import scan_files
 from loadlens.sources.readers import open_input, read_metric_samples
 from loadlens.sources.tables import next_batch, read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
@@ -109,9 +110,9 @@ def _load_new_files(
     load: Callable[[Reading, int], None],
 ) -> None:
     spark, (path, fmt) = data.spark, data.locate(table)
+    listing, layout = scan_files(spark, table, path, "binaryFile")
     # With the base path, single files keep the columns that their folders' names hold.
-    options = {} if storage.is_file(spark, path) else {"basePath": path}
-    files = spark.read.load(path, "binaryFile").select(_FILE_IDENTITY)
+    files, options = listing.select(_FILE_IDENTITY), layout or {"basePath": path}
     while True:
         loaded = read_table(spark, ledger, files.schema)
         new = files.join(loaded, _FILE_IDENTITY, "left_anti")
@@ -121,7 +122,7 @@ def _load_new_files(
         taken, batch = new.orderBy("path").limit(files_per_batch), next_batch(spark, ledger)
         paths = [storage.literal(file.path) for file in taken.collect()]
         if paths or not storage.exists(spark, ledger):
-            load(open_input(spark, table, paths or path, fmt, **options), batch)
+            load(open_input(spark, table, paths or path, fmt, check_parquet=True, **options), batch)
             write_batch(taken, ledger, batch, partition_by=(), rebalance=False)
         if len(paths) < files_per_batch:
             return

@@ -6,23 +6,22 @@ along in the column ``unreadable``, for the job to set aside; see the module of
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loadlens import storage
 from loadlens.session import use_utc
 from loadlens.sources import schemas
+from loadlens.sources.input_files import scan_files, stream_files
 from loadlens.sources.schemas import InputTable
 from loadlens.sources.tables import BATCH, read_table
-from loadlens.sources.unreadable import Reading, parse_lines, sort_out
-
-# A stream takes a backlog in batches of this size, which bounds the work that a crash repeats.
-_BATCH_BYTES_PER_CORE = 512 * 1024**2
+from loadlens.sources.unreadable import Reading, check_records, parse_lines, sort_out
 
+# JSON is read as text, so that a line which does not parse can be kept as it is.
+_SOURCES = {"parquet": "parquet", "json": "text"}
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
@@ -31,13 +30,18 @@ def open_input(
     table: InputTable,
     path: str | Sequence[str],
     fmt: str = "parquet",
+    check_parquet: bool = False,
     **options: str,
 ) -> Reading:
     """An input's readable records and unreadable lines.
 
-    ``fmt`` is ``parquet``, ``json``, or ``table`` for what an ingest job stored. ``options`` go
-    to Spark's reader.
+    ``fmt`` is ``parquet``, ``json``, or ``table`` for what an ingest job stored. Parquet is trusted
+    to have the required values, unless ``check_parquet``. ``options`` go to Spark's reader.
     """
+    if check_parquet and fmt == "parquet":
+        use_utc(spark)
+        reading = check_records(scan_files(spark, table, path, fmt, **options).rows, table)
+        return replace(reading, rows=_with_defaults(reading.rows, table))
     return sort_out(_records(spark, table, path, fmt, False, options), table.name)
 
 
@@ -109,23 +113,17 @@ def _records(
         # Spark reads an empty string back from a folder name as null.
         stored = read_table(spark, path).drop(BATCH)
         return stored.fillna("", subset=list(table.required))
-    if fmt not in ("parquet", "json"):
+    if fmt not in _SOURCES:
         raise ValueError(f"{table.name} must be Parquet or JSON files, not a {fmt!r}: {path}")
 
-    reader = (spark.readStream if streaming else spark.read).options(**options)
     if streaming:
-        if not options.keys() & {"maxBytesPerTrigger", "maxFilesPerTrigger"}:
-            batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        if storage.is_file(spark, path):
-            # A stream takes folders and patterns only, so the file is given as a pattern.
-            folder, name = posixpath.split(path)
-            path = posixpath.join(folder, f"{{{name}}}")
+        stored = stream_files(spark, table, path, _SOURCES[fmt], **options)
+    else:
+        stored = scan_files(spark, table, path, _SOURCES[fmt], **options).rows
     if fmt == "json":
-        return _with_defaults(parse_lines(reader.format("text").load(path), table), table)
+        return _with_defaults(parse_lines(stored, table), table)
     # Selecting the declared columns drops any that Spark derives from folder names.
-    typed = reader.format(fmt).schema(table.ddl).load(path)
-    return _with_defaults(typed.select(StructType.fromDDL(table.ddl).names), table)
+    return _with_defaults(stored.select(table.fields.names), table)
 
 
 def _with_defaults(records: DataFrame, table: InputTable) -> DataFrame:

@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """An input's name, its columns, and the columns without which a record is unreadable."""
+    """An input's name, its columns, and the columns without which a record is unreadable.
+
+    The columns in ``epoch_millis`` are times, given as numbers.
+    """
 
     name: str
     ddl: str
     required: tuple[str, ...]
+    epoch_millis: tuple[str, ...] = ()
+
+    @cached_property
+    def fields(self) -> StructType:
+        """The parsed ``ddl``. This needs an active session."""
+        return StructType.fromDDL(self.ddl)
 
 
 METRIC_SAMPLES = InputTable(
@@ -26,6 +38,7 @@ LOG_EVENTS = InputTable(
     """event_id bigint, timestamp_ms bigint, log_group string, log_stream string, message string,
     ingested_ms bigint""",
     required=("event_id", "timestamp_ms", "log_group", "ingested_ms"),
+    epoch_millis=("timestamp_ms", "ingested_ms"),
 )
 
 LIFECYCLE_EVENTS = InputTable(

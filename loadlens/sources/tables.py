@@ -37,7 +37,7 @@ def read_table(
 
     With a ``schema``, the result has those columns, and no rows if there is no table yet.
     """
-    reader, folders = spark.read.option("basePath", path), [path]
+    reader, folders = spark.read.options(basePath=path, **storage.NO_SKIPPED_FILES), [path]
     if schema is None:
         return reader.parquet(storage.literal(path))
     if days is not None or not storage.exists(spark, path):

@@ -26,6 +26,7 @@ class Telemetry:
 
     Lines of a JSON table that cannot be read raise an ``UnreadableRecords`` warning. With an
     ``output_dir``, every JSON table that is read is also accounted for there; see ``account_for``.
+    With ``check_feeds``, the same goes for rows of a Parquet feed that lack a required value.
     """
 
     def __init__(
@@ -34,11 +35,13 @@ class Telemetry:
         folder: str,
         output_dir: str | None = None,
         streaming: bool = False,
+        check_feeds: bool = False,
         **options: str,
     ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._output_dir, self._streaming, self._feed_options = output_dir, streaming, options
+        self._checked = schemas.FEEDS if check_feeds else ()
         self._readings: dict[InputTable, Reading] = {}
         self._opening = threading.Lock()
 
@@ -152,7 +155,8 @@ class Telemetry:
     def _open(self, table: InputTable, **options: str) -> Reading:
         with self._opening:
             if table not in self._readings:
-                reading = readers.open_input(self.spark, table, *self.locate(table), **options)
+                (path, fmt), checked = self.locate(table), table in self._checked
+                reading = readers.open_input(self.spark, table, path, fmt, checked, **options)
                 if reading.counts and self._output_dir:
                     self._write_accounts(table, reading.unreadable, reading.counts)
                 self._readings[table] = reading

@@ -1,4 +1,4 @@
-"""Lines of a JSON input that are no record of it, and the accounts that show none went missing.
+"""Lines of an input that are no record of it, and the accounts that show none went missing.
 
 Every line gives exactly one row: a record, or else its ``unreadable``, which holds the ``feed``,
 the ``file``, a ``reason`` and the ``raw_record``. A job goes on without such lines, but never in
@@ -8,11 +8,13 @@ silence.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, TimestampType
 
 from loadlens import storage
 from loadlens.functions.messages import is_json_object
@@ -22,6 +24,9 @@ from loadlens.sources.schemas import InputTable
 UNREADABLE = "unreadable"
 UNREADABLE_COLUMNS = ("feed", "file", "reason", "raw_record")
 
+# Days are named with four-digit years. The first and the last day are placeholders for "no time".
+_CALENDAR = (datetime(1, 1, 2, tzinfo=UTC), datetime(9999, 12, 30, tzinfo=UTC))
+
 
 class UnreadableRecords(UserWarning):
     """An input has lines that cannot be read. As an error, this stops the job instead."""
@@ -43,9 +48,11 @@ def parse_lines(lines: DataFrame, table: InputTable) -> DataFrame:
     """Text files, batch or streaming, as the table's columns and ``unreadable``.
 
     The reason is ``blank_line``, ``malformed_json`` for anything but one whole object,
-    ``wrong_type``, or ``missing_`` and a required column. The other columns are then null.
+    ``wrong_type``, ``missing_`` and a required column, ``impossible_`` and a required time that is
+    off the calendar, as one in the wrong unit is, or ``repeated_key_in_`` and a map. The other
+    columns are then null.
     """
-    fields, line = StructType.fromDDL(table.ddl), F.col("_line")
+    fields, line = table.fields, F.col("_line")
     # Spark ignores what follows an object, such as a second one. The checksum after it is only
     # reached if the line ends where its first object does.
     checksum = F.hex(F.xxhash64(line))
@@ -66,9 +73,9 @@ def parse_lines(lines: DataFrame, table: InputTable) -> DataFrame:
         for field in fields
     }
     is_single = (F.col("_parsed.end") == checksum) & (F.size("_parsed.all") == 1)
-    missing = (F.when(values[name].isNull(), f"missing_{name}") for name in table.required)
+    fault = F.coalesce(*_required_value_faults(values, table), *_map_faults(values, table))
     reason = (
-        F.when(is_single & F.isnull("_parsed.damage"), F.coalesce(*missing))
+        F.when(is_single & F.isnull("_parsed.damage"), fault)
         .when(line.rlike(r"\A\s*\z"), "blank_line")
         .when(is_json_object(line), "wrong_type")
         .otherwise("malformed_json")
@@ -104,7 +111,44 @@ def sort_out(records: DataFrame, name: str) -> Reading:
     return Reading(rows.drop(UNREADABLE), others.select(f"{UNREADABLE}.*"), (lines - lost, lost))
 
 
+def check_records(stored: DataFrame, table: InputTable) -> Reading:
+    """Part the usable rows of Parquet files from those with a missing or impossible required value.
+
+    A file that lacks a required column altogether has only such rows. Their ``raw_record`` is the
+    row as JSON. This takes one pass over the required columns, and copies nothing.
+    """
+    names = table.fields.names
+    reason = F.coalesce(*_required_value_faults({name: F.col(name) for name in names}, table))
+    total, lost = stored.agg(F.count("*"), F.count(reason)).first()
+    about = [F.lit(table.name), "_metadata.file_path", reason, F.to_json(F.struct(*names))]
+    others = stored.where(reason.isNotNull()).select(about).toDF(*UNREADABLE_COLUMNS)
+    if not lost:
+        return Reading(stored.select(names), others.limit(0), (total, 0))
+    message = f"{lost} of {total} rows of {table.name} are unreadable"
+    warnings.warn(message, UnreadableRecords, stacklevel=2)
+    return Reading(stored.where(reason.isNull()).select(names), others, (total - lost, lost))
+
+
 def with_unreadable(rejects: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Rejected records, which have a ``reason`` and ``copies``, and the unreadable lines too."""
     lines = unreadable.drop("feed").withColumn("copies", F.lit(1).cast("long"))
     return rejects.unionByName(lines, allowMissingColumns=True)
+
+
+def _required_value_faults(values: Mapping[str, Column], table: InputTable) -> Iterator[Column]:
+    first, last = (int(day.timestamp()) * 1000 for day in _CALENDAR)
+    for name in table.required:
+        yield F.when(values[name].isNull(), f"missing_{name}")
+        is_timestamp = isinstance(table.fields[name].dataType, TimestampType)
+        if is_timestamp or name in table.epoch_millis:
+            millis = F.unix_millis(values[name]) if is_timestamp else values[name]
+            yield F.when(~millis.between(first, last), f"impossible_{name}")
+
+
+def _map_faults(values: Mapping[str, Column], table: InputTable) -> Iterator[Column]:
+    """Spark's JSON parser keeps both entries of a repeated key, which would invent a series."""
+    for field in table.fields:
+        if isinstance(field.dataType, MapType):
+            keys = F.map_keys(values[field.name])
+            repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+            yield F.when(repeats, f"repeated_key_in_{field.name}")

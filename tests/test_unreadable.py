@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadlens import cli, jobs
@@ -11,6 +12,7 @@ from loadlens.sources import schemas
 from loadlens.sources.telemetry import Telemetry
 from loadlens.sources.unreadable import UnreadableRecords
 from tests.building import (
+    arrow_table,
     as_json,
     deliver_lines,
     deployment,
@@ -81,6 +83,44 @@ def test_every_line_is_a_record_or_is_kept_with_its_file_and_reason(spark, json_
     assert all(line.file.endswith("metric_samples.jsonl/part-000.jsonl") for line in lines)
 
 
+def test_a_time_in_the_wrong_unit_does_not_block_a_stream(spark, json_data, output, stored):
+    twice = as_json(GOOD).replace('"dimensions": {', '"dimensions": {"CacheClusterId": "x", ')
+    odd = [GOOD | {"ts": 1_704_067_260_000}, GOOD | {"ingested_at": "0001-01-01T00:00:00Z"}, twice]
+    stats = jobs.stream_minute_stats(spark, json_data(metric_samples=[GOOD, *odd]), output)
+    assert [row.sample_count for row in stats.collect()] == [1]
+    reasons = ["impossible_ingested_at", "impossible_ts", "repeated_key_in_dimensions"]
+    assert stored("uncounted_samples", "reason") == list(zip(reasons))
+
+
+def test_a_time_in_the_wrong_unit_does_not_stop_an_export(spark, json_data, output, stored):
+    good = log(1, "00:01", "a")
+    finer = [good | {"timestamp_ms": good["timestamp_ms"] * n} for n in (10**3, 10**6, -(10**6))]
+    lines = jobs.log_export(spark, json_data(log_events=[good, *finer]), output)
+    assert lines.where("seq > 0").count() == 1
+    assert stored("unreadable_records", "reason") == [("impossible_timestamp_ms",)] * 3
+
+
+def test_parquet_rows_without_a_usable_time_are_accounted_for(spark, make_data, output, stored):
+    in_nanoseconds = log(2, "00:02", "b") | {"timestamp_ms": 1_704_067_320 * 10**9}
+    data = make_data(runs=[run(1)], log_events=[log(1, "00:01", "a"), in_nanoseconds])
+    renamed = arrow_table("metric_samples", [GOOD] * 2).rename_columns({"ts": "time"})
+    pq.write_table(renamed, f"{data}/metric_samples.parquet/renamed.parquet")
+
+    with pytest.warns(UnreadableRecords, match="of 2 rows"):
+        jobs.read_failure_report(spark, data, output)
+    assert stored("read_counts", "unreadable_lines", "readable_lines", "feed")[2:] == [
+        (1, 1, "log_events"),
+        (2, 0, "metric_samples"),
+    ]
+    reason, file, record = stored("unreadable_records", "reason", "file", "raw_record")[-1]
+    assert reason == "missing_ts" and file.endswith("/renamed.parquet") and "CacheHits" in record
+
+    assert [row.event_id for row in jobs.log_ingest(spark, data, output).collect()] == [1]
+    assert stored("quarantined_logs", "reason") == [("impossible_timestamp_ms",)]
+    verdicts = jobs.metric_ingest(spark, data, output).select("verdict", "samples")
+    assert verdicts.collect() == [("unreadable", 2)]
+
+
 def test_json_keeps_columns_that_are_in_folder_names(spark, make_data, tmp_path):
     samples = Telemetry(spark, make_data(metric_samples=[GOOD])).samples
     samples.write.partitionBy("namespace").json(f"{tmp_path}/raw/metric_samples.jsonl")
