@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +14,27 @@ from loadlens.operators.derived import LIMIT_COLUMNS, with_network_limit
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import SERIES_LEVELS
 from loadlens.plans.shared import open_archive
-from loadlens.sources.archive import FILE_COLUMNS, read_metrics_csv
+from loadlens.sources.archive import FILE_COLUMNS, is_chosen_export, read_metrics_csv
 from loadlens.sources.telemetry import Telemetry
 
 
 def archive_dashboard(
-    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str | None = None,
+    cluster_ids: str | Sequence[str] | None = None,
+    since: str | datetime | None = None,
+    until: str | datetime | None = None,
 ) -> DataFrame:
     """Evaluate the dashboard's lines on each archived metric file.
 
     Each line takes the minutes that have the statistic it needs. Averages are weighted by the
     sample count that sum over average gives, or else by 1. Files hold whole minutes, so lines with
     finer periods are not drawn, and capacity lines only where ``archive_runs`` knows the node type.
+    Given ``cluster_ids`` or a range of export times, only those exports are read.
     """
-    data = Telemetry(spark, data_dir)
-    stats = read_metrics_csv(open_archive(data, archive_dir).lines(METRIC_ARTEFACTS)).rows
+    data, chosen = Telemetry(spark, data_dir), is_chosen_export(cluster_ids, since, until)
+    stats = read_metrics_csv(open_archive(data, archive_dir).lines(METRIC_ARTEFACTS, chosen)).rows
     export = ["cluster_id", "export_time"]
     last_note = F.max_by("node_type", "record_id").alias("node_type")
     noted = data.archive_runs.groupBy(export).agg(last_note)

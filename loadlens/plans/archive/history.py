@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from loadlens.conventions import CACHE_NAMESPACE, HITS, METRIC_ARTEFACTS, MISSES, NODE
 from loadlens.functions.metrics import hit_rate_pct, or_zero, value_of
 from loadlens.functions.times import time_ranges
+from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import run_node_samples
 from loadlens.plans.shared import open_archive
 from loadlens.sources.archive import DATAPOINT, FILE_COLUMNS, Archive, read_metric_records
-from loadlens.sources.tables import next_batch, read_table, upsert, write_batch
+from loadlens.sources.tables import BATCH, next_batch, read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
 
 _HISTORY_KEY = ("cluster_id", *DATAPOINT, "stat")
+_FILE_RECORD = ("day", *_HISTORY_KEY, "object_key", "export_time")
 
 
 def archive_metrics_merge(
@@ -42,24 +44,30 @@ def archive_metrics_merge(
 
 
 def merge_metric_files(archive: Archive, output_dir: str) -> DataFrame:
-    """Merge the files that ``OUTPUT/loaded_files`` does not list yet; returns the history.
+    """Merge the files that are newer than ``OUTPUT/loaded_files`` says; returns the history.
 
-    A load's files are listed after their records are merged, so one that dies is done again.
+    A file that was written again, as by ``export_refresh``, takes the place of all its earlier
+    records. A load's files are listed after their records are merged, so one that dies is done
+    again.
     """
     spark, ledger = archive.objects.sparkSession, f"{output_dir}/loaded_files"
-    loaded = read_table(spark, ledger, archive.objects.select("object_key").schema)
-    new, batch = archive.objects.join(loaded, "object_key", "left_anti"), next_batch(spark, ledger)
+    version, batch = ["object_key", "last_modified"], next_batch(spark, ledger)
+    listed = read_table(spark, ledger, archive.objects.select(version).schema)
+    loaded = listed.groupBy("object_key").agg(F.max("last_modified").alias("loaded"))
+    is_new = F.isnull("loaded") | (F.col("last_modified") > F.col("loaded"))
+    new = archive.objects.join(loaded, "object_key", "left").where(is_new)
 
     records = read_metric_records(replace(archive, objects=new).lines(METRIC_ARTEFACTS)).rows
-    changes = _once_per_file(records).select(
-        F.to_date("bucket").alias("day"),
-        *_HISTORY_KEY,
-        "export_time",
-        "value",
-        F.lit(1).cast("long").alias("files"),
-    )
+    dated = _once_per_file(records).withColumn("day", F.to_date("bucket"))
+    changes = dated.select(*_FILE_RECORD, "value", F.lit(batch).alias(BATCH))
+    rewritten = new.where(F.isnotnull("loaded")).select("object_key")
+    if not rewritten.isEmpty():
+        parts = read_table(spark, f"{output_dir}/history_parts", changes.schema)
+        stale = lookup_join(parts.where(F.col(BATCH) < batch), rewritten, ["object_key"], "bucket")
+        # A part without a value withdraws the file's record, unless this batch gives it anew.
+        changes = changes.unionByName(stale.drop("value"), allowMissingColumns=True)
     upsert(changes, f"{output_dir}/history", batch, _newest_export)
-    write_batch(new.select("object_key"), ledger, batch, partition_by=())
+    write_batch(new.select(version), ledger, batch, partition_by=())
     return read_table(spark, f"{output_dir}/history")
 
 
@@ -97,8 +105,11 @@ def _once_per_file(records: DataFrame) -> DataFrame:
     return records.groupBy(*FILE_COLUMNS, *DATAPOINT, "stat").agg(F.max("value").alias("value"))
 
 
-def _newest_export(records: DataFrame) -> DataFrame:
-    newest = records.groupBy("day", *_HISTORY_KEY).agg(
-        F.max(F.struct("export_time", "value")).alias("winner"), F.sum("files").alias("files")
+def _newest_export(parts: DataFrame) -> DataFrame:
+    # One shuffle serves both aggregates.
+    by_file = parts.repartition("day", *_HISTORY_KEY).groupBy(*_FILE_RECORD)
+    records = by_file.agg(F.max(F.struct(BATCH, "value"))["value"].alias("value"))
+    newest = records.where(F.isnotnull("value")).groupBy("day", *_HISTORY_KEY).agg(
+        F.max(F.struct("export_time", "value")).alias("winner"), F.count("*").alias("files")
     )
     return newest.select("day", *_HISTORY_KEY, "winner.*", "files")

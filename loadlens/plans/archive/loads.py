@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadlens.conventions import LOG_ARTEFACTS, METRIC_ARTEFACTS
 from loadlens.plans.shared import open_archive
 from loadlens.session import concurrently
-from loadlens.sources.archive import Parsed, read_log_text, read_metrics_csv
+from loadlens.sources.archive import Parsed, is_chosen_export, read_log_text, read_metrics_csv
 from loadlens.sources.reports import store
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
@@ -18,12 +21,19 @@ def archive_metrics_load(
     data_dir: str,
     output_dir: str | None = None,
     archive_dir: str | None = None,
+    cluster_ids: str | Sequence[str] | None = None,
+    since: str | datetime | None = None,
+    until: str | datetime | None = None,
 ) -> DataFrame:
-    """Load metric files into ``OUTPUT/archived_stats``, one row per file, series and minute."""
-    data = Telemetry(spark, data_dir)
-    parsed = read_metrics_csv(open_archive(data, archive_dir).lines(METRIC_ARTEFACTS))
+    """Load metric files into ``OUTPUT/archived_stats``, one row per file, series and minute.
+
+    Given ``cluster_ids`` or a range of export times, only those exports are read and returned, and
+    the stored rows of the others stay. Unreadable records go to ``OUTPUT/quarantined_records``.
+    """
+    data, chosen = Telemetry(spark, data_dir), is_chosen_export(cluster_ids, since, until)
+    parsed = read_metrics_csv(open_archive(data, archive_dir).lines(METRIC_ARTEFACTS, chosen))
     output = output_folder(spark, output_dir, "archive_metrics_load")
-    return _store_both(parsed, f"{output}/archived_stats", f"{output}/quarantined_records")
+    return _store_both(parsed, f"{output}/archived_stats", f"{output}/quarantined_records", chosen)
 
 
 def archive_logs_load(
@@ -31,20 +41,27 @@ def archive_logs_load(
     data_dir: str,
     output_dir: str | None = None,
     archive_dir: str | None = None,
+    cluster_ids: str | Sequence[str] | None = None,
+    since: str | datetime | None = None,
+    until: str | datetime | None = None,
 ) -> DataFrame:
-    """Load log files into ``OUTPUT/archived_events``, rejoining messages that span lines."""
-    data = Telemetry(spark, data_dir)
-    parsed = read_log_text(open_archive(data, archive_dir).lines(LOG_ARTEFACTS))
+    """Load log files into ``OUTPUT/archived_events``, rejoining messages that span lines.
+
+    Exports are chosen as in ``archive_metrics_load``. Lines that belong to no event go to
+    ``OUTPUT/quarantined_lines``.
+    """
+    data, chosen = Telemetry(spark, data_dir), is_chosen_export(cluster_ids, since, until)
+    parsed = read_log_text(open_archive(data, archive_dir).lines(LOG_ARTEFACTS, chosen))
     output = output_folder(spark, output_dir, "archive_logs_load")
-    events = _store_both(parsed, f"{output}/archived_events", f"{output}/quarantined_lines")
+    events = _store_both(parsed, f"{output}/archived_events", f"{output}/quarantined_lines", chosen)
     file = ["cluster_id", "artefact", "export_time", "log_group"]
     return events.select("object_key", "seq", *file, "ts", "log_stream", "message")
 
 
-def _store_both(parsed: Parsed, table: str, quarantine: str) -> DataFrame:
+def _store_both(parsed: Parsed, table: str, quarantine: str, chosen: Column) -> DataFrame:
     stored, _ = concurrently(
         parsed.rows.sparkSession,
-        lambda: store(parsed.rows, table),
-        lambda: store(parsed.rejects, quarantine),
+        lambda: store(parsed.rows, table, replacing=chosen),
+        lambda: store(parsed.rejects, quarantine, replacing=chosen),
     )
     return stored

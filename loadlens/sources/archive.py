@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.conventions import STATISTICS
 from loadlens.functions import formats
+from loadlens.functions.times import instant
 from loadlens.operators.columns import compute_once
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.ordered import SLICE, Slices
@@ -32,12 +34,29 @@ _MAX_SAMPLE_COUNT = 1e15
 
 
 class Parsed(NamedTuple):
-    """What could be read, and the ``object_key, line, reason`` of what could not."""
+    """What could be read, and the ``FILE_COLUMNS``, ``line`` and ``reason`` of the rest."""
 
     rows: DataFrame
     rejects: DataFrame
 
 
+def is_chosen_export(
+    cluster_ids: str | Sequence[str] | None = None,
+    since: str | datetime | None = None,
+    until: str | datetime | None = None,
+) -> Column:
+    """Whether an export is of one of these clusters, and ``since <= export_time < until``."""
+    chosen = F.lit(True)
+    if cluster_ids is not None:
+        names = [cluster_ids] if isinstance(cluster_ids, str) else list(cluster_ids)
+        chosen &= F.col("cluster_id").isin(names)
+    if since is not None:
+        chosen &= F.col("export_time") >= instant(since)
+    if until is not None:
+        chosen &= F.col("export_time") < instant(until)
+    return chosen
+
+
 def split_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The export files, with ``prefix, export_time, artefact, cluster_id``, and the strays."""
     parsed = compute_once(objects, "_key", formats.parse_object_key(F.col("object_key")))
@@ -74,9 +93,14 @@ class Archive:
         modified = F.timestamp_millis("modified_ms").alias("last_modified")
         return cls(listing.select("object_key", modified, "size"), folder)
 
-    def lines(self, artefacts: Sequence[str]) -> DataFrame:
-        """The lines of these artefacts' files. An empty file has one; no other file is opened."""
+    def lines(self, artefacts: Sequence[str], chosen: Column | None = None) -> DataFrame:
+        """The lines of these artefacts' files, of all exports or the ``chosen`` ones.
+
+        An empty file has one line. No other file is opened.
+        """
         files = split_objects(self.objects)[0].where(F.col("artefact").isin(*artefacts))
+        if chosen is not None:
+            files = files.where(chosen)
         if self.folder is None:
             return _lines_of_bodies(files)
         filled = files.where(F.col("size") > 0).select(*FILE_COLUMNS)
@@ -185,4 +209,4 @@ def _lines_of_bodies(files: DataFrame) -> DataFrame:
 
 
 def _rejects(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull()).select("object_key", "line", "reason")
+    return checked.where(F.col("reason").isNotNull()).select(*FILE_COLUMNS, "line", "reason")

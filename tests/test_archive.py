@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from loadlens import jobs
 from loadlens.plans.archive.history import merge_metric_files
+from loadlens.sources import archive as archive_source
 from loadlens.sources.archive import Archive
 from loadlens.sources.telemetry import Telemetry
 from tests.awkward import awkward_tables
-from tests.building import at, deliver, log, members, run, sample
+from tests.building import arrow_table, at, deliver, log, members, run, sample
 from tests.comparing import assert_as_expected
 from tests.crashing import PowerCut, crash_at_rename
 
 
-def archived(key: str, body: str) -> dict:
-    return {"object_key": key, "last_modified": at("2024-02-01"), "body": body}
+def archived(key: str, body: str, modified: str = "2024-02-01") -> dict:
+    return {"object_key": key, "last_modified": at(modified), "body": body}
+
+
+def sums(**values: float) -> str:
+    """A metric file's records with these metrics' sums, all of one minute."""
+    return "".join(f"2024-02-05T10:07:00+00:00,N,{m},Sum,{v},Count,\r\n" for m, v in values.items())
 
 
 def unpacked(files: list[dict], folder: Path) -> str:
@@ -181,6 +187,71 @@ def test_merging_survives_a_crash_repeats_and_any_order(spark, awkward_dir, outp
     assert_as_expected(job(spark, awkward_dir, output), job, awkward_dir)
 
 
+def test_a_rewritten_file_replaces_all_its_merged_records(spark, output):
+    def merged(*files: dict) -> dict:
+        table = spark.createDataFrame(arrow_table("export_archive", list(files)))
+        history = merge_metric_files(Archive.of_table(table), output).collect()
+        return {row.metric_name: (row.value, row.files) for row in history}
+
+    earlier, key = archived("20240205-110000/metrics/c.csv", sums(A=1, B=1)), "20240205-120000"
+    first = archived(f"{key}/metrics/c.csv", sums(A=9, B=9, C=9))
+    second = archived(f"{key}/metrics/c.csv", sums(A=2, D=2), "2024-02-02")
+    assert merged(earlier, first) == {"A": (9, 2), "B": (9, 2), "C": (9, 1)}
+
+    with crash_at_rename(f"{output}/loaded_files/*"), pytest.raises(PowerCut):
+        merged(earlier, second)
+    expected = {"A": (2, 2), "B": (1, 1), "D": (2, 1)}
+    assert merged(earlier, second) == expected
+    assert merged(earlier, first) == expected
+
+
+def test_loading_some_exports_opens_only_their_files_and_keeps_the_rest(
+    spark, make_data, tmp_path, output, monkeypatch
+):
+    keys = [f"2024020{day}-000000/metrics/{name}.csv" for day in (4, 5, 6) for name in "cd"]
+    data, read, opened = make_data(), archive_source.read_text_files, []
+
+    def load(value: int, **choice) -> list:
+        # Each file ends in a made-up line that is no record.
+        files = [archived(key, f"{sums(A=value)}broken {value}") for key in keys]
+        folder = unpacked(files, tmp_path / "archive")
+        return jobs.archive_metrics_load(spark, data, output, folder, **choice).collect()
+
+    def stored(table: str, column: str) -> list:
+        return sorted(spark.read.parquet(f"{output}/{table}").select("object_key", column).collect())
+
+    def note_and_read(folder, paths):
+        opened.extend(paths)
+        return read(folder, paths)
+
+    load(1)
+    monkeypatch.setattr(archive_source, "read_text_files", note_and_read)
+    loaded = load(2, cluster_ids="c", since="2024-02-05", until="2024-02-06")
+    assert opened == [row.object_key for row in loaded] == [keys[2]]
+    values = list(zip(keys, [1, 1, 2, 1, 1, 1]))
+    assert stored("archived_stats", "total") == values
+    assert stored("quarantined_records", "line") == [(key, f"broken {v}") for key, v in values]
+
+
+@pytest.mark.parametrize("job", [jobs.archive_logs_load, jobs.archive_dashboard])
+def test_chosen_exports_give_their_part_of_the_whole_result(spark, awkward_dir, job):
+    whole = job(spark, awkward_dir).select("cluster_id", "object_key").collect()
+    name = min(whole).cluster_id
+    part = job(spark, awkward_dir, cluster_ids=(name, "unknown")).select("cluster_id", "object_key")
+    assert sorted(part.collect()) == sorted(row for row in whole if row.cluster_id == name)
+    assert job(spark, awkward_dir, cluster_ids=[]).collect() == []
+
+
+def test_a_file_that_vanishes_fails_the_load_whatever_the_session_says(spark, tmp_path):
+    session, key = spark.newSession(), "20240205-110000/metrics/c.csv"
+    session.conf.set("spark.sql.files.ignoreMissingFiles", "true")
+    archive = Archive.of_folder(session, unpacked([archived(key, sums(A=1))], tmp_path))
+    lines = archive.lines(["cache_metrics"])
+    (tmp_path / key).unlink()
+    with pytest.raises(Exception, match="c.csv"):
+        lines.collect()
+
+
 def test_a_folder_is_searched_like_the_table_across_blocks(spark, make_data, tmp_path):
     lines = [f"line {n}{' Warn' * (n % 7 == 0 or n % 11 == 0)}\n" for n in range(120)]
     file = archived("_old/20240205-110000/logs/c.txt", "".join(lines))
