@@ -8,8 +8,8 @@ megabytes of text into words, encodes together the distinct ones that its worker
 from __future__ import annotations
 
 import hashlib
-import json
 import os
+import pickle
 import re
 import threading
 from collections.abc import Callable
@@ -19,11 +19,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.merges import NO_TOKEN, Merges
 from loadlens.llm.texts import as_bytes, map_texts
+from loadlens.llm.vocabulary import Vocabulary
 from loadlens.llm.word_memo import WordMemo, word_keys
 from loadlens.llm.word_split import word_starts
 from loadlens.operators.columns import compute_once
@@ -33,30 +34,33 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BATCH_BYTES = 4 << 20
 
 _MAX_TOKENIZER_BYTES = 64 << 20
-# Byte-level vocabularies write visible Latin-1 bytes as themselves and the others from U+0100 on.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_UNSPELLING = {0x100 + place: byte for place, byte in enumerate(_INVISIBLE_BYTES)}
-_OTHER_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-_OTHER_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_WITH_OFFSETS = "struct<ids: array<int>, offsets: array<struct<start: int, end: int>>>"
 
 
-class UnsupportedTokenizer(ValueError):
-    """A tokenizer is not plain byte-level BPE."""
-
-
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_documents(docs: DataFrame, codec: BytePairCodec, offsets: bool = False) -> DataFrame:
     """``docs`` with the token ``ids`` of each whole ``text``; nothing is added, cut or padded.
 
     A null or empty text has no ids. The text of a special token becomes that token. Each row is
     encoded on its own, so repeated rows and null ids are like any others, and a text of any length
     takes time and memory in proportion. Other columns pass through, except that an old ``ids`` is
     replaced. No documents give no rows.
+
+    With ``offsets``, a column of that name has each token's ``start`` and ``end`` in the text, by
+    which spans such as those of secrets can be masked.
     """
-    return compute_once(docs, "ids", map_texts("text", codec.encode, "array<int>", BATCH_BYTES))
+    if not offsets:
+        return compute_once(docs, "ids", map_texts("text", codec.encode, "array<int>", BATCH_BYTES))
+
+    def locate(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.offsets(texts, ids)], ["ids", "offsets"])
 
+    both = compute_once(docs, "ids", map_texts("text", locate, _WITH_OFFSETS, BATCH_BYTES))
+    return both.withColumns({"ids": F.col("ids.ids"), "offsets": F.col("ids.offsets")})
 
-def decode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """``docs`` with the text that their ``ids`` stand for, special tokens included, as ``decoded``.
+
+def decode_documents(docs: DataFrame, codec: BytePairCodec, special: bool = True) -> DataFrame:
+    """``docs`` with the text of their ``ids``, with or without ``special`` tokens, as ``decoded``.
 
     Null and unknown ids stand for nothing, and so does a null list. Bytes that are not UTF-8, as
     when ids were cut inside a character, become replacement characters. Other columns pass through,
@@ -65,7 +69,7 @@ def decode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return codec.decode(ids)
+        return codec.decode(ids, special)
 
     return docs.withColumn("decoded", decode("ids"))
 
@@ -100,34 +104,33 @@ def read_tokenizer(tokenizer_file: str | None = None) -> str:
 
 
 class BytePairCodec:
-    """Encodes and decodes Arrow arrays by a tokenizer's JSON ``definition``.
+    """Encodes and decodes Arrow arrays by a ``vocabulary``, or the JSON of a ``tokenizers`` file.
 
-    That must be plain byte-level BPE. Its truncation and padding are ignored.
+    With ``special_as_text``, a special token that a text spells out is encoded like any other
+    words, so that no document can forge a mark such as the end of a document.
     """
 
-    def __init__(self, definition: str) -> None:
-        settings = json.loads(definition)
-        if not _is_plain_byte_level(settings):
-            raise UnsupportedTokenizer("only byte-level BPE without a normaliser is supported")
-        self._identity = hashlib.sha256(definition.encode()).digest()
-        model, added = settings["model"], settings["added_tokens"]
-        self._special = {token["content"].encode(): token["id"] for token in added}
-        ids = {_unspelt(token): number for token, number in model["vocab"].items()}
-        if not all(bytes([byte]) in ids for byte in range(256)):
-            raise UnsupportedTokenizer("the vocabulary must have a token for every byte")
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = Merges(ids, [(_unspelt(left), _unspelt(right)) for left, right in pairs])
-        by_id = {number: token for token, number in [*ids.items(), *self._special.items()]}
+    def __init__(self, vocabulary: Vocabulary | str, special_as_text: bool = False) -> None:
+        if isinstance(vocabulary, str):
+            vocabulary = Vocabulary.of_json(vocabulary)
+        unmatched = vocabulary.special if special_as_text else ()
+        self._added = {token: n for token, n in vocabulary.added.items() if n not in unmatched}
+        self._special_ids = sorted(vocabulary.special)
+        self.merges = Merges(vocabulary.ids, vocabulary.pairs)
+        rules = (vocabulary.ids, vocabulary.pairs, self._added)
+        self._identity = hashlib.sha256(pickle.dumps(rules)).digest()
         # One more entry, an empty one, stands for all unknown ids.
-        spellings = [by_id.get(number, b"") for number in range(max(by_id) + 2)]
+        spellings = [vocabulary.spellings.get(n, b"") for n in range(max(vocabulary.spellings) + 2)]
         self._spellings = pa.array(spellings, pa.large_binary())
+        self._widths = np.array(list(map(len, spellings)), np.int32)
+        self._widths[list(self._added.values())] = list(map(len, self._added))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None may be null."""
         data, text_bounds = _end_to_end(texts)
-        special = self._special_spans(data, text_bounds)
-        is_start = word_starts(data, np.append(text_bounds, special))
-        for start, stop in special:
+        added = self._added_spans(data, text_bounds)
+        is_start = word_starts(data, np.append(text_bounds, added))
+        for start, stop in added:
             is_start[start + 1 : stop] = False
         cuts = np.flatnonzero(is_start)
         words = _cut_up(data, cuts).dictionary_encode()
@@ -135,17 +138,32 @@ class BytePairCodec:
         id_bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // 4
         return pa.ListArray.from_arrays(id_bounds, packed.view(np.int32))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
+    def offsets(self, texts: pa.Array, ids: pa.ListArray) -> pa.ListArray:
+        """Where each token that ``encode`` gave for ``texts`` starts and ends, in code points.
+
+        Tokens that share the bytes of one character all cover that character.
+        """
+        (data, text_bounds), counts = _end_to_end(texts), ids.value_lengths().to_numpy()
+        widths = self._widths[ids.flatten().to_numpy()]
+        ends, begun = np.cumsum(widths), np.append(0, np.cumsum(data & 0xC0 != 0x80))
+        spans = np.array([begun[ends - widths + 1] - 1, begun[ends]])
+        spans -= np.repeat(begun[text_bounds[:-1]], counts)
+        named = pa.StructArray.from_arrays(list(spans.astype(np.int32)), ["start", "end"])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), named)
+
+    def decode(self, ids: pa.ListArray, special: bool = True) -> pa.Array:
+        """The text of each list of ids, with or without its ``special`` tokens."""
         numbers, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         known = (numbers >= 0) & (numbers < unknown)
+        if not special:
+            known &= ~np.isin(numbers, self._special_ids)
         data, token_bounds = _end_to_end(self._spellings.take(np.where(known, numbers, unknown)))
         counts = pc.list_value_length(ids).fill_null(0).to_numpy()
         texts = as_bytes(_cut_up(data, token_bounds[np.append(0, np.cumsum(counts))]))
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _special_spans(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        longest_first = sorted(self._special, key=len, reverse=True)
+    def _added_spans(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        longest_first = sorted(self._added, key=len, reverse=True)
         pattern = re.compile(b"|".join(map(re.escape, longest_first)))
         texts = pairwise(text_bounds.tolist()) if longest_first else ()
         spans = [found.span() for text in texts for found in pattern.finditer(data, *text)]
@@ -166,10 +184,10 @@ class BytePairCodec:
         """The ids of distinct words end to end, and the bounds between them."""
         data, bounds = _end_to_end(words)
         tokens = self.merges.encode(data, bounds)
-        is_special = pc.is_in(words, pa.array(self._special, pa.large_binary()))
-        for word in np.flatnonzero(is_special):
+        is_added = pc.is_in(words, pa.array(self._added, pa.large_binary()))
+        for word in np.flatnonzero(is_added):
             tokens[bounds[word] : bounds[word + 1]] = NO_TOKEN
-            tokens[bounds[word]] = self._special[words[word].as_py()]
+            tokens[bounds[word]] = self._added[words[word].as_py()]
         starts = np.flatnonzero(tokens != NO_TOKEN)
         return tokens[starts].astype(np.int32), np.searchsorted(starts, bounds)
 
@@ -186,24 +204,6 @@ def _worker_memo(tokenizer: bytes) -> WordMemo:
     return kept[tokenizer]
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
-    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
-    added = settings["added_tokens"]
-    return (
-        model.get("type", "BPE") == "BPE"
-        and not any(model.get(option) for option in (*_OTHER_MODEL_OPTIONS, "ignore_merges"))
-        and not any(token.get(option) for token in added for option in _OTHER_TOKEN_OPTIONS)
-        and not settings.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-    )
-
-
-def _unspelt(token: str) -> bytes:
-    return token.translate(_UNSPELLING).encode("latin-1")
-
-
 def _end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings, not copied, and the bounds between them."""
     values = values.cast(pa.large_binary())

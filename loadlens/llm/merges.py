@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 
 from loadlens.llm.texts import positions_within
+from loadlens.llm.vocabulary import UnsupportedTokenizer
 
 NO_TOKEN = -1
 
@@ -30,6 +31,8 @@ class Merges:
     """The tables of a vocabulary: ``ids`` of its tokens, and its merged ``pairs`` by rank."""
 
     def __init__(self, ids: Mapping[bytes, int], pairs: Sequence[tuple[bytes, bytes]]) -> None:
+        if not all(bytes([byte]) in ids for byte in range(256)):
+            raise UnsupportedTokenizer("the vocabulary must have a token for every byte")
         triples = [(ids[first], ids[second], ids[first + second]) for first, second in pairs]
         left, right, self._made = np.array(triples, np.int64).reshape(-1, 3).T
         ranks = np.arange(len(pairs))
@@ -42,7 +45,7 @@ class Merges:
         self._length[list(ids.values())] = list(map(len, ids))
         parts_come_first = np.maximum(self._rank[left], self._rank[right]) < ranks
         if not (parts_come_first & (self._rank[self._made] == ranks)).all():
-            raise ValueError("each token must come from one merge, after those of its parts")
+            raise UnsupportedTokenizer("each token must come from one merge, after its parts")
         self._build_trie(ids)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

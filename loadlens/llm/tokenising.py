@@ -8,7 +8,8 @@ from collections.abc import Sequence
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from loadlens.llm.bpe import BytePairCodec, UnsupportedTokenizer
+from loadlens.llm.bpe import BytePairCodec
+from loadlens.llm.vocabulary import UnsupportedTokenizer
 
 ID_BYTES = 4
 

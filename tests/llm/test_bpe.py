@@ -16,15 +16,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from loadlens.llm import bpe
 from loadlens.llm.bpe import BytePairCodec, decode_documents, encode_documents, read_tokenizer
 from loadlens.llm.jobs import token_round_trip
 from loadlens.llm.merges import NO_TOKEN
+from loadlens.llm.tokenising import TextEncoder, packed_ids
+from loadlens.llm.vocabulary import Vocabulary
 from loadlens.llm.word_memo import WordMemo
 from tests.llm.corpus import ODD_ROWS, plan_of, prose, words_of
 
@@ -34,6 +37,13 @@ FRAGMENTS = [
     *" \n\t\r.,!#'9é×ß汉😀²\x00\x1c\x85\xa0\u0301\u1680\u2003\u3000srelSt",
     *("  ", "'s", "'ll", "'re", "the", "Ab", "<|endoftext|>", "<|endof", "text|>"),
 ]
+# How byte-level BPE splits words, as the pattern that tiktoken takes.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def jumbles(*more: str) -> list[str]:
+    chance = random.Random(0)
+    return ["".join(chance.choices([*FRAGMENTS, *more], k=size % 40)) for size in range(600)]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
@@ -148,6 +158,55 @@ def test_other_kinds_of_tokenizer_are_refused():
         BytePairCodec(with_merges([["a", "b"], ["b", "c"], ["ab", "c"], ["a", "bc"]]))
 
 
+def test_a_vocabulary_that_the_codec_refuses_is_left_to_the_library():
+    definition = with_merges([["a", "b"], ["b", "c"], ["ab", "c"], ["a", "bc"]])
+    expected = packed_ids(ids_of("abc bca", Tokenizer.from_str(definition)))
+    assert TextEncoder(definition).encode(pa.array(["abc bca"])) == [expected]
+
+
+@pytest.mark.parametrize("as_text", [False, True])
+def test_added_tokens_and_offsets_are_as_in_the_library(as_text):
+    definition, marks = json.loads(DEFINITION), ["<｜end▁of turn｜>", "<é>"]
+    definition["model"]["vocab"][marks[0]] = TOKENIZER.get_vocab_size()
+    library = Tokenizer.from_str(json.dumps(definition))
+    library.add_special_tokens(marks)
+    library.add_tokens([AddedToken("@@", normalized=False)])
+    codec, library.encode_special_tokens = BytePairCodec(library.to_str(), as_text), as_text
+
+    texts = jumbles(*marks, "@", "@@")
+    expected = [library.encode(text, add_special_tokens=False) for text in texts]
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == [encoding.ids for encoding in expected]
+    assert codec.offsets(pa.array(texts), ids).to_pylist() == [
+        [{"start": start, "end": end} for start, end in encoding.offsets] for encoding in expected
+    ]
+    for special in (True, False):
+        decoded = [library.decode(one.ids, skip_special_tokens=not special) for one in expected]
+        assert codec.decode(ids, special).to_pylist() == decoded
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
+def test_a_file_of_ranks_encodes_as_tiktoken_does(name):
+    ranks = read_tokenizer(Path(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken"))
+    vocabulary = Vocabulary.of_ranks(ranks, special := {"<|endoftext|>": 50_256})
+    library = tiktoken.Encoding(
+        name, pat_str=WORD_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens=special
+    )
+    tokens = [token.decode(errors="ignore") for token in vocabulary.ids]
+    codec, texts = BytePairCodec(vocabulary), [*jumbles(), *jumbles(*tokens), prose(1, 2000)]
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode(text, allowed_special="all") for text in texts]
+    assert codec.decode(ids).to_pylist() == texts
+
+
+def test_odd_rows_have_the_offsets_of_the_library(odd_docs):
+    rows = encode_documents(odd_docs, CODEC, offsets=True).collect()
+    assert len(rows) == len(ODD_ROWS)
+    for row in rows:
+        expected = TOKENIZER.encode(row.text or "", add_special_tokens=False)
+        assert (row.ids, row.offsets) == (expected.ids, expected.offsets)
+
+
 def test_odd_rows_make_an_exact_round_trip(odd_docs):
     rows = decode_documents(encode_documents(odd_docs, CODEC), CODEC).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(ODD_ROWS)
