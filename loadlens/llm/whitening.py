@@ -1,22 +1,20 @@
 """Whiten embeddings: centre them, turn them onto their main axes and give each axis variance 1.
 
-Spark adds up the vectors, and then the products of their deviations from the mean. Each task sends
-one small matrix, whatever the number of rows. Only the covariance is solved in one place, by
+Spark measures the vectors' ``moments``. Only their covariance is solved in one place, by
 ``spectrum``, and the transform is applied where the rows lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.metrics import is_finite
+from loadlens.llm.moments import Moments, as_matrix, centred, covariance_of
 from loadlens.llm.spectrum import leading_eigenpairs
 
 
@@ -34,6 +32,16 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def of(cls, moments: Moments, components: int = 16) -> Whitening:
+        """Fit up to ``components`` axes, without reading any vector.
+
+        Axes without variance are left out, so no vectors or equal ones give none. Axes with equal
+        variances are orthogonal, but otherwise arbitrary.
+        """
+        variances, axes = leading_eigenpairs(moments.covariance, components)
+        return cls(moments.count, moments.sums, axes, variances, float(moments.covariance.trace()))
+
     @property
     def explained(self) -> np.ndarray:
         """Each axis's share of the total variance."""
@@ -45,15 +53,14 @@ class Whitening:
         The result is null for a vector that is null, has a null or non-finite entry, or is not as
         long as the fitted ones.
         """
+        return _map_vectors(vector, len(self.sums), self._project)
 
-        @F.arrow_udf("array<double>")
-        def whitened(vectors: pa.Array) -> pa.Array:
-            usable, matrix = _as_matrix(vectors, len(self.sums))
-            bounds = np.append(0, np.cumsum(usable)) * len(self.axes)
-            values = self._project(matrix).ravel()
-            return pa.ListArray.from_arrays(bounds, values, mask=pa.array(~usable))
+    def restore(self, whitened: Column | str) -> Column:
+        """The vector with these coordinates: the original, less what lay along no kept axis.
 
-        return whitened(vector)
+        The result is null unless there is one finite coordinate for each axis.
+        """
+        return _map_vectors(whitened, len(self.axes), self._unproject)
 
     def identity_error(self, rows: DataFrame, vector: str = "embedding") -> float:
         """How far any entry of the whitened ``rows``' covariance is from the identity's.
@@ -61,77 +68,35 @@ class Whitening:
         On the fitted rows this measures rounding, and on later ones how far the data has drifted.
         """
         size = len(self.axes)
-        found = _covariance(rows.select(vector), len(self.sums), self._project, size)
+        found = covariance_of(rows.select(vector), len(self.sums), self._project, size)
         return float(np.abs(found - np.eye(size)).max(initial=0))
 
     def _project(self, matrix: np.ndarray) -> np.ndarray:
-        return _centred(matrix, self.sums, self.count) @ self.axes.T / np.sqrt(self.variances)
+        return centred(matrix, self.sums, self.count) @ self.axes.T / np.sqrt(self.variances)
 
-
-def is_usable(vector: Column | str) -> Column:
-    """Whether a vector has entries, and all of them are finite numbers. Never null."""
-    return ((F.size(vector) > 0) & F.forall(vector, is_finite)).eqNullSafe(True)
+    def _unproject(self, coordinates: np.ndarray) -> np.ndarray:
+        return coordinates * np.sqrt(self.variances) @ self.axes + self.sums / max(self.count, 1)
 
 
 def fit_whitening(rows: DataFrame, vector: str = "embedding", components: int = 16) -> Whitening:
-    """Fit up to ``components`` axes to all the vectors of ``rows``, which is read three times.
+    """Fit up to ``components`` axes to all the vectors of ``rows``, repeated ones included.
 
-    Every row counts, repeated ones too, and the covariance has their number as its divisor. Sums of
-    integer vectors are exact. Vectors that are null or have a null or non-finite entry are passed
-    over, as are those without the most common length (the longer, in a tie).
+    Vectors that are null, have a null or non-finite entry, or lack the most common length are
+    passed over. No vectors or equal ones give no axes. Other columns are ignored.
 
-    Axes without variance are left out, so no vectors or equal ones give none. Axes with equal
-    variances are orthogonal, but otherwise arbitrary. Other columns are ignored.
+    For a table that grows, keep its ``Moments``, add those of the new rows, and fit to the sum.
     """
-    vectors = rows.select(F.col(vector).alias("vector"))
-    usable = vectors.where(is_usable("vector"))
-    lengths = usable.groupBy(F.size("vector").alias("width")).count()
-    count, width = lengths.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 0)
-    entries = usable.where(F.size("vector") == width).select(F.posexplode("vector"))
-    sums = np.array([total for _, total in sorted(entries.groupBy("pos").sum("col").collect())])
-
-    covariance = _covariance(vectors, width, lambda matrix: _centred(matrix, sums, count), width)
-    variances, axes = leading_eigenpairs(covariance, components)
-    return Whitening(count, sums, axes, variances, float(np.trace(covariance)))
-
-
-def _centred(matrix: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
-    """The whole part of the mean goes first, so that a large offset costs the rest no digits."""
-    count = max(count, 1)
-    whole = np.rint(sums / count).astype(sums.dtype)
-    return (matrix - whole) - (sums - whole * count) / count
-
-
-def _covariance(
-    vectors: DataFrame, width: int, centre: Callable[[np.ndarray], np.ndarray], size: int
-) -> np.ndarray:
-    """The covariance of the ``size`` numbers that ``centre`` makes of each usable vector."""
-
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A column of ones adds the count, and whatever is left of the mean, to the products.
-        total = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            centred = centre(_as_matrix(batch.column(0), width)[1])
-            extended = np.column_stack([centred, np.ones(len(centred))])
-            total += extended.T @ extended
-        if total.any():
-            yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
-
-    partial = vectors.mapInArrow(products, "cell long, product double")
-    cells = partial.groupBy("cell").sum("product").toArrow().sort_by("cell")
-    if not cells.num_rows:
-        return np.zeros((size, size))
-    total = cells.column(1).to_numpy().reshape(size + 1, size + 1)
-    moments = total / total[-1, -1]
-    return moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
-
-
-def _as_matrix(vectors: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors have ``width`` finite entries, and those as the rows of a matrix."""
-    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    usable = (lengths == width) & (width > 0)
-    entries = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False)
-    matrix = entries.astype(float).reshape(usable.sum(), width)
-    finite = np.isfinite(matrix).all(axis=1)
-    usable[usable] = finite
-    return usable, matrix[finite]
+    return Whitening.of(Moments.of(rows, vector), components)
+
+
+def _map_vectors(
+    vector: Column | str, width: int, transform: Callable[[np.ndarray], np.ndarray]
+) -> Column:
+    @F.arrow_udf("array<double>")
+    def transformed(vectors: pa.Array) -> pa.Array:
+        usable, matrix = as_matrix(vectors, width)
+        results = transform(matrix)
+        bounds = np.append(0, np.cumsum(usable)) * results.shape[1]
+        return pa.ListArray.from_arrays(bounds, results.ravel(), mask=pa.array(~usable))
+
+    return transformed(vector)

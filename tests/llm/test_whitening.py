@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from loadlens.llm.jobs import whitened_embeddings
+from loadlens.llm.moments import Moments
+from loadlens.llm.rows import written
 from loadlens.llm.spectrum import Inertia, leading_eigenpairs
-from loadlens.llm.whitening import fit_whitening
+from loadlens.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpus import plan_of, with_clashing_columns
 
 SPECTRA = {
@@ -95,6 +97,36 @@ def test_a_large_offset_costs_no_accuracy_and_drift_shows(spread_out):
     assert whitening.identity_error(doubled) == pytest.approx(3)
 
 
+def test_stored_moments_and_those_of_new_rows_add_up_to_one_fit(spark):
+    def moments(points: np.ndarray) -> Moments:
+        return Moments.of(spark.createDataFrame(zip(points.tolist()), "embedding array<long>"))
+
+    def reloaded(kept: Moments) -> Moments:
+        return Moments.from_frame(written(kept.to_frame(spark), "moments"))
+
+    spread = np.random.default_rng(2).integers(-50, 50, (90, 4)) + np.arange(90)[:, None]
+    earlier, later, none = (moments(part + 10**12) for part in np.split(spread, [23, 90]))
+    assert (reloaded(earlier).covariance == earlier.covariance).all()
+    together = reloaded(none) + reloaded(earlier) + later + none
+    assert (together.count, together.sums.tolist()) == (90, (spread + 10**12).sum(axis=0).tolist())
+    expected = np.linalg.eigvalsh(np.cov(spread.T, bias=True))[::-1]
+    assert Whitening.of(together).variances == pytest.approx(expected, rel=1e-12)
+    with pytest.raises(ValueError, match="4 and 1 entries"):
+        together + Moments(1, np.zeros(1), np.zeros((1, 1)))
+
+
+@pytest.mark.parametrize("components", [2, 4])
+def test_restoring_loses_just_the_variance_of_the_axes_left_out(spark, components):
+    vectors = np.random.default_rng(3).normal(7, 1, (60, 4)) @ rotated([9, 5, 2, 1], 1)
+    rows = embeddings(spark, list(enumerate([*vectors.tolist(), None]))).coalesce(1)
+    whitening = fit_whitening(rows, components=components)
+    there_and_back = rows.select(whitening.restore(whitening.whiten()))
+    *restored, null = (row[0] for row in there_and_back.collect())
+    lost = ((np.array(restored) - vectors) ** 2).sum(axis=1).mean()
+    assert lost == pytest.approx(whitening.total_variance - whitening.variances.sum(), abs=1e-9)
+    assert null is None
+
+
 def test_unusable_vectors_are_not_fitted_and_whiten_to_null(spark):
     usable = [[0.0, 1.0, 1.0], [0.0, 1.0, 1.0], [4.0, 1.0, 1.0], [4.0, 1.0, 1.0]]
     rows = embeddings(spark, list(enumerate([*UNUSABLE, *usable]))).coalesce(1)
