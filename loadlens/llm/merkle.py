@@ -25,6 +25,8 @@ from loadlens.llm.rows import written
 from loadlens.operators.ordered import SLICE, Slices
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+FAN_OUT = 3
+BLOCK_HEIGHT = 5
 
 _DIGITS = 64
 _PROOF = "array<struct<left: string, right: string>>"
@@ -41,12 +43,19 @@ def leaf_digest(fields: Sequence[Column | str] = LEAF_FIELDS) -> Column:
     return _hash(F.concat(*map(framed, fields)))
 
 
+def hash_leaves(
+    docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each row's ``doc_id``, ``source`` and ``leaf``, and the columns in ``carry``."""
+    return docs.select("doc_id", "source", leaf_digest(fields).alias("leaf"), *carry)
+
+
 def build_manifest(
     docs: DataFrame,
     fields: Sequence[str] = LEAF_FIELDS,
     carry: Sequence[str] = (),
-    fan_out: int = 3,
-    block_height: int = 5,
+    fan_out: int = FAN_OUT,
+    block_height: int = BLOCK_HEIGHT,
 ) -> DataFrame:
     """Per row its ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
@@ -60,24 +69,78 @@ def build_manifest(
     from an empty one. Texts of any length are hashed whole. Other columns are ignored, and no
     documents give no rows.
     """
-    if fan_out < 2 or block_height < 1:
-        raise ValueError("fan_out must be at least 2, and block_height at least 1")
-    blocks = _Blocks(fan_out, block_height)
-    leaves = docs.select(
+    return _with_proofs(hash_leaves(docs, fields, carry), carry, _Blocks(fan_out, block_height))
+
+
+def update_manifest(
+    manifest: DataFrame,
+    changed: DataFrame,
+    removed: DataFrame | None = None,
+    fields: Sequence[str] = LEAF_FIELDS,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """What ``build_manifest`` gives for the next version, reading only the ``changed`` documents.
+
+    Those take the place of all listed rows with their ids, or are new. The listed rows with a
+    ``doc_id`` in ``removed`` go. A null id is an id like any other.
+    """
+    fresh, gone = hash_leaves(changed, fields), changed.select(F.col("doc_id").alias("gone"))
+    if removed is not None:
+        gone = gone.union(removed.select("doc_id"))
+    listed, is_gone = manifest.select(fresh.columns), F.col("doc_id").eqNullSafe(F.col("gone"))
+    kept = listed.join(gone.distinct(), is_gone, "left_anti")
+    return _with_proofs(kept.union(fresh), (), _Blocks(fan_out, BLOCK_HEIGHT))
+
+
+def root_of(leaves: DataFrame, fan_out: int = FAN_OUT) -> str | None:
+    """The root that a manifest's leaves, or ``hash_leaves``, give; None if there are none.
+
+    No proofs are made, so this is the cheapest way to tell whether two data sets are the same.
+    """
+    _, top_tiers = _grow(leaves, (), _Blocks(fan_out, BLOCK_HEIGHT))
+    return top_tiers[-1].agg(F.max("top")).first()[0]
+
+
+def check_proofs(manifest: DataFrame, leaf: Column | str = "leaf") -> DataFrame:
+    """Add the ``folded_root`` that ``leaf`` gives with each row's proof, and if that is the root.
+
+    A null leaf has no folded root and is not ``verified``.
+    """
+    folded = F.aggregate(
+        "proof", leaf, lambda node, level: _hash(F.concat(level["left"], node, level["right"]))
+    )
+    is_root = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
+    return manifest.withColumn("folded_root", folded).withColumn("verified", is_root)
+
+
+def proof_digest() -> Column:
+    """The SHA-256 of all siblings in a row's ``proof``, from the bottom up and left to right."""
+    levels = F.transform("proof", lambda level: F.concat(level["left"], level["right"]))
+    return _hash(F.array_join(levels, ""))
+
+
+def _grow(
+    leaves: DataFrame, carry: Sequence[str], blocks: _Blocks
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tiers of the sources' trees, and those of the tree over their subroots."""
+    nodes = leaves.select(
         F.struct("source").alias("tree"),
         F.col("doc_id").alias("order"),
-        leaf_digest(fields).alias("node"),
+        F.col("leaf").alias("node"),
         F.struct("doc_id", *carry).alias("member"),
     )
-    source_tiers = blocks.climb(written(leaves, "manifest-leaves"))
+    source_tiers = blocks.climb(written(nodes, "manifest-leaves"))
     subroots = source_tiers[-1].select(
         F.lit(True).alias("tree"),
         F.col("tree.source").alias("order"),
         F.col("top").alias("node"),
         F.col("tree").alias("member"),
     )
-    top_tiers = blocks.climb(subroots)
+    return source_tiers, blocks.climb(subroots)
+
 
+def _with_proofs(leaves: DataFrame, carry: Sequence[str], blocks: _Blocks) -> DataFrame:
+    source_tiers, top_tiers = _grow(leaves, carry, blocks)
     root = top_tiers[-1].select(
         "tree", "block", F.col("top").alias("root"), F.array().cast(_PROOF).alias("proof")
     )
@@ -99,49 +162,6 @@ def build_manifest(
     )
 
 
-def check_proofs(manifest: DataFrame, leaf: Column | str = "leaf") -> DataFrame:
-    """Add the ``folded_root`` that ``leaf`` gives with each row's proof, and if that is the root.
-
-    A null leaf has no folded root and is not ``verified``.
-    """
-    folded = F.aggregate(
-        "proof", leaf, lambda node, level: _hash(F.concat(level["left"], node, level["right"]))
-    )
-    is_root = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
-    return manifest.withColumn("folded_root", folded).withColumn("verified", is_root)
-
-
-def proof_digest() -> Column:
-    """The SHA-256 of all siblings in a row's ``proof``, from the bottom up and left to right."""
-    levels = F.transform("proof", lambda level: F.concat(level["left"], level["right"]))
-    return _hash(F.array_join(levels, ""))
-
-
-def verify_documents(
-    docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = LEAF_FIELDS
-) -> DataFrame:
-    """Hold a copy of a data set against its manifest, trusting nothing but the published ``root``.
-
-    Returns each ``doc_id`` with a ``status``: ``verified``, ``changed``, ``missing`` from the copy,
-    or ``unlisted`` in the manifest. The rows of one id, a null id included, are verified only if
-    they are exactly the listed ones, as often as listed. Only ids and leaves are shuffled.
-    """
-    proven = check_proofs(manifest.withColumn("root", F.lit(root)))
-    listed = proven.select("doc_id", "leaf", F.lit(0), F.lit(1), "verified")
-    held = docs.select("doc_id", leaf_digest(fields), F.lit(1), F.lit(0), F.lit(True))
-    both = listed.union(held).toDF("doc_id", "leaf", "held", "listed", "verified")
-    counts = [F.sum(side).alias(side) for side in ("held", "listed")]
-    agrees = F.bool_and("verified") & (F.sum("held") == F.sum("listed"))
-    leaves = both.groupBy("doc_id", "leaf").agg(*counts, agrees.alias("agrees"))
-    status = (
-        F.when(F.sum("held") == 0, "missing")
-        .when(F.sum("listed") == 0, "unlisted")
-        .when(F.bool_and("agrees"), "verified")
-        .otherwise("changed")
-    )
-    return leaves.groupBy("doc_id").agg(status.alias("status"))
-
-
 @dataclass(frozen=True)
 class _Blocks:
     """Builds trees tier by tier, from blocks that are ``height`` levels high."""
@@ -149,6 +169,10 @@ class _Blocks:
     fan_out: int
     height: int
 
+    def __post_init__(self) -> None:
+        if self.fan_out < 2 or self.height < 1:
+            raise ValueError("fan_out must be at least 2, and block_height at least 1")
+
     @property
     def width(self) -> int:
         return self.fan_out**self.height

@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadlens.llm.jobs import dataset_manifest
+from loadlens.llm.manifest_checks import IncompleteManifest, compare_manifests, verify_documents
 from loadlens.llm.merkle import (
     LEAF_FIELDS,
     build_manifest,
     check_proofs,
+    hash_leaves,
     proof_digest,
-    verify_documents,
+    root_of,
+    update_manifest,
 )
+from loadlens.llm.rows import written
 from tests.llm.corpus import ODD_ROWS, plan_of, with_clashing_columns
 from tests.llm.trees import SCHEMA, leaf_of, manifest_of, sha256
 
@@ -72,6 +76,43 @@ def test_a_copy_is_held_against_the_published_root(spark):
     }
 
 
+def test_a_document_withheld_or_repeated_with_its_entry_is_noticed(spark):
+    rows = [(n, f"s{n % 2}", "en", 1, "a") for n in range(7)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    manifest, root = written(build_manifest(docs), "manifest"), manifest_of(rows)[0][3]
+    assert dict(verify_documents(docs, manifest, root).collect()) == dict.fromkeys(
+        range(7), "verified"
+    )
+
+    fewer = [table.where("doc_id != 3") for table in (docs, manifest)]
+    more = [table.union(table.where("doc_id = 3")) for table in (docs, manifest)]
+    for copy in (fewer, more):
+        with pytest.raises(IncompleteManifest):
+            verify_documents(*copy, root)
+    part = verify_documents(*fewer, root, whole=False)
+    assert [row.status for row in part.collect()] == ["verified"] * 6
+    assert root_of(hash_leaves(docs.limit(0))) is None
+
+
+def test_an_update_equals_a_new_manifest_and_the_comparison_finds_it(spread_out):
+    def table(rows: list[tuple]):
+        return with_clashing_columns(spread_out.createDataFrame(rows, SCHEMA))
+
+    still = [(n, f"s{n % 3}", "en", 1, "a") for n in range(10, 30)]
+    replaced = [(n, "s0", "en", 1, "a") for n in (None, 1, 1, 2, 3, 4)]
+    edited, moved = (None, "s0", "en", 0, None), (2, "s1", "en", 1, "a")
+    changed = [edited, replaced[1], moved, replaced[4], (5, None, None, None, "")]
+    old = written(build_manifest(table(still + replaced)), "old")
+    new = written(update_manifest(old, table(changed), removed=table(replaced[-1:])), "new")
+    assert_as_loops(new, still + changed)
+    assert dict(compare_manifests(old, new).collect()) == {
+        **dict.fromkeys([None, 2], "changed"),
+        **dict.fromkeys([1, 4], "removed"),
+        5: "added",
+    }
+    assert compare_manifests(new, new).collect() == []
+
+
 def test_the_job_equals_the_loops_and_runs_no_python(spark, sample_dir):
     manifest = dataset_manifest(spark, sample_dir)
     assert not [node for node in ("Python", "Arrow", "Broadcast") if node in plan_of(manifest)]
