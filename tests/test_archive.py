@@ -218,7 +218,8 @@ def test_loading_some_exports_opens_only_their_files_and_keeps_the_rest(
         return jobs.archive_metrics_load(spark, data, output, folder, **choice).collect()
 
     def stored(table: str, column: str) -> list:
-        return sorted(spark.read.parquet(f"{output}/{table}").select("object_key", column).collect())
+        rows = spark.read.parquet(f"{output}/{table}")
+        return sorted(rows.select("object_key", column).collect())
 
     def note_and_read(folder, paths):
         opened.extend(paths)
