@@ -12,7 +12,8 @@ from types import ModuleType
 from typing import Any
 
 from loadlens import jobs as telemetry_jobs
-from loadlens.session import build_session
+from loadlens.session import build_session, overriding
+from loadlens.sources.readers import CHECK_PARQUET_SETTING
 from loadlens.sources.reports import store
 from loadlens.sources.unreadable import UnreadableRecords
 
@@ -29,13 +30,15 @@ def main(arguments: Sequence[str] | None = None, jobs: ModuleType = telemetry_jo
             parser.error(f"{given.job} writes files and needs --output")
         options["output_dir"] = given.output
     try:
-        signature.bind_partial(**options)
+        signature.bind(None, given.data_dir, **options)
     except TypeError as problem:
         parser.error(f"{given.job}: {problem}")
 
-    with warnings.catch_warnings():
+    spark = build_session(f"loadlens {given.job}")
+    checks = {CHECK_PARQUET_SETTING: "true"} if given.check_parquet or given.strict else {}
+    with warnings.catch_warnings(), overriding(spark, checks):
         warnings.simplefilter("error" if given.strict else "always", UnreadableRecords)
-        result = job(build_session(f"loadlens {given.job}"), given.data_dir, **options)
+        result = job(spark, given.data_dir, **options)
     if given.output is not None and not writes:
         result = store(result, f"{given.output}/{given.job}")
     result.show(given.show, truncate=60)
@@ -54,7 +57,12 @@ def _parser(jobs: ModuleType) -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("--output", help="the folder to write to")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    parser.add_argument("--strict", action="store_true", help="stop at unreadable input lines")
+    parser.add_argument(
+        "--check-parquet",
+        action="store_true",
+        help="set aside Parquet rows that lack a required value",
+    )
+    parser.add_argument("--strict", action="store_true", help="stop at unreadable lines or rows")
     parser.add_argument(
         "--set",
         type=_option,

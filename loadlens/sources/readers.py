@@ -2,6 +2,9 @@
 
 A batch read of JSON leaves out the lines that cannot be read, with a warning. A stream carries them
 along in the column ``unreadable``, for the job to set aside; see the module of that name.
+
+Parquet is trusted to have its required values, so that filters reach the files. In a session whose
+``spark.loadlens.checkParquet`` is ``true``, rows without them are treated like unreadable lines.
 """
 
 from __future__ import annotations
@@ -18,7 +21,9 @@ from loadlens.sources import schemas
 from loadlens.sources.input_files import scan_files, stream_files
 from loadlens.sources.schemas import InputTable
 from loadlens.sources.tables import BATCH, read_table
-from loadlens.sources.unreadable import Reading, check_records, parse_lines, sort_out
+from loadlens.sources.unreadable import Reading, check_records, mark_records, parse_lines, sort_out
+
+CHECK_PARQUET_SETTING = "spark.loadlens.checkParquet"
 
 # JSON is read as text, so that a line which does not parse can be kept as it is.
 _SOURCES = {"parquet": "parquet", "json": "text"}
@@ -35,10 +40,10 @@ def open_input(
 ) -> Reading:
     """An input's readable records and unreadable lines.
 
-    ``fmt`` is ``parquet``, ``json``, or ``table`` for what an ingest job stored. Parquet is trusted
-    to have the required values, unless ``check_parquet``. ``options`` go to Spark's reader.
+    ``fmt`` is ``parquet``, ``json``, or ``table`` for what an ingest job stored. With
+    ``check_parquet``, Parquet is checked in any session. ``options`` go to Spark's reader.
     """
-    if check_parquet and fmt == "parquet":
+    if fmt == "parquet" and (check_parquet or _checks_parquet(spark)):
         use_utc(spark)
         reading = check_records(scan_files(spark, table, path, fmt, **options).rows, table)
         return replace(reading, rows=_with_defaults(reading.rows, table))
@@ -122,10 +127,16 @@ def _records(
         stored = scan_files(spark, table, path, _SOURCES[fmt], **options).rows
     if fmt == "json":
         return _with_defaults(parse_lines(stored, table), table)
+    if streaming and _checks_parquet(spark):
+        return _with_defaults(mark_records(stored, table), table)
     # Selecting the declared columns drops any that Spark derives from folder names.
     return _with_defaults(stored.select(table.fields.names), table)
 
 
+def _checks_parquet(spark: SparkSession) -> bool:
+    return spark.conf.get(CHECK_PARQUET_SETTING, "false").lower() == "true"
+
+
 def _with_defaults(records: DataFrame, table: InputTable) -> DataFrame:
     if table == schemas.RESOURCE_STATES:
         return records.fillna({"running_count": 0, "desired_count": 0, "status": "unknown"})

@@ -26,7 +26,8 @@ class Telemetry:
 
     Lines of a JSON table that cannot be read raise an ``UnreadableRecords`` warning. With an
     ``output_dir``, every JSON table that is read is also accounted for there; see ``account_for``.
-    With ``check_feeds``, the same goes for rows of a Parquet feed that lack a required value.
+    With ``check_feeds``, the same goes for rows of a Parquet feed that lack a required value, and
+    in a session that checks Parquet (see ``readers``) for those of every table.
     """
 
     def __init__(

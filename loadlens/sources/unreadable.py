@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, TimestampType
 
@@ -117,11 +117,9 @@ def check_records(stored: DataFrame, table: InputTable) -> Reading:
     A file that lacks a required column altogether has only such rows. Their ``raw_record`` is the
     row as JSON. This takes one pass over the required columns, and copies nothing.
     """
-    names = table.fields.names
-    reason = F.coalesce(*_required_value_faults({name: F.col(name) for name in names}, table))
+    names, reason = table.fields.names, _row_fault(table)
     total, lost = stored.agg(F.count("*"), F.count(reason)).first()
-    about = [F.lit(table.name), "_metadata.file_path", reason, F.to_json(F.struct(*names))]
-    others = stored.where(reason.isNotNull()).select(about).toDF(*UNREADABLE_COLUMNS)
+    others = stored.where(reason.isNotNull()).select(_about_row(table))
     if not lost:
         return Reading(stored.select(names), others.limit(0), (total, 0))
     message = f"{lost} of {total} rows of {table.name} are unreadable"
@@ -129,12 +127,32 @@ def check_records(stored: DataFrame, table: InputTable) -> Reading:
     return Reading(stored.where(reason.isNull()).select(names), others, (total - lost, lost))
 
 
+def mark_records(stored: DataFrame, table: InputTable) -> DataFrame:
+    """``check_records`` for a stream, whose rows come out as those of ``parse_lines`` do."""
+    is_usable = _row_fault(table).isNull()
+    return stored.select(
+        *(F.when(is_usable, F.col(name)).alias(name) for name in table.fields.names),
+        F.when(~is_usable, F.struct(*_about_row(table))).alias(UNREADABLE),
+    )
+
+
 def with_unreadable(rejects: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Rejected records, which have a ``reason`` and ``copies``, and the unreadable lines too."""
     lines = unreadable.drop("feed").withColumn("copies", F.lit(1).cast("long"))
     return rejects.unionByName(lines, allowMissingColumns=True)
 
 
+def _row_fault(table: InputTable) -> Column:
+    values = {name: F.col(name) for name in table.required}
+    return F.coalesce(*_required_value_faults(values, table), F.lit(None).cast("string"))
+
+
+def _about_row(table: InputTable) -> list[Column]:
+    row = F.to_json(F.struct(*table.fields.names))
+    about = [F.lit(table.name), F.col("_metadata.file_path"), _row_fault(table), row]
+    return [value.alias(name) for name, value in zip(UNREADABLE_COLUMNS, about)]
+
+
 def _required_value_faults(values: Mapping[str, Column], table: InputTable) -> Iterator[Column]:
     first, last = (int(day.timestamp()) * 1000 for day in _CALENDAR)
     for name in table.required:

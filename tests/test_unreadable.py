@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadlens import cli, jobs
+from loadlens.session import overriding
 from loadlens.sources import schemas
+from loadlens.sources.readers import CHECK_PARQUET_SETTING
 from loadlens.sources.telemetry import Telemetry
 from loadlens.sources.unreadable import UnreadableRecords
 from tests.building import (
@@ -23,6 +25,7 @@ from tests.building import (
     sample,
     state,
 )
+from tests.comparing import assert_as_expected
 from tests.crashing import crash_at_rename
 
 pytestmark = pytest.mark.filterwarnings("ignore::loadlens.sources.unreadable.UnreadableRecords")
@@ -243,3 +246,54 @@ def test_notices_go_on_past_unreadable_lines_of_both_feeds(spark, json_data, out
     )
     assert jobs.stream_run_notices(spark, data, output).count() == 4
     assert stored("notices_unreadable", "feed") == [("lifecycle_events",), ("resource_states",)]
+
+
+@pytest.fixture
+def checking(spark):
+    with overriding(spark, {CHECK_PARQUET_SETTING: "true"}):
+        yield spark
+
+
+def test_a_strict_job_stops_at_a_parquet_row_without_its_time(spark, make_data, output):
+    data = make_data(runs=[run(1)], resource_states=[state(1, "00:00"), state(2, "01:10", ts=None)])
+    with pytest.raises(UnreadableRecords, match="1 of 2 rows of resource_states"):
+        cli.main(["teardown_audit", data, "--output", output, "--strict"])
+    assert spark.conf.get(CHECK_PARQUET_SETTING, None) is None
+
+
+def test_a_checked_export_accounts_for_every_parquet_row(make_data, output, stored):
+    in_nanoseconds = log(2, "00:02", "lost") | {"timestamp_ms": 1_704_067_320 * 10**9}
+    logs = [log(1, "00:01", "kept"), in_nanoseconds, log(3, "00:03", "lost", group=None)]
+    data = make_data(runs=[run(1), run(2) | {"export_time": None}], log_events=logs)
+    cli.main(["log_export", data, "--output", output, "--check-parquet"])
+    assert stored("read_counts", "*") == [(1, 1, "runs"), (1, 2, "log_events")]
+    assert stored("unreadable_records", "reason") == [
+        ("impossible_timestamp_ms",),
+        ("missing_export_time",),
+        ("missing_log_group",),
+    ]
+
+
+def test_a_checked_stream_sets_parquet_samples_aside(checking, make_data, output, stored):
+    data = make_data(metric_samples=[GOOD, GOOD | {"ts": None}, GOOD | {"namespace": None}])
+    for _ in range(2):
+        stats = jobs.stream_minute_stats(checking, data, output)
+        assert stats.select("sample_count", "total").collect() == [(1, 2.5)]
+    assert stored("uncounted_samples", "reason") == [("missing_namespace",), ("missing_ts",)]
+
+
+def test_a_checked_stream_of_two_feeds_names_feed_and_file(checking, make_data, output, stored):
+    data = make_data(
+        start_rules=[rule("c")],
+        lifecycle_events=[deployment(7, "00:01"), deployment(None, "00:02")],
+        resource_states=[state(1, "00:00"), state(2, "00:03", lookup=None)],
+    )
+    assert jobs.stream_run_notices(checking, data, output).count() == 4
+    kept = stored("notices_unreadable", "feed", "reason", "file")
+    assert [row.reason for row in kept] == ["missing_event_id", "missing_lookup"]
+    assert all(row.file.endswith(f"{row.feed}.parquet/part-000.parquet") for row in kept)
+
+
+@pytest.mark.parametrize("job", [jobs.archive_dashboard, jobs.stream_slow_command_load])
+def test_checking_sound_parquet_changes_no_result(checking, awkward_dir, job):
+    assert_as_expected(job(checking, awkward_dir), job, awkward_dir)
