@@ -15,7 +15,7 @@ from loadlens.functions.times import time_ranges
 from loadlens.operators.joins import lookup_join
 from loadlens.operators.runs import run_node_samples
 from loadlens.plans.shared import open_archive
-from loadlens.sources.archive import DATAPOINT, FILE_COLUMNS, Archive, read_metric_records
+from loadlens.sources.archive import DATAPOINT, Archive, read_metric_records
 from loadlens.sources.tables import BATCH, next_batch, read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import output_folder
@@ -48,7 +48,7 @@ def merge_metric_files(archive: Archive, output_dir: str) -> DataFrame:
 
     A file that was written again, as by ``export_refresh``, takes the place of all its earlier
     records. A load's files are listed after their records are merged, so one that dies is done
-    again.
+    again. Its unreadable records go to ``OUTPUT/unmerged_records``, under the load's ``batch``.
     """
     spark, ledger = archive.objects.sparkSession, f"{output_dir}/loaded_files"
     version, batch = ["object_key", "last_modified"], next_batch(spark, ledger)
@@ -57,8 +57,8 @@ def merge_metric_files(archive: Archive, output_dir: str) -> DataFrame:
     is_new = F.isnull("loaded") | (F.col("last_modified") > F.col("loaded"))
     new = archive.objects.join(loaded, "object_key", "left").where(is_new)
 
-    records = read_metric_records(replace(archive, objects=new).lines(METRIC_ARTEFACTS)).rows
-    dated = _once_per_file(records).withColumn("day", F.to_date("bucket"))
+    records, rejects = read_metric_records(replace(archive, objects=new).lines(METRIC_ARTEFACTS))
+    dated = records.withColumn("day", F.to_date("bucket"))
     changes = dated.select(*_FILE_RECORD, "value", F.lit(batch).alias(BATCH))
     rewritten = new.where(F.isnotnull("loaded")).select("object_key")
     if not rewritten.isEmpty():
@@ -67,6 +67,7 @@ def merge_metric_files(archive: Archive, output_dir: str) -> DataFrame:
         # A part without a value withdraws the file's record, unless this batch gives it anew.
         changes = changes.unionByName(stale.drop("value"), allowMissingColumns=True)
     upsert(changes, f"{output_dir}/history", batch, _newest_export)
+    write_batch(rejects, f"{output_dir}/unmerged_records", batch, partition_by=())
     write_batch(new.select(version), ledger, batch, partition_by=())
     return read_table(spark, f"{output_dir}/history")
 
@@ -82,14 +83,15 @@ def hit_rate_history(
     live = run_node_samples(data.samples, runs, data.members, [HITS, MISSES], carry=export)
 
     label, archive = F.col("dimensions"), open_archive(data, archive_dir)
-    node_sums = read_metric_records(archive.lines(["cache_metrics"])).rows.where(
+    is_node_sum = (
         (F.col("namespace") == CACHE_NAMESPACE)
         & F.col("metric_name").isin(HITS, MISSES)
         & (F.col("stat") == "Sum")
         & label.startswith(f"{NODE}=")
         & ~label.contains(";")
     )
-    archived = _once_per_file(node_sums).withColumnRenamed("object_key", "export_ref")
+    node_sums = read_metric_records(archive.lines(["cache_metrics"]), is_node_sum).rows
+    archived = node_sums.withColumnRenamed("object_key", "export_ref")
 
     def reads(origin: str, rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.lit(origin).alias("origin"), *export).agg(
@@ -101,10 +103,6 @@ def hit_rate_history(
     return both.withColumn("hit_rate_pct", hit_rate_pct("hits", "misses"))
 
 
-def _once_per_file(records: DataFrame) -> DataFrame:
-    return records.groupBy(*FILE_COLUMNS, *DATAPOINT, "stat").agg(F.max("value").alias("value"))
-
-
 def _newest_export(parts: DataFrame) -> DataFrame:
     # One shuffle serves both aggregates.
     by_file = parts.repartition("day", *_HISTORY_KEY).groupBy(*_FILE_RECORD)

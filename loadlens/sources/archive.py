@@ -3,10 +3,12 @@
 Both sources are first turned into lines: ``object_key``, the fields of the key, ``line``, and its
 place in the file as ``_slice`` and ``position``. A slice is a bounded stretch of one file, so a
 very large file is parsed by many tasks. Objects that are not export files are left out.
+Lines that cannot be read come back as rejects, and raise an ``UnreadableRecords`` warning.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,7 +26,8 @@ from loadlens.operators.joins import lookup_join
 from loadlens.operators.ordered import SLICE, Slices
 from loadlens.session import use_utc
 from loadlens.sources.stored_files import read_text_files
-from loadlens.storage import Folder
+from loadlens.sources.unreadable import UnreadableRecords
+from loadlens.storage import Folder, checkpoint
 
 FILE_COLUMNS = ("object_key", "cluster_id", "artefact", "export_time")
 DATAPOINT = ("namespace", "metric_name", "dimensions", "unit", "bucket")
@@ -110,36 +113,16 @@ class Archive:
         return lookup_join(keyed, filled, ["object_key"], SLICE).unionByName(empty)
 
 
-def read_metric_records(lines: DataFrame) -> Parsed:
-    """The good records of metric files, as the ``DATAPOINT`` columns, ``stat`` and ``value``."""
-    line = F.col("line")
-    unterminated = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = compute_once(lines, "fields", formats.split_csv(unterminated)).where(
-        ~line.isin(formats.CSV_HEADER, formats.CSV_HEADER + "\r", "")
-    )
-    time, namespace, metric_name, stat, value, unit, dimensions = (
-        formats.unquote_csv(F.get("fields", index)) for index in range(len(formats.CSV_COLUMNS))
-    )
-    record = F.struct(
-        namespace.alias("namespace"),
-        metric_name.alias("metric_name"),
-        dimensions.alias("dimensions"),
-        unit.alias("unit"),
-        formats.parse_csv_time(time).alias("bucket"),
-        stat.alias("stat"),
-        formats.parse_csv_number(value).alias("value"),
-    )
-    reason = (
-        F.when(~F.size("fields").eqNullSafe(len(formats.CSV_COLUMNS)), "not_seven_fields")
-        .when(F.col("record.bucket").isNull(), "bad_time")
-        .when(~F.col("record.stat").isin(*STATISTICS), "bad_stat")
-        .when(F.col("record.value").isNull(), "bad_value")
-    )
-    checked = compute_once(records, "record", record).withColumn("reason", reason)
-    return Parsed(
-        checked.where(F.col("reason").isNull()).select(*FILE_COLUMNS, "record.*"),
-        _rejects(checked),
-    )
+def read_metric_records(lines: DataFrame, wanted: Column | None = None) -> Parsed:
+    """The good records of metric files, as the ``DATAPOINT`` columns, ``stat`` and ``value``.
+
+    A statistic that a file repeats keeps its greatest value. ``wanted`` chooses among the good
+    records only, because any of the others might have been one of those.
+    """
+    checked = _checked_records(lines)
+    if wanted is not None:
+        checked = checked.where(F.isnotnull("reason") | wanted)
+    return _reduced(checked, [*DATAPOINT, "stat"], value=F.max("value"))
 
 
 def read_metrics_csv(lines: DataFrame) -> Parsed:
@@ -148,13 +131,11 @@ def read_metrics_csv(lines: DataFrame) -> Parsed:
     A repeated statistic keeps its greatest value. The files hold no sample count, so it is
     recovered as sum over average; where that fails it is 1, and ``count_estimated`` says so.
     """
-    records, rejects = read_metric_records(lines)
-    stats = records.groupBy(*FILE_COLUMNS, *DATAPOINT).agg(
-        *(
-            F.max(F.when(F.col("stat") == stat, F.col("value"))).alias(column)
-            for stat, column in STATISTICS.items()
-        )
-    )
+    greatest = {
+        column: F.max(F.when(F.col("stat") == stat, F.col("value")))
+        for stat, column in STATISTICS.items()
+    }
+    stats, rejects = _reduced(_checked_records(lines), DATAPOINT, **greatest)
     count = F.round(F.try_divide("total", "average"))
     recovered = F.when(count.between(1, _MAX_SAMPLE_COUNT), count.try_cast("long"))
     counted = stats.withColumns(
@@ -199,7 +180,8 @@ def read_log_text(lines: DataFrame) -> Parsed:
             F.array_join(F.sort_array(F.collect_list(part))["text"], "\n").alias("message"),
         )
     )
-    return Parsed(events, _rejects(checked))
+    rejects = checked.where(F.isnotnull("reason")).select(*FILE_COLUMNS, "line", "reason")
+    return Parsed(events, _announced(checkpoint(rejects), "log"))
 
 
 def _lines_of_bodies(files: DataFrame) -> DataFrame:
@@ -208,5 +190,52 @@ def _lines_of_bodies(files: DataFrame) -> DataFrame:
     return numbered.withColumn(SLICE, F.floor(F.col("position") / _LINES_PER_SLICE))
 
 
-def _rejects(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull()).select(*FILE_COLUMNS, "line", "reason")
+def _checked_records(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    unterminated = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    records = compute_once(lines, "fields", formats.split_csv(unterminated)).where(
+        ~line.isin(formats.CSV_HEADER, formats.CSV_HEADER + "\r", "")
+    )
+    time, namespace, metric_name, stat, value, unit, dimensions = (
+        formats.unquote_csv(F.get("fields", index)) for index in range(len(formats.CSV_COLUMNS))
+    )
+    record = F.struct(
+        namespace.alias("namespace"),
+        metric_name.alias("metric_name"),
+        dimensions.alias("dimensions"),
+        unit.alias("unit"),
+        formats.parse_csv_time(time).alias("bucket"),
+        stat.alias("stat"),
+        formats.parse_csv_number(value).alias("value"),
+    )
+    reason = (
+        F.when(~F.size("fields").eqNullSafe(len(formats.CSV_COLUMNS)), "not_seven_fields")
+        .when(F.col("record.bucket").isNull(), "bad_time")
+        .when(~F.col("record.stat").isin(*STATISTICS), "bad_stat")
+        .when(F.col("record.value").isNull(), "bad_value")
+    )
+    parsed = compute_once(records, "record", record).withColumn("reason", reason)
+    return parsed.select(*FILE_COLUMNS, SLICE, "position", "line", "reason", "record.*")
+
+
+def _reduced(checked: DataFrame, by: Sequence[str], **aggregates: Column) -> Parsed:
+    """Aggregate each file's good records, and let every other line pass as a group of its own.
+
+    So the files are parsed once, and rows and rejects agree even if one is replaced meanwhile.
+    """
+    reject = F.when(F.isnotnull("reason"), F.struct(SLICE, "position", "line", "reason"))
+    groups = checked.groupBy(*FILE_COLUMNS, *by, reject.alias("reject"))
+    both = checkpoint(groups.agg(*(value.alias(name) for name, value in aggregates.items())))
+    rejects = both.where(F.isnotnull("reject"))
+    return Parsed(
+        both.where(F.isnull("reject")).drop("reject"),
+        _announced(rejects.select(*FILE_COLUMNS, "reject.line", "reject.reason"), "metric"),
+    )
+
+
+def _announced(rejects: DataFrame, kind: str) -> DataFrame:
+    lost, key = rejects.agg(F.count("*"), F.min("object_key")).first()
+    if lost:
+        message = f"{lost} lines of archived {kind} files are unreadable, the first in {key}"
+        warnings.warn(message, UnreadableRecords, stacklevel=2)
+    return rejects

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loadlens import jobs
+from loadlens import cli, jobs
 from loadlens.plans.archive.history import merge_metric_files
 from loadlens.sources import archive as archive_source
 from loadlens.sources.archive import Archive
 from loadlens.sources.telemetry import Telemetry
+from loadlens.sources.unreadable import UnreadableRecords
 from tests.awkward import awkward_tables
 from tests.building import arrow_table, at, deliver, log, members, run, sample
 from tests.comparing import assert_as_expected
@@ -273,3 +274,54 @@ def test_search_terms_are_plain_text_and_only_ascii_case_is_ignored(spark, make_
         (2, "é"),
         (3, "KEY"),
     ]
+
+
+def damaged_export() -> list[dict]:
+    """Two files whose broken lines are made up for the tests."""
+    hits = "2024-02-05T10:07:00+00:00,AWS/ElastiCache,CacheHits,Sum,{},Count,CacheClusterId=n\r\n"
+    records = hits.format(3) + hits.format("n/a") + "cut off\r\n" * 2
+    events = "LogGroup: g\nstray\n[2024-02-05T10:07:09] [s] fine\n"
+    return [
+        archived("20240205-110000/metrics/c.csv", records),
+        archived("20240205-110000/logs/c.txt", events),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "complaint"),
+    [
+        ("archive_metrics_load", "3 lines .* 20240205-110000/metrics/c.csv"),
+        ("archive_metrics_merge", "3 lines .* 20240205-110000/metrics/c.csv"),
+        ("hit_rate_history", "3 lines .* 20240205-110000/metrics/c.csv"),
+        ("archive_dashboard", "3 lines .* 20240205-110000/metrics/c.csv"),
+        ("archive_logs_load", "1 lines .* 20240205-110000/logs/c.txt"),
+    ],
+)
+def test_a_strict_job_stops_at_damage_before_it_writes(make_data, output, name, complaint):
+    data = make_data(export_archive=damaged_export())
+    with pytest.raises(UnreadableRecords, match=complaint):
+        cli.main([name, data, "--output", output, "--strict"])
+    assert not Path(output).exists()
+
+
+def test_a_history_warns_of_damage_and_counts_the_rest(spark, make_data):
+    with pytest.warns(UnreadableRecords, match="3 lines"):
+        history = jobs.hit_rate_history(spark, make_data(export_archive=damaged_export()))
+    assert history.select("origin", "hits").collect() == [("archive", 3)]
+
+
+def test_the_merge_keeps_each_damaged_line_once_through_a_crash(spark, make_data, output):
+    archive = Archive.of_table(Telemetry(spark, make_data(export_archive=damaged_export())).archive)
+    with crash_at_rename(f"{output}/loaded_files*"), pytest.raises(PowerCut):
+        merge_metric_files(archive, output)
+    for _ in range(2):
+        assert merge_metric_files(archive, output).select("value").collect() == [(3,)]
+    kept = spark.read.parquet(f"{output}/unmerged_records").groupBy("batch", "reason").count()
+    assert sorted(kept.collect()) == [(1, "bad_value", 1), (1, "not_seven_fields", 2)]
+
+
+def test_rows_and_rejects_come_from_one_reading_of_a_file(spark, tmp_path):
+    archive = Archive.of_folder(spark, unpacked(damaged_export(), tmp_path))
+    stats, rejects = archive_source.read_metrics_csv(archive.lines(["cache_metrics"]))
+    unpacked([archived("20240205-110000/metrics/c.csv", sums(A=1))], tmp_path)
+    assert (stats.select("total").collect(), rejects.count()) == ([(3,)], 3)
