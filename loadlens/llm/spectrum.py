@@ -3,50 +3,20 @@
 If V - sI = LDLᵀ, then V has as many eigenvalues above s as D has positive entries (Sylvester's law
 of inertia). Halving an interval by such counts isolates the k-th eigenvalue, Rayleigh quotient
 iteration then converges to it cubically, and two more counts certify that it is the k-th (Parlett,
-"The Symmetric Eigenvalue Problem", chapters 3 and 4). The work depends on the dimension alone.
+"The Symmetric Eigenvalue Problem", chapters 3 and 4). All of this runs on the tridiagonal form, so
+the only step that is cubic in the dimension is taken once, however many eigenpairs are wanted.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_EPSILON = np.finfo(float).eps
+from loadlens.llm.tridiagonal import EPSILON, Tridiagonal
+
 # Each step also halves the bracket, so long before this the shift is exact.
 _MAX_STEPS = 200
 
 
-class Inertia:
-    """Counts the eigenvalues of a symmetric matrix above any shift.
-
-    The matrix is rotated to tridiagonal form once. That changes no eigenvalue, and in that form the
-    factorisation takes linear time and is stable without pivoting.
-    """
-
-    def __init__(self, matrix: np.ndarray) -> None:
-        rest = np.array(matrix, float)
-        self._diagonal, self._beside = [], [0.0]
-        while len(rest):
-            column = rest[1:, 0].copy()
-            self._diagonal.append(float(rest[0, 0]))
-            self._beside.append(float(np.linalg.norm(column)))
-            rest = rest[1:, 1:]
-            if self._beside[-1]:
-                column[0] += np.copysign(self._beside[-1], column[0])
-                mirror = column / np.linalg.norm(column)
-                image = rest @ mirror
-                change = np.outer(mirror, 2 * (image - (mirror @ image) * mirror))
-                rest -= change + change.T
-
-    def count_above(self, shift: float) -> int:
-        """The number of positive pivots in the LDLᵀ factorisation of the shifted matrix."""
-        count, pivot = 0, 1.0
-        for diagonal, beside in zip(self._diagonal, self._beside):
-            # A zero pivot is read as if the shift were a shade higher.
-            pivot = diagonal - float(shift) - beside * (beside / pivot) or -1e-300
-            count += pivot > 0
-        return count
-
-
 def leading_eigenpairs(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` eigenvalues, falling, and their unit eigenvectors as rows.
 
@@ -54,30 +24,27 @@ def leading_eigenpairs(covariance: np.ndarray, count: int) -> tuple[np.ndarray,
     The largest entry of each vector is positive, and the same matrix always gives the same result.
     """
     size, trace = len(covariance), np.trace(covariance)
-    values, vectors = [], np.zeros((0, size))
-    if trace > 0:
-        matrix, noise = covariance / trace, 8 * size * _EPSILON
-        inertia, random = Inertia(matrix), np.random.default_rng(0)
-        for number in range(1, min(count, inertia.count_above(noise)) + 1):
-            value, vector = _eigenpair(matrix, inertia, vectors, number * noise, random)
-            values.append(min([value, *values[-1:]]))
-            vectors = np.vstack([vectors, vector * np.sign(vector[np.abs(vector).argmax()])])
-    return trace * np.array(values), vectors
+    if not trace > 0:
+        return np.zeros(0), np.zeros((0, size))
+    matrix, noise = Tridiagonal(covariance / trace), 8 * size * EPSILON
+    count, random = max(0, min(count, matrix.count_above(noise))), np.random.default_rng(0)
+    values, vectors = np.zeros(count), np.zeros((count, size))
+    for k in range(count):
+        values[k], vectors[k] = _eigenpair(matrix, vectors[:k], (k + 1) * noise, random)
+    vectors = matrix.reflected_back(vectors)
+    largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
+    return trace * np.minimum.accumulate(values), vectors * np.sign(largest)
 
 
 def _eigenpair(
-    matrix: np.ndarray,
-    inertia: Inertia,
-    found: np.ndarray,
-    noise: float,
-    random: np.random.Generator,
+    matrix: Tridiagonal, found: np.ndarray, noise: float, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """The eigenpair after those ``found``, of a matrix whose eigenvalues add up to 1."""
     number = len(found) + 1
 
     def halved(low: float, high: float) -> tuple[float, float]:
         middle = (low + high) / 2
-        return (middle, high) if inertia.count_above(middle) >= number else (low, middle)
+        return (middle, high) if matrix.count_above(middle) >= number else (low, middle)
 
     def new_direction(vector: np.ndarray) -> np.ndarray:
         for _ in range(2):
@@ -85,10 +52,10 @@ def _eigenpair(
         return vector / np.linalg.norm(vector)
 
     def is_certified(value: float) -> bool:
-        return inertia.count_above(value + noise) < number <= inertia.count_above(value - noise)
+        return matrix.count_above(value + noise) < number <= matrix.count_above(value - noise)
 
     low, high = 0.0, 2.0
-    while inertia.count_above(low) - inertia.count_above(high) > 1 and high - low > _EPSILON:
+    while matrix.count_above(low) - matrix.count_above(high) > 1 and high - low > EPSILON:
         low, high = halved(low, high)
 
     astray = True
@@ -96,20 +63,14 @@ def _eigenpair(
         if astray:
             value, was_close = (low + high) / 2, False
             vector = new_direction(random.normal(size=len(matrix)))
-        vector = new_direction(_solve_shifted(matrix, value, vector))
-        value = float(vector @ matrix @ vector)
-        is_close = np.linalg.norm(matrix @ vector - value * vector) <= noise
+        # Keeping a shade off the shift lets all of several equal eigenvalues grow alike.
+        vector = new_direction(matrix.solve_shifted(value + EPSILON, vector, EPSILON))
+        image = matrix.times(vector)
+        value = float(vector @ image)
+        is_close = np.linalg.norm(image - value * vector) <= noise
         astray = not (is_certified(value) if is_close else low - noise <= value <= high + noise)
         # A second step within the tolerance takes the vector to full precision.
         if is_close and was_close and not astray:
             return value, vector
         (low, high), was_close = halved(low, high), is_close
     raise ArithmeticError(f"eigenvalue {number} could not be certified")
-
-
-def _solve_shifted(matrix: np.ndarray, shift: float, vector: np.ndarray) -> np.ndarray:
-    """Keeping a shade off the shift lets all of several equal eigenvalues grow alike."""
-    try:
-        return np.linalg.solve(matrix - (shift + _EPSILON) * np.eye(len(matrix)), vector)
-    except np.linalg.LinAlgError:
-        return _solve_shifted(matrix, shift + _EPSILON, vector)

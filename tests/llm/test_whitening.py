@@ -11,7 +11,8 @@ import pytest
 from loadlens.llm.jobs import whitened_embeddings
 from loadlens.llm.moments import Moments
 from loadlens.llm.rows import written
-from loadlens.llm.spectrum import Inertia, leading_eigenpairs
+from loadlens.llm.spectrum import leading_eigenpairs
+from loadlens.llm.tridiagonal import Tridiagonal
 from loadlens.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpus import plan_of, with_clashing_columns
 
@@ -67,9 +68,34 @@ def assert_as_numpy(found: list, rows: list[tuple], components: int) -> None:
 @pytest.mark.parametrize("seed", range(5))
 def test_inertia_counts_the_eigenvalues_above_a_shift(seed):
     values = np.arange(-6, 7)
-    inertia = Inertia(rotated(values, seed))
+    inertia = Tridiagonal(rotated(values, seed))
     assert [inertia.count_above(value - 0.5) for value in values] == list(range(13, 0, -1))
-    assert Inertia(np.array([[0.0, 1.0], [1.0, 0.0]])).count_above(0) == 1
+    assert Tridiagonal(np.array([[0.0, 1.0], [1.0, 0.0]])).count_above(0) == 1
+
+
+@pytest.mark.parametrize("size", [1, 2, 63, 64, 65, 200])
+def test_the_tridiagonal_form_multiplies_and_solves_like_its_matrix(size):
+    matrix, vector = rotated(np.arange(size) - size // 2, seed=1), np.cos(np.arange(size))
+    form = Tridiagonal(matrix)
+    basis = form.reflected_back(np.eye(size))
+    similar = basis @ matrix @ basis.T
+    assert np.abs(basis @ basis.T - np.eye(size)).max() < 1e-13
+    assert form.times(vector) == pytest.approx(similar @ vector, abs=1e-10)
+    solution = np.linalg.solve(similar - 0.5 * np.eye(size), vector)
+    assert form.solve_shifted(0.5, vector, 1e-16) == pytest.approx(solution, abs=1e-10)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [1 / np.arange(1, 513), [9.0] * 10 + [1.0] * 200, [3.0, 2.0] + [0.0] * 300],
+    ids=["decaying", "tied", "of_low_rank"],
+)
+def test_wide_covariances_are_solved_to_double_precision(values):
+    matrix = rotated(values, seed=2)
+    found, axes = leading_eigenpairs(matrix, 32)
+    assert found == pytest.approx([value for value in values[:32] if value], rel=1e-12)
+    assert np.abs(axes @ axes.T - np.eye(len(found))).max() < 1e-13
+    assert np.abs(axes @ matrix - found[:, None] * axes).max() < 1e-13
 
 
 @pytest.mark.parametrize("name", SPECTRA)
