@@ -12,7 +12,7 @@ import pytest
 from loadlens import jobs
 from loadlens.sources.input_files import MixedLayout
 from loadlens.sources.telemetry import Telemetry
-from tests.building import arrow_table, as_json, sample
+from tests.building import arrow_table, as_json, run, sample
 
 
 @pytest.fixture(params=["parquet", "jsonl"])
@@ -71,3 +71,15 @@ def test_a_damaged_file_fails_the_job_whatever_the_session_says(spark, feed):
         (feed / "cut-off.gz").write_bytes(gzip.compress(content * 50)[:-30])
     with pytest.raises(Exception, match="cut-off"):
         jobs.series_catalog(session, str(feed.parent)).collect()
+
+
+@pytest.mark.parametrize(
+    ("job", "other_namespace"),
+    [(jobs.cache_metrics_export, "AWS%2FECS"), (jobs.loadgen_metrics_export, "AWS%2FElastiCache")],
+)
+def test_an_export_opens_no_file_of_another_namespace(spark, make_data, job, other_namespace):
+    feed = Path(make_data(runs=[run(1)]), "metric_samples.parquet")
+    (feed / "part-000.parquet").unlink()
+    (feed / f"namespace={other_namespace}").mkdir()
+    (feed / f"namespace={other_namespace}/part-000.parquet").write_text("damaged for the test")
+    assert job(spark, str(feed.parent)).collect() == []
