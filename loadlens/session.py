@@ -17,8 +17,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A few rows can stand for the files of many days, which one task would open one by one.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Checkpoints are removed once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the legacy INT96, this type has Parquet statistics, so time filters skip row groups.
