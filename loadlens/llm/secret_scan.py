@@ -46,16 +46,27 @@ CANDIDATES = SecretPattern("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _BYTES_PER_CODE_POINT = 4
 
 
-def secret_spans(text: Column | str, model: RandomnessModel, min_log_ratio: float = 0.4) -> Column:
+def secret_spans(
+    text: Column | str,
+    model: RandomnessModel,
+    min_log_ratio: float = 0.4,
+    whole_matches: bool = False,
+) -> Column:
     """An array of the secrets' ``start``, ``end`` and ``kind``, by start and then order of kinds.
 
     Places count code points from 0, and ``end`` is exclusive. Each kind's matches are the leftmost
     that do not overlap, but spans of different kinds may. Those of kind "random" are the tokens of
     16 characters or more that score ``min_log_ratio`` or more. A null or empty text has none.
+
+    A span covers the secret alone, which is what has to be redacted. With ``whole_matches`` it
+    covers all that its pattern matched, so that of an assignment starts at the keyword.
     """
 
     def all_spans(whole: Column) -> Column:
-        found = [_spans(whole, pattern, order) for order, pattern in enumerate(PATTERNS)]
+        found = [
+            _spans(whole, pattern, order, whole_matches=whole_matches)
+            for order, pattern in enumerate(PATTERNS)
+        ]
         random = _spans(
             whole, CANDIDATES, len(PATTERNS), lambda token: model.score(token) >= min_log_ratio
         )
@@ -93,7 +104,11 @@ def redact(text: Column | str, spans: Column, placeholder: str = "[SECRET]") ->
 
 
 def _spans(
-    text: Column, pattern: SecretPattern, order: int, test: Callable[[Column], Column] | None = None
+    text: Column,
+    pattern: SecretPattern,
+    order: int,
+    test: Callable[[Column], Column] | None = None,
+    whole_matches: bool = False,
 ) -> Column:
     """The places of a pattern's secrets, from the lengths of its matches and the text between."""
 
@@ -114,7 +129,8 @@ def _spans(
         matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0)
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(secrets))
         ends = running(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)), add)
-        spans = F.array_compact(F.zip_with(ends, secrets, span))
+        passed = F.zip_with(secrets, matches, lambda own, match: F.when(own.isNotNull(), match))
+        spans = F.array_compact(F.zip_with(ends, passed if whole_matches else secrets, span))
         return F.when(F.exists(secrets, F.isnotnull), spans).otherwise(F.array())
 
     secrets = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group)

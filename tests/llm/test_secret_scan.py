@@ -32,9 +32,9 @@ IDENTIFIERS = """
 """.split()
 
 
-def pattern_spans(text: str | None) -> list[tuple[int, int, str]]:
+def pattern_spans(text: str | None, whole_matches: bool = False) -> list[tuple[int, int, str]]:
     spans = [
-        (*found.span(group), kind)
+        (*found.span(0 if whole_matches else group), kind)
         for kind, (pattern, group, least) in KINDS.items()
         for found in pattern.finditer(text or "")
         if len(found[group]) >= least
@@ -141,9 +141,17 @@ def test_the_job_equals_brute_force_without_python_or_shuffles(spark, sample_dir
     rows = result.collect()
     assert len(rows) == len(sample_texts)
     for row in rows:
-        spans = pattern_spans(sample_texts[row.doc_id])
+        spans = pattern_spans(sample_texts[row.doc_id], whole_matches=True)
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         counts = Counter(kind for *_, kind in spans)
         assert row[1:4] == tuple(counts[kind] for kind in KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(spans)
+
+
+def test_the_job_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    text = '😀 Token = "0123456789abcdef" secret: short'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_findings(spark, str(tmp_path)).collect()
+    assert row[1:5] == (1, 0, 1, hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest())
+    assert row.spans.startswith("assign:2:27,hex:11:27")
