@@ -437,3 +437,18 @@ def test_a_refresh_notices_a_member_that_was_recorded_late(spark, make_data, out
     deliver(data, "group_members", [members("c", "c-001")])
     ledger = refresh_files(Telemetry(spark, data), output).select("artefact", "action")
     assert dict(ledger.collect()) == {"cache_metrics": "rewritten", "loadgen_metrics": "kept"}
+
+
+def test_a_file_from_one_task_is_on_the_disk_only_once(spark, tmp_path, monkeypatch):
+    session, per_file, staged = spark.newSession(), text_files._per_file, []
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    def note_drafts(blocks):
+        files = per_file(blocks)
+        staged.extend(files_under(tmp_path).values())
+        return files
+
+    monkeypatch.setattr(text_files, "_per_file", note_drafts)
+    write_text_files(numbered_lines(session, 600).coalesce(1), f"{tmp_path}/files")
+    assert staged == list(big_file(600).values())
+    assert files_under(tmp_path) == big_file(600)
