@@ -93,3 +93,11 @@ def test_metric_files_do_not_depend_on_task_size(spark, small_tasks, long_labels
     jobs.cache_metrics_export(spark, long_labels, str(tmp_path / "few"))
     jobs.cache_metrics_export(small_tasks, long_labels, str(tmp_path / "many"))
     assert files_under(tmp_path / "many/files") == files_under(tmp_path / "few/files")
+
+
+def test_a_recount_does_not_shuffle_a_label_with_each_sample(spread_out, long_labels):
+    job, rows = jobs.export_verification, []
+    shuffled = shuffled_bytes(spread_out, lambda: rows.extend(job(spread_out, long_labels).head(9)))
+    assert [row.counts_agree for row in rows] == [True] * 6
+    assert sum(row.source_records for row in rows) == SERIES * 58 * 4
+    assert shuffled < LABEL_PER_SAMPLE / 4
