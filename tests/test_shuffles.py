@@ -101,3 +101,8 @@ def test_a_recount_does_not_shuffle_a_label_with_each_sample(spread_out, long_la
     assert [row.counts_agree for row in rows] == [True] * 6
     assert sum(row.source_records for row in rows) == SERIES * 58 * 4
     assert shuffled < LABEL_PER_SAMPLE / 4
+
+
+@pytest.mark.parametrize("job", [jobs.run_export, jobs.export_refresh])
+def test_a_complete_export_does_not_shuffle_a_label_with_each_sample(spread_out, long_labels, job):
+    assert shuffled_by(job, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
