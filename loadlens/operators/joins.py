@@ -152,13 +152,18 @@ def _join(
             # Spark would drop the rows without a key too, but only after they have been packed.
             rows = rows.where(reduce(and_, map(F.isnotnull, on)))
         key = _key_hash(rows, on)
-        if hot := _hot_keys(rows, key, tasks):
+        hot, spread = _hot_keys(rows, key, tasks), F.col(spread_by)
+        if varying:
+            # A pack is salted whole, by what its rows share. As text, a map can be hashed too.
+            shared = F.struct(*(name for name in rows.columns if name not in varying))
+            rows, spread = pack(rows, varying), shared.cast("string")
+        if hot:
             # The salt is a hash, not a random number, so a retried task sends rows the same way.
-            rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _salts(key, hot)))
+            rows = rows.withColumn("_salt", F.pmod(F.hash(spread), _salts(key, hot)))
             side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(key, hot) - 1)))
             on = [*on, "_salt"]
         if varying:
-            rows = unpack(pack(rows, varying).repartition(tasks, *on), varying)
+            rows = unpack(rows.repartition(tasks, *on), varying)
         # Spark's own estimate ignores exploded rows, and could still choose a broadcast.
         fits_in_memory = side_bytes <= tasks * _HASHED_BYTES_PER_TASK
         side = side.hint("shuffle_hash" if fits_in_memory else "merge")

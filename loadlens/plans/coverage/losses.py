@@ -18,7 +18,7 @@ from loadlens.operators.artefacts import (
 from loadlens.operators.columns import compute_once
 from loadlens.operators.joins import WINDOW, join_windows
 from loadlens.operators.runs import run_node_samples
-from loadlens.operators.series import list_series, valid_samples
+from loadlens.operators.series import list_series, sample_times
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint
 
@@ -59,11 +59,14 @@ def unexported_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     selectors = standard_selectors(data.runs, data.members)
     claims = checkpoint(run_claims(data.runs, selectors).select("claim", *WINDOW))
     # A series can be claimed in two ways at most, and escapes only if both fail.
-    ways = [F.get("claims", rank) for rank in (1, 0)]
+    # Most have only one, so few exported samples reach the second join.
+    ways = [F.get("claims", rank) for rank in (0, 1)]
 
-    missed = compute_once(valid_samples(data.samples), "claims", series_claims())
+    times = sample_times(data.samples).drop("unit", "ingested_at")
+    missed = compute_once(times, "claims", F.array_compact(series_claims()))
     for claim in ways:
-        missed = join_windows(missed.withColumn("claim", claim), claims, ["claim"], "left_anti")
+        claimed = missed.withColumn("claim", claim)
+        missed = join_windows(claimed, claims, ["claim"], "left_anti", varying=["ts"])
     summary = (
         list_series(missed, by=["claims", F.to_date("ts").alias("day")])
         .groupBy("namespace", "dims", "claims", "day")
