@@ -110,3 +110,7 @@ def test_a_complete_export_does_not_shuffle_a_label_with_each_sample(spread_out,
 
 def test_finding_unexported_samples_shuffles_labels_in_packs(spread_out, long_labels):
     assert shuffled_by(jobs.unexported_samples, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
+
+
+def test_selecting_series_shuffles_labels_in_packs(spread_out, long_labels):
+    assert shuffled_by(jobs.selector_metrics_export, spread_out, long_labels) < LABEL_PER_SAMPLE
