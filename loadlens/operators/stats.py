@@ -72,6 +72,12 @@ def spread_samples(samples: DataFrame, period_s: int = 60, by: Sequence[str] = (
     return in_packed_ranges(placed, [*by, *STRETCH], PER_SAMPLE)
 
 
+def spread_stats(stats: DataFrame, period_s: int = 60, by: Sequence[str] = ()) -> DataFrame:
+    """``spread_samples`` for statistics that are to be merged."""
+    placed = _with_stretch(stats, "bucket", period_s, F.col("dims"))
+    return in_packed_ranges(placed, [*by, *STRETCH], _per_period(stats, by))
+
+
 def stretch_number(time: str, period_s: int = 60) -> Column:
     """Rises with ``time``, and never within a period."""
     return period_number(time, period_s * _PERIODS_PER_STRETCH)

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from loadlens.functions.times import time_ranges
 from loadlens.operators.resources import RESOURCE
 from loadlens.operators.series import SAMPLE_COLUMNS, valid_samples
-from loadlens.operators.stats import MEASURES, datapoint_columns, period_stats, rollup_period
+from loadlens.operators.stats import (
+    MEASURES,
+    STRETCH,
+    datapoint_columns,
+    period_stats,
+    rollup_period,
+    spread_samples,
+    spread_stats,
+)
 from loadlens.sources import reports
 from loadlens.sources.tables import read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
@@ -85,12 +93,15 @@ def _by_batch(days: Sequence[tuple[int, date, str]]) -> dict[int, Contents]:
 
 def _apply(path: str, samples: DataFrame, batch: int, held: Contents, applied: Contents) -> None:
     def combine(stats: DataFrame) -> DataFrame:
-        return rollup_period(stats, 60, ["day"], [F.max("batch").alias("last_batch")])
+        spread, last = spread_stats(stats, by=["day"]), F.max("batch").alias("last_batch")
+        return rollup_period(spread, 60, ["day", *STRETCH], [last]).drop(*STRETCH)
 
     spark, changed = samples.sparkSession, {day for day, _ in held.items() ^ applied.items()}
     if changed or not exists(spark, path):
         dated = samples.withColumn("day", F.to_date("ts")).where(F.col("day").isin(changed))
-        upsert(period_stats(dated, by=["day"]), path, batch, combine, list(map(str, changed)))
+        parts = period_stats(spread_samples(dated, by=["day"]), by=["day", *STRETCH]).drop(*STRETCH)
+        # Both aggregates leave their rows laid out by day.
+        upsert(parts, path, batch, combine, list(map(str, changed)), rebalance=False)
         record = {"day": pa.array(list(held), "date32"), "held": pa.array(held.values(), "string")}
         write_batch(spark.createDataFrame(pa.table(record)), f"{path}_batches", batch, ())
 

@@ -114,3 +114,7 @@ def test_finding_unexported_samples_shuffles_labels_in_packs(spread_out, long_la
 
 def test_selecting_series_shuffles_labels_in_packs(spread_out, long_labels):
     assert shuffled_by(jobs.selector_metrics_export, spread_out, long_labels) < LABEL_PER_SAMPLE
+
+
+def test_upserting_statistics_shuffles_labels_in_packs(spread_out, long_labels):
+    assert shuffled_by(jobs.minute_stats_upsert, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
