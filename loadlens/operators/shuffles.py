@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,26 @@ def _present(rows: DataFrame, names: Collection[str]) -> list[str]:
 
 
 def _pack(batches: Iterable[pa.RecordBatch], varying: Collection[str]) -> Iterator[pa.RecordBatch]:
+    """Packs are held back until the input has ended, in a temporary file if they are many.
+
+    The connection to a Python worker can stall while it is full in both directions.
+    """
+    packs = _packs_of(batches, varying)
+    if (first := next(packs, None)) is None:
+        return
+    with SpooledTemporaryFile(_BUFFER_BYTES) as held:
+        options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+        with pa.ipc.new_stream(held, first.schema, options=options) as writer:
+            writer.write_batch(first)
+            for batch in packs:
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from pa.ipc.open_stream(held, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _packs_of(
+    batches: Iterable[pa.RecordBatch], varying: Collection[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in _buffered(batches):
         names = batch.schema.names
         codes = _codes(batch.select([n for n in names if n not in varying]).to_struct_array())

@@ -19,7 +19,14 @@ from loadlens.functions.times import (
 from loadlens.operators.derived import READS, TRAFFIC, metric_sums, with_network_limit
 from loadlens.operators.runs import run_node_samples
 from loadlens.operators.series import node_samples
-from loadlens.operators.stats import as_stats, datapoint_columns, rollup_period, stats_and_rejects
+from loadlens.operators.stats import (
+    STRETCH,
+    as_stats,
+    datapoint_columns,
+    rollup_period,
+    spread_stats,
+    stats_and_rejects,
+)
 from loadlens.sources.tables import write_batch
 from loadlens.sources.telemetry import Telemetry
 from loadlens.sources.unreadable import sort_out, with_unreadable
@@ -50,9 +57,10 @@ def stream_period_stats(
         return stats.withColumn(MOMENT, last_instant_of("bucket", period_s))
 
     def merge(stats: DataFrame) -> DataFrame:
-        return rollup_period(stats, period_s, by=["day", MOMENT])
+        spread = spread_stats(stats.drop("latest_arrival"), period_s, by=["day"])
+        return rollup_period(spread, period_s, by=["day", MOMENT, *STRETCH]).drop(*STRETCH)
 
-    table = LiveTable(path, summarise, by_day(merge), lateness_minutes)
+    table = LiveTable(path, summarise, by_day(merge), lateness_minutes, ranged=True)
     return table.follow(samples, trigger, keeps_unreadable=True)
 
 

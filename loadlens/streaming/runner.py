@@ -92,6 +92,9 @@ class LiveTable:
     is over ``patience_minutes`` behind another is taken to be idle. If results are ``chained``, a
     part can also change those of later days. ``PATH_progress`` says, for each batch, until when the
     table was then finished.
+
+    If ``ranged``, parts and results come in ranges of time, and are written without a further
+    shuffle. A result must then be made of parts with its own moment, so only those due are read.
     """
 
     path: str
@@ -101,6 +104,7 @@ class LiveTable:
     chained: bool = False
     arrivals: Sequence[str] = ("latest_arrival",)
     patience_minutes: int = 0
+    ranged: bool = False
 
     def follow(
         self, feed: DataFrame, trigger: str | None = None, keeps_unreadable: bool = False
@@ -129,7 +133,7 @@ class LiveTable:
     def _apply(self, spark: SparkSession, rows: DataFrame, batch: int) -> None:
         placed, parts_path = {DAY: F.to_date(MOMENT), BATCH: F.lit(batch)}, f"{self.path}_parts"
         new_parts = self.summarise(rows, batch).withColumns(placed)
-        days = write_batch(new_parts, parts_path, batch)
+        days = write_batch(new_parts, parts_path, batch, rebalance=not self.ranged)
 
         @cache
         def parts(since: date | None) -> DataFrame:
@@ -138,15 +142,19 @@ class LiveTable:
 
         own = parts(date.fromisoformat(days[0]) if days else date.max).where(F.col(BATCH) == batch)
         step, moment, day = self._advance(own, batch), F.col(MOMENT), F.col(DAY)
-        results = self.derive(parts, step.first_day)
-        finished = results.where(moment < from_micros(step.finished_until))
-        if step.before is None:
-            write_batch(finished, self.path, batch)
-        elif step.first >= step.before:
-            write_batch(finished.where(moment >= from_micros(step.before)), self.path, batch)
+
+        def finished(wanted: Column) -> DataFrame:
+            due = wanted & (moment < from_micros(step.finished_until))
+            needed = (lambda since: parts(since).where(due)) if self.ranged else parts
+            return self.derive(needed, step.first_day).where(due)
+
+        if step.before is None or step.first >= step.before:
+            is_new = F.lit(True) if step.before is None else moment >= from_micros(step.before)
+            write_batch(finished(is_new), self.path, batch, rebalance=not self.ranged)
         else:
             reached = day.isin(days) | (day >= F.to_date(from_micros(step.before)))
-            self._correct(finished, day >= step.first_day if self.chained else reached, batch)
+            in_doubt = day >= step.first_day if self.chained else reached
+            self._correct(finished(in_doubt), in_doubt, batch)
 
         times = (from_micros(step[name]).alias(name) for name in self._progress_schema.names)
         progress = spark.range(1, numPartitions=1).select(*times)
@@ -174,7 +182,7 @@ class LiveTable:
 
     def _correct(self, finished: DataFrame, in_doubt: Column, batch: int) -> None:
         """Add the results that are new, and rewrite a day only if it holds one that is wrong."""
-        rows = storage.checkpoint(finished.where(in_doubt))
+        rows = storage.checkpoint(finished)
         schema = rows.withColumn(BATCH, F.lit(batch)).schema
         earlier = read_table(rows.sparkSession, self.path, schema).where(F.col(BATCH) < batch)
         written = earlier.where(in_doubt).drop(BATCH)

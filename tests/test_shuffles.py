@@ -85,6 +85,15 @@ def test_packs_give_back_every_row_as_it_was(spark, monkeypatch):
     assert Counter(map(repr, unpacked)) == Counter(map(repr, table.collect()))
 
 
+def test_a_task_reads_all_its_rows_before_it_sends_a_pack(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "_BUFFER_BYTES", 1000)
+    batches = iter(spark.range(999).withColumn("key", F.lit("k")).toArrow().to_batches(50))
+    packs = shuffles._pack(batches, ["id"])
+    first = next(packs)
+    assert next(batches, None) is None
+    assert [n for own in (first, *packs) for n in own["id"].flatten().to_pylist()] == [*range(999)]
+
+
 def test_a_metric_export_does_not_shuffle_a_label_with_each_sample(spread_out, long_labels):
     assert shuffled_by(jobs.cache_metrics_export, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
 
@@ -118,3 +127,7 @@ def test_selecting_series_shuffles_labels_in_packs(spread_out, long_labels):
 
 def test_upserting_statistics_shuffles_labels_in_packs(spread_out, long_labels):
     assert shuffled_by(jobs.minute_stats_upsert, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
+
+
+def test_live_statistics_shuffle_labels_in_packs(spread_out, long_labels):
+    assert shuffled_by(jobs.stream_minute_stats, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
