@@ -131,3 +131,7 @@ def test_upserting_statistics_shuffles_labels_in_packs(spread_out, long_labels):
 
 def test_live_statistics_shuffle_labels_in_packs(spread_out, long_labels):
     assert shuffled_by(jobs.stream_minute_stats, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
+
+
+def test_the_failure_report_shuffles_labels_in_packs(spread_out, long_labels):
+    assert shuffled_by(jobs.read_failure_report, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
