@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadlens import storage
 from loadlens.functions.metrics import sample_fault
 from loadlens.functions.times import is_late
+from loadlens.operators.stats import STRETCH, spread_samples
 from loadlens.session import concurrently
 from loadlens.sources import schemas
 from loadlens.sources.input_files import scan_files
@@ -54,10 +55,12 @@ def metric_ingest(
         judged = reading.rows.withColumns({"day": F.to_date("ts"), "reason": sample_fault()})
         good = judged.where(F.isnull("reason")).drop("reason")
         bad = judged.where(F.isnotnull("reason")).unionByName(reading.unreadable, True)
+        # A task sorts all that it writes, and one split of Parquet can hold gigabytes of rows.
+        layout = ["day", "namespace"]
+        spread = spread_samples(good, by=layout).drop(*STRETCH)
         concurrently(
             spark,
-            # A feed is in arrival order, so each task can write the few days that it reads.
-            lambda: write_batch(good, clean, batch, ["day", "namespace"], rebalance=False),
+            lambda: write_batch(spread, clean, batch, layout, rebalance=False),
             lambda: write_batch(bad.drop("feed"), quarantine, batch, partition_by=()),
         )
 

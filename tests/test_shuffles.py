@@ -9,6 +9,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,10 @@ def shuffled_by(job, spark, data_dir: str) -> int:
     return shuffled_bytes(spark, lambda: assert_as_expected(job(spark, data_dir), job, data_dir))
 
 
+def rows_per_file(table: str) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in Path(table).rglob("part-*.parquet")]
+
+
 def test_packs_give_back_every_row_as_it_was(spark, monkeypatch):
     session, chance = spark.newSession(), random.Random(1)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
@@ -135,3 +140,9 @@ def test_live_statistics_shuffle_labels_in_packs(spread_out, long_labels):
 
 def test_the_failure_report_shuffles_labels_in_packs(spread_out, long_labels):
     assert shuffled_by(jobs.read_failure_report, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
+
+
+def test_one_input_file_of_samples_is_written_by_bounded_tasks(small_tasks, long_labels, output):
+    job = jobs.metric_ingest
+    assert_as_expected(job(small_tasks, long_labels, output), job, long_labels)
+    assert max(rows_per_file(f"{output}/metric_samples")) < SERIES * MINUTES / 8
