@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadlens import storage
 from loadlens.functions.metrics import sample_fault
 from loadlens.functions.times import is_late
+from loadlens.operators.shuffles import in_ranges, total_bytes
 from loadlens.operators.stats import STRETCH, spread_samples
 from loadlens.session import concurrently
 from loadlens.sources import schemas
@@ -87,13 +88,16 @@ def log_ingest(
     output = storage.output_folder(spark, output_dir, "log_ingest")
     events, quarantine = f"{output}/log_events", f"{output}/quarantined_logs"
 
+    def by_day(deliveries: DataFrame) -> DataFrame:
+        return in_ranges(deliveries, ["day", "event_id"], total_bytes(deliveries))
+
     def once_each(deliveries: DataFrame) -> DataFrame:
         # One shuffle both brings the copies together and lays the rows out by day.
-        ranged = deliveries.repartitionByRange("day", "event_id")
+        ranged = by_day(deliveries)
         return ranged.groupBy(*_STORED_EVENT_COLUMNS).agg(F.count("*").alias("deliveries"))
 
     def load(reading: Reading, batch: int) -> None:
-        deliveries = reading.rows.withColumn("day", F.to_date("ts"))
+        deliveries = by_day(reading.rows.withColumn("day", F.to_date("ts")))
         concurrently(
             spark,
             lambda: upsert(deliveries, events, batch, once_each, rebalance=False),

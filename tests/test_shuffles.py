@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadlens import jobs
 from loadlens.operators import shuffles
-from tests.building import at, members, run, sample, write_tables
+from tests.building import at, log, members, run, sample, write_tables
 from tests.comparing import assert_as_expected
 from tests.test_export_files import files_under
 
@@ -40,6 +40,13 @@ def long_labels(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture
+def long_log(make_data) -> str:
+    """A run whose 1,000 events were each delivered twice."""
+    events = [log(n, "00:10", "text " * 200) for n in range(1000)]
+    return make_data(runs=[run(1)], log_events=events * 2)
+
+
 @pytest.fixture
 def small_tasks(spark):
     """A session with one shuffle partition, whose tasks are to hold only a few rows."""
@@ -146,3 +153,9 @@ def test_one_input_file_of_samples_is_written_by_bounded_tasks(small_tasks, long
     job = jobs.metric_ingest
     assert_as_expected(job(small_tasks, long_labels, output), job, long_labels)
     assert max(rows_per_file(f"{output}/metric_samples")) < SERIES * MINUTES / 8
+
+
+def test_one_input_file_of_events_is_loaded_by_bounded_tasks(small_tasks, long_log, output):
+    assert_as_expected(jobs.log_ingest(small_tasks, long_log, output), jobs.log_ingest, long_log)
+    assert max(rows_per_file(f"{output}/log_events_parts")) < 400
+    assert max(rows_per_file(f"{output}/log_events")) < 200
