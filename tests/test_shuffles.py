@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from loadlens import jobs
 from loadlens.operators import shuffles
+from loadlens.operators.artefacts import run_files
+from loadlens.plans.exports.logs import ordered_log_lines
+from loadlens.sources.export_files import with_file_paths
+from loadlens.sources.telemetry import Telemetry
 from tests.building import at, log, members, run, sample, write_tables
 from tests.comparing import assert_as_expected
 from tests.test_export_files import files_under
@@ -159,3 +163,10 @@ def test_one_input_file_of_events_is_loaded_by_bounded_tasks(small_tasks, long_l
     assert_as_expected(jobs.log_ingest(small_tasks, long_log, output), jobs.log_ingest, long_log)
     assert max(rows_per_file(f"{output}/log_events_parts")) < 400
     assert max(rows_per_file(f"{output}/log_events")) < 200
+
+
+def test_one_log_file_is_sorted_by_bounded_tasks(small_tasks, long_log):
+    data = Telemetry(small_tasks, long_log)
+    lines = ordered_log_lines(data.logs, with_file_paths(run_files(data.runs, ["loadgen"])))
+    assert max(Counter(lines.select(F.spark_partition_id()).collect()).values()) < 200
+    assert_as_expected(jobs.log_export(small_tasks, long_log), jobs.log_export, long_log)
