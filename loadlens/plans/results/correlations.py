@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.times import period_number
+from loadlens.functions.times import SECONDS_PER_DAY, period_number
 from loadlens.operators.runs import run_node_samples
 from loadlens.sources.telemetry import Telemetry
 
@@ -16,15 +16,18 @@ def metric_correlations(spark: SparkSession, data_dir: str, min_minutes: int = 1
     """Per run, the Pearson correlation of every two cache metrics over the minutes they share.
 
     Samples are reduced to one mean per minute and metric. Metrics are paired within their minute
-    and aggregated on the spot, so a long run is spread over many tasks. Metrics that stay constant
-    are left out.
+    and aggregated on the spot. A run's minutes of one day stay in one task, so a pair's sums are
+    shuffled once per day however many tasks there are, and a long run is still spread over many.
+    Metrics that stay constant are left out.
     """
     data = Telemetry(spark, data_dir)
+    day = period_number("ts", SECONDS_PER_DAY).alias("day_number")
     pairs = (
         run_node_samples(data.samples, data.runs, data.members)
-        .groupBy("run_id", period_number("ts").alias("minute"), "metric_name")
+        .groupBy("run_id", day, period_number("ts").alias("minute"), "metric_name")
         .agg(F.avg("value").alias("mean"))
-        .groupBy("run_id", "minute")
+        .repartition("run_id", "day_number")
+        .groupBy("run_id", "day_number", "minute")
         .agg(F.collect_list(F.struct("metric_name", "mean")).alias("means"))
         .select("run_id", "means", F.inline("means").alias("metric_a", "a"))
         .select("run_id", "metric_a", "a", F.inline("means").alias("metric_b", "b"))

@@ -170,3 +170,17 @@ def test_one_log_file_is_sorted_by_bounded_tasks(small_tasks, long_log):
     lines = ordered_log_lines(data.logs, with_file_paths(run_files(data.runs, ["loadgen"])))
     assert max(Counter(lines.select(F.spark_partition_id()).collect()).values()) < 200
     assert_as_expected(jobs.log_export(small_tasks, long_log), jobs.log_export, long_log)
+
+
+def test_more_tasks_do_not_multiply_the_sums_of_metric_pairs(spark, make_data):
+    chance, job = random.Random(2), jobs.metric_correlations
+    rows = [sample(f"00:{m:02d}", f"M{n}", chance.random()) for m in range(60) for n in range(40)]
+    data = make_data(runs=[run(1)], group_members=[members("c", "c-001")], metric_samples=rows)
+
+    def shuffled_with(tasks: int) -> int:
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        return shuffled_by(job, session, data)
+
+    assert shuffled_with(32) < 3 * shuffled_with(2)
