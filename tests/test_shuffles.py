@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
 
@@ -61,15 +63,22 @@ def small_tasks(spark):
 
 
 def shuffled_bytes(spark, action: Callable[[], object]) -> int:
-    """The size of the shuffle files that ``action`` leaves."""
+    """The size of the shuffle files that ``action`` writes, noted before Spark cleans them up."""
     folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
 
     def files() -> set[Path]:
         return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
-    earlier = files()
-    action()
-    return sum(file.stat().st_size for file in files() - earlier if file.exists())
+    earlier, sizes, done = files(), {}, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while not done:
+            done = wait([running], timeout=0.05).done
+            for file in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+    running.result()
+    return sum(sizes.values())
 
 
 def shuffled_by(job, spark, data_dir: str) -> int:
