@@ -10,14 +10,16 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loadlens import jobs
+from loadlens import jobs, storage
 from loadlens.operators import shuffles
 from loadlens.operators.artefacts import run_files
+from loadlens.plans.exports import complete
 from loadlens.plans.exports.logs import ordered_log_lines
 from loadlens.sources.export_files import with_file_paths
 from loadlens.sources.telemetry import Telemetry
@@ -142,6 +144,51 @@ def test_a_complete_export_does_not_shuffle_a_label_with_each_sample(spread_out,
     assert shuffled_by(job, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
 
 
+def test_no_copy_of_the_samples_is_on_disk_while_files_are_written(
+    spread_out, make_data, output, monkeypatch
+):
+    chance, count, write = random.Random(3), 30_000, complete.write_export_files
+    samples = [sample("00:10", "M", chance.random()) for _ in range(count)]
+    samples.append(sample("00:10", "M", math.inf))
+    data = make_data(runs=[run(1)], group_members=[members("c", "c-001")], metric_samples=samples)
+    folders = [
+        *spread_out._jsc.sc().env().blockManager().diskBlockManager().localDirsString(),
+        urlparse(storage.shared_folder(spread_out)).path,
+    ]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("*")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size if file.is_file() else 0
+        return found
+
+    def note_disk(*arguments, **kinds):
+        held.append(sum(size for file, size in sizes().items() if file not in earlier))
+        return write(*arguments, **kinds)
+
+    earlier, held = sizes(), []
+    monkeypatch.setattr(complete, "write_export_files", note_disk)
+    assert_as_expected(jobs.run_export(spread_out, data, output), jobs.run_export, data)
+    assert spread_out.read.parquet(f"{output}/rejected_samples").count() == 1
+    # No compression gets one copy of these values below six bytes each.
+    assert len(held) == 1 and held[0] < 4 * count
+
+
+def test_scratch_space_removes_only_its_own_rows_also_after_a_failure(spark):
+    def checkpoints() -> set[Path]:
+        return set(Path(urlparse(storage.shared_folder(spark)).path).glob("*/rdd-*"))
+
+    lasting = storage.checkpoint(spark.range(9).repartition(2))
+    earlier = checkpoints()
+    with pytest.raises(ConnectionError), storage.scratch_space(spark) as keep:
+        passing = keep(lasting.repartition(3))
+        assert passing.count() == 9 and len(checkpoints() - earlier) == 1
+        raise ConnectionError("executor lost")
+    assert checkpoints() <= earlier
+    assert lasting.count() == 9
+
+
 def test_finding_unexported_samples_shuffles_labels_in_packs(spread_out, long_labels):
     assert shuffled_by(jobs.unexported_samples, spread_out, long_labels) < LABEL_PER_SAMPLE / 4
 
