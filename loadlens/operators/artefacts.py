Join only the times of samples in export_late_loss

Symptom: export_late_loss needed 1171 CPU seconds a GB at 30 GB, over its budget of 960, and its CPU time grew faster than its input.
Evidence: On 0.11 GB, one scan of the samples only counted hot keys (40 JVM CPU s). A second packed names, dimensions, units and values that the counts never use (52 s, 111 MB of shuffle).
Fix: artefact_contents drops invalid samples and all but their times before the join, so a claim's series share their packs. These are stored once, and hot keys are counted and salted there. Other callers keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1297 -> 850 s, shuffle 1.74 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.11 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 6917 -> 3877 s, shuffle 10.52 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 6.64 GB, longest task 50 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1257 -> 960 s, shuffle 1.70 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.11 GB, longest task 47 -> 33 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -81,16 +81,27 @@ def run_claims(runs: DataFrame, selectors: DataFrame) -> DataFrame:
     return claims.distinct().join(windows, "run_id")
 
 
-def samples_for_artefacts(samples: DataFrame, runs: DataFrame, selectors: DataFrame) -> DataFrame:
+def samples_for_artefacts(
+    samples: DataFrame, runs: DataFrame, selectors: DataFrame, times_only: bool = False
+) -> DataFrame:
     """Tag samples, valid or not, with each ``run_id, artefact`` whose standard selectors pick them.
 
     A series that names both a run's group and one of its members is taken for the group only.
+    With ``times_only``, a sample keeps nothing but its times. All series of a claim then share
+    their packs, which are small enough to be stored in place of a second scan.
     """
     claimed = samples.select("*", F.posexplode(series_claims()).alias("claim_rank", "claim"))
-    matched = join_windows(claimed, run_claims(runs, selectors), ["claim"], varying=PER_SAMPLE)
+    group = dimension(names.GROUP)
+    if times_only:
+        # The join skips the partitions of an ingested table by their ``day``.
+        times = [name for name in ("day", "ts", "ingested_at") if name in samples.columns]
+        claimed = claimed.select(*times, "claim_rank", "claim", group.alias("_group"))
+        group = F.col("_group")
+    claims = run_claims(runs, selectors)
+    matched = join_windows(claimed, claims, ["claim"], varying=PER_SAMPLE, store_packs=times_only)
     as_member = F.col("claim_rank") > 0
-    names_group = dimension(names.GROUP).eqNullSafe(F.col("cluster_id"))
-    return matched.where(~(as_member & names_group)).drop("claim_rank", "claim")
+    names_group = group.eqNullSafe(F.col("cluster_id"))
+    return matched.where(~(as_member & names_group)).drop("claim_rank", "claim", "_group")
 
 
 def logs_for_files(
@@ -114,11 +125,12 @@ def artefact_contents(
     samples: DataFrame, logs: DataFrame, runs: DataFrame, members: DataFrame
 ) -> DataFrame:
     """``run_id, artefact, window_end, ingested_at`` for each valid sample and distinct event."""
+    selectors = standard_selectors(runs, members)
     metrics, deliveries = concurrently(
         runs.sparkSession,
-        lambda: samples_for_artefacts(samples, runs, standard_selectors(runs, members)),
+        lambda: samples_for_artefacts(valid_samples(samples), runs, selectors, times_only=True),
         lambda: logs_for_runs(logs, runs),
     )
     columns = ["run_id", "artefact", "window_end", "ingested_at"]
     events = deliveries.select(*columns, "event_id").distinct()
-    return valid_samples(metrics).select(columns).union(events.select(columns))
+    return metrics.select(columns).union(events.select(columns))

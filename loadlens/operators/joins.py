@@ -47,6 +47,7 @@ def join_windows(
     how: str = "inner",
     slot_s: int = DEFAULT_SLOT_SECONDS,
     varying: Collection[str] = (),
+    store_packs: bool = False,
 ) -> DataFrame:
     """Pair each row with the windows that have its key and hold its ``ts``.
 
@@ -56,7 +57,9 @@ def join_windows(
     which bounds the copies made of a very long window; every match is checked exactly.
 
     If many rows differ only in a few ``varying`` columns, naming those lets them be shuffled in
-    packs. All columns of ``rows`` are then read, so leave out those that are not needed.
+    packs. All columns of ``rows`` are then read, so leave out those that are not needed. With
+    ``store_packs``, hot keys are counted in a checkpoint of the packs, so ``rows`` are computed
+    once instead of twice. That takes about as much disk again as their shuffle.
     """
     first = period_number("window_start", slot_s)
     last = F.least(period_number(just_before("window_end"), slot_s), first + SLOT_RING - 1)
@@ -72,7 +75,8 @@ def join_windows(
         rows = filter_time_range(rows, from_micros(start), from_micros(end))
     rows = rows.withColumn("_slot", F.pmod(period_number("ts", slot_s), F.lit(SLOT_RING)))
     inside = (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end"))
-    return _join(rows, slotted, size, [*on, "_slot"], inside, how, "ts", varying).drop("_slot")
+    joined = _join(rows, slotted, size, [*on, "_slot"], inside, how, "ts", varying, store_packs)
+    return joined.drop("_slot")
 
 
 def filter_to_span(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -142,6 +146,7 @@ def _join(
     how: str,
     spread_by: str,
     varying: Collection[str] = (),
+    store_packs: bool = False,
 ) -> DataFrame:
     spark = side.sparkSession
     if side_bytes <= broadcast_limit(spark):
@@ -152,12 +157,16 @@ def _join(
             # Spark would drop the rows without a key too, but only after they have been packed.
             rows = rows.where(reduce(and_, map(F.isnotnull, on)))
         key = _key_hash(rows, on)
-        hot, spread = _hot_keys(rows, key, tasks), F.col(spread_by)
-        if varying:
+        counted, spread = rows, F.col(spread_by)
+        if varying and store_packs:
+            # A stored pack keeps its place, which salts it even if others share all its columns.
+            rows, spread = checkpoint(pack(rows, varying)), F.monotonically_increasing_id()
+            counted = unpack(rows, varying)
+        elif varying:
             # A pack is salted whole, by what its rows share. As text, a map can be hashed too.
             shared = F.struct(*(name for name in rows.columns if name not in varying))
             rows, spread = pack(rows, varying), shared.cast("string")
-        if hot:
+        if hot := _hot_keys(counted, key, tasks):
             # The salt is a hash, not a random number, so a retried task sends rows the same way.
             rows = rows.withColumn("_salt", F.pmod(F.hash(spread), _salts(key, hot)))
             side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(key, hot) - 1)))
