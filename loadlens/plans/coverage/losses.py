Read the samples once in unexported_samples

Symptom: unexported_samples read its samples three times, and shuffled about twice the size of its input.
Evidence: On 0.08 GB, each of its two window joins counted hot keys by computing its input again: one scan only counted (22 JVM CPU s), another repeated the first join's packing and shuffle (55 s, 28 MB). Samples without a second claim were shuffled into the second join too.
Fix: Both joins count hot keys in stored packs. The first join's result is kept, and only samples with a second claim go on to the second.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2643 -> 1232 s, shuffle 1.69 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.66 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 12894 -> 4949 s, shuffle 10.12 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 3.98 GB, longest task 52 -> 38 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2161 -> 1318 s, shuffle 1.68 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.66 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -19,6 +19,7 @@ from loadlens.operators.columns import compute_once
 from loadlens.operators.joins import WINDOW, join_windows
 from loadlens.operators.runs import run_node_samples
 from loadlens.operators.series import list_series, sample_times
+from loadlens.operators.shuffles import checkpoint_packed
 from loadlens.sources.telemetry import Telemetry
 from loadlens.storage import checkpoint
 
@@ -59,17 +60,21 @@ def unexported_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     selectors = standard_selectors(data.runs, data.members)
     claims = checkpoint(run_claims(data.runs, selectors).select("claim", *WINDOW))
     # A series can be claimed in two ways at most, and escapes only if both fail.
-    # Most have only one, so few exported samples reach the second join.
-    ways = [F.get("claims", rank) for rank in (0, 1)]
+    first, second = (F.get("claims", rank) for rank in (0, 1))
+    ways = {"claim": F.coalesce(first, second), "other_claim": F.when(first.isNotNull(), second)}
+
+    def escaping(rows: DataFrame, way: str) -> DataFrame:
+        windows = claims.withColumnRenamed("claim", way)
+        return join_windows(rows, windows, [way], "left_anti", varying=["ts"], store_packs=True)
 
     times = sample_times(data.samples).drop("unit", "ingested_at")
-    missed = compute_once(times, "claims", F.array_compact(series_claims()))
-    for claim in ways:
-        claimed = missed.withColumn("claim", claim)
-        missed = join_windows(claimed, claims, ["claim"], "left_anti", varying=["ts"])
+    claimed = compute_once(times, "claims", series_claims()).withColumns(ways).drop("claims")
+    escaped = checkpoint_packed(escaping(claimed, "claim"), ["ts"])
+    has_other = F.col("other_claim").isNotNull()
+    missed = escaped.where(~has_other).union(escaping(escaped.where(has_other), "other_claim"))
     summary = (
-        list_series(missed, by=["claims", F.to_date("ts").alias("day")])
-        .groupBy("namespace", "dims", "claims", "day")
+        list_series(missed, by=[*ways, F.to_date("ts").alias("day")])
+        .groupBy("namespace", "dims", *ways, "day")
         .agg(
             F.sum("samples").alias("samples"),
             F.count("*").alias("metric_count"),
@@ -80,8 +85,8 @@ def unexported_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     known = claims.select("claim", F.lit("outside_window").alias("found")).distinct()
-    for claim in ways:
-        summary = summary.withColumn("claim", claim).join(known, "claim", "left")
+    for way in ways:
+        summary = summary.join(known.withColumnRenamed("claim", way), way, "left")
         summary = summary.withColumn("reason", F.coalesce("found", "reason")).drop("found")
     measures = ["samples", "metric_count", "first_ts", "last_ts"]
     key = dims_key("dims").alias("dims_key")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from loadlens.session import build_session
+from loadlens.sources.telemetry import Telemetry
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -67,3 +68,21 @@ def make_data(spark, tmp_path):
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def samples_read(spark, monkeypatch):
+    """Counts the rows of every scan of the samples."""
+    count, read = spark.sparkContext.accumulator(0), Telemetry.samples.func
+
+    def counting(batches):
+        for batch in batches:
+            count.add(len(batch))
+            yield batch
+
+    def samples(data: Telemetry):
+        rows = read(data)
+        return rows.mapInArrow(counting, rows.schema)
+
+    monkeypatch.setattr(Telemetry, "samples", property(samples))
+    return count

@@ -14,6 +14,7 @@ from loadlens.conventions import GROUP, NODE
 from loadlens.operators.artefacts import artefact_contents
 from loadlens.sources.telemetry import Telemetry
 from tests.building import log, members, run, sample, write_tables
+from tests.comparing import assert_as_expected
 from tests.test_shuffles import shuffled_by
 
 
@@ -76,3 +77,26 @@ def test_one_nodes_samples_of_one_instant_are_spread_over_tasks(spread_out, make
     contents = artefact_contents(data.samples, data.logs, data.runs, data.members)
     per_task = Counter(contents.select(F.spark_partition_id()).collect())
     assert per_task.total() == len(samples) and max(per_task.values()) < len(samples) / 2
+
+
+def test_unexported_samples_among_null_repeated_and_invalid_rows(session, odd_rows):
+    result = jobs.unexported_samples(session, odd_rows)
+    complete = F.col("namespace").isNotNull() & F.col("day").isNotNull()
+    rows = result.select("dims_key", "reason", "samples", "metric_count", complete)
+    assert sorted(rows.collect()) == [
+        ("", "no_run", 2, 1, True),
+        (f"{NODE}=", "no_run", 1, 1, True),
+        (f"{NODE}=c-001", "no_run", 1, 1, False),
+        (f"{NODE}=c-001", "outside_window", 1, 1, False),
+        (f"{NODE}=c-001", "outside_window", 2, 1, True),
+        (f"{NODE}=c-001;{GROUP}=", "outside_window", 1, 1, True),
+        (f"{NODE}=c-001;{GROUP}=d", "outside_window", 2, 2, True),
+    ]
+
+
+@pytest.mark.parametrize("job", [jobs.export_late_loss, jobs.unexported_samples])
+def test_each_sample_is_read_once(spread_out, make_data, samples_read, job):
+    samples = [sample("00:10", "M", 1.0), sample("00:20", "M", 1.0, node="unknown")]
+    data = make_data(runs=[run(1)], group_members=[members("c", "c-001")], metric_samples=samples)
+    assert_as_expected(job(spread_out, data), job, data)
+    assert samples_read.value == len(samples)
