@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.times import time_ranges
 from loadlens.operators.resources import RESOURCE
-from loadlens.operators.series import SAMPLE_COLUMNS, valid_samples
+from loadlens.operators.series import PER_SAMPLE, SAMPLE_COLUMNS, valid_samples
+from loadlens.operators.shuffles import unpack
 from loadlens.operators.stats import (
     MEASURES,
     STRETCH,
@@ -22,12 +23,15 @@ from loadlens.operators.stats import (
     spread_samples,
     spread_stats,
 )
+from loadlens.session import overriding
 from loadlens.sources import reports
 from loadlens.sources.tables import read_table, upsert, write_batch
 from loadlens.sources.telemetry import Telemetry
-from loadlens.storage import exists, output_folder
+from loadlens.storage import Folder, checkpoint, exists, output_folder
 
 _STATE_FIELDS = ("lookup", "running_count", "desired_count", "status")
+# A task may keep several days' files open. Otherwise it would sort all the rows that it copies.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 # By day: the count and checksum of a batch's samples.
 Contents = dict[date, str]
@@ -52,10 +56,11 @@ def minute_stats_upsert(
     samples = valid_samples(Telemetry(spark, data_dir, output).samples)
     batches = dict(enumerate(time_ranges("ingested_at", batch_ends), start=1))
     number = F.coalesce(*(F.when(arrived, batch) for batch, arrived in batches.items()))
-    contents, applied = _contents(samples, number), _applied(spark, path)
+    applied = _applied(spark, path)
+    contents = _contents(samples.where(number.isin(list(applied))), number) if applied else {}
     for batch in sorted({*batches, *applied}):
         arrived = samples.where(batches.get(batch, F.lit(False)))
-        _apply(path, arrived, batch, contents[batch], applied[batch])
+        _apply(path, arrived, batch, contents[batch] if applied[batch] else None, applied[batch])
     return read_table(spark, path).select(*datapoint_columns(), *MEASURES, "last_batch")
 
 
@@ -64,11 +69,11 @@ def upsert_minute_stats(path: str, samples: DataFrame, batch: int) -> None:
 
     Applying a batch again changes nothing, and other samples under a used number are refused.
     """
-    contents = _contents(valid_samples(samples), F.lit(batch))[batch]
-    applied = _applied(samples.sparkSession, path)[batch]
+    valid, applied = valid_samples(samples), _applied(samples.sparkSession, path)[batch]
+    contents = _contents(valid, F.lit(batch))[batch] if applied else None
     if applied and applied != contents:
         raise ValueError(f"Batch {batch} was applied with other samples")
-    _apply(path, samples, batch, contents, applied)
+    _apply(path, valid, batch, contents, applied)
 
 
 def _contents(samples: DataFrame, batch: Column) -> dict[int, Contents]:
@@ -91,17 +96,50 @@ def _by_batch(days: Sequence[tuple[int, date, str]]) -> dict[int, Contents]:
     return contents
 
 
-def _apply(path: str, samples: DataFrame, batch: int, held: Contents, applied: Contents) -> None:
-    def combine(stats: DataFrame) -> DataFrame:
-        spread, last = spread_stats(stats, by=["day"]), F.max("batch").alias("last_batch")
-        return rollup_period(spread, 60, ["day", *STRETCH], [last]).drop(*STRETCH)
+def _spread_and_count(dated: DataFrame, batch: int) -> tuple[DataFrame, Contents]:
+    """A batch's samples spread by day, and its contents, from one scan."""
+    held = {}
+
+    def keep(packs: DataFrame) -> DataFrame:
+        stored = checkpoint(packs)
+        held.update(_contents(unpack(stored, PER_SAMPLE), F.lit(batch))[batch])
+        return stored.where(F.col("day").isNotNull()).drop("ingested_at")
+
+    return spread_samples(dated, by=["day"], keep=keep), held
+
 
-    spark, changed = samples.sparkSession, {day for day, _ in held.items() ^ applied.items()}
+def _shared_days(spark: SparkSession, path: str) -> list[str]:
+    """The days that have parts from more than one batch."""
+    partitions = Folder(spark, f"{path}_parts").matching("day=*/batch=*")
+    batches = Counter(name.removeprefix("day=").partition("/")[0] for name in partitions)
+    return [day for day, count in batches.items() if count > 1]
+
+
+def _apply(
+    path: str, samples: DataFrame, batch: int, held: Contents | None, applied: Contents
+) -> None:
+    """Merge the days on which a batch differs from its record. ``held`` is None for a new batch."""
+
+    def combine(stats: DataFrame) -> DataFrame:
+        # One batch has each minute once, so a day that no other reaches is final as it is.
+        shared = F.col("day").cast("string").isin(_shared_days(spark, path))
+        spread = spread_stats(stats.where(shared), by=["day"])
+        merged = rollup_period(spread, 60, ["day", *STRETCH], [F.max("batch").alias("last_batch")])
+        final = stats.where(~shared).withColumnRenamed("batch", "last_batch")
+        return merged.drop(*STRETCH).unionByName(final)
+
+    spark, dated = samples.sparkSession, samples.withColumn("day", F.to_date("ts"))
+    is_new = held is None
+    if is_new:
+        spread, held = _spread_and_count(dated, batch)
+    changed = {day for day, _ in held.items() ^ applied.items()}
     if changed or not exists(spark, path):
-        dated = samples.withColumn("day", F.to_date("ts")).where(F.col("day").isin(changed))
-        parts = period_stats(spread_samples(dated, by=["day"]), by=["day", *STRETCH]).drop(*STRETCH)
-        # Both aggregates leave their rows laid out by day.
-        upsert(parts, path, batch, combine, list(map(str, changed)), rebalance=False)
+        if not is_new:
+            spread = spread_samples(dated.where(F.col("day").isin(changed)), by=["day"])
+        parts = period_stats(spread, by=["day", *STRETCH]).drop(*STRETCH)
+        # Both aggregates leave their rows laid out by day, and so do the stored parts.
+        with overriding(spark, _UNSORTED_WRITES):
+            upsert(parts, path, batch, combine, list(map(str, changed)), rebalance=False)
         record = {"day": pa.array(list(held), "date32"), "held": pa.array(held.values(), "string")}
         write_batch(spark.createDataFrame(pa.table(record)), f"{path}_batches", batch, ())
 

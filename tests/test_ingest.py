@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loadlens import jobs, storage
 from loadlens.functions.times import instant
 from loadlens.operators.logs import apply_retention
+from loadlens.plans.ingest import upserts
 from loadlens.plans.ingest.feeds import InputChanged
 from loadlens.plans.ingest.retention import distinct_events
 from loadlens.plans.ingest.upserts import upsert_minute_stats
@@ -182,6 +183,38 @@ def test_minute_stats_follow_added_and_replaced_files_and_other_cuts(spark, make
         upsert_minute_stats(f"{output}/minute_stats", Telemetry(spark, data).samples, batch=1)
 
 
+def test_a_new_batch_of_minute_stats_is_read_once(spark, make_data, samples_read):
+    data = make_data(metric_samples=[sample("00:00", "M", 1.0)] * 3)
+    assert jobs.minute_stats_upsert(spark, data, batch_ends=()).first().sample_count == 3
+    assert samples_read.value == 3
+
+
+def test_minute_stats_of_odd_rows_merge_only_shared_days(spark, make_data, output, monkeypatch):
+    def note_days(stats, **options):
+        merged.extend(str(row.day) for row in stats.select("day").collect())
+        return spread_stats(stats, **options)
+
+    merged, spread_stats = [], upserts.spread_stats
+    monkeypatch.setattr(upserts, "spread_stats", note_days)
+    rows = [
+        *[sample("00:00", "M", 1.0)] * 2,
+        sample("00:00", "M", 4.0, delay_s=9 * 86_400),
+        *(sample("2024-01-02 00:00", "M", 8.0, unit=None, dimensions=d) for d in (None, {})),
+        sample("2024-01-09 00:00", "M", 32.0, namespace=None, dimensions={"b": None, "a": "1"}),
+        *(sample("00:00", "M", 64.0) | {name: None} for name in ("ts", "ingested_at", "value")),
+    ]
+    data = make_data(metric_samples=rows)
+    for _ in range(2):
+        result = jobs.minute_stats_upsert(spark, data, output, ["2024-01-05", "2024-02-01"])
+        stats = result.select("total", "sample_count", "dims_key", "unit", "last_batch")
+        assert sorted(stats.collect()) == [
+            (6, 3, "CacheClusterId=c-001", "Count", 2),
+            (16, 2, "", "None", 1),
+            (32, 1, "a=1;b=", "Count", 2),
+        ]
+    assert merged == ["2024-01-01"] * 2
+
+
 @pytest.mark.parametrize(
     ("job", "feed", "row"),
     [
